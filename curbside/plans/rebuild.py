@@ -1,0 +1,20 @@
+"""Building the stored table from the landing folder alone: the first load, or recovery from a loss."""
+
+from pyspark.sql import functions as F
+
+from curbside.plans.warehouse import Warehouse
+from curbside.quality.cleaning import fold_records, loadable, type_records
+from curbside.schema import KEY
+from curbside.sources.cursor import cursor_text
+from curbside.sources.landing import read_landing
+
+
+def rebuild_table(warehouse: Warehouse) -> None:
+    """Make the table what loading every landed run in turn would have made it, then save the cursor."""
+    records = read_landing(warehouse.spark, warehouse.landing)
+    warehouse.table.restore(loadable(fold_records(type_records(records), [KEY])))
+
+    rebuilt = warehouse.table.snapshot()
+    newest = rebuilt.read(["created_date"]).agg(F.max("created_date")).first()[0]
+    if newest is not None:
+        warehouse.cursor.save(rebuilt.folded_run, cursor_text(newest))
