@@ -4,7 +4,7 @@ Every step can be repeated without effect, so a run that stops anywhere is finis
 again. Failed checks are recorded and hold nothing back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -19,7 +19,8 @@ from curbside.reports.publish import publish_table
 from curbside.sources.cursor import cursor_text
 from curbside.sources.landing import as_json, from_table, land, read_landing
 from curbside.sources.pages import unpack_whole_records
-from curbside.sources.pull import pull_after
+from curbside.sources.pull import MAX_PAGES, PAGE_SIZE, pull_after
+from curbside.sources.remote import PageRequest, fetch_pages
 from curbside.storage.outputs import run_together
 from curbside.storage.scratch import cached, pin
 
@@ -58,6 +59,26 @@ def run_daily(
     return summary
 
 
+def run_daily_from_remote(
+    warehouse: Warehouse,
+    source: Callable[[PageRequest], str],
+    run_id: int,
+    now: datetime,
+    lookback: timedelta = timedelta(0),
+    page_size: int = PAGE_SIZE,
+    max_pages: int = MAX_PAGES,
+) -> RunSummary:
+    """Load what the remote source has after the cursor, up to the page limit."""
+    cursor = warehouse.cursor.resolve(run_id, now)
+    fetch = fetch_pages(warehouse.spark, source, run_id, now, cursor - lookback, page_size, max_pages)
+    land(unpack_whole_records(fetch.pages), warehouse.landing)
+    # A pull that was cut short may have split its last second, so the next one takes that second again.
+    hold_back = timedelta(seconds=0 if fetch.complete else 1)
+    (summary,) = load_landed(warehouse, [run_id], cursor, hold_back)
+    save_cursors(warehouse, [summary])
+    return summary
+
+
 def load_pages(warehouse: Warehouse, pages: DataFrame) -> list[RunSummary]:
     """Load all runs among the source's responses in one pass, as if one after the other."""
     runs, _ = run_together(
@@ -70,7 +91,9 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> list[RunSummary]:
     return summaries
 
 
-def load_landed(warehouse: Warehouse, runs: Sequence[int], cursor_before: datetime | None) -> list[RunSummary]:
+def load_landed(
+    warehouse: Warehouse, runs: Sequence[int], cursor_before: datetime | None, hold_back: timedelta = timedelta(0)
+) -> list[RunSummary]:
     """Clean, check and upsert the given runs of the landing folder, then refresh the reports."""
     spark, table = warehouse.spark, warehouse.table
     records = read_landing(spark, warehouse.landing).where(F.col("run_id").isin(*runs))
@@ -83,7 +106,7 @@ def load_landed(warehouse: Warehouse, runs: Sequence[int], cursor_before: dateti
 
     with cached(fold_records(type_records(records))) as folded:
         figures = pin(run_figures(folded, listed))
-        audit = audit_rows(figures, cursor_before)
+        audit = audit_rows(figures.withColumn("newest_second", F.col("newest_second") - hold_back), cursor_before)
         audited, *_ = run_together(
             spark,
             audit.collect,

@@ -9,10 +9,10 @@ from curbside.functions.times import time_literal
 from curbside.plans.daily import load_pages, run_daily
 from curbside.plans.rebuild import rebuild_table
 from curbside.plans.staged import load_staged, run_log
-from curbside.plans.warehouse import Warehouse
+from curbside.plans.warehouse import Warehouse, warehouse_from
 from curbside.reports.publish import read_report
 from curbside.sources.landing import as_json, from_table, land
-from curbside.sources.tables import read_pages, read_raw, read_runs, read_staged, table_path
+from curbside.sources.tables import read_pages, read_raw, read_runs, read_staged
 from curbside.storage.scratch import new_folder
 
 RUNS_LEFT_WAITING = 2
@@ -22,11 +22,6 @@ class DrillStop(Exception):
     """Stops a load on purpose, to show that it can be resumed."""
 
 
-def warehouse_from(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose table starts as the data folder's stored table."""
-    return Warehouse(spark, new_folder(spark, "warehouse"), adopt=table_path(data_dir, "service_requests"))
-
-
 def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform the latest run from the cursor it found; return the published metrics and the run's counts."""
     run = read_runs(spark, data_dir).orderBy(F.desc("run_id")).first()

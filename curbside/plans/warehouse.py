@@ -3,8 +3,10 @@
 from pyspark.sql import SparkSession
 
 from curbside.sources.cursor import CursorStore
+from curbside.sources.tables import table_path
 from curbside.storage.outputs import Output
 from curbside.storage.requests import RequestTable
+from curbside.storage.scratch import new_folder
 
 
 class Warehouse:
@@ -22,3 +24,12 @@ class Warehouse:
         self.audit = Output(spark, f"{folder}/audit")
         self.reports = Output(spark, f"{folder}/reports")
         self.cursor = CursorStore(spark, f"{folder}/cursor")
+
+    def obsolete(self) -> list[str]:
+        """The folders that later writes have replaced."""
+        return [path for store in (self.table, self.quality, self.audit, self.reports) for path in store.obsolete()]
+
+
+def warehouse_from(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse in the shared space, whose table starts as the data folder's stored table."""
+    return Warehouse(spark, new_folder(spark, "warehouse"), adopt=table_path(data_dir, "service_requests"))

@@ -73,7 +73,7 @@ class Output:
 
     def obsolete(self) -> list[str]:
         """Folders of replaced and unfinished editions, for a retention policy to expire between jobs."""
-        current = self._current()["edition"]
+        current = (self.notes() or {}).get("edition")
         return [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder) if name != current]
 
     def _current(self) -> dict:

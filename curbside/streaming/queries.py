@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.plans.queries import warehouse_from
+from curbside.plans.warehouse import warehouse_from
 from curbside.reports.daily import daily_metrics
 from curbside.reports.publish import publish_table, read_report
 from curbside.sources.tables import read_requests, stream_table
