@@ -1,13 +1,20 @@
-WITH followed AS (
-    SELECT agency, status = 'Closed' AS is_resolved, ((
-        epoch_us(CASE WHEN status = 'Closed' THEN closed_date ELSE (SELECT max(created_date) FROM service_requests) END)
-        - epoch_us(created_date)
-    ) // 86400000000)::INT AS days
-    FROM service_requests WHERE status != 'Closed' OR (status = 'Closed' AND closed_date >= created_date)
+WITH spans AS (
+    SELECT *, IF(status = 'Closed', closed_date, max(created_date) OVER ()) AS followed_until FROM service_requests
+),
+followed AS (
+    SELECT
+        agency,
+        status = 'Closed' AS is_resolved,
+        ((epoch_us(followed_until) - epoch_us(created_date)) // 86400000000)::INT AS days
+    FROM spans WHERE status != 'Closed' OR (status = 'Closed' AND closed_date >= created_date)
 ),
 steps AS (
-    SELECT agency, days,
-        (SELECT count(*) FROM followed other WHERE other.agency IS NOT DISTINCT FROM followed.agency AND other.days >= followed.days) AS at_risk,
+    SELECT
+        agency, days,
+        (
+            SELECT count(*) FROM followed other
+            WHERE other.agency IS NOT DISTINCT FROM followed.agency AND other.days >= followed.days
+        ) AS at_risk,
         count(*) AS closed
     FROM followed WHERE is_resolved GROUP BY agency, days
 )

@@ -1,5 +1,6 @@
 SELECT
-    borough, (row_number() OVER (PARTITION BY borough ORDER BY abs(change) DESC, complaint_type NULLS FIRST))::INT AS rank,
+    borough,
+    (row_number() OVER (PARTITION BY borough ORDER BY abs(change) DESC, complaint_type NULLS FIRST))::INT AS rank,
     complaint_type, this_week, last_week, change, change / nullif(last_week, 0) AS change_ratio
 FROM (
     SELECT borough, complaint_type,

@@ -16,6 +16,8 @@ SELECT
     count(*) FILTER (status != 'Closed') AS open_requests,
     (SELECT count(*) FROM pulled) AS pulled_rows,
     (SELECT count(*) FROM batch) AS upserted_rows,
-    coalesce((SELECT date_trunc('second', max(created_date)) FROM batch), (SELECT cursor_at FROM this_run)) AS next_cursor
+    coalesce(
+        (SELECT date_trunc('second', max(created_date)) FROM batch), (SELECT cursor_at FROM this_run)
+    ) AS next_cursor
 FROM loaded
 GROUP BY request_date ORDER BY request_date DESC LIMIT 7

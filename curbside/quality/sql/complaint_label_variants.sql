@@ -2,7 +2,9 @@
 WITH labels AS (
     SELECT
         complaint_type, count(*) AS requests,
-        regexp_replace(translate(complaint_type, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' +', ' ', 'g') AS folded,
+        regexp_replace(
+            translate(complaint_type, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' +', ' ', 'g'
+        ) AS folded,
         regexp_replace(complaint_type, '[^0-9]', '', 'g') AS digits
     FROM service_requests WHERE complaint_type != '' GROUP BY complaint_type
 )

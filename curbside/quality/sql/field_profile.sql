@@ -1,6 +1,7 @@
 WITH sent AS (
     SELECT *, regexp_replace(value, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS stripped
-    FROM raw_requests UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(* EXCLUDE (record_id, run_id, landed_at))))
+    FROM raw_requests
+    UNPIVOT INCLUDE NULLS (value FOR field_name IN (COLUMNS(* EXCLUDE (record_id, run_id, landed_at))))
 ),
 typed AS (
     SELECT * FROM (SELECT record_id, COLUMNS(* EXCLUDE (record_id, run_id, received_at)) IS NULL FROM typed_raw)

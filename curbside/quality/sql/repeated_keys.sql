@@ -1,7 +1,10 @@
 WITH keyed AS (
     SELECT *, count(DISTINCT content) OVER (PARTITION BY unique_key, run_id) AS versions_in_run
     FROM (
-        SELECT *, struct_pack(created_date, closed_date, agency, agency_name, complaint_type, descriptor, status, borough, incident_zip, latitude, longitude) AS content
+        SELECT *, struct_pack(
+            created_date, closed_date, agency, agency_name, complaint_type,
+            descriptor, status, borough, incident_zip, latitude, longitude
+        ) AS content
         FROM typed_raw WHERE unique_key IS NOT NULL
     )
 )

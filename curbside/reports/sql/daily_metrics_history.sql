@@ -9,6 +9,10 @@ WITH days AS (
 SELECT
     *,
     closed_requests / nullif(total_requests, 0) AS closed_share,
-    (SELECT sum(total_requests)::BIGINT FROM days week WHERE days.request_date - week.request_date BETWEEN 0 AND 6) AS week_requests,
-    total_requests - (SELECT total_requests FROM days earlier WHERE days.request_date - earlier.request_date = 7) AS week_change
+    (
+        SELECT sum(total_requests)::BIGINT FROM days week WHERE days.request_date - week.request_date BETWEEN 0 AND 6
+    ) AS week_requests,
+    total_requests - (
+        SELECT total_requests FROM days earlier WHERE days.request_date - earlier.request_date = 7
+    ) AS week_change
 FROM days

@@ -1,5 +1,8 @@
 WITH RECURSIVE seconds AS (
-    SELECT date_trunc('second', created_date) AS second, count(*) AS requests, sum(count(*)) OVER (ORDER BY second) AS total
+    SELECT
+        date_trunc('second', created_date) AS second,
+        count(*) AS requests,
+        sum(count(*)) OVER (ORDER BY second) AS total
     FROM service_requests GROUP BY second
 ),
 cuts(row_limit, pull_number, taken_before, taken) AS (
@@ -9,6 +12,8 @@ cuts(row_limit, pull_number, taken_before, taken) AS (
         (SELECT coalesce(min(total) FILTER (total >= taken + row_limit), max(total)) FROM seconds)
     FROM cuts WHERE taken < (SELECT max(total) FROM seconds)
 )
-SELECT row_limit, pull_number, min(second) AS first_second, max(second) AS last_second, sum(requests)::BIGINT AS requests
+SELECT
+    row_limit, pull_number,
+    min(second) AS first_second, max(second) AS last_second, sum(requests)::BIGINT AS requests
 FROM cuts JOIN seconds ON total > taken_before AND total <= taken
 GROUP BY ALL

@@ -5,7 +5,10 @@ SELECT
     count(*) FILTER (status != 'Closed' AND status_before = 'Closed') AS reopenings,
     count(*) FILTER (agency != agency_before) AS handovers
 FROM (
-    SELECT *, lag(status IGNORE NULLS) OVER in_order AS status_before, lag(agency IGNORE NULLS) OVER in_order AS agency_before
+    SELECT
+        *,
+        lag(status IGNORE NULLS) OVER in_order AS status_before,
+        lag(agency IGNORE NULLS) OVER in_order AS agency_before
     FROM (SELECT DISTINCT unique_key, run_id, status, agency FROM staged_requests)
     WINDOW in_order AS (PARTITION BY unique_key ORDER BY run_id)
 )
