@@ -21,7 +21,7 @@ def sketch_addresses(requests: DataFrame) -> DataFrame:
     """Per borough and week: the number of located requests, and a sketch of their addresses."""
     return (
         requests.where(has_location())
-        .groupBy("borough", F.expr("trunc(to_date(created_date), 'week') AS week_start"))
+        .groupBy("borough", F.trunc("created_date", "week").alias("week_start"))
         .agg(
             F.expr("count(*) AS requests"),
             F.hll_sketch_agg(F.xxhash64("latitude", "longitude"), ADDRESS_SKETCH_BITS).alias("sketch"),
@@ -46,15 +46,14 @@ def estimate_addresses(sketches: DataFrame, first_week: date = date.min, last_we
 def estimate_resolution_percentiles(requests: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of the hours to close per agency and month, in one pass and without sorting."""
     shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx(hours_between("created_date", "closed_date"), shares, PERCENTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
         requests.where(is_resolved())
-        .groupBy("agency", F.expr("trunc(to_date(created_date), 'month') AS month_start"))
-        .agg(
-            F.expr("count(*) AS resolved"),
-            F.percentile_approx(hours_between("created_date", "closed_date"), shares, PERCENTILE_ACCURACY).alias("hours"),
-        )
-        .select("*", F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), F.col("hours").alias("estimate"))))
-        .selectExpr("agency", "month_start", "percentile", "resolved", "estimate AS hours")
+        .groupBy("agency", F.trunc("created_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("resolved"), estimates.alias("estimates"))
+        .select("*", F.explode(by_percentile).alias("percentile", "hours"))
+        .select("agency", "month_start", "percentile", "resolved", "hours")
     )
 
 
@@ -69,4 +68,5 @@ def frequent_complaints(requests: DataFrame, one_in: int = FREQUENT_ONE_IN) -> D
         .groupBy("incident_zip", "complaint_type")
         .agg(F.expr("count(*) AS requests"))
     )
-    return pairs.withColumn("total_requests", pairs.agg(F.sum("requests")).scalar()).where(f"requests * {one_in} >= total_requests")
+    total = pairs.agg(F.sum("requests")).scalar()
+    return pairs.withColumn("total_requests", total).where(f"requests * {one_in} >= total_requests")

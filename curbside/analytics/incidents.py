@@ -5,15 +5,13 @@ period are then certainly connected, so they are merged by a plain aggregation,
 on these merged rows. An address with millions of requests costs no more than a quiet one.
 """
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import has_location, is_open
 from curbside.functions.times import HOUR, period_number
-from curbside.operators.components import with_component_totals
-from curbside.operators.joins import join_lookup
+from curbside.operators.components import connected_components
+from curbside.operators.joins import join_lookup, with_group_totals
 from curbside.schema import KEY
 from curbside.storage.scratch import materialize
 
@@ -21,6 +19,9 @@ EPISODE_GAP_HOURS = 168
 INCIDENT_GAP_HOURS = 6
 INCIDENT_CELLS_PER_DEGREE = 2048
 
+# Neighbours are looked for in square tiles of 2^3 cells a side.
+_TILE_BITS = 3
+
 
 def find_episodes(requests: DataFrame, gap_hours: int = EPISODE_GAP_HOURS) -> DataFrame:
     """Spells in which one address reports one type of trouble again and again, never pausing longer than the gap."""
@@ -69,7 +70,7 @@ def cluster_incidents(
         F.when(has_location(), F.floor(F.col("longitude") * cells_per_degree)).alias("cell_column"),
         period_number("created_date", gap_hours * HOUR).alias("period"),
     )
-    spots, _ = materialize(
+    spots = materialize(
         placed.where("complaint_type IS NOT NULL AND cell_row IS NOT NULL")
         .groupBy(*spot)
         .agg(
@@ -79,31 +80,39 @@ def cluster_incidents(
             F.expr("max(created_date) AS last"),
         )
     )
-
-    # Each pair of touching spots is looked up from one side only.
-    onward = [step for step in product((0, 1), (-1, 0, 1), (-1, 0, 1)) if step > (0, 0, 0)]
-    steps = ", ".join(f"struct({later} AS later, {up} AS up, {across} AS across)" for later, up, across in onward)
-    neighbours = spots.selectExpr("*", f"inline(array({steps}))").selectExpr(
-        "complaint_type",
-        "cell_row + up AS cell_row",
-        "cell_column + across AS cell_column",
-        "period + later AS period",
-        "node AS a",
-        f"last + INTERVAL {gap_hours} HOURS AS reach",
-    )
-    links = neighbours.join(spots.selectExpr(*spot, "node AS b", "first"), spot).where("first <= reach")
-
-    incidents = with_component_totals(
-        spots,
-        links.select("a", "b"),
-        incident_key=F.min("node"),
-        incident_size=F.sum("requests"),
-        started_at=F.min("first"),
+    # Most requests are alone in a spot without links, and need no further work.
+    in_company = (
+        spots.join(connected_components(_links(spots, gap_hours)), "node", "left")
+        .where("component IS NOT NULL OR requests > 1")
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    shared = incidents.where("incident_size > 1").select(*spot, "incident_key", "incident_size", "started_at")
+    totals = {"incident_key": F.min("node"), "incident_size": F.sum("requests"), "started_at": F.min("first")}
+    shared = with_group_totals(in_company, "component", spread_by="node", **totals).select(*spot, *totals)
     return join_lookup(placed, shared, spot, spread_by=KEY, how="left").selectExpr(
         KEY,
         "coalesce(incident_key, unique_key) AS incident_key",
         "coalesce(incident_size, 1) AS incident_size",
         "coalesce(started_at, created_date) AS started_at",
     )
+
+
+def _links(spots: DataFrame, gap_hours: int) -> DataFrame:
+    """The linked pairs of spots, each once.
+
+    A spot visits the tiles that its surroundings reach into, in its own period and the next: three on
+    average. A tile has at most 64 spots of a type and period, so the work per spot is bounded.
+    """
+    rows = spots.selectExpr("complaint_type", "struct(node, cell_row, cell_column, period, first, last) AS spot")
+    hosts = rows.withColumn("period", F.col("spot.period"))
+    visitors = rows.withColumn("period", F.expr("explode(array(spot.period, spot.period + 1))"))
+    for axis in ("row", "column"):
+        before, own, after = (F.shiftright(F.col(f"spot.cell_{axis}") + step, _TILE_BITS) for step in (-1, 0, 1))
+        hosts = hosts.withColumn(f"tile_{axis}", own)
+        visitors = visitors.withColumn(f"tile_{axis}", F.explode(F.sequence(before, after)))
+    return (
+        visitors.join(hosts.withColumnRenamed("spot", "host"), ["period", "tile_row", "tile_column", "complaint_type"])
+        .where("abs(spot.cell_row - host.cell_row) <= 1 AND abs(spot.cell_column - host.cell_column) <= 1")
+        .where("spot.period < host.period OR spot.node < host.node")
+        .where(f"host.first <= spot.last + INTERVAL {gap_hours} HOURS")
+        .selectExpr("spot.node AS a", "host.node AS b")
+    )

@@ -1,19 +1,24 @@
 """Where requests come from: over-represented postal codes, dense areas of the map, and depot sites."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import has_location, has_valid_borough, has_valid_zip
-from curbside.operators.components import with_component_totals
+from curbside.operators.components import connected_components
+from curbside.operators.joins import with_group_totals
 from curbside.operators.ordering import top_per_group
-from curbside.storage.scratch import local_table, materialize
+from curbside.schema import NUMBER_FIELDS
+from curbside.storage.scratch import local_table, materialize, materialize_measured
 
 HOTSPOT_LIFT = 2
 HOTSPOT_REQUESTS = 5
 REGION_CELLS_PER_DEGREE = 256
 DENSITY_FACTOR = 2
 DEPOTS = 4
-DEPOT_ROUNDS = 10
+DEPOT_ITERATIONS = 10
 
 # A box around the city, which keeps swapped and mistyped coordinates from dragging a depot away.
 SERVICE_AREA = "latitude BETWEEN 40 AND 41.5 AND longitude BETWEEN -75 AND -73"
@@ -50,7 +55,7 @@ def zip_hotspots(requests: DataFrame) -> DataFrame:
 
 def dense_regions(requests: DataFrame, cells_per_degree: int = REGION_CELLS_PER_DEGREE) -> DataFrame:
     """The map cells with at least twice the mean number of requests, each with the region of such cells around it."""
-    cells, totals = materialize(
+    cells, totals = materialize_measured(
         requests.where(has_location())
         .groupBy(
             F.expr(f"CAST(floor(latitude * {cells_per_degree}) AS INT) AS cell_row"),
@@ -59,37 +64,40 @@ def dense_regions(requests: DataFrame, cells_per_degree: int = REGION_CELLS_PER_
         .agg(F.expr("count(*) AS requests")),
         F.expr("coalesce(sum(requests), 0) AS requests"),
     )
-    threshold = -(-DENSITY_FACTOR * totals["requests"] // max(totals["rows"], 1))
+    threshold = math.ceil(DENSITY_FACTOR * Fraction(totals["requests"], max(totals["rows"], 1)))
 
     # Cells are numbered row by row, with room to spare so that the map doesn't wrap around.
     row = 400 * cells_per_degree
     dense = cells.where(f"requests >= {threshold}").withColumn("node", F.expr(f"cell_row * {row}L + cell_column"))
-    onward = dense.selectExpr("node AS a", f"explode(array(node + 1, node + {row - 1}, node + {row}, node + {row + 1})) AS b")
-    return with_component_totals(
-        dense,
-        onward.join(dense.selectExpr("node AS b"), "b"),
+    later_neighbours = F.array(*[F.col("node") + step for step in (1, row - 1, row, row + 1)])
+    onward = dense.select(F.col("node").alias("a"), F.explode(later_neighbours).alias("b"))
+    regions = connected_components(onward.join(dense.selectExpr("node AS b"), "b"))
+    return with_group_totals(
+        dense.join(regions, "node", "left").withColumn("component", F.coalesce("component", "node")),
+        "component",
+        spread_by="node",
         region_row=F.min_by("cell_row", "node"),
         region_column=F.min_by("cell_column", "node"),
         region_cells=F.count("*"),
         region_requests=F.sum("requests"),
-    ).drop("node")
+    ).drop("node", "component")
 
 
-def place_depots(requests: DataFrame, depots: int = DEPOTS, rounds: int = DEPOT_ROUNDS) -> DataFrame:
+def place_depots(requests: DataFrame, depots: int = DEPOTS, iterations: int = DEPOT_ITERATIONS) -> DataFrame:
     """Place depots in each borough by k-means, starting from its busiest addresses.
 
-    Requests are first counted per address. Each round is then one aggregation over the addresses of all
-    boroughs, and only the depots themselves come back from it.
+    Requests are first counted per address. Each iteration is then one aggregation over the addresses of
+    all boroughs, and only the depots themselves come back from it.
     """
-    addresses, _ = materialize(
+    addresses = materialize(
         requests.where(has_valid_borough()).where(SERVICE_AREA).groupBy("borough", "latitude", "longitude").count()
     )
     busiest = top_per_group(addresses, ["borough"], [F.desc("count"), F.col("latitude"), F.col("longitude")], depots)
     sites = {(row.borough, row.rank): (row.latitude, row.longitude) for row in busiest.collect()}
 
     served = {}
-    for _ in range(rounds if sites else 0):
-        centres = addresses.groupBy("borough", _nearest(sites, depots).alias("depot")).agg(
+    for _ in range(iterations if sites else 0):
+        centres = addresses.groupBy("borough", _nearest(sites).alias("depot")).agg(
             F.expr("sum(latitude * count) / sum(count) AS latitude"),
             F.expr("sum(longitude * count) / sum(count) AS longitude"),
             F.expr("sum(count) AS requests"),
@@ -97,16 +105,20 @@ def place_depots(requests: DataFrame, depots: int = DEPOTS, rounds: int = DEPOT_
         moved = {(row.borough, row.depot): row for row in centres.collect()}
         sites |= {depot: (row.latitude, row.longitude) for depot, row in moved.items()}
         served = {depot: row.requests for depot, row in moved.items()}
-    return local_table(requests.sparkSession, [(*depot, *site, served.get(depot, 0)) for depot, site in sites.items()], _DEPOT_SCHEMA)
+    placed = [(*depot, *site, served.get(depot, 0)) for depot, site in sites.items()]
+    return local_table(requests.sparkSession, placed, _DEPOT_SCHEMA)
+
 
+def _nearest(sites: dict[tuple[str, int], tuple[float, float]]) -> Column:
+    """The number of the borough's nearest depot; of equally near ones, the lowest.
 
-def _nearest(sites: dict[tuple[str, int], tuple[float, float]], depots: int) -> Column:
-    """The number of the borough's nearest depot; of equally near ones, the lowest."""
+    The sites enter as map constants, which are not part of the generated code, so it is compiled only once.
+    """
 
-    def offset(depot: int, axis: int, name: str) -> str:
-        entries = ", ".join(f"'{borough}', {site[axis]!r}D" for (borough, number), site in sorted(sites.items()) if number == depot)
-        return f"pow({name} - try_element_at(map({entries}), borough), 2)"
+    def squared_offset(depot: int, axis: int) -> str:
+        places = [f"'{borough}', {site[axis]!r}D" for (borough, number), site in sites.items() if number == depot]
+        return f"pow({NUMBER_FIELDS[axis]} - try_element_at(map({', '.join(places)}), borough), 2)"
 
-    numbers = sorted({number for _, number in sites if number <= depots})
-    distances = f"array({', '.join(f'{offset(n, 0, 'latitude')} + {offset(n, 1, 'longitude')}' for n in numbers)})"
-    return F.expr(f"CAST(array_position({distances}, array_min({distances})) AS INT)")
+    numbers = sorted({number for _, number in sites})
+    distances = F.array(*[F.expr(f"{squared_offset(depot, 0)} + {squared_offset(depot, 1)}") for depot in numbers])
+    return F.array_position(distances, F.array_min(distances)).cast("int")

@@ -18,7 +18,7 @@ def volume_rollup(requests: DataFrame) -> DataFrame:
     levels = ["month_start", "borough", "complaint_type"]
     counts = ["total_requests", "closed_requests", "open_requests"]
     # Rolling up the finest counts spares each request being copied once per level.
-    finest = requests.groupBy(F.expr("trunc(to_date(created_date), 'month') AS month_start"), *levels[1:]).agg(*status_counts())
+    finest = requests.withColumn("month_start", F.trunc("created_date", "month")).groupBy(*levels).agg(*status_counts())
     return (
         finest.rollup(*levels)
         .agg(F.expr("3 - bit_count(grouping_id()) AS level"), *[F.sum(name).alias(name) for name in counts])
@@ -37,8 +37,10 @@ def weekly_movers(requests: DataFrame, limit: int = MOVERS_PER_BOROUGH) -> DataF
         .withColumn("change", F.expr("this_week - last_week"))
         .where("change != 0")
     )
-    return top_per_group(changes, ["borough"], [F.abs("change").desc(), F.asc_nulls_first("complaint_type")], limit).selectExpr(
-        "borough", "rank", "complaint_type", "this_week", "last_week", "change", "try_divide(change, last_week) AS change_ratio"
+    return (
+        top_per_group(changes, ["borough"], [F.abs("change").desc(), F.asc_nulls_first("complaint_type")], limit)
+        .select("borough", "rank", "complaint_type", "this_week", "last_week", "change")
+        .withColumn("change_ratio", F.try_divide("change", "last_week"))
     )
 
 
@@ -55,7 +57,8 @@ def volume_spikes(requests: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
     return (
         daily.withColumns({"total": F.sum(count).over(baseline), "squares": F.sum(count * count).over(baseline)})
         .withColumn("total", F.expr("CAST(coalesce(total, 0) AS DECIMAL(17, 0))"))
-        .withColumns({"excess": days * count - F.col("total"), "spread": F.expr(f"{days} * coalesce(squares, 0) - total * total")})
+        .withColumn("excess", days * count - F.col("total"))
+        .withColumn("spread", F.expr(f"{days} * coalesce(squares, 0) - total * total"))
         .where(F.datediff("request_date", first_day) >= days)
         .where(f"count >= {SPIKE_REQUESTS} AND excess > 0 AND excess * excess > {SPIKE_DEVIATIONS**2} * spread")
         .selectExpr(

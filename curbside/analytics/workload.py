@@ -39,11 +39,10 @@ def backlog_by_day(requests: DataFrame) -> DataFrame:
     A closed request without a plausible closing time counts as closed on the day it was made.
     """
     closing_day = F.when(is_closed(), F.to_date(F.greatest("closed_date", "created_date")))
-    events = "struct(request_date AS day, 1 AS opened, 0 AS closed), struct(closing_day AS day, 0 AS opened, 1 AS closed)"
     daily = (
         requests.where("status IS NOT NULL")
         .select("agency", request_date(), closing_day.alias("closing_day"))
-        .selectExpr("agency", f"inline(array({events}))")
+        .selectExpr("agency", "stack(2, request_date, 1, 0, closing_day, 0, 1) AS (day, opened, closed)")
         .where("day IS NOT NULL")
         .groupBy("agency", "day")
         .agg(F.expr("sum(opened) AS opened"), F.expr("sum(closed) AS closed"))
@@ -102,5 +101,6 @@ def hour_of_week_profile(requests: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(slot, count))) AS counts"), F.expr("sum(count) AS total"))
         .withColumn("slot", F.expr("explode(sequence(0, 167))"))
         .withColumn("requests", F.expr("coalesce(try_element_at(counts, slot), 0)"))
-        .selectExpr("agency", "CAST(slot DIV 24 + 1 AS INT) AS weekday", "slot % 24 AS hour", "requests", "requests / total AS share")
+        .withColumn("share", F.expr("requests / total"))
+        .selectExpr("agency", "CAST(slot DIV 24 + 1 AS INT) AS weekday", "slot % 24 AS hour", "requests", "share")
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.changes.versions import versions_of_staged_keys, with_predecessors
+from curbside.changes.versions import as_content, stored_rows_of, with_predecessors
 from curbside.functions.times import floor_time
 from curbside.operators.calendar import latest_time
 from curbside.operators.joins import join_lookup
@@ -19,38 +19,35 @@ LOOKBACK_DAYS = (0, 1, 3, 7, 14, 30)
 
 def run_cursors(requests: DataFrame, staged: DataFrame) -> DataFrame:
     """Each run's cursor: the latest creation second known before it, or null if nothing was known."""
+    # One row per run, so this window is small whatever the number of requests.
     earlier_runs = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
         staged.groupBy("run_id")
-        .agg(F.expr("max(created_date) AS newest"))
+        .agg(F.max("created_date").alias("newest"))
         .withColumn("known", F.greatest(F.max("newest").over(earlier_runs), latest_time(requests)))
         .select("run_id", floor_time("known").alias("cursor"))
     )
 
 
-def _is_pulled(lookback_days: int = 0) -> str:
-    return f"coalesce(content.created_date > cursor - INTERVAL {lookback_days} DAYS, true)"
-
-
 def find_missed_requests(requests: DataFrame, staged: DataFrame) -> DataFrame:
     """The requests that a load by cursor leaves absent or stale, compared with loading everything."""
-    versions = versions_of_staged_keys(requests, staged)
+    offered = join_lookup(staged, run_cursors(requests, staged), ["run_id"], spread_by=KEY)
     # The stored row has neither a run nor a cursor: it is always there, and any run outranks it.
-    rank = "struct(run_id)"
     return (
-        join_lookup(versions, run_cursors(requests, staged), ["run_id"], spread_by=KEY, how="left")
+        offered.unionByName(stored_rows_of(staged, requests), allowMissingColumns=True)
+        .select(KEY, "run_id", as_content(), F.expr("cursor IS NULL OR created_date > cursor AS is_loaded"))
         .groupBy(KEY)
         .agg(
             F.expr("max(run_id) AS last_run_id"),
-            F.expr(f"max_by(content, {rank}) AS offered"),
-            F.expr(f"max_by(content, IF({_is_pulled()}, {rank}, NULL)) AS loaded"),
+            F.expr("max_by(content, struct(run_id)) AS latest"),
+            F.expr("max_by(content, struct(run_id)) FILTER (WHERE is_loaded) AS loaded"),
         )
-        .where("NOT offered <=> loaded")
+        .where("NOT latest <=> loaded")
         .selectExpr(
             KEY,
             "IF(loaded IS NULL, 'absent', 'stale') AS problem",
             "last_run_id",
-            "offered.status AS source_status",
+            "latest.status AS source_status",
             "loaded.status AS loaded_status",
         )
     )
@@ -58,11 +55,12 @@ def find_missed_requests(requests: DataFrame, staged: DataFrame) -> DataFrame:
 
 def measure_lookbacks(requests: DataFrame, staged: DataFrame, lookbacks: Sequence[int] = LOOKBACK_DAYS) -> DataFrame:
     """For each run and lookback: how much more it would pull, and how much of the news that would catch."""
-    offered = join_lookup(with_predecessors(requests, staged), run_cursors(requests, staged), ["run_id"], spread_by=KEY)
-    trials = ", ".join(f"struct({days} AS lookback_days, {_is_pulled(days)} AS pulled)" for days in lookbacks)
+    versions = with_predecessors(requests, staged)
     return (
-        offered.withColumn("is_news", F.expr("NOT content <=> previous"))
-        .selectExpr("run_id", "is_news", f"inline(array({trials}))")
+        join_lookup(versions, run_cursors(requests, staged), ["run_id"], spread_by=KEY)
+        .selectExpr("run_id", "cursor", "content.created_date", "NOT content <=> previous AS is_news")
+        .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
+        .withColumn("pulled", F.expr("cursor IS NULL OR created_date > cursor - make_dt_interval(lookback_days)"))
         .groupBy("run_id", "lookback_days")
         .agg(
             F.expr("count_if(pulled) AS pulled_rows"),

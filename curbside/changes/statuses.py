@@ -7,70 +7,65 @@ from curbside.changes.versions import with_predecessors
 from curbside.functions.rules import request_date
 from curbside.schema import KEY
 from curbside.storage.outputs import Output
-from curbside.storage.scratch import write_measured
-
-_COUNTS = "request_date date, status string, count bigint"
-_MOVES = "run_id bigint, request_date date, status string, delta bigint, count_after bigint"
 
 
 def count_transitions(requests: DataFrame, staged: DataFrame) -> DataFrame:
     """Count the changes of status per agency, with each one's share of those leaving the same status."""
-    moves = (
+    same_origin = Window.partitionBy("agency", "from_status")
+    return (
         with_predecessors(requests, staged, ["agency", "status"])
         .where("previous IS NOT NULL AND NOT content.status <=> previous.status")
         .selectExpr(KEY, "content.agency", "previous.status AS from_status", "content.status AS to_status")
-    )
-    return (
-        moves.groupBy("agency", "from_status", "to_status")
-        .agg(F.expr("count(*) AS transitions"), F.expr("count(DISTINCT unique_key) AS requests"))
-        .withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("agency", "from_status")))
+        .groupBy("agency", "from_status", "to_status")
+        .agg(F.count("*").alias("transitions"), F.count_distinct(KEY).alias("requests"))
+        .withColumn("share", F.col("transitions") / F.sum("transitions").over(same_origin))
     )
 
 
 def status_deltas(requests: DataFrame, staged: DataFrame) -> DataFrame:
     """What each run adds to and takes from the count of each day and status."""
-    sides = "struct(content AS row, 1 AS sign), struct(previous AS row, -1 AS sign)"
     return (
         with_predecessors(requests, staged, ["created_date", "status"])
-        .selectExpr("run_id", f"inline(array({sides}))")
-        .where("row IS NOT NULL")
-        .groupBy("run_id", F.expr("to_date(row.created_date) AS request_date"), "row.status")
-        .agg(F.expr("sum(sign) AS delta"))
+        .selectExpr("run_id", "stack(2, content, 1, previous, -1) AS (request, sign)")
+        .where("request IS NOT NULL")
+        .groupBy("run_id", F.to_date("request.created_date").alias("request_date"), "request.status")
+        .agg(F.sum("sign").alias("delta"))
         .where("delta != 0")
     )
 
 
 class StatusCounts:
-    """A stored count of requests per day and status. Only its first use counts the table itself."""
+    """A stored count of requests per day and status. Only its first use counts the table itself.
+
+    Each count is stored with the last run that moved it, so applying a run twice changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self._output = Output(spark, folder)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_COUNTS).parquet(f"{self._output.path()}/counts")
+        """The ``count`` of each ``request_date`` and ``status`` that has requests."""
+        return self._output.read("counts").where("count > 0").drop("last_run")
 
     def apply(self, requests: DataFrame, staged: DataFrame) -> DataFrame:
         """Apply the runs that are not counted yet, and return how each of them moved the counts.
 
-        ``requests`` is the table as it was before any of the ``staged`` runs. The new counts and the
-        last run in them are committed together, so applying a run twice changes nothing.
+        ``requests`` is the table as it was before any of the ``staged`` runs.
         """
-        notes = self._output.notes()
-        counted_through = notes["last_run"] if notes else None
-        before = self.read() if notes else requests.groupBy(request_date(), "status").count()
         deltas = status_deltas(requests, staged)
-        if counted_through is not None:
-            deltas = deltas.where(F.col("run_id") > counted_through)
+        if self._output.exists():
+            before = self._output.read("counts")
+            counted_through = before.agg(F.max("last_run")).scalar()
+            deltas = deltas.where(counted_through.isNull() | (F.col("run_id") > counted_through))
+        else:
+            before = requests.groupBy(request_date(), "status").count()
 
-        opening = before.selectExpr("CAST(NULL AS BIGINT) AS run_id", "request_date", "status", "count AS delta")
+        # The counts so far open the ledger, as rows without a run.
+        opening = before.withColumnRenamed("count", "delta")
+        entries = deltas.withColumn("last_run", F.col("run_id")).unionByName(opening, allowMissingColumns=True)
         in_run_order = Window.partitionBy("request_date", "status").orderBy(F.asc_nulls_first("run_id"))
-        ledger = opening.unionByName(deltas).withColumn("count_after", F.sum("delta").over(in_run_order))
-
-        with self._output.edition() as edition:
-            measured = write_measured(ledger, f"{edition.path}/ledger", F.expr("max(run_id) AS last_run"))
-            edition.notes["last_run"] = counted_through if measured["last_run"] is None else measured["last_run"]
-            ledger = self.spark.read.schema(_MOVES).parquet(f"{edition.path}/ledger")
-            counts = ledger.groupBy("request_date", "status").agg(F.expr("sum(delta) AS count")).where("count > 0")
-            counts.write.parquet(f"{edition.path}/counts")
-        return ledger.where("run_id IS NOT NULL")
+        with self._output.new_edition() as edition:
+            ledger = edition.write(entries.withColumn("count_after", F.sum("delta").over(in_run_order)), "ledger")
+            totals = [F.sum("delta").alias("count"), F.max("last_run").alias("last_run")]
+            edition.write(ledger.groupBy("request_date", "status").agg(*totals), "counts")
+        return ledger.where("run_id IS NOT NULL").drop("last_run")

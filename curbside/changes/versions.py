@@ -1,53 +1,44 @@
 """Each staged row beside the row it replaces.
 
-The stored table and the staged batches together hold every version of a request. Copies are combined
-before the shuffle, which leaves a key at most one row per run, so the windows here are short.
+The stored table and the staged batches together hold every version of a request. Here a version has
+its fields in one struct, ``content``, and its ``run_id``, which is null for the stored row. Copies are
+combined before the shuffle, which leaves a key at most one row per run, so the windows are short.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import differing_fields
+from curbside.functions.rules import differing_fields, names_where
 from curbside.functions.times import time_literal
-from curbside.schema import KEY, VALUE_FIELDS
+from curbside.operators.ordering import keep_last
+from curbside.schema import FIELDS, KEY, VALUE_FIELDS
 
 
-def _content(fields: Sequence[str]) -> str:
-    return f"struct({', '.join(fields)}) AS content"
+def as_content(fields: Sequence[str] = VALUE_FIELDS) -> Column:
+    """The given fields as one value. In comparing two of these, null equals null and NaN equals NaN."""
+    return F.expr(f"struct({', '.join(fields)}) AS content")
 
 
-def _in_run_order() -> Window:
-    """The stored row has no run and comes first."""
-    return Window.partitionBy(KEY).orderBy(F.asc_nulls_first("run_id"))
+def stored_rows_of(staged: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored requests that the staged batches send again."""
+    return requests.join(staged.select(KEY).distinct(), KEY, "left_semi")
 
 
-def _staged_versions(staged: DataFrame, fields: Sequence[str]) -> DataFrame:
+def with_predecessors(requests: DataFrame, staged: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
+    """One row per staged run and key: its ``content``, its ``copies``, and the ``previous`` content if any."""
     return (
-        staged.groupBy(KEY, "run_id", "staged_at", *fields)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr(KEY, "run_id", "staged_at AS valid_from", "copies", _content(fields))
+        staged.groupBy(KEY, "run_id", *fields)
+        .agg(F.count("*").alias("copies"))
+        .unionByName(stored_rows_of(staged, requests).select(KEY, *fields), allowMissingColumns=True)
+        .select(KEY, "run_id", "copies", as_content(fields))
+        .withColumn("previous", F.lag("content").over(_in_run_order()))
+        .where("run_id IS NOT NULL")
     )
 
 
-def _stored_versions(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return requests.selectExpr(KEY, "CAST(NULL AS BIGINT) AS run_id", "loaded_at AS valid_from", "1L AS copies", _content(fields))
-
-
-def versions_of_staged_keys(requests: DataFrame, staged: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
-    """The staged rows and the stored rows of their keys, each with the given fields as ``content``."""
-    stored = _stored_versions(requests, fields).join(staged.select(KEY).distinct(), KEY, "left_semi")
-    return stored.unionByName(_staged_versions(staged, fields))
-
-
-def with_predecessors(requests: DataFrame, staged: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
-    """One row per staged run and key, with the content it replaces as ``previous``; null for a new key."""
-    versions = versions_of_staged_keys(requests, staged, fields)
-    return versions.withColumn("previous", F.lag("content").over(_in_run_order())).where("run_id IS NOT NULL")
-
-
 def count_changes(requests: DataFrame, staged: DataFrame) -> DataFrame:
     """Break each run's upserted rows into inserts, real updates and re-sends that change nothing."""
     return (
@@ -66,9 +57,7 @@ def count_changes(requests: DataFrame, staged: DataFrame) -> DataFrame:
 
 def change_feed(requests: DataFrame, staged: DataFrame) -> DataFrame:
     """The inserts and real updates of each run, with the fields they set and those they erased."""
-    erased = ", ".join(
-        f"IF(content.{name} IS NULL AND previous.{name} IS NOT NULL, '{name}', NULL)" for name in sorted(VALUE_FIELDS)
-    )
+    erased = {name: F.expr(f"content.{name} IS NULL AND previous.{name} IS NOT NULL") for name in sorted(VALUE_FIELDS)}
     return (
         with_predecessors(requests, staged)
         .where("NOT content <=> previous")
@@ -77,7 +66,7 @@ def change_feed(requests: DataFrame, staged: DataFrame) -> DataFrame:
             KEY,
             F.expr("IF(previous IS NULL, 'insert', 'update') AS change_type"),
             differing_fields("content", "previous", VALUE_FIELDS).alias("changed_fields"),
-            F.expr(f"array_compact(array({erased})) AS erased_fields"),
+            names_where(erased).alias("erased_fields"),
         )
     )
 
@@ -86,8 +75,10 @@ def version_history(requests: DataFrame, staged: DataFrame) -> DataFrame:
     """Every version of every request with the period in which it was current; re-sends start none."""
     order = _in_run_order()
     return (
-        _stored_versions(requests, VALUE_FIELDS)
-        .unionByName(_staged_versions(staged, VALUE_FIELDS))
+        staged.selectExpr(*FIELDS, "run_id", "staged_at AS valid_from")
+        .distinct()
+        .unionByName(requests.selectExpr(*FIELDS, "loaded_at AS valid_from"), allowMissingColumns=True)
+        .select(KEY, "run_id", "valid_from", as_content())
         .withColumn("previous", F.lag("content").over(order))
         .where("NOT content <=> previous")
         .select(
@@ -103,11 +94,11 @@ def version_history(requests: DataFrame, staged: DataFrame) -> DataFrame:
 
 def table_as_of(requests: DataFrame, staged: DataFrame, moment: datetime) -> DataFrame:
     """The table as it stood at a moment, with the run that each row came from."""
-    latest = (
-        staged.where(F.col("staged_at") <= time_literal(moment))
-        .groupBy(KEY)
-        .agg(F.expr(f"max_by(struct({', '.join(VALUE_FIELDS)}, run_id), run_id) AS latest"))
-        .select(KEY, "latest.*")
-    )
-    untouched = requests.where(F.col("loaded_at") <= time_literal(moment)).join(latest.select(KEY), KEY, "left_anti")
-    return untouched.drop("loaded_at").unionByName(latest, allowMissingColumns=True)
+    loaded = requests.where(F.col("loaded_at") <= time_literal(moment)).select(*FIELDS)
+    upserted = staged.where(F.col("staged_at") <= time_literal(moment)).select(*FIELDS, "run_id")
+    untouched = loaded.join(upserted.select(KEY).distinct(), KEY, "left_anti")
+    return untouched.unionByName(keep_last(upserted, [KEY], ["run_id"]), allowMissingColumns=True)
+
+
+def _in_run_order() -> WindowSpec:
+    return Window.partitionBy(KEY).orderBy(F.asc_nulls_first("run_id"))

@@ -1,31 +1,33 @@
 """The command line: ``python -m curbside``, or ``spark-submit curbside/__main__.py`` on a cluster."""
 
-import argparse
 import logging
 import os
-from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from curbside.catalog import all_queries
 from curbside.functions.times import as_utc
 from curbside.plans.daily import load_pages, run_daily, run_daily_from_remote
-from curbside.plans.rebuild import rebuild_table
+from curbside.plans.recovery import quarantine_landed, rebuild_table
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
 from curbside.reports.publish import publish_table
+from curbside.session import session_builder
 from curbside.sources.csv_export import export_csv
 from curbside.sources.pull import MAX_PAGES, PAGE_SIZE
 from curbside.sources.remote import Endpoint
-from curbside.sources.tables import read_pages, read_raw, read_staged, stream_table
+from curbside.sources.tables import read_pages, read_raw, read_staged, stream_pages, stream_table
 from curbside.storage.outputs import Output
-from curbside.streaming.loads import load_arriving_pages
+from curbside.streaming.loads import load_arriving_pages, upsert_batches
 
 TOKEN_VARIABLE = "CURBSIDE_APP_TOKEN"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, given as arguments or on the command line."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("curbside").setLevel(logging.INFO)
@@ -34,64 +36,115 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30} {query.__doc__}")
         return
 
-    spark = SparkSession.builder.appName(f"curbside {options.command}").getOrCreate()
+    spark = session_builder(f"curbside {options.command}").getOrCreate()
     if options.command == "query":
-        result = all_queries()[options.name](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
+        _deliver(all_queries()[options.name](spark, options.data), options)
     else:
         options.job(Warehouse(spark, options.warehouse, adopt=options.adopt), options)
 
 
-def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    now = as_utc(options.now or datetime.now(timezone.utc))
+def _daily(warehouse: Warehouse, options: Namespace) -> None:
+    """Pull what is newer than the cursor, load it and publish the reports."""
+    now = as_utc(options.now or datetime.now(UTC))
     run_id = options.run_id if options.run_id is not None else int(f"{now:%Y%m%d%H%M%S}")
     lookback = timedelta(days=options.lookback_days)
     if options.url:
         source = Endpoint(options.url, os.environ.get(TOKEN_VARIABLE))
-        print(run_daily_from_remote(warehouse, source, run_id, now, lookback, options.page_size, options.max_pages))
+        run_daily_from_remote(warehouse, source, run_id, now, lookback, options.page_size, options.max_pages)
     else:
-        print(run_daily(warehouse, read_raw(warehouse.spark, options.data), run_id, now, lookback, options.row_limit))
+        run_daily(warehouse, read_raw(warehouse.spark, options.data), run_id, now, lookback, options.row_limit)
+    _summary(warehouse, options)
 
 
-def _load_pages(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    for summary in load_pages(warehouse, read_pages(warehouse.spark, options.data)):
-        print(summary)
+def _load_pages(warehouse: Warehouse, options: Namespace) -> None:
+    """Load stored responses of the source."""
+    load_pages(warehouse, read_pages(warehouse.spark, options.data))
+    _summary(warehouse, options)
 
 
-def _stream_pages(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    load_arriving_pages(stream_table(warehouse.spark, options.data, "api_pages", options.files_per_batch), warehouse)
+def _stream_pages(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the responses that arrived since the last time."""
+    load_arriving_pages(stream_pages(warehouse.spark, options.data, options.files_per_batch), warehouse)
 
 
-def _load_staged(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _load_staged(warehouse: Warehouse, options: Namespace) -> None:
+    """Load cleaned batches, resuming after the last finished run."""
     load_staged(warehouse, read_staged(warehouse.spark, options.data))
     run_log(warehouse).orderBy("run_id", ascending=False).show()
 
 
-def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _stream_staged(warehouse: Warehouse, options: Namespace) -> None:
+    """Upsert the cleaned batches that arrived since the last time, refreshing the reports."""
+    staged = stream_table(warehouse.spark, options.data, "staged_requests", options.files_per_batch)
+    upsert_batches(staged, warehouse, refresh_reports=True)
+
+
+def _rebuild(warehouse: Warehouse, options: Namespace) -> None:
+    """Build the table anew from the landing folder."""
+    rebuild_table(warehouse)
+
+
+def _quarantine(warehouse: Warehouse, options: Namespace) -> None:
+    """Set aside the landed records that were dropped or failed a check, and count them by reason."""
+    quarantine = quarantine_landed(warehouse, options.run_id)
+    quarantine.selectExpr("explode(reasons) AS reason").groupBy("reason").count().show()
+
+
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Fold all waiting runs into the table's base."""
+    warehouse.table.compact()
+
+
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish the reports from the table as it is, and print their folder."""
     publish_table(warehouse.table.snapshot(), warehouse.reports)
-    print(warehouse.reports.path())
+    print(warehouse.reports.current().path)
+
+
+def _summary(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the latest run, the checks that it failed and the published metrics."""
+    latest = warehouse.audit.read().orderBy("run_id", ascending=False).first() if warehouse.audit.exists() else None
+    if latest:
+        print(*(f"{name}={value}" for name, value in latest.asDict().items()))
+        warehouse.quality.read().where(f"run_id = {latest.run_id} AND NOT passed").show()
+    if warehouse.reports.exists():
+        published = warehouse.reports.current()
+        published.read("metrics").orderBy("request_date", ascending=False).show()
+        print(f"Reports: {published.path}")
+
 
+def _sql(warehouse: Warehouse, options: Namespace) -> None:
+    """Run Spark SQL on service_requests, landed_records, quality_checks, run_audit and the five reports."""
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(options.statement), options)
 
-def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+
+def _export(warehouse: Warehouse, options: Namespace) -> None:
+    """Export the table as CSV, and print the files' folder."""
     export = Output(warehouse.spark, options.output)
     export_csv(warehouse.table.read(), export)
-    print(export.path())
+    print(export.current().path)
 
 
-def _obsolete(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _obsolete(warehouse: Warehouse, options: Namespace) -> None:
+    """List the folders that nothing uses any more."""
     for folder in warehouse.obsolete():
         print(folder)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="curbside", description="Load, check and report on city service requests.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="curbside", description="Load, check and report on city service requests.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def job(name: str, run, description: str, reads: str | None = None) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=description, description=description)
+    def job(name: str, run: Callable[[Warehouse, Namespace], None], reads: str | None = None) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("warehouse", help="folder for the table, landing, checks, reports and cursor")
         command.add_argument("--adopt", help="existing Parquet data from which a new table starts")
         if reads:
@@ -99,30 +152,37 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=run)
         return command
 
-    daily = job("daily", _daily, "pull what is newer than the cursor, load it and publish the reports")
+    _add_pull_options(job("daily", _daily))
+    job("load-pages", _load_pages, reads="api_pages")
+    job("stream-pages", _stream_pages, reads="api_pages").add_argument("--files-per-batch", type=int)
+    job("load-staged", _load_staged, reads="staged_requests")
+    job("stream-staged", _stream_staged, reads="staged_requests").add_argument("--files-per-batch", type=int)
+    job("rebuild", _rebuild)
+    job("quarantine", _quarantine).add_argument("--run-id", type=int, nargs="+", help="default: all landed runs")
+    job("compact", _compact)
+    job("publish", _publish)
+    job("summary", _summary)
+    job("export", _export).add_argument("--output", required=True, help="folder for this and later exports")
+    job("obsolete", _obsolete)
+    sql = job("sql", _sql)
+    sql.add_argument("statement")
+
+    commands.add_parser("list", help="List the named queries.")
+    query = commands.add_parser("query", help="Run a named query on the tables of a data folder.")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--data", required=True, help="folder that holds the tables")
+    for command in (sql, query):
+        command.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
+    return parser
+
+
+def _add_pull_options(daily: ArgumentParser) -> None:
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help=f"the source's query endpoint; a token is taken from {TOKEN_VARIABLE}")
     source.add_argument("--data", help="folder that holds raw_requests.parquet")
     daily.add_argument("--now", type=datetime.fromisoformat, help="the run's time (default: the clock)")
     daily.add_argument("--run-id", type=int, help="higher for later runs (default: from the run's time)")
     daily.add_argument("--lookback-days", type=int, default=0, help="start this long before the cursor")
-    daily.add_argument("--page-size", type=int, default=PAGE_SIZE, help="with --url")
-    daily.add_argument("--max-pages", type=int, default=MAX_PAGES, help="with --url")
+    daily.add_argument("--page-size", type=int, default=PAGE_SIZE, help="with --url: records per request")
+    daily.add_argument("--max-pages", type=int, default=MAX_PAGES, help="with --url: requests per run")
     daily.add_argument("--row-limit", type=int, help="with --data: leave newer records to the next run")
-
-    job("load-pages", _load_pages, "load stored responses of the source", reads="api_pages")
-    stream = job("stream-pages", _stream_pages, "load the responses that arrived since the last time", reads="api_pages")
-    stream.add_argument("--files-per-batch", type=int)
-    job("load-staged", _load_staged, "load cleaned batches, resuming after the last finished run", reads="staged_requests")
-    job("rebuild", lambda warehouse, _: rebuild_table(warehouse), "build the table anew from the landing folder")
-    job("compact", lambda warehouse, _: warehouse.table.compact(), "fold all waiting runs into the table's base")
-    job("publish", _publish, "publish the reports from the table as it is")
-    job("export", _export, "export the table as CSV").add_argument("--output", required=True)
-    job("obsolete", _obsolete, "list the folders that nothing uses any more")
-
-    commands.add_parser("list", help="list the queries")
-    query = commands.add_parser("query", help="run a query on the tables of a data folder")
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True)
-    query.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
-    return parser

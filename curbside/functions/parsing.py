@@ -1,7 +1,9 @@
 """Reading keys, times and numbers out of the text that the source sends.
 
-Every function takes a column name and gives null for text it cannot read; none of them raises,
-whether or not the session runs in ANSI mode. The parsers expect text that is already stripped.
+Every parser takes a column name, ignores padding and gives null for text it cannot read. None of them
+raises, whether or not the session runs in ANSI mode. Spark's casts accept more than they should here
+(``NaN``, ``1d``, a bare year), so a pattern always decides first. Each parser begins with a cheap test
+for the spelling that nearly all values have.
 """
 
 from pyspark.sql import Column
@@ -13,24 +15,38 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_INTEGER = r"^[+-]?\d++\z"
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_ZERO = r"^[+-]?[0.]++(?:[eE]|\z)"
+_START = r"^\p{IsWhite_Space}*+"
+_END = r"\p{IsWhite_Space}*+\z"
 
-_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
+# Groups: the digits with their point, and the exponent.
+_NUMBER = rf"{_START}[+-]?(\d++\.?\d*+|\.\d++)(?:[eE]([+-]?\d++))?{_END}"
+_NOT_ZERO = r"^[^eE]*[1-9]"
+_USUAL_KEY = r"^\d{1,18}\z"
+_USUAL_COORDINATE = r"^-?\d{1,3}\.\d++\z"
+
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+# Groups: the local time and its offset. Only a time of day may have a zone.
+_TIME = rf"{_START}({_DATE}(?:{_CLOCK}|(?={_END})))(?:Z|({_OFFSET}))?{_END}"
+_USUAL_TIME = rf"^{_DATE}{_CLOCK}\z"
 
 
 def strip(name: str) -> Column:
-    """Remove Unicode white space from both ends; Spark's ``trim`` only knows the plain space."""
-    return F.expr(f"btrim({name}, '{WHITE_SPACE}')")
+    """Remove Unicode white space from both ends; Spark's ``trim`` only knows the plain space.
+
+    Trimming by a set of characters is slow, so text that starts and ends in visible ASCII skips it.
+    """
+    is_bare = f"{name} BETWEEN '!' AND '~' AND substr(binary({name}), -1) BETWEEN binary('!') AND binary('~')"
+    return F.expr(f"IF({is_bare}, {name}, btrim({name}, '{WHITE_SPACE}'))")
 
 
 def parse_number(name: str) -> Column:
     """Read plain decimal text, with optional sign, fraction and exponent, as a finite double."""
-    value = f"try_cast({name} AS DOUBLE)"
-    return F.expr(f"CASE WHEN {name} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END")
+    text = F.col(name)
+    value = F.btrim(text, F.lit(WHITE_SPACE)).try_cast("double")
+    is_finite = F.abs(value) < float("inf")
+    return F.when(text.rlike(_USUAL_COORDINATE), text.cast("double")).when(text.rlike(_NUMBER) & is_finite, value)
 
 
 def parse_key(name: str) -> Column:
@@ -39,37 +55,26 @@ def parse_key(name: str) -> Column:
     Whether the value is whole is decided on the digits, because a cast would round ``7.5`` and a
     double would merge neighbouring keys above 2^53.
     """
-    mantissa = f"split_part(lower({name}), 'e', 1)"
-    exponent = f"try_cast(split_part(concat(lower({name}), 'e0'), 'e', 2) AS DOUBLE)"
-    significant = f"trim(TRAILING '0' FROM replace({mantissa}, '.', ''))"
-    decimal_places = f"length({significant}) - length(substring_index({mantissa}, '.', 1))"
-    return F.expr(
-        f"""CASE
-            WHEN {name} RLIKE r'{_INTEGER}' THEN try_cast({name} AS BIGINT)
-            WHEN NOT {name} RLIKE r'{_NUMBER}' THEN NULL
-            WHEN {name} RLIKE r'{_ZERO}' THEN 0L
-            WHEN {decimal_places} <= {exponent} THEN try_cast(try_cast({name} AS DECIMAL(38, 0)) AS BIGINT)
-        END"""
+    text = F.col(name)
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    digits = F.regexp_extract(text, _NUMBER, 1)
+    exponent = F.concat(F.regexp_extract(text, _NUMBER, 2), F.lit(".0")).cast("double")
+    significant = F.rtrim(F.replace(digits, F.lit(".")), F.lit("0"))
+    decimal_places = F.length(significant) - F.length(F.substring_index(digits, ".", 1))
+    return (
+        F.when(text.rlike(_USUAL_KEY), text.cast("bigint"))
+        .when(~text.rlike(_NUMBER), None)
+        .when(~text.rlike(_NOT_ZERO), 0)
+        .when(decimal_places <= exponent, stripped.try_cast("decimal(38, 0)").try_cast("bigint"))
     )
 
 
 def parse_time(name: str) -> Column:
     """Read an ISO 8601 date or date and time as zoneless UTC; text without a zone is UTC already.
 
-    The offset is subtracted here because a cast to ``TIMESTAMP_NTZ`` ignores it, and the pattern is
-    checked first because a cast also accepts a bare year or a bare time of day.
+    The offset is subtracted here because a cast to ``TIMESTAMP_NTZ`` silently ignores it.
     """
-
-    def local(zone_length: int) -> str:
-        return f"try_cast(left({name}, length({name}) - {zone_length}) AS TIMESTAMP_NTZ)"
-
-    offset_hours = f"try_cast(substr({name}, -6, 3) AS INT)"
-    offset_minutes = f"try_cast(concat(substr({name}, -6, 1), right({name}, 2)) AS INT)"
-    return F.expr(
-        rf"""CASE
-            WHEN {name} RLIKE r'{_DATE}(?:{_CLOCK})?\z' THEN try_cast({name} AS TIMESTAMP_NTZ)
-            WHEN {name} RLIKE r'{_DATE}{_CLOCK}Z\z' THEN {local(1)}
-            WHEN {name} RLIKE r'{_DATE}{_CLOCK}{_OFFSET}\z'
-                THEN {local(6)} - make_dt_interval(0, {offset_hours}, {offset_minutes})
-        END"""
-    )
+    text = F.col(name)
+    local = F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
+    offset = F.lpad(F.regexp_extract(text, _TIME, 2), len("+00:00"), "+00:00").cast("interval hour to minute")
+    return F.when(text.rlike(_USUAL_TIME), text.try_cast("timestamp_ntz")).when(text.rlike(_TIME), local - offset)

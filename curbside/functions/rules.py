@@ -4,7 +4,8 @@ Each rule is null where the field it looks at is null, so that such rows pass ne
 its opposite in a filter or a count.
 """
 
-from collections.abc import Iterable
+import string
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ def is_loadable() -> Column:
 
 
 def is_closed() -> Column:
+    """Only this exact spelling counts; ``closed_date`` plays no role."""
     return F.expr("status = 'Closed'")
 
 
@@ -39,15 +41,19 @@ def is_resolved() -> Column:
 
 
 def has_valid_borough() -> Column:
+    """The borough is one of the five, in upper case."""
     return F.expr(f"borough IN ({_BOROUGH_LIST})")
 
 
 def has_bad_borough() -> Column:
+    """A borough is given, if only as ``''``, but is not valid."""
     return F.expr(f"borough NOT IN ({_BOROUGH_LIST})")
 
 
 def has_valid_zip() -> Column:
-    return F.expr(r"incident_zip RLIKE r'^\d{5}\z'")
+    """The postal code is five ASCII digits."""
+    # Masking turns each digit into "n", and is several times faster than a pattern.
+    return F.expr("octet_length(incident_zip) = 5 AND mask(incident_zip) = 'nnnnn'")
 
 
 def has_location() -> Column:
@@ -55,21 +61,32 @@ def has_location() -> Column:
     return F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)")
 
 
-def status_counts() -> list[Column]:
-    """Aggregates for all, closed and open requests. A null status counts in the total only."""
-    return [
-        F.expr("count(*) AS total_requests"),
-        F.count_if(is_closed()).alias("closed_requests"),
-        F.count_if(is_open()).alias("open_requests"),
-    ]
+def status_counts(weight: str = "1") -> list[Column]:
+    """Aggregates for all, closed and open requests, of which each row stands for ``weight``.
 
+    A null status counts in the total only.
+    """
+    conditions = {"total_requests": F.lit(True), "closed_requests": is_closed(), "open_requests": is_open()}
+    return [F.zeroifnull(F.sum(F.when(holds, F.expr(weight)))).alias(name) for name, holds in conditions.items()]
 
-def names_where(conditions: Iterable[tuple[str, Column]]) -> Column:
+
+def fold_case(text: Column | str) -> Column:
+    """Put the letters A to Z in lower case. Unlike ``lower``, this never changes a text's length."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def subject() -> Column:
+    """What a descriptor is about; a caller's notes follow after a colon."""
+    return F.substring_index("descriptor", ":", 1)
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions]))
+    # Removing a placeholder is compiled with the rest of its stage, which array_compact is not.
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names), "")
 
 
 def differing_fields(left: str, right: str, fields: Iterable[str]) -> Column:
     """The sorted names of the fields in which two structs differ; null equals only null."""
-    names = ", ".join(f"IF({left}.{name} <=> {right}.{name}, NULL, '{name}')" for name in sorted(fields))
-    return F.expr(f"array_compact(array({names}))")
+    return names_where({name: F.expr(f"NOT {left}.{name} <=> {right}.{name}") for name in sorted(fields)})

@@ -2,10 +2,10 @@
 
 ``date_trunc``, ``date_format`` and ``timestampdiff`` pass a ``TIMESTAMP_NTZ`` through the session's
 time zone, which shifts the times that fall into a daylight-saving gap. These helpers use only
-operations that Spark evaluates without a zone.
+operations that Spark evaluates without a zone. Their arguments are column names or SQL expressions.
 """
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def monday_of(day: date) -> date:
+    """The first day of the week that a day lies in."""
+    return day - timedelta(days=day.weekday())
+
+
 def time_literal(moment: datetime | None) -> Column:
     """A constant time. ``lit`` would read it in the local zone of the Python process."""
     if moment is None:
@@ -30,6 +35,7 @@ def time_literal(moment: datetime | None) -> Column:
 
 
 def date_literal(day: date | None) -> Column:
+    """A constant day, which is a typed null for None."""
     return F.expr(f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)")
 
 

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import has_location, has_valid_borough
-from curbside.models.holdout import is_training, report_quality, store_predictions
-from curbside.schema import BOROUGHS, KEY
+from curbside.models.holdout import PREDICTIONS, is_training, report_quality, saved_copy
+from curbside.schema import BOROUGHS, KEY, NUMBER_FIELDS
 from curbside.storage.outputs import Output
 from curbside.storage.scratch import materialize
 
@@ -23,29 +23,27 @@ def infer_boroughs(requests: DataFrame, first_day: date, output: Output) -> Data
     """A borough, from its coordinates alone, for every located request that was not learned from."""
     located = requests.where(has_location())
     learned_from = is_training(first_day) & has_valid_borough().eqNullSafe(True)
-    boroughs = F.lit(list(BOROUGHS))
-    cells = (
-        located.where(learned_from)
-        .groupBy(
-            *[F.expr(f"round({axis} * {CELLS_PER_DEGREE}) / {CELLS_PER_DEGREE} AS {axis}") for axis in ("latitude", "longitude")],
-            (F.array_position(boroughs, F.col("borough")) - 1).cast("double").alias("label"),
-        )
-        .agg(F.expr("double(count(*)) AS weight"))
-    )
-    # A point of next to no weight, so that there is a model even before there is anything to learn from.
-    prior = requests.sparkSession.sql("SELECT 0D AS latitude, 0D AS longitude, 0D AS label, 1e-6 AS weight")
-    training, _ = materialize(cells.unionByName(prior))
-
-    coordinates = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
+    coordinates = VectorAssembler(inputCols=list(NUMBER_FIELDS), outputCol="features")
+    training = coordinates.transform(_weighted_cells(located.where(learned_from)))
     learner = DecisionTreeClassifier(weightCol="weight", maxDepth=TREE_DEPTH, maxBins=SPLIT_CANDIDATES, seed=0)
-    with output.edition() as edition:
-        learner.fit(coordinates.transform(training)).save(f"{edition.path}/model")
-        model = DecisionTreeClassificationModel.load(f"{edition.path}/model")
+
+    with output.new_edition() as edition:
+        model = saved_copy(learner.fit(training), edition)
         scored = model.transform(coordinates.transform(located.where(~learned_from)))
-        predicted = F.get(boroughs, F.col("prediction").cast("int")).alias("predicted_borough")
-        predictions = store_predictions(scored.select(KEY, "borough", predicted), edition)
+        predicted = F.get(F.lit(list(BOROUGHS)), F.col("prediction").cast("int")).alias("predicted_borough")
+        predictions = edition.write(scored.select(KEY, "borough", predicted), PREDICTIONS)
         accuracy = predictions.where(has_valid_borough()).selectExpr(
             "count(*) AS requests", "avg(double(borough = predicted_borough)) AS accuracy"
         )
-        report_quality(edition, "borough from location", accuracy.first().asDict())
+        report_quality(edition, "borough from location", accuracy)
     return predictions
+
+
+def _weighted_cells(requests: DataFrame) -> DataFrame:
+    """One training row per grid point and borough, whose ``label`` is its index in ``BOROUGHS``."""
+    grid_point = [(F.rint(F.col(axis) * CELLS_PER_DEGREE) / CELLS_PER_DEGREE).alias(axis) for axis in NUMBER_FIELDS]
+    label = (F.array_position(F.lit(list(BOROUGHS)), F.col("borough")) - 1).cast("double").alias("label")
+    cells = requests.groupBy(*grid_point, label).agg(F.expr("double(count(*)) AS weight"))
+    # A point of next to no weight, so that there is a model even before there is anything to learn from.
+    prior = requests.sparkSession.sql("SELECT 0D AS latitude, 0D AS longitude, 0D AS label, 1e-6 AS weight")
+    return materialize(cells.unionByName(prior))

@@ -6,36 +6,33 @@ fitted to one weighted row per combination of categories, not to the requests th
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import is_open, is_resolved
+from curbside.functions.rules import is_open, is_resolved, subject
 from curbside.functions.times import hours_between
-from curbside.models.holdout import is_training, report_quality, store_predictions
+from curbside.models.holdout import PREDICTIONS, is_training, report_quality, saved_copy
 from curbside.operators.calendar import latest_time
 from curbside.schema import KEY
 from curbside.storage.outputs import Output
-from curbside.storage.scratch import materialize
+from curbside.storage.scratch import materialize_measured
 
 SLOW_HOURS = 72
 HASHED_FEATURES = 2**15
 ITERATIONS = 20
 SCORE_BINS = 10_000
 
-# What is known at intake. A descriptor opens with the subject; a caller's notes follow a colon.
-FEATURES = {
-    "type": "lower(complaint_type)",
-    "subject": "lower(substring_index(descriptor, ':', 1))",
-    "agency": "lower(agency)",
-    "borough": "lower(borough)",
-}
+# What is known at intake.
+FEATURES = ("complaint_type", "subject", "agency", "borough")
 
 # The penalty is as strong as this many requests, which keeps rare categories near the average.
 _PRIOR_REQUESTS = 1.0
+# Durations are counted in steps of about 5%, so a median is taken over a few hundred values at most.
+_LOG_STEP = 0.05
 # Longer than any request takes, and a guard against overflow.
 _MAX_LOG_HOURS = 20.0
 
@@ -49,19 +46,19 @@ def slow_label(requests: DataFrame) -> Column:
 
 def predict_slow_closure(requests: DataFrame, first_day: date, output: Output) -> DataFrame:
     """The probability that each request from ``first_day`` on stays open for more than three days."""
-    labelled = requests.select(KEY, "created_date", slow_label(requests).alias("slow"), *_features())
+    labelled = _with_features(requests).withColumn("slow", slow_label(requests))
     cells = (
         labelled.where(is_training(first_day) & F.col("slow").isNotNull())
         .groupBy(*FEATURES, F.col("slow").cast("double").alias("label"))
         .agg(F.expr("double(count(*)) AS weight"))
     )
-    training, penalty = _prepare(cells, prior_labels=[0.0, 1.0])
-    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=ITERATIONS)
+    training, settings = _prepare(cells)
 
-    with output.edition() as edition:
-        learner.fit(training).save(f"{edition.path}/model")
-        scored = LogisticRegressionModel.load(f"{edition.path}/model").transform(_hash(labelled.where(~is_training(first_day))))
-        predictions = store_predictions(scored.select(KEY, "slow", vector_to_array("probability")[1].alias("probability")), edition)
+    with output.new_edition() as edition:
+        model = saved_copy(LogisticRegression(**settings).fit(training), edition)
+        scored = model.transform(_hash(labelled.where(~is_training(first_day))))
+        probability = vector_to_array("probability")[1].alias("probability")
+        predictions = edition.write(scored.select(KEY, "slow", probability), PREDICTIONS)
         report_quality(edition, "slow closure", _area_under_curve(predictions))
     return predictions
 
@@ -72,43 +69,49 @@ def predict_resolution_hours(requests: DataFrame, first_day: date, output: Outpu
     Durations have a long tail, so the model is fitted to the medians of their logarithms.
     """
     hours = F.when(is_resolved(), hours_between("created_date", "closed_date"))
-    timed = requests.select(KEY, "created_date", hours.alias("actual_hours"), *_features())
+    timed = _with_features(requests).withColumn("actual_hours", hours)
     cells = (
-        timed.where(is_training(first_day) & F.col("actual_hours").isNotNull())
+        timed.where(is_training(first_day) & is_resolved())
+        .groupBy(*FEATURES, (F.rint(F.log1p("actual_hours") / _LOG_STEP) * _LOG_STEP).alias("log_hours"))
+        .count()
         .groupBy(*FEATURES)
-        .agg(F.expr("percentile_approx(log1p(actual_hours), 0.5, 200) AS label"), F.expr("double(count(*)) AS weight"))
+        .agg(F.expr("percentile(log_hours, 0.5, count) AS label"), F.expr("double(sum(count)) AS weight"))
     )
-    training, penalty = _prepare(cells, prior_labels=[0.0, 1.0])
-    learner = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=ITERATIONS, solver="l-bfgs")
+    training, settings = _prepare(cells)
 
-    with output.edition() as edition:
-        learner.fit(training).save(f"{edition.path}/model")
-        scored = LinearRegressionModel.load(f"{edition.path}/model").transform(_hash(timed.where(~is_training(first_day))))
+    with output.new_edition() as edition:
+        model = saved_copy(LinearRegression(**settings, solver="l-bfgs").fit(training), edition)
+        scored = model.transform(_hash(timed.where(~is_training(first_day))))
         predicted = f"expm1(least(greatest(prediction, 0D), {_MAX_LOG_HOURS}D)) AS predicted_hours"
-        predictions = store_predictions(scored.selectExpr(KEY, "actual_hours", predicted), edition)
+        predictions = edition.write(scored.selectExpr(KEY, "actual_hours", predicted), PREDICTIONS)
         error = predictions.selectExpr(
-            "count(actual_hours) AS requests", "avg(abs(log1p(predicted_hours) - log1p(actual_hours))) AS mean_log_error"
+            "count(actual_hours) AS requests",
+            "avg(abs(log1p(predicted_hours) - log1p(actual_hours))) AS mean_log_error",
         )
-        report_quality(edition, "resolution hours", error.first().asDict())
+        report_quality(edition, "resolution hours", error)
     return predictions
 
 
-def _features() -> list[Column]:
-    return [F.expr(f"{source} AS {name}") for name, source in FEATURES.items()]
+def _with_features(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("subject", subject()).withColumns({name: F.lower(name) for name in FEATURES})
 
 
 def _hash(rows: DataFrame) -> DataFrame:
     return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
 
 
-def _prepare(cells: DataFrame, prior_labels: list[float]) -> tuple[DataFrame, float]:
-    """Return the training rows and their penalty. Featureless prior rows make even an empty history learnable."""
-    prior = cells.sparkSession.range(1).select(F.explode(F.lit(prior_labels)).alias("label"), F.lit(0.5).alias("weight"))
-    training, measured = materialize(cells.unionByName(prior, allowMissingColumns=True), F.expr("sum(weight) AS weight"))
-    return _hash(training), _PRIOR_REQUESTS / measured["weight"]
+def _prepare(cells: DataFrame) -> tuple[DataFrame, dict]:
+    """The training rows and the learner's settings. Two featureless rows make even an empty history learnable."""
+    prior = cells.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)")
+    training, measured = materialize_measured(
+        cells.unionByName(prior, allowMissingColumns=True), F.expr("sum(weight) AS weight")
+    )
+    penalty = _PRIOR_REQUESTS / measured["weight"]
+    settings = {"weightCol": "weight", "regParam": penalty, "standardization": False, "maxIter": ITERATIONS}
+    return _hash(training), settings
 
 
-def _area_under_curve(predictions: DataFrame) -> dict:
+def _area_under_curve(predictions: DataFrame) -> DataFrame:
     """The chance that a slow request scores above a quick one, from a fixed number of score bins."""
     bins = (
         predictions.where("slow IS NOT NULL")
@@ -116,8 +119,7 @@ def _area_under_curve(predictions: DataFrame) -> dict:
         .agg(F.expr("double(count_if(slow)) AS slow"), F.expr("double(count_if(NOT slow)) AS quick"))
         .selectExpr("*", "sum(quick) OVER (ORDER BY bin) - quick / 2 AS outscored")
     )
-    area = bins.selectExpr(
+    return bins.selectExpr(
         "bigint(coalesce(sum(slow + quick), 0)) AS requests",
         "try_divide(sum(slow * outscored), sum(slow) * sum(quick)) AS area_under_roc",
     )
-    return area.first().asDict()

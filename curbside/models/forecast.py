@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import has_valid_borough, request_date
-from curbside.models.holdout import report_quality, store_predictions
+from curbside.models.holdout import PREDICTIONS, report_quality
 from curbside.schema import BOROUGHS
 from curbside.storage.outputs import Output
 from curbside.storage.scratch import local_table
@@ -19,35 +19,31 @@ from curbside.storage.scratch import local_table
 HORIZON_DAYS = 14
 HISTORY_WEEKS = 12
 
-_SCHEMA = "borough string, request_date date, actual_requests bigint, forecast_requests double"
+_SCHEMA = "borough string, request_date date, actual_requests bigint, forecast_requests double, last_week bigint"
 
 
 def forecast_volume(requests: DataFrame, first_day: date, output: Output, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the days from ``first_day`` on from the weeks before it, beside the counts that came."""
-    history_days = 7 * HISTORY_WEEKS
-    start = first_day - timedelta(history_days)
-    daily = (
-        requests.where(has_valid_borough())
-        .groupBy("borough", request_date())
-        .count()
-        .where(F.col("request_date").between(start, first_day + timedelta(horizon - 1)))
-    )
-    counts = np.zeros((len(BOROUGHS), history_days + horizon), dtype=np.int64)
-    for borough, day, count in daily.collect():
-        counts[BOROUGHS.index(borough), (day - start).days] = count
+    """Forecast the days from ``first_day`` on from the weeks before it, beside the counts that came.
 
+    The error is reported together with that of simply repeating the last week.
+    """
+    history_days = 7 * HISTORY_WEEKS
+    counts = _daily_counts(requests, first_day - timedelta(history_days), history_days + horizon)
     history, actual = counts[:, :history_days], counts[:, history_days:]
-    forecast = extrapolate(history, horizon)
-    last_week_repeated = history[:, -7:][:, np.arange(horizon) % 7]
+    forecast, last_week = extrapolate(history, horizon), history[:, -7:]
     rows = [
-        (borough, first_day + timedelta(day), int(actual[row, day]), float(forecast[row, day]))
+        (borough, first_day + timedelta(day), actual[row, day], forecast[row, day], last_week[row, day % 7])
         for row, borough in enumerate(BOROUGHS)
         for day in range(horizon)
     ]
-    with output.edition() as edition:
-        errors = {"absolute_error": forecast, "last_week_absolute_error": last_week_repeated}
-        report_quality(edition, "borough volume", {name: float(np.abs(guess - actual).sum()) for name, guess in errors.items()})
-        return store_predictions(local_table(requests.sparkSession, rows, _SCHEMA), edition)
+    with output.new_edition() as edition:
+        predictions = edition.write(local_table(requests.sparkSession, rows, _SCHEMA), PREDICTIONS)
+        errors = predictions.selectExpr(
+            "sum(abs(forecast_requests - actual_requests)) AS absolute_error",
+            "sum(abs(last_week - actual_requests)) AS last_week_absolute_error",
+        )
+        report_quality(edition, "borough volume", errors)
+    return predictions.drop("last_week")
 
 
 def extrapolate(history: np.ndarray, horizon: int) -> np.ndarray:
@@ -55,16 +51,36 @@ def extrapolate(history: np.ndarray, horizon: int) -> np.ndarray:
     if not history.any():
         return np.zeros((len(history), horizon))
     weeks = history.sum(axis=0).reshape(-1, 7).astype(float)
-    weeks = weeks[np.flatnonzero(weeks.any(axis=1))[0] :]
-
-    lag = max(len(weeks) // 2, 1)
-    earlier, later = weeks[:-lag], weeks[lag:]
-    comparable = (earlier > 0) & (later > 0)
-    weekly_growth = np.median(later[comparable] / earlier[comparable]) ** (1 / lag) if comparable.sum() >= 14 else 1.0
+    first_week_with_requests = np.flatnonzero(weeks.any(axis=1))[0]
+    weeks = weeks[first_week_with_requests:]
+    half = max(len(weeks) // 2, 1)
 
+    growth = _weekly_growth(weeks, lag=half)
     ages = np.arange(len(weeks), 0, -1)
-    next_week = np.median(weeks * weekly_growth ** ages[:, np.newaxis], axis=0)
+    next_week = np.median(weeks * growth ** ages[:, np.newaxis], axis=0)
     days = np.arange(horizon)
-    city = next_week[days % 7] * weekly_growth ** (days // 7)
-    recent = history[:, -7 * max(len(weeks) // 2, 1) :].sum(axis=1)
+    city = next_week[days % 7] * growth ** (days // 7)
+    recent = history[:, -7 * half :].sum(axis=1)
     return np.outer(recent / max(recent.sum(), 1), city)
+
+
+def _weekly_growth(weeks: np.ndarray, lag: int) -> float:
+    """The usual factor per week between days ``lag`` weeks apart; 1 without two weeks of such pairs."""
+    earlier, later = weeks[:-lag], weeks[lag:]
+    comparable = (earlier > 0) & (later > 0)
+    if comparable.sum() < 2 * 7:
+        return 1.0
+    return np.median(later[comparable] / earlier[comparable]) ** (1 / lag)
+
+
+def _daily_counts(requests: DataFrame, start: date, days: int) -> np.ndarray:
+    """The number of requests for each of the five boroughs on each of so many days."""
+    daily = (
+        requests.where(has_valid_borough() & F.to_date("created_date").between(start, start + timedelta(days - 1)))
+        .groupBy("borough", request_date())
+        .count()
+    )
+    counts = np.zeros((len(BOROUGHS), days), dtype=np.int64)
+    for borough, day, count in daily.collect():
+        counts[BOROUGHS.index(borough), (day - start).days] = count
+    return counts

@@ -1,8 +1,9 @@
-"""Splitting requests by time, and recording how a model did on the later part."""
+"""Splitting requests by time, saving a model, and recording how it did on the later part."""
 
 import logging
 from datetime import date, datetime, time
 
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +14,23 @@ log = logging.getLogger(__name__)
 
 DEFAULT_FIRST_DAY = date(2024, 3, 25)
 
+# The parts of a model's edition. Predictions are stored so that reporting on them doesn't score twice.
+MODEL = "model"
+PREDICTIONS = "predictions"
+
 
 def is_training(first_day: date) -> Column:
     """The request was made before the first held-out day."""
     return F.col("created_date") < time_literal(datetime.combine(first_day, time.min))
 
 
-def store_predictions(predictions: DataFrame, edition: Edition) -> DataFrame:
-    """Write predictions beside their model, so that reporting on them doesn't score twice."""
-    path = f"{edition.path}/predictions"
-    predictions.write.parquet(path)
-    return predictions.sparkSession.read.schema(predictions.schema).parquet(path)
+def saved_copy(model: Model, edition: Edition) -> Model:
+    """Save a fitted model and load it again, so that what is evaluated is what a later job would use."""
+    model.save(f"{edition.path}/{MODEL}")
+    return type(model).load(f"{edition.path}/{MODEL}")
 
 
-def report_quality(edition: Edition, model: str, quality: dict) -> None:
-    edition.notes["quality"] = quality
-    log.info("%s on held-out requests: %s", model, quality)
+def report_quality(edition: Edition, model: str, figures: DataFrame) -> None:
+    """Log a one-row frame of figures, and keep it in the edition's notes as ``quality``."""
+    edition.notes["quality"] = figures.first().asDict()
+    log.info("%s on held-out requests: %s", model, edition.notes["quality"])

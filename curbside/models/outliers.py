@@ -8,7 +8,7 @@ allows anything, or that has hardly been seen, therefore surprises nobody.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import has_location, is_resolved
+from curbside.functions.rules import has_location, is_resolved, subject
 from curbside.functions.times import hours_between
 from curbside.operators.joins import join_lookup
 from curbside.schema import KEY
@@ -18,6 +18,18 @@ REPORTED_REQUESTS = 1_000
 ODD_BITS = 5.0
 CELLS_PER_DEGREE = 64
 
+# Each aspect judges one trait of a request in the context of another.
+ASPECTS = {
+    "agency_for_type": ("agency", "type"),
+    "type_for_subject": ("type", "subject"),
+    "borough_for_place": ("borough", "place"),
+    "borough_for_zip": ("borough", "zip"),
+    "time_of_day_for_type": ("time_of_day", "type"),
+    "duration_for_type": ("duration", "type"),
+}
+
+_SHOWN = (KEY, "created_date", "agency", "complaint_type", "borough")
+
 
 def rank_unusual_requests(requests: DataFrame, limit: int = REPORTED_REQUESTS) -> DataFrame:
     """The most surprising requests, with their ``score`` in bits and the ``reasons``, strongest first."""
@@ -31,7 +43,7 @@ def rank_unusual_requests(requests: DataFrame, limit: int = REPORTED_REQUESTS) -
     )
     scored = (
         join_lookup(observations, odd, ["aspect", "context", "value"], spread_by=KEY)
-        .groupBy(KEY, "created_date", "agency", "complaint_type", "borough")
+        .groupBy(*_SHOWN)
         .agg(F.expr("sort_array(collect_list(struct(bits, aspect)), false) AS findings"))
         .withColumn("score", F.expr("aggregate(findings.bits, 0D, (total, bits) -> total + bits)"))
     )
@@ -39,32 +51,31 @@ def rank_unusual_requests(requests: DataFrame, limit: int = REPORTED_REQUESTS) -
     return (
         scored.orderBy(order)
         .limit(limit)
-        .select(F.row_number().over(Window.orderBy(order)).alias("rank"), "*", F.col("findings.aspect").alias("reasons"))
-        .drop("findings")
+        .withColumn("rank", F.row_number().over(Window.orderBy(order)))
+        .select("rank", *_SHOWN, "score", F.col("findings.aspect").alias("reasons"))
     )
 
 
 def _observations(requests: DataFrame) -> DataFrame:
     """Each request once per aspect for which it has both the context and the value."""
     cell = F.expr(f"concat(floor(latitude * {CELLS_PER_DEGREE}), ' ', floor(longitude * {CELLS_PER_DEGREE}))")
-    described = requests.withColumns(
-        {
-            "type": F.expr("nullif(lower(complaint_type), '')"),
-            "place": F.when(has_location(), cell),
-            "duration_class": F.when(is_resolved(), F.floor(F.log2(1 + hours_between("created_date", "closed_date")))),
-        }
-    )
-    aspects = {
-        "agency_for_type": ("type", "upper(agency)"),
-        "type_for_subject": ("lower(substring_index(descriptor, ':', 1))", "type"),
-        "borough_for_place": ("place", "upper(borough)"),
-        "borough_for_zip": ("incident_zip", "upper(borough)"),
-        "time_of_day_for_type": ("type", "hour(created_date) DIV 3"),
-        "duration_for_type": ("type", "duration_class"),
+    doublings_of_an_hour = F.floor(F.log2(1 + hours_between("created_date", "closed_date")))
+    traits = {
+        "agency": F.lower("agency"),
+        "type": F.lower("complaint_type"),
+        "subject": F.lower(subject()),
+        "borough": F.lower("borough"),
+        "zip": F.col("incident_zip"),
+        "place": F.when(has_location(), cell),
+        "time_of_day": F.expr("hour(created_date) DIV 3"),
+        "duration": F.when(is_resolved(), doublings_of_an_hour),
     }
-    rows = ", ".join(
-        f"struct('{aspect}' AS aspect, {context} AS context, string({value}) AS value)" for aspect, (context, value) in aspects.items()
-    )
-    return described.selectExpr(KEY, "created_date", "agency", "complaint_type", "borough", f"inline(array({rows}))").where(
-        "context != '' AND value != ''"
+    observations = [
+        F.expr(f"struct('{aspect}' AS aspect, its_{context} AS context, its_{value} AS value)")
+        for aspect, (value, context) in ASPECTS.items()
+    ]
+    return (
+        requests.withColumns({f"its_{name}": trait.cast("string") for name, trait in traits.items()})
+        .select(*_SHOWN, F.inline(F.array(*observations)))
+        .where("context != '' AND value != ''")
     )

@@ -5,13 +5,13 @@ cue went to, and how reliably. Cues are the complaint type, the descriptor's sub
 both, so a misspelt or missing type is still routed by its other words. The most reliable cue decides.
 """
 
-import string
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.models.holdout import is_training, report_quality, store_predictions
+from curbside.functions.rules import fold_case, subject
+from curbside.models.holdout import MODEL, PREDICTIONS, is_training, report_quality
 from curbside.operators.joins import join_lookup
 from curbside.schema import KEY
 from curbside.storage.outputs import Output
@@ -21,59 +21,61 @@ from curbside.storage.outputs import Output
 LABEL_DOUBT = 1
 WORD_DOUBT = 10
 
-_RULES = "cue string, agency string, confidence double"
-_TEXTS = ("type", "description")
+_TEXTS = ("complaint_type", "descriptor")
 
 
 def learn_rules(requests: DataFrame) -> DataFrame:
-    """One rule per cue, from requests whose agency is known."""
+    """One rule per cue, from the requests whose agency is known."""
     votes = (
         requests.where("agency IS NOT NULL")
-        .groupBy(*_folded_texts(), "agency")
+        .groupBy(*_TEXTS, "agency")
         .count()
         .withColumn("cue", F.explode(_cues()))
         .groupBy("cue", "agency")
-        .agg(F.expr("sum(count) AS votes"))
+        .agg(F.sum("count").alias("votes"))
     )
-    doubt = f"IF(startswith(cue, 'word '), {WORD_DOUBT}, {LABEL_DOUBT})"
+    doubt = F.when(F.col("cue").startswith("word "), WORD_DOUBT).otherwise(LABEL_DOUBT)
     return votes.groupBy("cue").agg(
         F.expr("min_by(agency, struct(-votes, agency)) AS agency"),
-        F.expr(f"max(votes) / (sum(votes) + {doubt}) AS confidence"),
+        (F.max("votes") / (F.sum("votes") + doubt)).alias("confidence"),
     )
 
 
 def apply_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``suggested_agency`` and ``confidence``. Each distinct text is judged once, whatever its frequency."""
-    texts = requests.select(KEY, "agency", *_folded_texts()).withColumn("text", F.expr(f"unhex(sha2(to_json(struct({', '.join(_TEXTS)})), 256))"))
+    # A text has as many cues as words, so they carry a digest of it instead of the text itself.
+    texts = requests.withColumn("text", F.unhex(F.sha2(F.to_json(F.struct(*_TEXTS)), 256)))
     cues = texts.select("text", *_TEXTS).distinct().select("text", F.explode(_cues()).alias("cue"))
     verdicts = (
         join_lookup(cues, rules, ["cue"], spread_by="text")
         .groupBy("text")
-        .agg(F.expr("min_by(agency, struct(-confidence, agency)) AS suggested_agency"), F.expr("max(confidence) AS confidence"))
+        .agg(
+            F.expr("min_by(agency, struct(-confidence, agency)) AS suggested_agency"),
+            F.expr("max(confidence) AS confidence"),
+        )
     )
-    return join_lookup(texts, verdicts, ["text"], spread_by=KEY, how="left").select(KEY, "agency", "suggested_agency", "confidence")
+    return join_lookup(texts, verdicts, ["text"], spread_by=KEY, how="left").drop("text")
 
 
 def suggest_agencies(requests: DataFrame, first_day: date, output: Output) -> DataFrame:
     """Suggest an agency for each request from ``first_day`` on, beside the one it was given."""
-    with output.edition() as edition:
-        learn_rules(requests.where(is_training(first_day))).write.parquet(f"{edition.path}/model")
-        rules = output.spark.read.schema(_RULES).parquet(f"{edition.path}/model")
-        predictions = store_predictions(apply_rules(requests.where(~is_training(first_day)), rules), edition)
-        accuracy = predictions.selectExpr("count(agency) AS requests", "avg(double(agency = suggested_agency)) AS accuracy")
-        report_quality(edition, "agency routing", accuracy.first().asDict())
+    with output.new_edition() as edition:
+        rules = edition.write(learn_rules(requests.where(is_training(first_day))), MODEL)
+        routed = apply_rules(requests.where(~is_training(first_day)), rules)
+        predictions = edition.write(routed.select(KEY, "agency", "suggested_agency", "confidence"), PREDICTIONS)
+        accuracy = predictions.selectExpr(
+            "count(agency) AS requests", "avg(double(agency = suggested_agency)) AS accuracy"
+        )
+        report_quality(edition, "agency routing", accuracy)
     return predictions
 
 
-def _folded_texts() -> list[Column]:
-    return [
-        F.translate(source, string.ascii_uppercase, string.ascii_lowercase).alias(name)
-        for source, name in zip(("complaint_type", "descriptor"), _TEXTS)
-    ]
+def _cues() -> Column:
+    """A request's distinct cues. All have the cue ``any``, whose rule is the busiest agency."""
 
+    def cue(kind: str, text: Column | str) -> Column:
+        return F.concat(F.lit(f"{kind} "), fold_case(text))
 
-def _cues() -> Column:
-    """Every request has the cue ``any``, whose rule is the busiest agency."""
-    labels = "array('any', concat('type ', type), concat('subject ', substring_index(description, ':', 1)))"
-    words = r"regexp_extract_all(concat_ws(' ', type, description), r'\p{L}+', 0)"
-    return F.expr(f"array_union(array_compact({labels}), transform({words}, word -> concat('word ', word)))")
+    labels = F.array(F.lit("any"), cue("type", "complaint_type"), cue("subject", subject()))
+    words = F.regexp_extract_all(F.concat_ws(" ", *_TEXTS), F.lit(r"\p{L}+"), 0)
+    return F.array_union(F.array_compact(labels), F.transform(words, lambda word: cue("word", word)))

@@ -1,8 +1,12 @@
 """The days that a table of requests covers."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.times import time_literal
+
 
 def latest_time(requests: DataFrame) -> Column:
     """The latest creation time, as a scalar subquery: the table's own idea of "now"."""
@@ -10,15 +14,32 @@ def latest_time(requests: DataFrame) -> Column:
 
 
 def latest_day(requests: DataFrame) -> Column:
+    """The day of the latest request, as a scalar subquery."""
     return requests.selectExpr("to_date(max(created_date))").scalar()
 
 
+def find_latest_day(requests: DataFrame) -> date | None:
+    """Compute the day of the latest request now; None if there is no request."""
+    return requests.selectExpr("to_date(max(created_date))").first()[0]
+
+
 def last_days(requests: DataFrame, days: int) -> DataFrame:
-    """The requests of the latest day and of the ``days - 1`` calendar days before it."""
+    """The requests of the latest day and of the ``days - 1`` calendar days before it.
+
+    The bare column is compared with a subquery, which is the form that Spark pushes into a Parquet scan.
+    """
     start = requests.selectExpr(f"CAST(date_sub(to_date(max(created_date)), {days - 1}) AS TIMESTAMP_NTZ)")
     return requests.where(F.col("created_date") >= start.scalar())
 
 
-def every_day(daily: DataFrame) -> DataFrame:
-    """Each ``request_date`` from the earliest to the latest in the frame, gaps included."""
-    return daily.selectExpr("explode(sequence(min(request_date), max(request_date))) AS request_date")
+def since_day(requests: DataFrame, day: date | None) -> DataFrame:
+    """The requests made on or after a day; all of them if no day is given."""
+    if day is None:
+        return requests
+    return requests.where(F.col("created_date") >= time_literal(datetime.combine(day, time.min)))
+
+
+def fill_calendar(daily: DataFrame) -> DataFrame:
+    """Add a row of nulls for each ``request_date`` that is missing between the earliest and the latest."""
+    days = daily.selectExpr("explode(sequence(min(request_date), max(request_date))) AS request_date")
+    return days.join(daily, "request_date", "left")

@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
-Each round, every task joins up the edges that it holds and names a root for each node. A node that
+In each pass, every task joins up the edges that it holds and names a root for each node. A node that
 got different roots in different tasks links those roots, and these links are the next, smaller graph.
 Roots are chosen by a scrambled node number, so even a long chain shrinks by a constant factor per
-round, and a task never holds more than ``CHUNK_EDGES`` edges, whatever the size of a component.
+pass, and a task never holds more than ``CHUNK_EDGES`` edges, whatever the size of a component.
 """
 
 import sys
@@ -12,11 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import join_lookup
-from curbside.storage.scratch import materialize
+from curbside.storage.scratch import materialize, materialize_measured
 
 CHUNK_EDGES = 2_000_000
 
@@ -32,33 +32,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes without an edge don't appear.
     """
-    levels = []
-    while True:
-        both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").hint("rebalance", "a")
-        roots, _ = materialize(both_ways.mapInArrow(_contract, "node bigint, root bigint, priority bigint"))
-        parents = roots.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
-        levels.append(parents)
-        links = roots.join(parents, "node").where("root != component").selectExpr("root AS a", "component AS b")
-        edges, measured = materialize(links.distinct())
-        if not measured["rows"]:
-            break
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+    roots = materialize(both_ways.mapInArrow(_contract, "node bigint, root bigint, priority bigint"))
+    labels = roots.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
+    disagreements = roots.join(labels, "node").where("root != component")
+    links, measured = materialize_measured(disagreements.selectExpr("root AS a", "component AS b").distinct())
+    if not measured["rows"]:
+        return labels
 
-    labels = levels.pop()
-    for level in reversed(levels):
-        renamed = labels.selectExpr("node AS component", "component AS _merged")
-        labels = join_lookup(level, renamed, ["component"], spread_by="node", how="left").selectExpr(
-            "node", "coalesce(_merged, component) AS component"
-        )
-    return labels
-
-
-def with_component_totals(nodes: DataFrame, edges: DataFrame, **totals: Column) -> DataFrame:
-    """Add to each ``node`` the given aggregates over its connected component."""
-    labelled, _ = materialize(
-        nodes.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
-    components = labelled.groupBy("component").agg(*[total.alias(name) for name, total in totals.items()])
-    return join_lookup(labelled, components, ["component"], spread_by="node").drop("component")
+    merged = connected_components(links).selectExpr("node AS component", "component AS merged")
+    relabelled = join_lookup(labels, merged, ["component"], spread_by="node", how="left")
+    return relabelled.selectExpr("node", "coalesce(merged, component) AS component")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,6 +58,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _local_roots(edges: pa.Table) -> pa.RecordBatch:
+    """For each node of these edges, the connected node with the lowest priority: union-find on arrays."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     priorities, first_seen, index = np.unique(ends * _SCRAMBLE, return_index=True, return_inverse=True)
     left, right = np.split(index, 2)

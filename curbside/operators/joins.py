@@ -1,21 +1,23 @@
 """Joins that neither broadcast blindly nor send a hot key to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.storage.scratch import materialize
+from curbside.storage.scratch import materialize, materialize_measured
 
 BROADCAST_SETTING = "spark.curbside.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 1024
 
+# What a value takes in a hash table, not counting the characters of a text.
 _BYTES_PER_VALUE = 16
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_if_small(numbers: DataFrame, rows: int) -> DataFrame:
+    """Mark a frame of fixed-width values for broadcasting if it is small, given a bound on its rows."""
+    return F.broadcast(numbers) if _fits_broadcast(numbers, rows) else numbers
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,7 +27,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join rows to a table with a few rows per key, however unevenly the rows spread over the keys.
 
     The lookup is written once and measured. A small one is broadcast. Otherwise each row gets a salt
@@ -33,9 +37,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     key is split many ways while a rare key costs nothing extra.
     """
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(lookup.columns)}L", *texts])
-    lookup, measured = materialize(lookup, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"))
-    if fits_broadcast(rows.sparkSession, measured["bytes"]):
+    text_bytes = F.expr(f"coalesce(sum({' + '.join(['0L', *texts])}), 0) AS text_bytes")
+    lookup, measured = materialize_measured(lookup, text_bytes)
+    if _fits_broadcast(lookup, measured["rows"], measured["text_bytes"]):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
@@ -43,16 +47,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def merge_by_key(
-    base: DataFrame, changes: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame], change_rows: int
-) -> DataFrame:
-    """Apply ``fold``, which leaves one row per key, to a folded base and further rows.
+def with_group_totals(rows: DataFrame, group: str, spread_by: str, **totals: Column) -> DataFrame:
+    """Add the named aggregates over each row's group, as a window would, but without gathering any group."""
+    rows = materialize(rows)
+    groups = rows.groupBy(group).agg(*[total.alias(name) for name, total in totals.items()])
+    return join_lookup(rows, groups, [group], spread_by)
 
-    While the changed keys (at most ``change_rows`` integers) fit a broadcast, the untouched part of the
-    base passes through without a shuffle. Beyond that, both sides are shuffled once.
-    """
-    if not fits_broadcast(base.sparkSession, change_rows * _BYTES_PER_VALUE):
-        return fold(base.unionByName(changes))
-    changed = F.broadcast(changes.select(key))
-    touched = base.join(changed, key, "left_semi").unionByName(changes)
-    return base.join(changed, key, "left_anti").unionByName(fold(touched))
+
+def _fits_broadcast(table: DataFrame, rows: int, text_bytes: int = 0) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return rows * len(table.columns) * _BYTES_PER_VALUE + text_bytes <= limit

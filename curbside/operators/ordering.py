@@ -6,9 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import SALTS, join_lookup, join_on
+from curbside.operators.joins import join_lookup, join_on
 from curbside.storage.scratch import materialize
 
+# The most positions of one group that a window of ``running_total`` holds.
 BLOCK = 2**16
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -18,20 +19,16 @@ _ROW_BITS = 33
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
     """Keep each group's first rows and number them as ``rank``.
 
-    Spark applies a small limit on the map side too, so a task receives at most ``limit`` rows per
-    group from each task before it.
+    Spark applies a limit of up to 1,000 before the shuffle too, so a task receives at most ``limit``
+    rows per group from each task before it.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {limit}")
 
 
-def top_per_large_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int, spread_by: str
-) -> DataFrame:
-    """``top_per_group`` for rows that are not aggregated: a salted pass first thins out hot groups."""
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
-    finalists = top_per_group(salted, [*groups, "_salt"], order, limit).drop("_salt", "rank")
-    return top_per_group(finalists, groups, order, limit)
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One whole row per key, the highest in the given order. Name the most selective key column first."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1).drop("rank")
 
 
 def running_total(rows: DataFrame, groups: Sequence[str], position: str, weight: str) -> DataFrame:
@@ -61,15 +58,15 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The sorted ranges are written before they are counted, so the numbers hold if a task runs twice.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    slots, _ = materialize(ranges.withColumn("_slot", F.monotonically_increasing_id()))
+    slots = materialize(ranges.withColumn("_slot", F.monotonically_increasing_id()))
     slots = slots.withColumn("_range", F.shiftright("_slot", _ROW_BITS))
-    one_row_per_range = (
+    one_row_per_partition = (
         slots.groupBy("_range")
-        .agg(F.expr("count(*) AS _rows"), F.expr("min(_slot) AS _first_slot"))
+        .agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first_slot"))
         .selectExpr("_range", "sum(_rows) OVER (ORDER BY _range) - _rows - _first_slot + 1 AS _shift")
     )
     return (
-        slots.join(F.broadcast(one_row_per_range), "_range")
+        slots.join(F.broadcast(one_row_per_partition), "_range")
         .withColumn("position", F.expr("_slot + _shift"))
         .drop("_range", "_slot", "_shift")
     )
@@ -84,28 +81,28 @@ def order_statistics(
     each wanted rank lies; a second pass ranks the distinct values of those buckets only.
     """
     values = rows.selectExpr(*groups, spread_by, f"{value} DIV {BLOCK * BLOCK} AS _bucket", f"{value} AS _value")
+    wanted = _locate_ranks(values.groupBy(*groups, "_bucket").count(), groups, shares)
+    candidates = join_lookup(values, wanted, [*groups, "_bucket"], spread_by)
+    distinct_values = candidates.groupBy(*groups, "_name", "_rank", "_value").count()
+    return (
+        running_total(distinct_values, [*groups, "_name"], "_value", "count")
+        .where("running_total >= _rank")
+        .groupBy(*groups)
+        .agg(*[F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in shares])
+    )
+
+
+def _locate_ranks(buckets: DataFrame, groups: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
+    """For each group and named share: the ``_bucket`` that holds the wanted value, and its ``_rank`` there."""
     group = Window.partitionBy(*groups)
-    ranks = ", ".join(
-        f"struct('{name}' AS _name, (_size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator} AS _rank)"
+    size, before = F.sum("count").over(group), F.sum("count").over(group.orderBy("_bucket")) - F.col("count")
+    ranks = [
+        F.expr(f"struct('{name}' AS _name, (_size * {share.numerator} - 1) DIV {share.denominator} + 1 AS _rank)")
         for name, share in shares.items()
-    )
-    wanted = (
-        values.groupBy(*groups, "_bucket")
-        .count()
-        .withColumns(
-            {
-                "_size": F.sum("count").over(group),
-                "_before": F.sum("count").over(group.orderBy("_bucket")) - F.col("count"),
-            }
-        )
-        .selectExpr("*", f"inline(array({ranks}))")
+    ]
+    return (
+        buckets.withColumns({"_size": size, "_before": before})
+        .select("*", F.inline(F.array(*ranks)))
         .where("_rank > _before AND _rank <= _before + count")
         .selectExpr(*groups, "_bucket", "_name", "_rank - _before AS _rank")
     )
-    candidates = join_lookup(values, wanted, [*groups, "_bucket"], spread_by).groupBy(*groups, "_name", "_rank", "_value").count()
-    return (
-        running_total(candidates, [*groups, "_name"], "_value", "count")
-        .where("running_total >= _rank")
-        .groupBy(*groups)
-        .agg(*[F.expr(f"min(IF(_name = '{name}', _value, NULL)) AS {name}") for name in shares])
-    )

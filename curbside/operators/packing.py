@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.storage.scratch import materialize
+from curbside.storage.scratch import materialize_measured
 
 BLOCK = 2**20
 FAN_IN = 16
@@ -37,10 +37,16 @@ def pack_in_order(items: DataFrame, limits: Sequence[int]) -> DataFrame:
     Positions are distinct integers and weights are positive. A pack takes items in ascending position
     until its weight is at least the limit.
     """
-    items, extent = materialize(items, F.expr("min(position) AS first"), F.expr("max(position) AS last"))
+    items, extent = materialize_measured(items, F.expr("min(position) AS first"), F.expr("max(position) AS last"))
     first, last = extent["first"] or 0, extent["last"] or 0
+    # A single item is the smallest summary: it closes a pack that lacks no more than its weight.
     steps = items.withColumn("pack_limit", F.explode(F.lit(list(limits)))).selectExpr(
-        "pack_limit", f"position - {first}L AS part", "weight", "weight AS upper", "weight + pack_limit AS target", "1L AS packs"
+        "pack_limit",
+        f"position - {first}L AS part",
+        "weight",
+        "weight AS upper",
+        "weight + pack_limit AS target",
+        "1L AS packs",
     )
 
     levels, last_part = [], last - first
@@ -64,10 +70,12 @@ def _line_up(steps: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray,
     parts = steps.loc[opens_part, ["pack_limit", "part", "weight"]]
     parts = parts.assign(start=parts["weight"].cumsum() - parts["weight"])
     start = parts["start"].to_numpy()[opens_part.cumsum() - 1]
-    return parts, start + steps["upper"].to_numpy(), start + steps["target"].to_numpy(), steps["packs"].to_numpy(copy=True)
+    upper, target, packs = (steps[name].to_numpy(copy=True) for name in ("upper", "target", "packs"))
+    return parts, start + upper, start + target, packs
 
 
 def _summarise(key: tuple, steps: pd.DataFrame) -> pd.DataFrame:
+    """Chain a block's steps until each leads out of it, doubling the stride each time."""
     limit, block = key
     parts, upper, target, packs = _line_up(steps)
     following = np.searchsorted(upper, target)
@@ -80,10 +88,12 @@ def _summarise(key: tuple, steps: pd.DataFrame) -> pd.DataFrame:
 
 
 def _enter_at_start(steps: pd.DataFrame) -> pd.DataFrame:
+    """The whole sequence is entered with no pack closed and the full limit lacking."""
     return _enter(steps, pd.DataFrame({"lacking": [int(steps["pack_limit"].iloc[0])], "packs": [0]}))
 
 
 def _enter(steps: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
+    """From the state on entering a block, work out the state on entering each of its parts."""
     parts, upper, target, packs = _line_up(steps)
     following = np.searchsorted(upper, target)
     path, step = [], np.searchsorted(upper, entry["lacking"].iloc[0])

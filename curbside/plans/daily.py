@@ -4,25 +4,28 @@ Every step can be repeated without effect, so a run that stops anywhere is finis
 again. Failed checks are recorded and hold nothing back.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.times import time_literal
 from curbside.plans.warehouse import Warehouse
 from curbside.quality.checks import audit_rows, check_results, run_figures
-from curbside.quality.cleaning import fold_records, loadable, type_records
+from curbside.quality.cleaning import fold_records, loadable
 from curbside.reports.publish import publish_table
+from curbside.session import run_together
 from curbside.sources.cursor import cursor_text
 from curbside.sources.landing import as_json, from_table, land, read_landing
 from curbside.sources.pages import unpack_whole_records
 from curbside.sources.pull import MAX_PAGES, PAGE_SIZE, pull_after
-from curbside.sources.remote import PageRequest, fetch_pages
-from curbside.storage.outputs import run_together
-from curbside.storage.scratch import cached, pin
+from curbside.sources.remote import PageSource, fetch_pages
+from curbside.storage.scratch import cached
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -45,23 +48,20 @@ def run_daily(
     lookback: timedelta = timedelta(0),
     row_limit: int | None = None,
 ) -> RunSummary:
-    """Load the records of a source table that were created after the cursor.
+    """Load the records of a source table, shaped like ``raw_requests``, that were created after the cursor.
 
     A ``lookback`` starts that much earlier, to catch late requests and changes to recent ones.
-    A ``row_limit`` takes only the oldest and leaves the rest to the next run.
+    A ``row_limit`` takes only the oldest of the new records and leaves the rest to the next run.
     """
     cursor = warehouse.cursor.resolve(run_id, now)
-    pulled = from_table(pull_after(source, cursor - lookback, row_limit))
+    pulled = from_table(pull_after(source, cursor, row_limit, lookback))
     received = pulled.withColumns({"run_id": F.lit(run_id).cast("bigint"), "received_at": time_literal(now)})
-    land(as_json(received), warehouse.landing)
-    (summary,) = load_landed(warehouse, [run_id], cursor)
-    save_cursors(warehouse, [summary])
-    return summary
+    return _load_pull(warehouse, as_json(received), run_id, cursor)
 
 
 def run_daily_from_remote(
     warehouse: Warehouse,
-    source: Callable[[PageRequest], str],
+    source: PageSource,
     run_id: int,
     now: datetime,
     lookback: timedelta = timedelta(0),
@@ -71,54 +71,64 @@ def run_daily_from_remote(
     """Load what the remote source has after the cursor, up to the page limit."""
     cursor = warehouse.cursor.resolve(run_id, now)
     fetch = fetch_pages(warehouse.spark, source, run_id, now, cursor - lookback, page_size, max_pages)
-    land(unpack_whole_records(fetch.pages), warehouse.landing)
     # A pull that was cut short may have split its last second, so the next one takes that second again.
     hold_back = timedelta(seconds=0 if fetch.complete else 1)
-    (summary,) = load_landed(warehouse, [run_id], cursor, hold_back)
-    save_cursors(warehouse, [summary])
+    summary = _load_pull(warehouse, unpack_whole_records(fetch.pages), run_id, cursor, hold_back)
+    if not fetch.complete and summary.cursor_after == cursor:
+        log.warning("Run %s ended at a bad page or at the page limit before it got past %s.", run_id, cursor)
     return summary
 
 
 def load_pages(warehouse: Warehouse, pages: DataFrame) -> list[RunSummary]:
     """Load all runs among the source's responses in one pass, as if one after the other."""
-    runs, _ = run_together(
-        warehouse.spark,
-        lambda: sorted(row.run_id for row in pages.select("run_id").distinct().collect()),
-        lambda: land(unpack_whole_records(pages), warehouse.landing),
-    )
-    summaries = load_landed(warehouse, runs, warehouse.cursor.resolve(runs[0]) if runs else None)
-    save_cursors(warehouse, summaries)
-    return summaries
+    runs = sorted(pages.agg(F.collect_set("run_id")).first()[0])
+    land(unpack_whole_records(pages), warehouse.landing, runs)
+    cursor = warehouse.cursor.resolve(runs[0]) if runs else None
+    return _load_landed(warehouse, runs, cursor, next_cursor=F.col("newest_second"))
+
 
+def upsert_and_publish(warehouse: Warehouse, folded: DataFrame) -> None:
+    """Store the loadable rows of ``fold_records`` and refresh the reports from the table."""
+    table = warehouse.table
+    table.commit(table.write(loadable(folded)))
+    table.compact_if_due()
+    publish_table(table.snapshot(), warehouse.reports)
 
-def load_landed(
-    warehouse: Warehouse, runs: Sequence[int], cursor_before: datetime | None, hold_back: timedelta = timedelta(0)
+
+def _load_pull(
+    warehouse: Warehouse, records: DataFrame, run_id: int, cursor: datetime, hold_back: timedelta = timedelta(0)
+) -> RunSummary:
+    """Land and load one pull. Whatever a lookback brought in, the cursor never moves back."""
+    land(records, warehouse.landing, [run_id])
+    next_cursor = F.greatest(F.col("newest_second") - hold_back, time_literal(cursor))
+    (summary,) = _load_landed(warehouse, [run_id], cursor, next_cursor)
+    return summary
+
+
+def _load_landed(
+    warehouse: Warehouse, runs: Sequence[int], cursor_before: datetime | None, next_cursor: Column
 ) -> list[RunSummary]:
-    """Clean, check and upsert the given runs of the landing folder, then refresh the reports."""
-    spark, table = warehouse.spark, warehouse.table
-    records = read_landing(spark, warehouse.landing).where(F.col("run_id").isin(*runs))
-    listed = spark.range(1).select(F.explode(F.lit(list(runs)).cast("array<bigint>")).alias("run_id"))
-
-    def upsert() -> None:
-        table.commit(table.write(loadable(folded).hint("rebalance", "run_id")))
-        table.compact_if_due()
-        publish_table(table.snapshot(), warehouse.reports)
-
-    with cached(fold_records(type_records(records))) as folded:
-        figures = pin(run_figures(folded, listed))
-        audit = audit_rows(figures.withColumn("newest_second", F.col("newest_second") - hold_back), cursor_before)
-        audited, *_ = run_together(
+    """Take landed runs through the remaining steps. ``next_cursor`` is worked out from a run's figures."""
+    spark = warehouse.spark
+    listed_runs = spark.range(1).select(F.explode(F.lit(list(runs)).cast("array<bigint>")).alias("run_id"))
+    with cached(fold_records(read_landing(spark, warehouse.landing, runs))) as folded:
+        figures = run_figures(folded, listed_runs).withColumn("newest_second", next_cursor)
+        summaries, _ = run_together(
             spark,
-            audit.collect,
-            lambda: warehouse.audit.merge(audit, ["run_id"]),
-            lambda: warehouse.quality.merge(check_results(figures), ["run_id"]),
-            upsert,
+            lambda: _record_checks(warehouse, figures, cursor_before),
+            lambda: upsert_and_publish(warehouse, folded),
         )
-    return [RunSummary(**row.asDict()) for row in sorted(audited)]
-
 
-def save_cursors(warehouse: Warehouse, summaries: Sequence[RunSummary]) -> None:
-    """Mark the runs as finished. One that loaded nothing leaves the cursor where it was."""
     for summary in summaries:
         if summary.upserted_rows:
             warehouse.cursor.save(summary.run_id, cursor_text(summary.cursor_after))
+        log.info("Finished %s", summary)
+    return summaries
+
+
+def _record_checks(warehouse: Warehouse, figures: DataFrame, cursor_before: datetime | None) -> list[RunSummary]:
+    with cached(figures):
+        audit = audit_rows(figures, cursor_before)
+        warehouse.quality.replace_runs(check_results(figures))
+        warehouse.audit.replace_runs(audit)
+        return [RunSummary(**row.asDict()) for row in sorted(audit.collect())]

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from curbside.functions.times import time_literal
 from curbside.plans.daily import load_pages, run_daily
-from curbside.plans.rebuild import rebuild_table
+from curbside.plans.recovery import rebuild_table
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse, warehouse_from
-from curbside.reports.publish import read_report
+from curbside.schema import TABLE_COLUMNS
 from curbside.sources.landing import as_json, from_table, land
 from curbside.sources.tables import read_pages, read_raw, read_runs, read_staged
-from curbside.storage.scratch import new_folder
+from curbside.storage.scratch import local_table, new_folder
 
 RUNS_LEFT_WAITING = 2
 
+_RUN_RESULT = """
+    request_date date, total_requests bigint, closed_requests bigint, open_requests bigint,
+    pulled_rows bigint, upserted_rows bigint, next_cursor timestamp_ntz
+"""
+
 
 class DrillStop(Exception):
     """Stops a load on purpose, to show that it can be resumed."""
@@ -26,11 +31,11 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform the latest run from the cursor it found; return the published metrics and the run's counts."""
     run = read_runs(spark, data_dir).orderBy(F.desc("run_id")).first()
     if run is None:
-        raise ValueError("load_runs lists no run to perform.")
+        return local_table(spark, [], _RUN_RESULT)
     warehouse = warehouse_from(spark, data_dir)
     warehouse.cursor.save(run.run_id - 1, run.cursor_text)
     summary = run_daily(warehouse, read_raw(spark, data_dir), run.run_id, run.started_at)
-    return read_report(warehouse.reports, "metrics").withColumns(
+    return warehouse.reports.read("metrics").withColumns(
         {
             "pulled_rows": F.lit(summary.pulled_rows).cast("bigint"),
             "upserted_rows": F.lit(summary.upserted_rows).cast("bigint"),
@@ -49,7 +54,7 @@ def daily_load_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the load of the staged batches in its middle run, start it afresh and return the run log."""
     staged = read_staged(spark, data_dir)
-    runs = sorted(row.run_id for row in staged.select("run_id").distinct().collect())
+    runs = sorted(staged.agg(F.collect_set("run_id")).first()[0])
 
     def stop_in_the_middle(run_id: int) -> None:
         if run_id == runs[(len(runs) - 1) // 2]:
@@ -74,10 +79,10 @@ def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold all staged runs but the last two into a new base, and read the table across both parts."""
     table = warehouse_from(spark, data_dir).table
     table.upsert(read_staged(spark, data_dir))
-    to_fold = table.snapshot().waiting_runs[:-RUNS_LEFT_WAITING]
+    to_fold = table.snapshot().state.waiting_runs[:-RUNS_LEFT_WAITING]
     if to_fold:
         table.compact(through_run=to_fold[-1])
-    return table.snapshot().read_with_waiting()
+    return table.snapshot().read_versioned().select(*TABLE_COLUMNS, "waiting")
 
 
 def rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,40 +8,44 @@ from pyspark.sql import functions as F
 from curbside.changes.versions import with_predecessors
 from curbside.functions.rules import status_counts
 from curbside.plans.warehouse import Warehouse
-from curbside.schema import KEY
+from curbside.session import run_together
 from curbside.sources.cursor import cursor_text
-from curbside.storage.outputs import run_together
 from curbside.storage.requests import staged_changes
 
 LOGGED_FIGURES = ("upserted_rows", "table_rows", "closed_rows")
 
 
-def load_staged(warehouse: Warehouse, staged: DataFrame, after_rows: Callable[[int], None] = lambda run_id: None) -> None:
-    """Load the runs that the log doesn't show as finished, in order.
+def load_staged(warehouse: Warehouse, staged: DataFrame, after_rows: Callable[[int], None] | None = None) -> None:
+    """Load the runs after the last one that the log shows as finished, in order.
 
     The rows of all these runs are written, and their effect on the totals is worked out, in one pass.
     Then each run in turn has its rows committed and, after that, its cursor and log row. A run that was
     stopped between the two is already in the table, so loading it again changes no row and no total.
-    ``after_rows`` is called at that point.
+    ``after_rows`` is called with the run's id at that point.
     """
     table, finished = warehouse.table, warehouse.cursor.last_run()
     pending = staged if finished is None else staged.where(F.col("run_id") > finished)
-    stored = table.read([KEY, "created_date", "status", "loaded_at"])
-    write, effects, totals = run_together(
+    stored = table.snapshot().read_fields()
+    batch, effects, totals = run_together(
         warehouse.spark,
         lambda: table.write(staged_changes(pending)),
-        _effects(stored, pending).collect,
+        _effects_per_run(stored, pending).collect,
         stored.agg(*status_counts()).first,
     )
 
     table_rows, closed_rows = totals.total_requests, totals.closed_requests
     for run in sorted(effects):
-        table.commit(write, [run.run_id])
-        after_rows(run.run_id)
+        table.commit(batch.only([run.run_id]))
+        if after_rows:
+            after_rows(run.run_id)
         table_rows += run.inserted_rows
         closed_rows += run.closed_change
         warehouse.cursor.save(
-            run.run_id, cursor_text(run.newest), upserted_rows=run.upserted_rows, table_rows=table_rows, closed_rows=closed_rows
+            run.run_id,
+            cursor_text(run.newest),
+            upserted_rows=run.upserted_rows,
+            table_rows=table_rows,
+            closed_rows=closed_rows,
         )
     table.compact_if_due()
 
@@ -51,7 +55,7 @@ def run_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.cursor.log(*LOGGED_FIGURES)
 
 
-def _effects(stored: DataFrame, pending: DataFrame) -> DataFrame:
+def _effects_per_run(stored: DataFrame, pending: DataFrame) -> DataFrame:
     return (
         with_predecessors(stored, pending, ["created_date", "status"])
         .groupBy("run_id")

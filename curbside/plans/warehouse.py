@@ -2,7 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from curbside.reports.publish import REPORTS
 from curbside.sources.cursor import CursorStore
+from curbside.sources.landing import read_landing
 from curbside.sources.tables import table_path
 from curbside.storage.outputs import Output
 from curbside.storage.requests import RequestTable
@@ -19,12 +21,25 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.landing = f"{folder}/landing"
+        self.quarantine = f"{folder}/quarantine"
         self.table = RequestTable(spark, f"{folder}/requests").create(adopt)
         self.quality = Output(spark, f"{folder}/quality")
         self.audit = Output(spark, f"{folder}/audit")
         self.reports = Output(spark, f"{folder}/reports")
         self.cursor = CursorStore(spark, f"{folder}/cursor")
 
+    def register_views(self) -> list[str]:
+        """Make what the warehouse holds now available to Spark SQL, and return the names of the views."""
+        views = {"service_requests": self.table.read(), "landed_records": read_landing(self.spark, self.landing)}
+        figures = {"quality_checks": self.quality, "run_audit": self.audit}
+        views |= {name: output.read() for name, output in figures.items() if output.exists()}
+        if self.reports.exists():
+            published = self.reports.current()
+            views |= {name: published.read(name) for name in REPORTS}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return list(views)
+
     def obsolete(self) -> list[str]:
         """The folders that later writes have replaced."""
         return [path for store in (self.table, self.quality, self.audit, self.reports) for path in store.obsolete()]

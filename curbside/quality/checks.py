@@ -8,68 +8,75 @@ from pyspark.sql import functions as F
 from curbside.functions.rules import has_bad_borough
 from curbside.functions.times import floor_time, time_literal
 
-# The fields that the checks look at; leaving out the others keeps the shuffle narrow.
-CHECKED_FIELDS = ("unique_key", "created_date", "borough")
-
-# For each stage, the figure that counts its rows and the figure that counts each check's offenders.
-# Cleaning itself removes null and repeated keys and null times, so only the borough can fail after it.
-_STAGES = {
-    "typed": (
-        "records",
-        {
-            "key_not_null": "null_keys",
-            "key_unique": "repeated_keys",
-            "created_not_null": "null_created",
-            "borough_valid": "bad_boroughs",
-        },
-    ),
-    "cleaned": (
-        "batch_rows",
-        {"key_not_null": "0L", "key_unique": "0L", "created_not_null": "0L", "borough_valid": "batch_bad_boroughs"},
+# For each stage: whether it has rows, and the figure that counts each check's offenders.
+# The cleaned batch is grouped by key, so no key can repeat in it.
+_STAGES = """stack(
+    2,
+    'typed', records > 0, map(
+        'not_empty', 0L,
+        'key_not_null', null_keys,
+        'key_unique', repeated_keys,
+        'created_not_null', null_created,
+        'borough_valid', bad_boroughs
     ),
-}
+    'cleaned', batch_rows > 0, map(
+        'not_empty', 0L,
+        'key_not_null', batch_null_keys,
+        'key_unique', 0L,
+        'created_not_null', batch_null_created,
+        'borough_valid', batch_bad_boroughs
+    )
+) AS (stage, has_rows, offenders)"""
 
 
-def run_figures(folded: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """Sum folded records up to one row per run; ``runs`` adds those that pulled nothing."""
-    if runs is not None:
-        folded = folded.unionByName(runs.select("run_id"), allowMissingColumns=True)
-    return folded.groupBy("run_id").agg(
-        F.expr("coalesce(sum(records), 0) AS records"),
-        F.expr("coalesce(sum(IF(unique_key IS NULL, records, 0)), 0) AS null_keys"),
-        F.expr("coalesce(sum(records - 1), 0) AS repeated_keys"),
-        F.expr("coalesce(sum(null_created), 0) AS null_created"),
-        F.expr("coalesce(sum(bad_boroughs), 0) AS bad_boroughs"),
-        F.expr("count(version) AS batch_rows"),
-        F.count_if(has_bad_borough()).alias("batch_bad_boroughs"),
-        F.expr("count_if(created_date > received_at) AS future_rows"),
-        floor_time("max(created_date)").alias("newest_second"),
+def run_figures(folded: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sum the rows of ``fold_records`` up to one per run; ``runs`` adds those that pulled nothing."""
+    return (
+        folded.unionByName(runs.select("run_id"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(
+            F.expr("coalesce(sum(records), 0) AS records"),
+            F.expr("coalesce(sum(IF(unique_key IS NULL, records, 0)), 0) AS null_keys"),
+            F.expr("coalesce(sum(records - 1), 0) AS repeated_keys"),
+            F.expr("coalesce(sum(null_created), 0) AS null_created"),
+            F.expr("coalesce(sum(bad_boroughs), 0) AS bad_boroughs"),
+            F.expr("count(version) AS batch_rows"),
+            F.expr("count_if(version IS NOT NULL AND unique_key IS NULL) AS batch_null_keys"),
+            F.expr("count_if(version IS NOT NULL AND created_date IS NULL) AS batch_null_created"),
+            F.count_if(has_bad_borough()).alias("batch_bad_boroughs"),
+            F.expr("count_if(created_date > received_at) AS future_rows"),
+            floor_time("max(created_date)").alias("newest_second"),
+        )
     )
 
 
 def check_results(figures: DataFrame) -> DataFrame:
     """One row per run, stage and check. A stage without rows fails ``not_empty`` and skips the others."""
-    results = []
-    for stage, (rows, checks) in _STAGES.items():
-        verdict = " AND ".join([f"{rows} > 0", *[f"{offenders} = 0" for offenders in checks.values()]])
-        results.append(f"struct('{stage}', 'not_empty', 0L, {rows} > 0, {verdict}, true)")
-        results += [
-            f"struct('{stage}', '{name}', {offenders}, {offenders} = 0, {verdict}, {rows} > 0)"
-            for name, offenders in checks.items()
-        ]
-    result = "struct<stage string, check_name string, failed_rows bigint, passed boolean, stage_passed boolean, applies boolean>"
-    listed = ", ".join(f"CAST({one} AS {result})" for one in results)
-    return figures.selectExpr("run_id", f"inline(array({listed}))").where("applies").drop("applies")
+    return (
+        figures.selectExpr("run_id", _STAGES)
+        .selectExpr("*", "explode(offenders) AS (check_name, failed_rows)")
+        .where("has_rows OR check_name = 'not_empty'")
+        .selectExpr(
+            "run_id",
+            "stage",
+            "check_name",
+            "failed_rows",
+            "has_rows AND failed_rows = 0 AS passed",
+            "has_rows AND array_max(map_values(offenders)) = 0 AS stage_passed",
+        )
+    )
 
 
 def audit_rows(figures: DataFrame, cursor_before: datetime | None = None) -> DataFrame:
     """One row per run: its counts, its verdict and the cursor it leaves; an empty batch moves no cursor."""
+    # One row per run, so this window is small whatever the number of records.
     runs_so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest_cursor = F.last("newest_second", ignorenulls=True).over(runs_so_far)
     return figures.select(
         "run_id",
         F.col("records").alias("pulled_rows"),
         F.col("batch_rows").alias("upserted_rows"),
         "future_rows",
         F.expr("IF(batch_rows > 0 AND batch_bad_boroughs = 0, 'PASS', 'FAIL') AS quality_status"),
-        F.coalesce(F.last("newest_second", ignorenulls=True).over(runs_so_far), time_literal(cursor_before)).alias("cursor_after"),
+        F.coalesce(latest_cursor, time_literal(cursor_before)).alias("cursor_after"),
     )

@@ -1,45 +1,76 @@
-"""From landed text to typed batches with one row per request."""
+"""From landed text to typed batches with one row per request.
 
-from collections.abc import Sequence
+*Records* are rows with the twelve fields as text, the ``ARRIVAL`` columns and ``received_at``, as the
+landing folder and the unpacked pages give them.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.parsing import parse_key, parse_number, parse_time, strip
 from curbside.functions.rules import has_bad_borough, is_loadable
-from curbside.schema import FIELDS, KEY, NUMBER_FIELDS, TIME_FIELDS, VALUE_FIELDS
-from curbside.storage.requests import version
+from curbside.operators.filters import filter_computed
+from curbside.operators.ordering import keep_last
+from curbside.schema import ARRIVAL, FIELDS, KEY, NUMBER_FIELDS, TIME_FIELDS, VALUE_FIELDS
+from curbside.storage.snapshot import version
 
 PARSERS = {KEY: parse_key, **dict.fromkeys(TIME_FIELDS, parse_time), **dict.fromkeys(NUMBER_FIELDS, parse_number)}
 
+# The fields that decide which record is kept and whether it passes the checks. Only these are typed
+# before a shuffle; the others are typed after it, when the dropped records are gone.
+CHECKED_FIELDS = (KEY, "created_date", "borough")
+_OTHER_FIELDS = tuple(name for name in FIELDS if name not in CHECKED_FIELDS)
+
+WITHIN_RUN = (KEY, "run_id")
+ACROSS_RUNS = (KEY,)
+
+
+def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bring any frame to the twelve text fields: missing ones become null, and others go unless kept."""
+    present = set(rows.columns)
+    texts = [(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in FIELDS]
+    return rows.select(*keep, *texts)
+
+
+def type_records(records: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
+    """Strip the given text fields and read keys, times and numbers; unreadable values become null."""
+    return records.withColumns({name: PARSERS.get(name, strip)(name) for name in fields})
+
 
-def conform(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Bring any frame to the twelve text fields: missing ones become null and others are dropped."""
-    present = set(records.columns)
-    return records.selectExpr(*keep, *[f"CAST({name if name in present else 'NULL'} AS STRING) AS {name}" for name in FIELDS])
+def loadable_records(records: DataFrame) -> DataFrame:
+    """The records that have a key and a creation time, typed; repeats stay."""
+    return type_records(_with_key_and_time(records), _OTHER_FIELDS)
 
 
-def type_records(records: DataFrame) -> DataFrame:
-    """Strip the fields that the frame has and read keys, times and numbers; unreadable values become null."""
-    present = [name for name in records.columns if name in FIELDS]
-    stripped = records.withColumns({name: strip(name) for name in present})
-    return stripped.withColumns({name: PARSERS[name](name) for name in present if name in PARSERS})
+def latest_records(records: DataFrame, keys: Sequence[str] = WITHIN_RUN) -> DataFrame:
+    """The last loadable record of each key, typed. A dropped record hides nothing."""
+    return type_records(keep_last(_with_key_and_time(records), keys, ARRIVAL), _OTHER_FIELDS)
 
 
-def fold_records(typed: DataFrame, keys: Sequence[str] = ("run_id", KEY)) -> DataFrame:
-    """Reduce typed records to one row per key, by default within each run, in a single shuffle.
+def clean_batches(records: DataFrame) -> DataFrame:
+    """Each run's batch: its typed records that have a key and a creation time, the last one per key."""
+    return latest_records(records).select("run_id", *FIELDS)
+
+
+def fold_records(records: DataFrame, keys: Sequence[str] = WITHIN_RUN) -> DataFrame:
+    """Reduce records to one typed row per key that serves both the upsert and the checks, in one shuffle.
 
     The row has the fields of the key's last loadable record, with its ``version`` and ``received_at``,
     and the ``first_version`` and ``loaded_at`` of the first; all of these are null if none is loadable.
-    It also counts what the quality checks need to know about the records it stands for. Copies are
-    combined before the shuffle, so a filler key costs no more than any other.
+    It also counts the ``records`` it stands for, and their ``null_created`` and ``bad_boroughs``. Copies
+    are combined before the shuffle, so a filler key costs no more than any other.
+
+    Fields other than the ``CHECKED_FIELDS`` may be left out of the records.
     """
-    fields = ", ".join(name for name in typed.columns if name in VALUE_FIELDS)
-    ordered = typed.withColumn("version", F.when(is_loadable(), version("run_id", "page_id", "position")))
-    return (
-        ordered.groupBy(*keys)
+    fields = [name for name in VALUE_FIELDS if name in records.columns]
+    folded = (
+        type_records(records, CHECKED_FIELDS)
+        .withColumn("version", F.when(is_loadable(), version()))
+        .groupBy(*keys)
         .agg(
-            F.expr(f"max_by(struct({fields}, version, received_at), version) AS last"),
+            F.expr(f"max_by(struct({', '.join(fields)}, version, received_at), version) AS last"),
             F.expr("min_by(struct(version AS first_version, received_at AS loaded_at), version) AS first"),
             F.expr("count(*) AS records"),
             F.expr("count_if(created_date IS NULL) AS null_created"),
@@ -47,12 +78,13 @@ def fold_records(typed: DataFrame, keys: Sequence[str] = ("run_id", KEY)) -> Dat
         )
         .select(*keys, "last.*", "first.*", "records", "null_created", "bad_boroughs")
     )
+    return type_records(folded, [name for name in _OTHER_FIELDS if name in fields])
 
 
 def loadable(folded: DataFrame) -> DataFrame:
+    """The folded rows that the table can take."""
     return folded.where("version IS NOT NULL")
 
 
-def clean_batches(records: DataFrame) -> DataFrame:
-    """Each run's batch: its typed records that have a key and a creation time, the last one per key."""
-    return loadable(fold_records(type_records(records))).select("run_id", *FIELDS)
+def _with_key_and_time(records: DataFrame) -> DataFrame:
+    return filter_computed(type_records(records, CHECKED_FIELDS), is_loadable())

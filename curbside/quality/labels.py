@@ -1,11 +1,11 @@
 """Labels that split the reports: one thing under several names, and shifts in the source's vocabulary."""
 
-import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.rules import fold_case
 from curbside.storage.scratch import materialize
 
 DRIFT_FIELDS = ("complaint_type", "agency", "borough")
@@ -40,29 +40,19 @@ def map_label_variants(requests: DataFrame) -> DataFrame:
     share a pattern, so the commonest neighbour comes out of two aggregations. Digits are never
     blanked, which keeps "Route 12" apart from "Route 13".
     """
-    folded = f"regexp_replace(translate(complaint_type, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), ' +', ' ')"
-    labels, _ = materialize(
+    labels = materialize(
         requests.where("complaint_type != ''")
         .groupBy("complaint_type")
-        .agg(F.expr("count(*) AS requests"))
-        .withColumn("folded", F.expr(folded))
+        .agg(F.count("*").alias("requests"))
+        .withColumn("folded", F.regexp_replace(fold_case("complaint_type"), " +", " "))
+        .withColumn("form", _digest("folded"))
     )
     # The lowest of these is the commonest label, ties going to the lower text.
-    forms = labels.groupBy("folded").agg(F.expr("min(struct(-requests AS rarity, complaint_type AS label)) AS best"))
-    patterns = (
-        forms.selectExpr("folded", "best", "explode(sequence(0, length(folded))) AS place")
-        .selectExpr("*", "explode(array(0, 1)) AS blanked")
-        .where("blanked = 0 OR substr(folded, place + 1, 1) RLIKE '[^0-9]'")
-        .selectExpr(
-            "unhex(sha2(folded, 256)) AS form",
-            "best",
-            "place",
-            "unhex(sha2(concat(left(folded, place), substr(folded, place + 1 + blanked)), 256)) AS rest",
-        )
-    )
-    shared = patterns.groupBy("place", "rest").agg(F.expr("min(best) AS usual"))
-    usual = patterns.join(shared, ["place", "rest"]).groupBy("form").agg(F.expr("min(usual) AS usual"))
-    return labels.join(usual, F.expr("form = unhex(sha2(folded, 256))")).selectExpr(
+    best = F.expr("min(struct(-requests AS rarity, complaint_type AS label)) AS best")
+    patterns = _patterns(labels.groupBy("form", "folded").agg(best))
+    shared = patterns.groupBy("place", "rest").agg(F.min("best").alias("usual"))
+    usual = patterns.join(shared, ["place", "rest"]).groupBy("form").agg(F.min("usual").alias("usual"))
+    return labels.join(usual, "form").selectExpr(
         "complaint_type", "requests", "usual.label AS usual_label", "-usual.rarity AS usual_requests"
     )
 
@@ -70,15 +60,15 @@ def map_label_variants(requests: DataFrame) -> DataFrame:
 def measure_mix_drift(requests: DataFrame, fields: Sequence[str] = DRIFT_FIELDS) -> DataFrame:
     """The total variation distance between each week's mix of a field's values and the week before."""
     counts = (
-        requests.selectExpr("trunc(to_date(created_date), 'week') AS week", *fields)
+        requests.select(F.trunc("created_date", "week").alias("week"), *fields)
         .unpivot("week", list(fields), "field_name", "value")
         .groupBy("field_name", "value", "week")
         .count()
     )
     # A week's count is needed twice: as the present of its own week and as the past of the next.
-    roles = "struct(week AS week_start, count AS now, 0L AS before), struct(week + 7 AS week_start, 0L AS now, count AS before)"
+    both_roles = "stack(2, week, count, 0L, week + 7, 0L, count) AS (week_start, now, before)"
     paired = (
-        counts.selectExpr("field_name", "value", f"inline(array({roles}))")
+        counts.selectExpr("field_name", "value", both_roles)
         .groupBy("field_name", "week_start", "value")
         .agg(F.expr("sum(now) AS now"), F.expr("sum(before) AS before"))
     )
@@ -87,7 +77,7 @@ def measure_mix_drift(requests: DataFrame, fields: Sequence[str] = DRIFT_FIELDS)
         .agg(F.expr("sum(now) AS requests"), F.expr("sum(before) AS requests_before"))
         .where("requests > 0 AND requests_before > 0")
     )
-    # One row per field and calendar week.
+    # The broadcast side has one row per field and calendar week.
     return (
         paired.join(F.broadcast(weeks), ["field_name", "week_start"])
         .groupBy("field_name", "week_start", "requests")
@@ -97,3 +87,19 @@ def measure_mix_drift(requests: DataFrame, fields: Sequence[str] = DRIFT_FIELDS)
             F.expr("count_if(now = 0) AS lost_values"),
         )
     )
+
+
+def _patterns(forms: DataFrame) -> DataFrame:
+    """Each folded label's patterns, as the ``place`` of the blank and a digest of the ``rest``."""
+    return (
+        forms.withColumn("place", F.expr("explode(sequence(0, length(folded)))"))
+        .withColumn("replaced", F.expr("explode(array(0, 1))"))
+        .where("replaced = 0 OR substr(folded, place + 1, 1) RLIKE '[^0-9]'")
+        .withColumn("rest", _digest("concat(left(folded, place), substr(folded, place + 1 + replaced))"))
+        .select("form", "best", "place", "rest")
+    )
+
+
+def _digest(text: str) -> Column:
+    """Stands in for a text in shuffles, which a long label's many patterns would otherwise flood."""
+    return F.expr(f"unhex(sha2({text}, 256))")

@@ -1,60 +1,66 @@
 """The cleaning and quality jobs, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.quality import labels, records, table_audit
-from curbside.quality.checks import CHECKED_FIELDS, audit_rows, check_results, run_figures
-from curbside.quality.cleaning import clean_batches, fold_records, type_records
-from curbside.schema import FIELDS, KEY
+from curbside.quality.checks import audit_rows, check_results, run_figures
+from curbside.quality.cleaning import CHECKED_FIELDS, clean_batches, fold_records
+from curbside.schema import ARRIVAL, KEY
 from curbside.sources.landing import from_table
 from curbside.sources.tables import read_raw, read_requests, read_runs
 from curbside.storage.outputs import Output, append_by_run
 from curbside.storage.scratch import new_folder
 
 
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return from_table(read_raw(spark, data_dir))
+
+
 def _figures_of_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = from_table(read_raw(spark, data_dir)).drop(*set(FIELDS) - set(CHECKED_FIELDS))
-    return run_figures(fold_records(type_records(landed)), read_runs(spark, data_dir))
+    checked = _landed(spark, data_dir).select(*ARRIVAL, "received_at", *CHECKED_FIELDS)
+    return run_figures(fold_records(checked), read_runs(spark, data_dir))
 
 
 def clean_landed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's landed records as a typed batch with one row per request."""
-    batches = clean_batches(from_table(read_raw(spark, data_dir)))
-    return append_by_run(batches, new_folder(spark, "batches"), [KEY])
+    return append_by_run(clean_batches(_landed(spark, data_dir)), new_folder(spark, "batches"), [KEY])
 
 
 def check_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the five checks for every run, before and after cleaning."""
     results = check_results(_figures_of_all_runs(spark, data_dir))
-    return Output(spark, new_folder(spark, "quality")).merge(results, ["run_id"])
+    return Output(spark, new_folder(spark, "quality")).replace_runs(results)
 
 
 def daily_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record what each run pulled and upserted, its verdict and the cursor it left."""
     audit = audit_rows(_figures_of_all_runs(spark, data_dir))
-    return Output(spark, new_folder(spark, "audit")).merge(audit, ["run_id"])
+    return Output(spark, new_folder(spark, "audit")).replace_runs(audit)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside, by run and with all raw fields, every record that is dropped or fails a check."""
-    bad = records.find_bad_records(read_raw(spark, data_dir))
-    quarantine = append_by_run(bad, new_folder(spark, "quarantine"), ["record_id"])
-    return quarantine.select("record_id", "run_id", "reasons", "dropped", *CHECKED_FIELDS)
+    bad = records.find_bad_records(_landed(spark, data_dir))
+    quarantine = append_by_run(bad, new_folder(spark, "quarantine"), ["page_id", "position"])
+    return quarantine.selectExpr("position AS record_id", "run_id", "reasons", "dropped", *CHECKED_FIELDS)
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each landed field is missing, blank, padded or unreadable, per run."""
-    return records.profile_fields(read_raw(spark, data_dir))
+    return records.profile_fields(_landed(spark, data_dir))
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that came more than once, telling harmless re-sends from conflicting versions."""
-    return records.find_repeated_keys(read_raw(spark, data_dir))
+    repeated = records.find_repeated_keys(_landed(spark, data_dir))
+    return repeated.withColumn("last_record_id", F.col("last_arrival.position")).drop("last_arrival")
 
 
 def reconcile_landing_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has landed but is missing from the stored table, or differs there."""
-    return records.reconcile(read_raw(spark, data_dir), read_requests(spark, data_dir))
+    compared = records.reconcile(_landed(spark, data_dir), read_requests(spark, data_dir))
+    return compared.selectExpr(KEY, "position AS record_id", "state", "different_fields")
 
 
 def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +78,11 @@ def repair_borough_from_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_audit.suggest_boroughs(read_requests(spark, data_dir))
 
 
-def quality_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_audit_sample(
+    spark: SparkSession, data_dir: str, size: int = table_audit.SAMPLE_SIZE, seed: int = 0
+) -> DataFrame:
     """A repeatable, weighted sample of every agency's requests, for checking by hand."""
-    return table_audit.draw_audit_sample(read_requests(spark, data_dir))
+    return table_audit.draw_audit_sample(read_requests(spark, data_dir), size, seed)
 
 
 def agency_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,100 +5,97 @@ from pyspark.sql import functions as F
 
 from curbside.functions.parsing import strip
 from curbside.functions.rules import differing_fields, has_bad_borough, is_loadable, names_where
+from curbside.operators.filters import filter_computed
 from curbside.operators.joins import join_lookup
-from curbside.quality.checks import CHECKED_FIELDS
-from curbside.quality.cleaning import PARSERS, fold_records, loadable, type_records
-from curbside.schema import FIELDS, KEY, VALUE_FIELDS
-from curbside.sources.landing import from_table
+from curbside.quality.cleaning import ACROSS_RUNS, CHECKED_FIELDS, PARSERS, WITHIN_RUN, latest_records, type_records
+from curbside.schema import ARRIVAL, FIELDS, KEY, VALUE_FIELDS
 
-_VALUES = f"struct({', '.join(VALUE_FIELDS)})"
 
+def find_bad_records(records: DataFrame) -> DataFrame:
+    """The records that cleaning drops or a check objects to, untouched, with all their ``reasons``.
 
-def find_bad_records(raw: DataFrame) -> DataFrame:
-    """The records that cleaning drops or a check objects to, untouched, with all their ``reasons``."""
-    typed = type_records(raw.selectExpr("record_id", "run_id", *CHECKED_FIELDS, f"struct({', '.join(FIELDS)}) AS sent"))
+    ``dropped`` tells the two kinds apart: a bad borough alone doesn't keep a record from loading.
+    """
+    typed = type_records(records.withColumn("sent", F.struct(*FIELDS)), CHECKED_FIELDS).withColumn(
+        "place", F.when(is_loadable(), F.struct("page_id", "position"))
+    )
     repeated = (
-        typed.where(is_loadable())
-        .groupBy("run_id", KEY)
-        .agg(F.expr("max(record_id) AS kept_record"), F.expr("count(*) AS copies"))
+        typed.groupBy(*WITHIN_RUN)
+        .agg(F.max("place").alias("kept_place"), F.count("place").alias("copies"))
         .where("copies > 1")
     )
     drops = {
         "bad_key": F.expr("unique_key IS NULL"),
         "bad_created_date": F.expr("created_date IS NULL"),
-        "superseded": is_loadable() & F.expr("record_id < kept_record"),
+        "superseded": F.expr("place < kept_place"),
     }
-    return (
-        join_lookup(typed, repeated, ["run_id", KEY], spread_by="record_id", how="left")
-        .withColumn("reasons", names_where([*drops.items(), ("bad_borough", has_bad_borough())]))
-        .where("size(reasons) > 0")
-        .select("record_id", "run_id", "reasons", F.arrays_overlap("reasons", F.lit(list(drops))).alias("dropped"), "sent.*")
+    judged = join_lookup(typed, repeated, WITHIN_RUN, spread_by="struct(page_id, position)", how="left").withColumn(
+        "reasons", names_where({**drops, "bad_borough": has_bad_borough()})
     )
+    dropped = F.arrays_overlap("reasons", F.lit(list(drops))).alias("dropped")
+    return filter_computed(judged, F.size("reasons") > 0).select(*ARRIVAL, "reasons", dropped, "sent.*")
 
 
-def profile_fields(raw: DataFrame) -> DataFrame:
+def profile_fields(records: DataFrame) -> DataFrame:
     """Per run and field: how many values are null, blank, padded or lost in typing, and the longest."""
-    stripped = raw.select("run_id", *FIELDS, *[strip(name).alias(f"{name}_stripped") for name in FIELDS])
-    judged = stripped.withColumns({f"{name}_lost": parse(f"{name}_stripped").isNull() for name, parse in PARSERS.items()})
-    values = ", ".join(
-        f"struct('{name}' AS field_name, {name} AS sent, {name}_stripped AS stripped, "
-        f"{f'{name}_lost' if name in PARSERS else 'false'} AS lost)"
-        for name in FIELDS
-    )
+    field = F.col("field_name")
+    is_lost = F.coalesce(*[F.when(field == name, parse("sent").isNull()) for name, parse in PARSERS.items()])
     return (
-        judged.selectExpr("run_id", f"inline(array({values}))")
+        records.unpivot("run_id", FIELDS, "field_name", "sent")
+        .withColumns({"stripped": strip("sent"), "is_lost": is_lost})
         .groupBy("run_id", "field_name")
         .agg(
             F.expr("count(*) AS records"),
             F.expr("count_if(sent IS NULL) AS null_values"),
             F.expr("count_if(stripped = '') AS blank_values"),
             F.expr("count_if(stripped != '' AND stripped != sent) AS padded_values"),
-            F.expr("count_if(stripped != '' AND lost) AS unreadable_values"),
+            F.expr("count_if(stripped != '' AND is_lost) AS unreadable_values"),
             F.expr("max(length(sent)) AS max_length"),
         )
     )
 
 
-def find_repeated_keys(raw: DataFrame) -> DataFrame:
-    """The keys delivered more than once, with how many of the deliveries disagree.
+def find_repeated_keys(records: DataFrame) -> DataFrame:
+    """The keys delivered more than once, how many of the deliveries disagree, and the ``last_arrival``.
 
-    Three aggregations, each narrower than the one before, so no task ever lists one key's records.
+    Three aggregations, each coarser than the one before, so no task ever lists one key's records.
     """
     deliveries = (
-        type_records(raw)
-        .where("unique_key IS NOT NULL")
-        .groupBy(KEY, "run_id", F.expr(f"{_VALUES} AS content"))
-        .agg(F.expr("count(*) AS records"), F.expr("max(record_id) AS last_record_id"))
+        filter_computed(type_records(records, [KEY]), F.col(KEY).isNotNull())
+        .transform(type_records, VALUE_FIELDS)
+        .groupBy(KEY, "run_id", *VALUE_FIELDS)
+        .agg(F.count("*").alias("records"), F.max(F.struct(*ARRIVAL)).alias("arrival"))
+        .withColumn("content", F.struct(*VALUE_FIELDS))
     )
-    per_run_or_content = deliveries.groupingSets([[KEY, "run_id"], [KEY, "content"]], KEY, "run_id", "content").agg(
-        F.expr("count(*) AS variants"), F.expr("sum(records) AS records"), F.expr("max(last_record_id) AS last_record_id")
+    # A row for each run of a key, and one without a run for each version of it.
+    runs_and_versions = deliveries.groupingSets([[KEY, "run_id"], [KEY, "content"]], KEY, "run_id", "content").agg(
+        F.count("*").alias("variants"), F.sum("records").alias("records"), F.max("arrival").alias("last_arrival")
     )
     return (
-        per_run_or_content.groupBy(KEY)
+        runs_and_versions.groupBy(KEY)
         .agg(
             F.expr("sum(IF(run_id IS NULL, 0, records)) AS records"),
             F.expr("count(run_id) AS runs"),
             F.expr("count_if(run_id IS NULL) AS versions"),
             F.expr("count_if(run_id IS NOT NULL AND variants > 1) AS conflicting_runs"),
-            F.expr("max_by(last_record_id, run_id) AS last_record_id"),
+            F.expr("max(last_arrival) AS last_arrival"),
         )
         .where("records > 1")
     )
 
 
-def reconcile(raw: DataFrame, requests: DataFrame) -> DataFrame:
-    """Compare the latest landed version of each request with its stored row."""
-    landed = loadable(fold_records(type_records(from_table(raw)), [KEY])).selectExpr(
-        KEY, "version.position AS record_id", f"{_VALUES} AS landed"
-    )
-    differences = F.when(F.col("stored").isNull(), F.array()).otherwise(differing_fields("landed", "stored", VALUE_FIELDS))
+def reconcile(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """Compare the latest landed version of each request with its stored row.
+
+    The ``state`` is ``missing``, ``same`` or ``different``, and only the last has ``different_fields``.
+    """
+    landed = latest_records(records, ACROSS_RUNS).select(KEY, *ARRIVAL, F.struct(*VALUE_FIELDS).alias("landed"))
+    stored = requests.select(KEY, F.struct(*VALUE_FIELDS).alias("stored"))
+    is_missing = F.col("stored").isNull()
+    differences = F.when(is_missing, F.array()).otherwise(differing_fields("landed", "stored", VALUE_FIELDS))
+    state = F.when(is_missing, "missing").when(F.size("different_fields") == 0, "same").otherwise("different")
     return (
-        landed.join(requests.selectExpr(KEY, f"{_VALUES} AS stored"), KEY, "left")
+        landed.join(stored, KEY, "left")
         .withColumn("different_fields", differences)
-        .selectExpr(
-            KEY,
-            "record_id",
-            "CASE WHEN stored IS NULL THEN 'missing' WHEN size(different_fields) = 0 THEN 'same' ELSE 'different' END AS state",
-            "different_fields",
-        )
+        .select(KEY, *ARRIVAL, state.alias("state"), "different_fields")
     )

@@ -14,13 +14,15 @@ from curbside.functions.rules import (
     request_date,
 )
 from curbside.functions.times import hours_between
-from curbside.operators.calendar import every_day
-from curbside.operators.joins import join_on
-from curbside.operators.ordering import top_per_large_group
+from curbside.operators.calendar import fill_calendar
+from curbside.operators.joins import join_lookup
+from curbside.operators.ordering import top_per_group
 from curbside.schema import KEY
 from curbside.storage.outputs import Output
+from curbside.storage.scratch import materialize
 
 LATE_HOURS = 48
+SAMPLE_SIZE = 100
 
 
 def find_violations(requests: DataFrame) -> DataFrame:
@@ -34,16 +36,14 @@ def find_violations(requests: DataFrame) -> DataFrame:
         "open_with_closed_date": is_open() & F.expr("closed_date IS NOT NULL"),
         "bad_coordinates": ~(no_coordinates | has_location().eqNullSafe(True)),
     }
-    return requests.select(KEY, F.explode(names_where(rules.items())).alias("rule"), request_date(), "agency")
+    return requests.select(KEY, F.explode(names_where(rules)).alias("rule"), request_date(), "agency")
 
 
 def write_audit(requests: DataFrame, output: Output) -> DataFrame:
     """Write the ``violations`` and their ``rule_counts`` as one edition, and return the violations."""
-    found = find_violations(requests)
-    with output.edition() as edition:
-        found.write.parquet(f"{edition.path}/violations")
-        violations = output.spark.read.schema(found.schema).parquet(f"{edition.path}/violations")
-        violations.groupBy("rule").count().write.parquet(f"{edition.path}/rule_counts")
+    with output.new_edition() as edition:
+        violations = edition.write(find_violations(requests), "violations")
+        edition.write(violations.groupBy("rule").count(), "rule_counts")
     return violations
 
 
@@ -61,18 +61,14 @@ def measure_freshness(requests: DataFrame, late_hours: int = LATE_HOURS) -> Data
             F.expr("max(loaded_at) AS complete_at"),
         )
     )
-    return (
-        every_day(daily)
-        .join(daily, "request_date", "left")
-        .selectExpr(
-            "request_date",
-            "coalesce(requests, 0) AS requests",
-            "requests IS NULL AS is_gap",
-            "coalesce(late_requests, 0) AS late_requests",
-            "mean_delay_hours",
-            "max_delay_hours",
-            "complete_at",
-        )
+    return fill_calendar(materialize(daily)).selectExpr(
+        "request_date",
+        "coalesce(requests, 0) AS requests",
+        "requests IS NULL AS is_gap",
+        "coalesce(late_requests, 0) AS late_requests",
+        "mean_delay_hours",
+        "max_delay_hours",
+        "complete_at",
     )
 
 
@@ -105,14 +101,23 @@ def suggest_boroughs(requests: DataFrame) -> DataFrame:
     )
 
 
-def draw_audit_sample(requests: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
+def draw_audit_sample(requests: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Draw up to ``size`` requests from each agency, with the ``weight`` that each stands for.
 
     The draw takes the lowest seeded hashes of the keys, so it doesn't depend on row order or partitioning.
+    Counting the hashes by order of magnitude first shows how low they must be, so only a few are sorted.
     """
-    rows = requests.select(KEY, "agency", "created_date", "status", F.xxhash64(F.lit(seed), KEY).alias("ticket"))
-    drawn = top_per_large_group(rows, ["agency"], [F.col("ticket"), F.col(KEY)], size, spread_by=KEY)
-    strata = requests.groupBy("agency").agg(F.expr("count(*) AS stratum_rows"))
-    return join_on(drawn, strata, ["agency"]).selectExpr(
+    rows = requests.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), KEY), 1))
+    rows = rows.withColumn("magnitude", F.floor(F.log1p("ticket")))
+    agency = Window.partitionBy("agency")
+    lower_tickets = F.sum("count").over(agency.orderBy("magnitude")) - F.col("count")
+    needed = (
+        rows.groupBy("agency", "magnitude")
+        .count()
+        .withColumns({"stratum_rows": F.sum("count").over(agency), "lower_tickets": lower_tickets})
+        .where(F.col("lower_tickets") < size)
+    )
+    finalists = join_lookup(rows, needed, ["agency", "magnitude"], spread_by=KEY)
+    return top_per_group(finalists, ["agency"], [F.col("ticket"), F.col(KEY)], size).selectExpr(
         KEY, "agency", "created_date", "status", "stratum_rows", f"stratum_rows / least(stratum_rows, {size}) AS weight"
     )

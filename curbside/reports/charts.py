@@ -1,44 +1,49 @@
 """The reports in the shapes that their charts draw."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.ordering import top_per_group
 from curbside.reports.daily import TOP_LABELS, by_popularity
 
+TOP_LISTS = ("top_complaints", "top_agencies")
 
-def top_ten_counts(requests: DataFrame, *keys: str) -> DataFrame:
-    """Count the labels of both top-ten reports in one pass, as ``report``, ``label`` and ``count``."""
-    labels = requests.selectExpr(*keys, "complaint_type AS top_complaints", "agency_name AS top_agencies")
-    return (
-        labels.unpivot(list(keys), ["top_complaints", "top_agencies"], "report", "label")
+
+def top_lists(tallies: DataFrame, per: Sequence[str] = (), limit: int = TOP_LABELS) -> DataFrame:
+    """Both top-ten reports in one pass, as ``report``, ``label``, ``count`` and ``rank``."""
+    counts = (
+        tallies.selectExpr(*per, "count", "complaint_type AS top_complaints", "agency_name AS top_agencies")
+        .unpivot([*per, "count"], TOP_LISTS, "report", "label")
         .where("report = 'top_complaints' OR label IS NOT NULL")
-        .groupBy("report", *keys, "label")
-        .count()
+        .groupBy("report", *per, "label")
+        .agg(F.sum("count").alias("count"))
     )
+    return top_per_group(counts, ["report", *per], by_popularity("label"), limit)
 
 
-def ranked_bars(requests: DataFrame, limit: int = TOP_LABELS) -> DataFrame:
-    """The bars of both top-ten charts, numbered from the shortest up as a horizontal chart stacks them."""
-    bars = top_per_group(top_ten_counts(requests), ["report"], by_popularity("label"), limit)
+def ranked_bars(lists: DataFrame) -> DataFrame:
+    """The bars of the top lists, numbered from the shortest up as a horizontal chart stacks them."""
     position = F.row_number().over(Window.partitionBy("report").orderBy("count", "label"))
-    return bars.select(F.col("report").alias("chart"), position.alias("position"), "label", "count")
+    return lists.select(F.col("report").alias("chart"), position.alias("position"), "label", "count")
 
 
 def borough_series(trends: DataFrame) -> DataFrame:
-    """One line per borough: its days in order, and the counts on those days."""
+    """One line per borough of a week's trends: its days in order, and the counts on those days."""
     points = trends.groupBy("borough").agg(F.expr("sort_array(collect_list(struct(request_date, count))) AS points"))
     return points.selectExpr("borough", "points.request_date AS request_dates", "points.count AS counts")
 
 
 def status_matrix(trends: DataFrame) -> DataFrame:
-    """Every day with every status, gaps as zero, and the height of the stack up to that status."""
+    """Every day of a week's trends with every status, gaps as zero, and the height of the stack up to it."""
     known = trends.where("status IS NOT NULL")
     days = known.agg(F.collect_set("request_date")).scalar()
-    cells = (
+    stack = Window.partitionBy("request_date").orderBy("status")
+    return (
         known.groupBy("status")
         .agg(F.expr("map_from_entries(collect_list(struct(request_date, count))) AS counts"))
         .withColumn("request_date", F.explode(days))
         .selectExpr("request_date", "status", "coalesce(try_element_at(counts, request_date), 0) AS count")
+        .withColumn("stacked_count", F.sum("count").over(stack))
     )
-    return cells.withColumn("stacked_count", F.sum("count").over(Window.partitionBy("request_date").orderBy("status")))

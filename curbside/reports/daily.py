@@ -3,12 +3,10 @@
 "Today" is the day of the table's latest request, not the clock's. Labels are compared exactly as
 stored, and ties go to the lower label so that a report never changes between two runs on one table.
 
-Four of the reports work on *tallies*: rows with a ``request_date``, some labels and a ``count``.
-That lets them share one aggregation of the table when they are published together.
+The reports work on *tallies*: rows with a ``request_date``, the ``LABELS`` and a ``count``. That lets
+them share one aggregation of the table when they are published together.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +17,31 @@ TOP_LABELS = 10
 LABELS = ("complaint_type", "agency_name", "borough", "status")
 
 
-def daily_metrics(requests: DataFrame) -> DataFrame:
-    """Total, closed and open requests for every day that has any."""
-    return requests.groupBy(request_date()).agg(*status_counts())
-
-
-def latest_metrics(requests: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
-    """The metrics of the latest days that have requests, newest first; empty days are skipped."""
-    return daily_metrics(requests).orderBy(F.desc("request_date")).limit(days)
+def tally(requests: DataFrame) -> DataFrame:
+    """Count the requests by day and all labels, for several reports to share."""
+    return requests.groupBy(request_date(), *LABELS).count()
 
 
-def tally(requests: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
-    return requests.groupBy(request_date(), *labels).count()
+def as_tallies(requests: DataFrame) -> DataFrame:
+    """Each request as a tally of one, for a single report that does its own counting."""
+    return requests.select(request_date(), *LABELS, F.expr("1L AS count"))
 
 
 def by_popularity(label: str) -> list[Column]:
+    """The order of a top list: commonest first, then by label, a missing one before all others."""
     return [F.desc("count"), F.asc_nulls_first(label)]
 
 
+def daily_metrics(tallies: DataFrame) -> DataFrame:
+    """Total, closed and open requests for every day that has any."""
+    return tallies.groupBy("request_date").agg(*status_counts(weight="count"))
+
+
+def latest_metrics(tallies: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
+    """The metrics of the latest days that have requests, newest first; empty days are skipped."""
+    return daily_metrics(tallies).orderBy(F.desc("request_date")).limit(days)
+
+
 def top_complaints(day: DataFrame, limit: int = TOP_LABELS) -> DataFrame:
     """The commonest complaint types in one day's tallies; a missing type is a type of its own."""
     return _total(day, "complaint_type").orderBy(by_popularity("complaint_type")).limit(limit)
@@ -44,7 +49,8 @@ def top_complaints(day: DataFrame, limit: int = TOP_LABELS) -> DataFrame:
 
 def top_agencies(day: DataFrame, limit: int = TOP_LABELS) -> DataFrame:
     """The named agencies with the most requests in one day's tallies."""
-    return _total(day.where("agency_name IS NOT NULL"), "agency_name").orderBy(by_popularity("agency_name")).limit(limit)
+    named = day.where("agency_name IS NOT NULL")
+    return _total(named, "agency_name").orderBy(by_popularity("agency_name")).limit(limit)
 
 
 def borough_trends(week: DataFrame) -> DataFrame:

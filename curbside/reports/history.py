@@ -3,36 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import request_date
-from curbside.operators.calendar import every_day
-from curbside.operators.ordering import top_per_group
-from curbside.reports.charts import top_ten_counts
-from curbside.reports.daily import TOP_LABELS, by_popularity, daily_metrics
+from curbside.operators.calendar import fill_calendar
+from curbside.reports.charts import top_lists
+from curbside.reports.daily import TOP_LABELS, as_tallies, daily_metrics
 from curbside.storage.scratch import materialize
 
 
 def metrics_history(requests: DataFrame) -> DataFrame:
     """The metrics of every calendar day, with a rolling week and the change over a week before."""
-    daily, _ = materialize(daily_metrics(requests))
+    days = fill_calendar(materialize(daily_metrics(as_tallies(requests)))).fillna(0)
     # One row per calendar day, so this window is small whatever the number of requests.
     calendar = Window.orderBy("request_date")
-    return (
-        every_day(daily)
-        .join(daily, "request_date", "left")
-        .fillna(0)
-        .withColumns(
-            {
-                "closed_share": F.try_divide("closed_requests", "total_requests"),
-                "week_requests": F.sum("total_requests").over(calendar.rowsBetween(-6, 0)),
-                "week_change": F.col("total_requests") - F.lag("total_requests", 7).over(calendar),
-            }
-        )
+    return days.withColumns(
+        {
+            "closed_share": F.try_divide("closed_requests", "total_requests"),
+            "week_requests": F.sum("total_requests").over(calendar.rowsBetween(-6, 0)),
+            "week_change": F.col("total_requests") - F.lag("total_requests", 7).over(calendar),
+        }
     )
 
 
 def top_ten_history(requests: DataFrame, limit: int = TOP_LABELS) -> DataFrame:
     """Both top-ten lists for every day, with each entry's rank on the calendar day before."""
-    counts = top_ten_counts(requests.select("*", request_date()), "request_date")
-    ranked = top_per_group(counts, ["report", "request_date"], by_popularity("label"), limit)
     day_before = Window.partitionBy("report", "label").orderBy(F.unix_date("request_date")).rangeBetween(-1, -1)
-    return ranked.select("report", "request_date", "rank", "label", "count", F.max("rank").over(day_before).alias("previous_rank"))
+    return top_lists(as_tallies(requests), per=["request_date"], limit=limit).select(
+        "report", "request_date", "rank", "label", "count", F.max("rank").over(day_before).alias("previous_rank")
+    )

@@ -1,56 +1,45 @@
-"""Publishing the five reports and the metrics CSV together, from one state of the table."""
+"""Publishing the five reports and the metrics CSV together, from one state of the table.
 
-from functools import reduce
+The table is read once, and only its last days: they are tallied, and each report is made from the tallies.
+"""
+
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.times import date_literal
-from curbside.reports import daily
-from curbside.storage.outputs import Output, run_together
-from curbside.storage.requests import Snapshot
-from curbside.storage.scratch import cached
-
-REPORT_COLUMNS = ("created_date", *daily.LABELS)
+from curbside.operators.calendar import find_latest_day, since_day
+from curbside.reports import charts, daily
+from curbside.session import run_together
+from curbside.storage.outputs import Edition, Output
+from curbside.storage.scratch import materialize_measured
+from curbside.storage.snapshot import Snapshot
+
+REPORTS = ("metrics", "top_complaints", "top_agencies", "borough_trends", "status_trends")
 METRICS_CSV = "latest_metrics_csv"
 
-REPORT_SCHEMAS = {
-    "metrics": "request_date date, total_requests bigint, closed_requests bigint, open_requests bigint",
-    "top_complaints": "request_date date, complaint_type string, count bigint",
-    "top_agencies": "request_date date, agency_name string, count bigint",
-    "borough_trends": "request_date date, borough string, count bigint",
-    "status_trends": "request_date date, status string, count bigint",
-}
-
-# Enough for seven days with requests unless more than half of the recent days are empty.
-_RECENT_WEEKS = 3
+# Enough for seven days with requests, unless more than half of the recent days are empty.
+_RECENT = timedelta(days=2 * daily.REPORT_DAYS)
 
 
 def publish_reports(requests: DataFrame, output: Output) -> None:
     """Replace the published reports; readers get the old set or the new one, never a mix."""
-    _publish(requests, daily.latest_metrics(requests).toArrow(), output)
+    _publish(*_tally_recent(partial(since_day, requests), find_latest_day(requests)), output)
 
 
 def publish_table(table: Snapshot, output: Output) -> None:
-    """Publish from the stored table, reading only its last weeks if they hold all that is reported."""
-    recent = table.read_recent(REPORT_COLUMNS, _RECENT_WEEKS)
-    metrics = daily.latest_metrics(recent).toArrow() if recent is not None else []
-    if len(metrics) == daily.REPORT_DAYS:
-        _publish(recent, metrics, output)
-    else:
-        publish_reports(table.read(REPORT_COLUMNS), output)
-
+    """``publish_reports`` for the stored table, whose earlier weeks are then not even listed."""
+    _publish(*_tally_recent(table.read_fields, table.latest_base_day()), output)
 
-def read_report(output: Output, name: str) -> DataFrame:
-    return _read(output, output.path(), name)
 
-
-def read_all_reports(output: Output) -> DataFrame:
+def read_all_reports(edition: Edition) -> DataFrame:
     """All published figures in one frame, as ``report``, ``request_date``, ``label`` and ``count``."""
-    path = output.path()
     figures = []
-    for name in REPORT_SCHEMAS:
-        report = _read(output, path, name)
+    for name in REPORTS:
+        report = edition.read(name)
         if name == "metrics":
             labels = ["total", "closed", "open"]
             report = report.toDF("request_date", *labels).unpivot("request_date", labels, "label", "count")
@@ -58,27 +47,43 @@ def read_all_reports(output: Output) -> DataFrame:
     return reduce(DataFrame.unionByName, figures)
 
 
-def _read(output: Output, path: str, name: str) -> DataFrame:
-    return output.spark.read.schema(REPORT_SCHEMAS[name]).parquet(f"{path}/{name}")
-
+def read_chart_data(edition: Edition) -> dict[str, DataFrame]:
+    """The published reports in the shapes that their charts draw, by name."""
+    return {
+        "ranked_bars": charts.ranked_bars(read_all_reports(edition).where(F.col("report").isin(*charts.TOP_LISTS))),
+        "borough_series": charts.borough_series(edition.read("borough_trends")),
+        "status_matrix": charts.status_matrix(edition.read("status_trends")),
+    }
 
-def _publish(requests: DataFrame, latest_days, output: Output) -> None:
-    spark = output.spark
-    today = date_literal(latest_days["request_date"][0].as_py() if len(latest_days) else None)
-    metrics = spark.createDataFrame(latest_days, REPORT_SCHEMAS["metrics"]).coalesce(1)
-    last_week = requests.where(F.to_date("created_date") > F.date_sub(today, daily.REPORT_DAYS))
 
-    with cached(daily.tally(last_week)) as week, output.edition() as edition:
-        day = week.where(F.col("request_date") == today)
-        reports = {
-            "metrics": metrics,
-            "top_complaints": daily.top_complaints(day).select(today.alias("request_date"), "*"),
-            "top_agencies": daily.top_agencies(day).select(today.alias("request_date"), "*"),
-            "borough_trends": daily.borough_trends(week),
-            "status_trends": daily.status_trends(week),
-        }
+def _tally_recent(read_since: Callable[[date | None], DataFrame], near: date | None) -> tuple[DataFrame, date | None]:
+    """Tally the days from a little before ``near`` on, or all if that is too few; also return the latest day."""
+    starts = [near - _RECENT, None] if near and near - date.min >= _RECENT else [None]
+    for start in starts:
+        tallies, seen = materialize_measured(
+            daily.tally(read_since(start)),
+            F.expr("size(collect_set(request_date)) AS days"),
+            F.expr("max(request_date) AS latest_day"),
+        )
+        if seen["days"] >= daily.REPORT_DAYS:
+            break
+    return tallies, seen["latest_day"]
+
+
+def _publish(tallies: DataFrame, latest_day: date | None, output: Output) -> None:
+    today = date_literal(latest_day)
+    day = tallies.where(F.col("request_date") == today)
+    week = tallies.where(F.datediff(today, "request_date") < daily.REPORT_DAYS)
+    reports = {
+        "metrics": daily.latest_metrics(tallies),
+        "top_complaints": daily.top_complaints(day).select(today.alias("request_date"), "*"),
+        "top_agencies": daily.top_agencies(day).select(today.alias("request_date"), "*"),
+        "borough_trends": daily.borough_trends(week),
+        "status_trends": daily.status_trends(week),
+    }
+    with output.new_edition() as edition:
         run_together(
-            spark,
-            lambda: metrics.sortWithinPartitions(F.desc("request_date")).write.csv(f"{edition.path}/{METRICS_CSV}", header=True),
-            *[lambda name=name: reports[name].write.parquet(f"{edition.path}/{name}") for name in reports],
+            output.spark,
+            partial(reports["metrics"].write.csv, f"{edition.path}/{METRICS_CSV}", header=True),
+            *[partial(edition.write, report, name) for name, report in reports.items()],
         )

@@ -10,38 +10,42 @@ from curbside.storage.outputs import Output
 from curbside.storage.scratch import new_folder
 
 
-def _tallies(spark: SparkSession, data_dir: str, days: int, label: str) -> DataFrame:
-    return last_days(read_requests(spark, data_dir), days).selectExpr("to_date(created_date) AS request_date", label, "1L AS count")
+def _latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.as_tallies(last_days(read_requests(spark, data_dir), 1))
+
+
+def _latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.as_tallies(last_days(read_requests(spark, data_dir), daily.REPORT_DAYS))
 
 
 def daily_volume_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, closed and open requests on each of the seven latest days that have any."""
-    return daily.latest_metrics(read_requests(spark, data_dir))
+    return daily.latest_metrics(daily.as_tallies(read_requests(spark, data_dir)))
 
 
 def top_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest complaint types on the latest day."""
-    return daily.top_complaints(_tallies(spark, data_dir, 1, "complaint_type"))
+    return daily.top_complaints(_latest_day(spark, data_dir))
 
 
 def top_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten agencies with the most requests on the latest day."""
-    return daily.top_agencies(_tallies(spark, data_dir, 1, "agency_name"))
+    return daily.top_agencies(_latest_day(spark, data_dir))
 
 
 def borough_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day and borough over the last seven calendar days."""
-    return daily.borough_trends(_tallies(spark, data_dir, daily.REPORT_DAYS, "borough"))
+    return daily.borough_trends(_latest_week(spark, data_dir))
 
 
 def status_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per day and status over the last seven calendar days."""
-    return daily.status_trends(_tallies(spark, data_dir, daily.REPORT_DAYS, "status"))
+    return daily.status_trends(_latest_week(spark, data_dir))
 
 
 def ranked_bar_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the two top-ten charts for the latest day."""
-    return charts.ranked_bars(last_days(read_requests(spark, data_dir), 1))
+    return charts.ranked_bars(charts.top_lists(_latest_day(spark, data_dir)))
 
 
 def borough_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +62,13 @@ def publish_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five reports and the metrics CSV, and return all figures as published."""
     reports = Output(spark, new_folder(spark, "reports"))
     publish_reports(read_requests(spark, data_dir), reports)
-    return read_all_reports(reports)
+    return read_all_reports(reports.current())
 
 
 def daily_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the volume and status report for every day of the table's history."""
-    return Output(spark, new_folder(spark, "metrics-history")).replace(history.metrics_history(read_requests(spark, data_dir)))
+    report = history.metrics_history(read_requests(spark, data_dir))
+    return Output(spark, new_folder(spark, "metrics-history")).replace(report)
 
 
 def daily_top_ten_history(spark: SparkSession, data_dir: str) -> DataFrame:

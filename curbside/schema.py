@@ -7,6 +7,10 @@ NUMBER_FIELDS = ("latitude", "longitude")
 
 VALUE_FIELDS = (*TIME_FIELDS, *TEXT_FIELDS, *NUMBER_FIELDS)
 FIELDS = (KEY, *VALUE_FIELDS)
+TABLE_COLUMNS = (*FIELDS, "loaded_at")
+
+# A record's place in the order of arrival. Of two records with one key, the later wins.
+ARRIVAL = ("run_id", "page_id", "position")
 
 # The only borough spellings that pass the quality check.
 BOROUGHS = ("BROOKLYN", "BRONX", "MANHATTAN", "QUEENS", "STATEN ISLAND")

@@ -30,11 +30,12 @@ def export_csv(requests: DataFrame, output: Output) -> None:
     """Replace the export with the given requests."""
     times = {name: offset_text(name) for name in TIME_FIELDS}
     text = requests.withColumns({**times, "loaded_at": seconds_text("loaded_at", " ")}).select(*FIELDS, "loaded_at")
-    with output.edition() as edition:
+    with output.new_edition() as edition:
         text.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(edition.path)
 
 
 def read_export(output: Output) -> DataFrame:
+    """The current export, with its times as the text that was written."""
     # The reader also turns a quoted value into null if it equals nullValue, so that must match no value.
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": files.unique_name("null")}
-    return output.spark.read.schema(_SCHEMA).options(**options).csv(output.path())
+    return output.spark.read.schema(_SCHEMA).options(**options).csv(output.current().path)

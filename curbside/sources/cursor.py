@@ -9,7 +9,7 @@ from curbside.functions.parsing import parse_time, strip
 from curbside.functions.times import as_utc, floor_time, seconds_text, time_literal
 from curbside.storage.journal import Journal
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def resolve_cursors(runs: DataFrame) -> DataFrame:
@@ -18,8 +18,7 @@ def resolve_cursors(runs: DataFrame) -> DataFrame:
     Cursors get edited by hand, so padding and byte-order marks are ignored.
     """
     return (
-        runs.withColumn("cursor_text", strip("cursor_text"))
-        .withColumn("cursor_text", strip(f"trim(LEADING '{BYTE_ORDER_MARK}' FROM cursor_text)"))
+        runs.withColumn("cursor_text", F.ltrim(strip("cursor_text"), F.lit(BYTE_ORDER_MARK)))
         .withColumn("saved", parse_time("cursor_text"))
         .withColumn("cursor_at", floor_time("coalesce(saved, started_at - INTERVAL 24 HOURS)"))
         .select(
@@ -36,6 +35,7 @@ def resolve_cursors(runs: DataFrame) -> DataFrame:
 
 
 def cursor_text(moment: datetime) -> str:
+    """The form in which a cursor is saved: whole seconds, in UTC, with the zone spelled out."""
     return f"{as_utc(moment).isoformat(timespec='seconds')}+00:00"
 
 
@@ -51,6 +51,7 @@ class CursorStore:
         self._journal = Journal(spark, folder)
 
     def last_run(self) -> int | None:
+        """The highest run that has saved a cursor."""
         return max(self._journal.numbers(), default=None)
 
     def saved(self, before_run: int | None = None) -> str | None:

@@ -4,16 +4,16 @@ It holds JSON Lines under ``ingest_date=…/run_id=…`` and only ever grows. Be
 has the time it was received and its place in the run, ``page_id`` and then ``position``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.schema import FIELDS, TEXT_RECORD
+from curbside.schema import ARRIVAL, FIELDS, TEXT_RECORD
 from curbside.storage import files
-from curbside.storage.outputs import without_stored
 
-_LINE_SCHEMA = (
-    f"page_id bigint, position bigint, received_at string, record struct<{TEXT_RECORD}>, ingest_date date, run_id bigint"
-)
+_LINE_SCHEMA = f"page_id bigint, position bigint, received_at string, record struct<{TEXT_RECORD}>"
+_FOLDER_SCHEMA = "ingest_date date, run_id bigint"
 
 # The record is JSON already, and Spark's JSON writer would either quote it or respell its numbers.
 _LINE = """concat(
@@ -23,27 +23,37 @@ _LINE = """concat(
 
 
 def from_table(raw: DataFrame) -> DataFrame:
-    """Give records from a table the arrival columns of records from pages; each run is one page."""
+    """Give the rows of ``raw_requests`` the arrival columns of records from pages; each run is one page."""
     return raw.selectExpr("run_id", "run_id AS page_id", "record_id AS position", "landed_at AS received_at", *FIELDS)
 
 
 def as_json(records: DataFrame) -> DataFrame:
     """Pack the twelve text fields into the ``record`` that ``land`` expects."""
-    return records.withColumn("record", F.expr(f"to_json(struct({', '.join(FIELDS)}))"))
+    return records.withColumn("record", F.to_json(F.struct(*FIELDS)))
+
 
+def land(records: DataFrame, folder: str, runs: Sequence[int] | None = None) -> None:
+    """Add the records that haven't landed yet, so that a run can be repeated or resumed.
 
-def land(records: DataFrame, folder: str) -> None:
-    """Add the records that haven't landed yet, so that a run can be repeated or resumed."""
+    Naming the records' ``runs`` spares looking for them among the others.
+    """
     spark = records.sparkSession
-    if files.list_names(spark, folder):
-        records = without_stored(records, read_landing(spark, folder), ["page_id", "position"])
+    if _run_folders(spark, folder, runs):
+        records = records.join(read_landing(spark, folder, runs), list(ARRIVAL), "left_anti")
     lines = records.selectExpr(_LINE, "to_date(received_at) AS ingest_date", "run_id")
     lines.write.mode("append").partitionBy("ingest_date", "run_id").text(folder)
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed records with their twelve fields as text. A damaged file is an error, not a gap."""
-    lines = spark.read.schema(_LINE_SCHEMA).option("mode", "FAILFAST").json(folder)
-    return lines.selectExpr(
-        "run_id", "ingest_date", "page_id", "position", "CAST(received_at AS TIMESTAMP_NTZ) AS received_at", "record.*"
+def read_landing(spark: SparkSession, folder: str, runs: Sequence[int] | None = None) -> DataFrame:
+    """The landed records of some runs or all, with their fields as text. A damaged file is an error, not a gap."""
+    reader = spark.read.schema(f"{_LINE_SCHEMA}, {_FOLDER_SCHEMA}").option("mode", "FAILFAST")
+    if run_folders := _run_folders(spark, folder, runs):
+        reader = reader.option("basePath", folder)
+    return reader.json(run_folders).selectExpr(
+        *ARRIVAL, "ingest_date", "CAST(received_at AS TIMESTAMP_NTZ) AS received_at", "record.*"
     )
+
+
+def _run_folders(spark: SparkSession, folder: str, runs: Sequence[int] | None) -> list[str]:
+    pattern = "*" if runs is None else "{" + ",".join(map(str, runs)) + "}"
+    return files.matching(spark, f"{folder}/ingest_date=*/run_id={pattern}")

@@ -5,41 +5,41 @@ from pyspark.sql import functions as F
 
 from curbside.operators.joins import join_lookup
 from curbside.schema import FIELDS
-from curbside.sources.pages import ANY_OBJECT, LIST_PATHS, NUMBER_MARK, is_valid_json, list_at, parse_bodies, record_list
+from curbside.sources.pages import ANY_OBJECT, parse_bodies, record_list
 from curbside.storage.scratch import materialize
 
+_JSON_TYPE = """CASE substring_index(coalesce(sql_type, 'VOID'), '<', 1)
+    WHEN 'STRING' THEN 'string'
+    WHEN 'VOID' THEN 'null'
+    WHEN 'BOOLEAN' THEN 'boolean'
+    WHEN 'ARRAY' THEN 'list'
+    WHEN 'OBJECT' THEN 'object'
+    ELSE 'number'
+END"""
+
 
 def describe_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``shape`` and its numbers of ``records`` and of ``skipped`` other elements."""
-    lists = parse_bodies(pages, exact_numbers=False).withColumns(
-        {"valid": is_valid_json(), **{f"in_{shape}": list_at(path, ANY_OBJECT) for shape, path in LIST_PATHS.items()}}
-    )
-    shapes = " ".join(f"WHEN in_{shape} IS NOT NULL THEN '{shape}'" for shape in LIST_PATHS)
-    chosen = lists.selectExpr(
-        *pages.columns,
-        f"CASE WHEN NOT valid THEN 'invalid' {shapes} ELSE 'no_list' END AS shape",
-        f"coalesce(IF(valid, coalesce({', '.join(f'in_{shape}' for shape in LIST_PATHS)}), NULL), array()) AS elements",
-    )
-    return chosen.selectExpr(
-        *pages.columns,
-        "shape",
-        "CAST(size(array_compact(elements)) AS BIGINT) AS records",
-        "CAST(size(elements) - size(array_compact(elements)) AS BIGINT) AS skipped",
+    return (
+        parse_bodies(pages)
+        .withColumn("elements", F.coalesce(record_list(ANY_OBJECT), F.array()))
+        .withColumn("records", F.size(F.array_compact("elements")).cast("bigint"))
+        .withColumn("skipped", F.size("elements") - F.col("records"))
+        .drop("document", "elements")
     )
 
 
 def page_health(pages: DataFrame) -> DataFrame:
-    """Describe every page, and name the first page of its run that had the very same body.
+    """Describe every page, and name as ``repeat_of`` the first page of its run with the very same body.
 
     Bodies are compared by SHA-256, so that they are never shuffled.
     """
-    described, _ = materialize(
-        describe_pages(pages).selectExpr("page_id", "run_id", "shape", "records", "skipped", "unhex(sha2(body, 256)) AS digest")
-    )
+    digest = F.unhex(F.sha2("body", 256))
+    described = materialize(describe_pages(pages).withColumn("digest", digest).drop("body", "fetched_at"))
     repeated = (
         described.where("digest IS NOT NULL")
         .groupBy("run_id", "digest")
-        .agg(F.expr("min(page_id) AS first_page"), F.expr("count(*) AS copies"))
+        .agg(F.min("page_id").alias("first_page"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     return join_lookup(described, repeated, ["run_id", "digest"], spread_by="page_id", how="left").selectExpr(
@@ -54,33 +54,19 @@ def schema_drift(pages: DataFrame) -> DataFrame:
         .select("run_id", F.explode(record_list("map<string, variant>")).alias("record"))
         .where("record IS NOT NULL")
         .select("run_id", F.posexplode_outer("record").alias("place", "member", "value"))
-        .withColumn("text", F.expr("coalesce(to_json(value), 'null')"))
+        .withColumn("sql_type", F.schema_of_variant("value"))
     )
-    json_type = f"""CASE
-        WHEN startswith(text, '"{NUMBER_MARK}') THEN 'number'
-        WHEN startswith(text, '"') THEN 'string'
-        WHEN startswith(text, '[') THEN 'list'
-        WHEN startswith(text, '{{') THEN 'object'
-        WHEN text = 'null' THEN 'null'
-        ELSE 'boolean'
-    END AS json_type"""
-    # A record is counted for its run with its first member; an empty one has a row without a member.
-    counts, _ = materialize(
-        members.groupBy("run_id", "member", F.expr(json_type)).agg(
-            F.expr("count(*) AS records"), F.expr("count_if(coalesce(place, 0) = 0) AS opened")
+    # A record counts towards its run with its first member; an empty record has one row without a member.
+    counts = materialize(
+        members.groupBy("run_id", "member", F.expr(_JSON_TYPE).alias("json_type")).agg(
+            F.count("*").alias("records"), F.expr("count_if(coalesce(place, 0) = 0) AS first_members")
         )
     )
-    runs = counts.groupBy("run_id").agg(F.sum("opened").alias("run_records"))
+    runs = counts.groupBy("run_id").agg(F.sum("first_members").alias("run_records"))
     return (
         counts.where("member IS NOT NULL")
         .join(runs, "run_id")
-        .select(
-            "run_id",
-            "member",
-            "json_type",
-            "records",
-            "run_records",
-            F.col("member").isin(*FIELDS).alias("expected"),
-            F.min("run_id").over(Window.partitionBy("member", "json_type")).alias("first_run_id"),
-        )
+        .drop("first_members")
+        .withColumn("expected", F.col("member").isin(*FIELDS))
+        .withColumn("first_run_id", F.min("run_id").over(Window.partitionBy("member", "json_type")))
     )

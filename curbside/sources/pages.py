@@ -4,79 +4,110 @@ A page's record list is its body if that is a list, or else the first of the mem
 ``data`` and ``rows`` that is one. The objects in that list are its records. Anything else, a corrupt
 body included, has no records and never stops a job.
 
-Each body is parsed once, into a ``VARIANT``, which may take up to 128 MiB.
+Bodies are parsed into a ``VARIANT``, which may take up to 128 MiB. Spark's parser has three habits that
+would lose or invent records, and this module works around each:
+
+* It stops after the first complete value. So the body is parsed inside a list that ends in a mark,
+  and is valid only if that mark comes out as the second element.
+* It respells numbers, ``40.70`` as ``40.7``. So numbers are turned into marked strings before
+  parsing and get their own spelling back afterwards.
+* It rejects a whole page in which one object repeats a member. So the session is told to allow that.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.schema import FIELDS
+from curbside.schema import ARRIVAL, FIELDS, TEXT_RECORD
+
+# The members that may hold the record list, in order of preference.
+ENVELOPES = ("results", "data", "rows")
 
-# Where the record list may be, in order of preference, by the name of the page's shape.
-LIST_PATHS = {"list": "$[0]", "results": "$[0].results", "data": "$[0].data", "rows": "$[0].rows"}
+# Every object can be cast to this type, and nothing else can.
+ANY_OBJECT = "struct< >"
 
-# Any object can be cast to this type, and nothing else can.
-ANY_OBJECT = "struct<unique_key: boolean>"
+_LIST_PATHS = {"list": "$[0]", **{member: f"$[0].{member}" for member in ENVELOPES}}
 
 # Unicode reserves these two non-characters for use inside a program, so no source sends them.
-NUMBER_MARK = "﷐﷯"
+_MARK = "\ufdd0\ufdef"
 
 _STRINGS_AND_SYNTAX = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_END_OF_VALUE = r"\s*+[,}\]]"
 
 
-def parse_bodies(pages: DataFrame, exact_numbers: bool = True) -> DataFrame:
-    """Add ``document``: a list that holds the body and an end mark.
+def parse_bodies(pages: DataFrame) -> DataFrame:
+    """Add the parsed ``document`` and the page's ``shape``.
 
-    The parser stops after the first complete value, so the end mark is what shows that nothing followed
-    it. The parser also respells numbers (``0.0`` as ``0``); with ``exact_numbers`` they are turned into
-    marked strings first, which ``restore_numbers`` undoes.
+    The shape is ``list`` or the name of an envelope for a page that has a record list. For the others it
+    is ``invalid`` or, if the body is JSON all the same, ``no_list``.
     """
-    # JSON allows a member to repeat; by default Spark would reject the whole page for it.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = F.col("body")
-    if exact_numbers:
-        body = F.regexp_replace(body, rf"\G({_STRINGS_AND_SYNTAX})({_NUMBER})(?!\s*+:)", f'$1"{NUMBER_MARK}$2"')
-    return pages.withColumn("document", F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{NUMBER_MARK}"]'))))
+    document = F.expr(f"""try_parse_json(concat('[', body, ',"{_MARK}"]'))""")
+    shape = F.when(~F.try_variant_get("document", "$[1]", "string").eqNullSafe(_MARK), "invalid")
+    for name in _LIST_PATHS:
+        shape = shape.when(_elements(name, ANY_OBJECT).isNotNull(), name)
+    return pages.withColumn("document", document).withColumn("shape", shape.otherwise("no_list"))
 
 
-def is_valid_json() -> Column:
-    return F.expr(f"try_variant_get(document, '$[1]', 'string') <=> '{NUMBER_MARK}'")
+def record_list(element_type: str) -> Column:
+    """The record list of a parsed page, with null for the elements that aren't of the given type."""
+    return _by_shape(lambda shape: _elements(shape, element_type))
 
 
-def list_at(path: str, element_type: str) -> Column:
-    """The list at a path of the document, with null for the elements that aren't of the given type."""
-    return F.expr(f"try_variant_get(document, '{path}', 'array<{element_type}>')")
+def unpack_records(pages: DataFrame) -> DataFrame:
+    """One row per record with the twelve fields as text; ``position`` counts skipped elements too."""
 
+    def restore(record: Column) -> Column:
+        return F.when(record.isNotNull(), F.struct(*[_restore_numbers(record[name]).alias(name) for name in FIELDS]))
 
-def record_list(element_type: str) -> Column:
-    return F.when(is_valid_json(), F.coalesce(*[list_at(path, element_type) for path in LIST_PATHS.values()]))
+    records = record_list(f"struct<{TEXT_RECORD}>")
+    elements = _explode(pages, F.when(F.col("has_numbers"), F.transform(records, restore)).otherwise(records))
+    return elements.where("element IS NOT NULL").select(*ARRIVAL, "received_at", "element.*")
+
+
+def unpack_whole_records(pages: DataFrame) -> DataFrame:
+    """One row per record with all its members, known or not, as the JSON text ``record``."""
+    objects_and_texts = F.arrays_zip(record_list(ANY_OBJECT).alias("object"), _by_shape(_element_texts).alias("text"))
+    elements = _explode(pages, objects_and_texts).where("element.object IS NOT NULL")
+    return elements.select(*ARRIVAL, "received_at", _restore_numbers(F.col("element.text")).alias("record"))
+
+
+def _elements(shape: str, element_type: str) -> Column:
+    return F.expr(f"try_variant_get(document, '{_LIST_PATHS[shape]}', 'array<{element_type}>')")
+
+
+def _element_texts(shape: str) -> Column:
+    """Reading the body again is several times faster than printing its variant, and keeps the members' order."""
+    if shape == "list":
+        return F.expr("from_json(body, 'array<string>')")
+    return F.expr(f"from_json(body, 'struct<{shape}: array<string>>').{shape}")
 
 
-def restore_numbers(text: str) -> Column:
-    """Give back the original spelling of a number, or of the numbers inside JSON text."""
-    restored = f"""regexp_replace({text}, '^{NUMBER_MARK}|"{NUMBER_MARK}([^"]*)"', '$1')"""
-    return F.expr(f"IF(contains({text}, '{NUMBER_MARK}'), {restored}, {text})")
+def _by_shape(value: Callable[[str], Column]) -> Column:
+    shape = F.col("shape")
+    return F.coalesce(*[F.when(shape == name, value(name)) for name in _LIST_PATHS])
 
 
-def _elements(pages: DataFrame, element_type: str) -> DataFrame:
-    return parse_bodies(pages).select(
+def _explode(pages: DataFrame, elements: Column) -> DataFrame:
+    return parse_bodies(_mark_numbers(pages)).select(
         "run_id",
         "page_id",
         F.col("fetched_at").alias("received_at"),
-        F.posexplode(record_list(element_type)).alias("position", "element"),
+        F.posexplode(elements).alias("position", "element"),
     )
 
 
-def unpack_records(pages: DataFrame) -> DataFrame:
-    """One row per record with the twelve fields as text; ``position`` counts skipped elements too."""
-    records = _elements(pages, f"struct<{', '.join(f'{name}: string' for name in FIELDS)}>").where("element IS NOT NULL")
-    fields = [restore_numbers(f"element.{name}").alias(name) for name in FIELDS]
-    return records.select("run_id", "page_id", "position", "received_at", *fields)
+def _mark_numbers(pages: DataFrame) -> DataFrame:
+    """Turn the numbers in each body into marked strings. Most pages have none and skip the slow rewrite."""
+    next_number = rf"\G({_STRINGS_AND_SYNTAX})({_NUMBER})(?={_END_OF_VALUE})"
+    marked = F.regexp_replace("body", next_number, f'$1"{_MARK}$2"')
+    flagged = pages.withColumn("has_numbers", F.col("body").rlike(rf"\d{_END_OF_VALUE}"))
+    return flagged.withColumn("body", F.when(F.col("has_numbers"), marked).otherwise(F.col("body")))
 
 
-def unpack_whole_records(pages: DataFrame) -> DataFrame:
-    """One row per record with all its members, known or not, as the JSON text ``record``."""
-    records = _elements(pages, "variant").where(f"try_cast(element AS {ANY_OBJECT}) IS NOT NULL")
-    text = records.withColumn("record", F.to_json("element"))
-    return text.select("run_id", "page_id", "position", "received_at", restore_numbers("record").alias("record"))
+def _restore_numbers(text: Column) -> Column:
+    """Give back the spelling of a marked number, or of the marked numbers inside JSON text."""
+    restored = F.regexp_replace(text, f'^{_MARK}|"{_MARK}([^"]*)"', "$1")
+    return F.when(F.contains(text, F.lit(_MARK)), restored).otherwise(text)

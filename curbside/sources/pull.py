@@ -1,47 +1,55 @@
 """Incremental pulls from a table of source records."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.parsing import parse_time, strip
+from curbside.functions.parsing import parse_time
 from curbside.functions.times import period_number, period_start, time_literal
 from curbside.operators.ordering import number_rows, running_total
 from curbside.operators.packing import pack_in_order
+from curbside.storage.scratch import cached
 
 # The source's paging limits for one run.
 PAGE_SIZE = 50_000
 MAX_PAGES = 5
 
 
-def pull_after(source: DataFrame, cursor: datetime | None, row_limit: int | None = None) -> DataFrame:
+def pull_after(
+    source: DataFrame, cursor: datetime | None, row_limit: int | None = None, lookback: timedelta = timedelta(0)
+) -> DataFrame:
     """The records created strictly after the cursor, with that time as ``created_at``.
 
     With a ``row_limit`` only the oldest are taken, but a second is never split: the next cursor is a
-    whole second, so records left behind in it would be skipped for good.
+    whole second, so records left behind in it would be skipped for good. A ``lookback`` adds the records
+    of that long before the cursor; they don't count towards the limit, or a pull might never advance.
     """
-    timed = source.withColumn("created_at", strip("created_date")).withColumn("created_at", parse_time("created_at"))
-    newer = timed.where(F.col("created_at") > time_literal(cursor) if cursor else F.col("created_at").isNotNull())
+    timed = source.withColumn("created_at", parse_time("created_date"))
+    pulled = timed.where(_created_after(cursor and cursor - lookback))
     if row_limit is None:
-        return newer
+        return pulled
 
     second = period_number("created_at")
-    totals = running_total(newer.groupBy(second.alias("second")).count(), [], "second", "count")
-    last_second = totals.where(f"running_total - count < {row_limit}").agg(F.max("second")).first()[0]
-    return newer.where(second <= F.lit(last_second))
+    per_second = timed.where(_created_after(cursor)).groupBy(second.alias("second")).count()
+    at_limit = running_total(per_second, [], "second", "count").where(F.col("running_total") >= row_limit)
+    last_second = at_limit.agg(F.min("second")).first()[0]
+    return pulled if last_second is None else pulled.where(second <= last_second)
 
 
-def pull_pages(source: DataFrame, cursor: datetime | None, page_size: int = PAGE_SIZE, max_pages: int = MAX_PAGES) -> DataFrame:
+def pull_pages(
+    source: DataFrame, cursor: datetime | None, page_size: int = PAGE_SIZE, max_pages: int = MAX_PAGES
+) -> DataFrame:
     """One capped pull, oldest first, with each record's ``position`` and ``page_number``."""
-    pulled = number_rows(pull_after(source, cursor, page_size * max_pages), ["created_at", "record_id"])
-    return pulled.withColumn("page_number", F.expr(f"CAST((position - 1) DIV {page_size} + 1 AS INT)"))
+    with cached(pull_after(source, cursor, page_size * max_pages)) as pulled:
+        numbered = number_rows(pulled, ["created_at", "record_id"])
+    return numbered.withColumn("page_number", F.expr(f"CAST((position - 1) DIV {page_size} + 1 AS INT)"))
 
 
 def plan_catch_up(history: DataFrame, row_limits: Sequence[int]) -> DataFrame:
     """Plan a backfill as a chain of capped pulls, each starting where the last ended; one plan per limit."""
-    seconds = history.groupBy(period_number("created_date").alias("position")).agg(F.expr("count(*) AS weight"))
+    seconds = history.groupBy(period_number("created_date").alias("position")).agg(F.count("*").alias("weight"))
     return (
         pack_in_order(seconds, row_limits)
         .groupBy(F.col("pack_limit").alias("row_limit"), F.col("pack").alias("pull_number"))
@@ -51,3 +59,7 @@ def plan_catch_up(history: DataFrame, row_limits: Sequence[int]) -> DataFrame:
             F.sum("weight").alias("requests"),
         )
     )
+
+
+def _created_after(moment: datetime | None) -> Column:
+    return F.col("created_at") > time_literal(moment) if moment else F.col("created_at").isNotNull()

@@ -20,7 +20,8 @@ def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records of all responses untouched, and return their fields as read back."""
     folder = new_folder(spark, "landing")
     land(unpack_whole_records(read_pages(spark, data_dir)), folder)
-    return read_landing(spark, folder).selectExpr("page_id", "CAST(position AS INT)", "run_id", "ingest_date", *FIELDS)
+    landed = read_landing(spark, folder).withColumn("position", F.col("position").cast("int"))
+    return landed.select("page_id", "position", "run_id", "ingest_date", *FIELDS)
 
 
 def page_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Fetching a run's pages from the source's query endpoint.
 
-Pages are requested by executors and stored before anything reads them, so the driver never holds one and
-a later failure doesn't ask the source again. A failed request fails its task, which Spark retries.
+Pages are requested by executors and stored before anything reads them, so no single machine holds them
+and a later failure doesn't ask the source again. A failed request fails its task, which Spark retries.
 """
 
 import json
 import sys
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,10 @@ class PageRequest:
         )
 
 
+# Anything that answers a page request with a response body. It is called on executors.
+PageSource = Callable[[PageRequest], str]
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """A source that answers a query, posted as JSON, with a page of records."""
@@ -68,7 +74,7 @@ class Fetch:
 
 def fetch_pages(
     spark: SparkSession,
-    source: Callable[[PageRequest], str],
+    source: PageSource,
     run_id: int,
     now: datetime,
     cursor: datetime,
@@ -80,24 +86,33 @@ def fetch_pages(
     Requests go out in waves that double in size: an ordinary day takes one request, while a long
     catch-up runs in parallel and asks for at most as many pages again as it needs.
     """
-    after = as_utc(cursor)
-    send = F.udf(lambda number: source(PageRequest(after, number, page_size)), "string").asNondeterministic()
-    fetched, first = None, 1
-    while first <= max_pages:
-        end = min(2 * first, max_pages + 1)
-        wave, _ = materialize(
-            spark.range(first, end, numPartitions=end - first).select(
-                F.col("id").alias("page_id"),
-                F.lit(run_id).cast("bigint").alias("run_id"),
-                time_literal(now).alias("fetched_at"),
-                send("id").alias("body"),
-            )
-        )
-        fetched = wave if fetched is None else fetched.unionByName(wave)
-        sizes = describe_pages(wave).select("page_id", "shape", "records").collect()
-        if short := min((page for page in sizes if page.records < page_size), default=None):
-            return Fetch(fetched.where(F.col("page_id") <= short.page_id), short.shape not in ("invalid", "no_list"))
-        first = end
-    if fetched is None:
-        raise ValueError("max_pages must be at least 1.")
-    return Fetch(fetched, complete=False)
+    if min(page_size, max_pages) < 1:
+        raise ValueError("page_size and max_pages must be at least 1.")
+    waves, short_page = [], None
+    while short_page is None and 2 ** len(waves) <= max_pages:
+        first = 2 ** len(waves)
+        numbers = range(first, min(2 * first, max_pages + 1))
+        waves.append(materialize(_request(spark, source, as_utc(cursor), numbers, page_size)))
+        sizes = describe_pages(waves[-1]).select("page_id", "shape", "records")
+        short_page = sizes.where(F.col("records") < page_size).orderBy("page_id").first()
+
+    pages = reduce(DataFrame.union, waves).select(
+        "page_id", F.lit(run_id).cast("bigint").alias("run_id"), time_literal(now).alias("fetched_at"), "body"
+    )
+    if short_page is None:
+        return Fetch(pages, complete=False)
+    is_readable = short_page.shape not in ("invalid", "no_list")
+    return Fetch(pages.where(F.col("page_id") <= short_page.page_id), complete=is_readable)
+
+
+def _request(spark: SparkSession, source: PageSource, after: datetime, numbers: range, page_size: int) -> DataFrame:
+    """The bodies of the numbered pages, each asked for by a task of its own."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                body = source(PageRequest(after, number, page_size))
+                yield pa.record_batch({"page_id": [number], "body": pa.array([body], pa.string())})
+
+    tasks = spark.range(numbers.start, numbers.stop, numPartitions=len(numbers))
+    return tasks.mapInArrow(send, "page_id bigint, body string")

@@ -5,23 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.schema import TABLE_SCHEMAS
 from curbside.storage import files
 
+# A larger backlog is taken in several micro-batches, so that a failure costs only one of them.
+MAX_BYTES_PER_BATCH = 256 * 1024**3
+
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the tables of ``TABLE_SCHEMAS``, be it a single file or a folder."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream in which each of its files arrives once."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     path = table_path(data_dir, name)
-    # A file stream takes a folder or a pattern; braces make a pattern that matches just this file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}") if files.is_file(spark, path) else path)
+    if files.is_file(spark, path):
+        # A file stream takes a folder or a pattern; braces make a pattern that matches just this file.
+        path = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**pace).parquet(path)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +44,30 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_requests")
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source's responses, not yet unpacked."""
-    return read_table(spark, data_dir, "api_pages")
-
-
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily runs, each with its start time and the cursor text it found."""
     return read_table(spark, data_dir, "load_runs")
+
+
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's responses, not yet unpacked.
+
+    They compress so well that a small file takes long to parse. So if the scan would leave cores idle,
+    the pages are spread over them, with each run's kept together so that landing writes few files.
+    """
+    pages = read_table(spark, data_dir, "api_pages")
+    if _fills_cores(pages):
+        return pages
+    return pages.repartitionByRange(spark.sparkContext.defaultParallelism, "run_id", "page_id")
+
+
+def stream_pages(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The source's responses as a stream, spread over the cores unless the batches are large."""
+    pages = stream_table(spark, data_dir, "api_pages", files_per_batch)
+    if not files_per_batch and _fills_cores(read_table(spark, data_dir, "api_pages")):
+        return pages
+    return pages.repartition(spark.sparkContext.defaultParallelism, "page_id")
+
+
+def _fills_cores(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism

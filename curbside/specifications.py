@@ -16,6 +16,7 @@ def _files() -> dict[str, Path]:
 
 
 def names() -> list[str]:
+    """The queries that have a statement."""
     return list(_files())
 
 

@@ -1,6 +1,6 @@
 """The output table of a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,44 +9,57 @@ from curbside.storage.journal import Journal
 
 MAX_PARTS = 32
 
+# Combines the rows that belong to one key, by summing them or by keeping the latest.
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class BatchTable:
     """A table to which each micro-batch adds its rows exactly once.
 
-    ``fold`` combines the rows of several batches that belong to one key, by summing them or by keeping
-    the latest. It is applied on reading, and to the stored parts whenever there are many, so a batch
-    costs its own size. The table belongs to one stream checkpoint, whose batch numbers it relies on.
+    A batch writes only its own rows, one per key. The ``fold`` combines those of several batches on
+    reading, and for good whenever there are many; without one, rows are just appended. The table belongs
+    to one stream checkpoint, whose batch numbers it relies on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, fold: Fold | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.fold = fold or (lambda rows: rows)
+        self.fold = fold
         self._journal = Journal(spark, f"{folder}/_commits")
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless this is a replay of it, and return them as stored."""
-        state = self._journal.latest() or {"number": -1, "parts": []}
-        if batch_id < state["number"]:
+        last_batch, parts = self._state()
+        if batch_id < last_batch:
             raise ValueError(f"{self.folder} is ahead of the stream; it was filled from another checkpoint.")
-        if batch_id == state["number"]:
+        if batch_id == last_batch:
             # Spark updates a stream's state only as its batch is computed.
             rows.write.format("noop").mode("append").save()
-            return self._read(state["parts"][-1:])
+            return self._read(parts[-1:])
 
-        parts = state["parts"]
-        if len(parts) >= MAX_PARTS:
+        if self.fold and len(parts) >= MAX_PARTS:
             parts = [self._write(self.fold(self._read(parts)))]
         added = self._write(rows)
         self._journal.add(batch_id, {"parts": [*parts, added]})
         return self._read([added])
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current content; ``narrow`` may leave out keys before they are folded."""
-        parts = (self._journal.latest() or {"parts": []})["parts"]
-        rows = narrow(self._read(parts))
-        return self.fold(rows) if len(parts) > 1 else rows
+    def read(self) -> DataFrame:
+        """The current content."""
+        _, parts = self._state()
+        return self.fold(self._read(parts)) if self.fold and len(parts) > 1 else self._read(parts)
+
+    def read_updated(self, keys: Sequence[str]) -> DataFrame:
+        """The current content for just the keys that the last batch touched; only these rows are folded."""
+        _, parts = self._state()
+        added = self._read(parts[-1:])
+        if not self.fold or len(parts) < 2:
+            return added
+        return self.fold(self._read(parts[:-1]).join(added, list(keys), "left_semi").unionByName(added))
+
+    def _state(self) -> tuple[int, list[str]]:
+        record = self._journal.latest()
+        return (record["number"], record["parts"]) if record else (-1, [])
 
     def _write(self, rows: DataFrame) -> str:
         name = files.unique_name("part")

@@ -1,25 +1,27 @@
-"""The few file operations that Spark's readers and writers don't cover, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers don't cover, on any Hadoop file system.
+
+This is the only module that reaches into the JVM behind the session.
+"""
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def unique_name(label: str) -> str:
+    """A file name that no other job will choose."""
     return f"{label}-{uuid.uuid4().hex[:16]}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file at the path."""
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
 
@@ -29,12 +31,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    statuses = file_system.listStatus(location)
-    names = (statuses[index].getPath().getName() for index in range(len(statuses)))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern with at least one wildcard."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
@@ -55,3 +63,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{path} exists already; is another job writing to the same folder?")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -21,21 +21,20 @@ class Journal:
     def numbers(self) -> list[int]:
         return sorted(int(name.removesuffix(".json")) for name in files.list_names(self.spark, self.folder))
 
+    def next_number(self) -> int:
+        return max(self.numbers(), default=-1) + 1
+
     def latest(self, below: int | None = None) -> dict | None:
-        """The record with the highest number, which it carries as ``number``."""
+        """The record with the highest number, which it carries as ``number``; None if there is none."""
         numbers = [number for number in self.numbers() if below is None or number < below]
         return json.loads(files.read_text(self.spark, self._path(numbers[-1]))) if numbers else None
 
     def has(self, number: int) -> bool:
         return files.exists(self.spark, self._path(number))
 
-    def add(self, number: int, record: dict) -> dict:
-        record = {**record, "number": number}
-        files.create_text(self.spark, self._path(number), json.dumps(record) + "\n")
-        return record
-
-    def add_after(self, previous: dict | None, record: dict) -> dict:
-        return self.add(previous["number"] + 1 if previous else 0, record)
+    def add(self, number: int, record: dict) -> None:
+        """Write a record, or raise ``FileExistsError`` if its number is taken."""
+        files.create_text(self.spark, self._path(number), json.dumps({**record, "number": number}) + "\n")
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:012d}.json"

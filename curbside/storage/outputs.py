@@ -1,26 +1,38 @@
 """Job outputs: those that are replaced as a whole, and those that grow run by run."""
 
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.storage import files
 from curbside.storage.journal import Journal
+from curbside.storage.scratch import materialize_measured
+
+DEFAULT_DATASET = "data"
 
 
 @dataclass
 class Edition:
-    """A folder that is being filled, and the notes that will be committed with it."""
+    """One state of an output: a folder with one or more named datasets, and notes about them."""
 
+    spark: SparkSession
     path: str
+    schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def write(self, rows: DataFrame, name: str = DEFAULT_DATASET) -> DataFrame:
+        """Add a Parquet dataset and return it as stored."""
+        rows.write.parquet(f"{self.path}/{name}")
+        self.schemas[name] = rows.schema.jsonValue()
+        return self.read(name)
+
+    def read(self, name: str = DEFAULT_DATASET) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(f"{self.path}/{name}")
+
 
 class Output:
     """An output of which readers see only the latest edition.
@@ -34,60 +46,44 @@ class Output:
         self.folder = folder
         self._journal = Journal(spark, f"{folder}/_commits")
 
-    def notes(self) -> dict | None:
-        """What the current edition was committed with, or None before the first one."""
-        return self._journal.latest()
+    def exists(self) -> bool:
+        return bool(self._journal.numbers())
 
-    def path(self) -> str:
-        """The folder of the current edition."""
-        return f"{self.folder}/{self._current()['edition']}"
+    def current(self) -> Edition:
+        """The latest complete edition. It stays readable when a later one replaces it."""
+        record = self._journal.latest()
+        if record is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder} yet.")
+        return Edition(self.spark, f"{self.folder}/{record['edition']}", record["schemas"], record["notes"])
 
     @contextmanager
-    def edition(self) -> Iterator[Edition]:
-        """Yield a new folder to fill; it becomes the current edition if the block ends without error."""
-        previous = self.notes()
+    def new_edition(self) -> Iterator[Edition]:
+        """Yield an empty edition to fill; it becomes the current one if the block ends without error."""
+        number = self._journal.next_number()
         name = files.unique_name("edition")
-        edition = Edition(f"{self.folder}/{name}")
+        edition = Edition(self.spark, f"{self.folder}/{name}")
         yield edition
-        self._journal.add_after(previous, {**edition.notes, "edition": name})
+        self._journal.add(number, {"edition": name, "schemas": edition.schemas, "notes": edition.notes})
 
-    def read(self) -> DataFrame:
-        """The dataset that ``replace`` or ``merge`` wrote last."""
-        current = self._current()
-        return self.spark.read.schema(StructType.fromJson(current["schema"])).parquet(
-            f"{self.folder}/{current['edition']}"
-        )
+    def read(self, name: str = DEFAULT_DATASET) -> DataFrame:
+        return self.current().read(name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the dataset and return it as stored."""
-        with self.edition() as edition:
-            edition.notes["schema"] = rows.schema.jsonValue()
-            rows.write.parquet(edition.path)
-        return self.spark.read.schema(rows.schema).parquet(edition.path)
-
-    def merge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace the rows that have the same keys and keep the others; meant for per-run figures."""
-        if self.notes():
-            rows = self.read().join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
+        """Make the rows the output's only dataset and return them as stored."""
+        with self.new_edition() as edition:
+            return edition.write(rows)
+
+    def replace_runs(self, rows: DataFrame) -> DataFrame:
+        """Replace the rows of the given rows' runs and keep the others; meant for a few figures per run."""
+        if self.exists():
+            rows = self.read().join(rows, "run_id", "left_anti").unionByName(rows)
         return self.replace(rows)
 
     def obsolete(self) -> list[str]:
         """Folders of replaced and unfinished editions, for a retention policy to expire between jobs."""
-        current = (self.notes() or {}).get("edition")
-        return [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder) if name != current]
-
-    def _current(self) -> dict:
-        current = self.notes()
-        if current is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder} yet.")
-        return current
-
-
-def without_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Leave out the rows that a folder partitioned by run holds already, reading only their runs."""
-    first, last = rows.agg(F.min("run_id"), F.max("run_id")).first()
-    stored = stored.where(F.col("run_id").between(first, last)).select("run_id", *keys)
-    return rows.join(stored, ["run_id", *keys], "left_anti").select(*rows.columns)
+        current = self.current().path if self.exists() else None
+        folders = [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder)]
+        return [folder for folder in folders if folder != current]
 
 
 def append_by_run(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
@@ -98,13 +94,9 @@ def append_by_run(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFram
     """
     spark = rows.sparkSession
     reader = spark.read.schema(rows.schema)
-    missing = without_stored(rows, reader.parquet(folder), keys) if files.list_names(spark, folder) else rows
-    missing.write.mode("append").partitionBy("run_id").parquet(folder)
+    if files.list_names(spark, folder):
+        rows, runs = materialize_measured(rows, F.min("run_id").alias("first"), F.max("run_id").alias("last"))
+        same_runs = reader.parquet(folder).where(F.col("run_id").between(runs["first"], runs["last"]))
+        rows = rows.join(same_runs, ["run_id", *keys], "left_anti").select(*rows.columns)
+    rows.write.mode("append").partitionBy("run_id").parquet(folder)
     return reader.parquet(folder).select(*rows.columns)
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions side by side, so that small writes don't wait for each other."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in started]

@@ -1,130 +1,32 @@
 """The stored table of service requests: one row per key, changed only by upsert.
 
-Parquet cannot update a row, and rewriting the table for each daily batch would cost its full size.
-So an upsert only writes the batch, as one folder per run, and reading merges those runs into the base.
-Compaction folds them into a new base from time to time.
-
-Every row carries the ``version`` its fields come from and the ``first_version`` its ``loaded_at`` comes
-from. Merging keeps the highest of the one and the lowest of the other, so neither the order in which
-batches arrive nor a repeated batch changes the result.
+Parquet cannot update a row, and rewriting the table for each daily batch would cost its full size. So
+an upsert only writes its batch, and a ``Snapshot`` merges the waiting batches into the base on reading.
+From time to time compaction folds them in for good, rewriting only the weeks that they touch.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
-from functools import partial
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import is_loadable
-from curbside.operators.joins import merge_by_key
-from curbside.schema import FIELDS, KEY, TABLE_SCHEMAS, VALUE_FIELDS
+from curbside.operators.ordering import keep_last
+from curbside.schema import KEY
 from curbside.storage import files
 from curbside.storage.journal import Journal
 from curbside.storage.scratch import write_measured
+from curbside.storage.snapshot import VERSIONED_COLUMNS, Batch, Snapshot, TableState, version
 
-TABLE_COLUMNS = (*FIELDS, "loaded_at")
-CHANGE_COLUMNS = (*TABLE_COLUMNS, "version", "first_version")
-MAX_WAITING_RUNS = 32
-
-_VERSION = "struct<run_id: bigint, page_id: bigint, position: bigint>"
-_CHANGE_SCHEMA = f"{TABLE_SCHEMAS['service_requests']}, version {_VERSION}, first_version {_VERSION}"
-_BEFORE_ALL_RUNS = f"CAST(struct({-(2**63)}L, {-(2**63)}L, {-(2**63)}L) AS {_VERSION})"
-
-
-def version(run_id: str = "run_id", page_id: str = "0", position: str = "0") -> Column:
-    """A record's place in the order of arrival; a later run beats any page or position."""
-    return F.expr(f"CAST(struct({run_id}, {page_id}, {position}) AS {_VERSION})")
-
-
-def fold_changes(changes: DataFrame, keys: Sequence[str] = (KEY,), flags: Sequence[str] = ()) -> DataFrame:
-    """Reduce changes to one per key: the latest fields, whole, with the earliest ``loaded_at``.
-
-    Each of the boolean ``flags`` is true if it is in any of the key's changes.
-    """
-    fields = ", ".join(name for name in VALUE_FIELDS if name in changes.columns)
-    return (
-        changes.groupBy(*keys)
-        .agg(
-            F.expr(f"max_by(struct({fields}, version), version) AS latest"),
-            F.expr("min(struct(first_version, loaded_at)) AS earliest"),
-            *[F.bool_or(flag).alias(flag) for flag in flags],
-        )
-        .select(*keys, "latest.*", "earliest.*", *flags)
-    )
-
-
-def staged_changes(batches: DataFrame) -> DataFrame:
-    """Turn cleaned batches with ``run_id`` and ``staged_at`` into one change per run and key."""
-    changes = batches.withColumns({"loaded_at": F.col("staged_at"), "version": version(), "first_version": version()})
-    return fold_changes(changes, ["run_id", KEY])
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """The table as of one commit. Later upserts and compactions don't affect it."""
-
-    spark: SparkSession
-    folder: str
-    state: dict
-
-    @property
-    def folded_run(self) -> int | None:
-        """The last run that was folded into the base."""
-        return self.state["folded_run"]
+MAX_WAITING_BATCHES = 32
 
-    @property
-    def waiting_runs(self) -> list[int]:
-        return sorted({run for write in self.state["waiting"] for run in write["runs"]})
 
-    def read(self, columns: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
-        """One row per key. Name the columns you need: only those are read and merged."""
-        return self._merge(self._base(), columns)
-
-    def read_recent(self, columns: Sequence[str], weeks: int) -> DataFrame | None:
-        """The requests from the base's last weeks on, without reading the earlier ones.
-
-        Returns None where that shortcut is not sound: before the base is partitioned, or while a run
-        waits that an old row of the base might outrank. ``loaded_at`` is not available this way.
-        """
-        if not self.state["last_week"] or any(run <= self.folded_run for run in self.waiting_runs):
-            return None
-        since = date.fromisoformat(self.state["last_week"]) - timedelta(weeks=weeks - 1)
-        recent = self._merge(self._base().where(F.col("created_week") >= since), columns)
-        return recent.where(F.to_date("created_date") >= since)
-
-    def read_with_waiting(self) -> DataFrame:
-        """The table with a flag for the keys that occur in a run not yet folded into the base."""
-        base = self._base().select(*CHANGE_COLUMNS).withColumn("waiting", F.lit(False))
-        changes = self._changes().withColumn("waiting", F.lit(True))
-        fold = partial(fold_changes, flags=["waiting"])
-        return merge_by_key(base, changes, KEY, fold, self._change_rows()).select(*TABLE_COLUMNS, "waiting")
-
-    def _merge(self, base: DataFrame, columns: Sequence[str]) -> DataFrame:
-        if not self.state["waiting"]:
-            return base.select(*columns)
-        needed = [name for name in CHANGE_COLUMNS if name in columns or name not in VALUE_FIELDS[1:]]
-        changes = self._changes().select(*needed)
-        if self.state["base"] is None:
-            return fold_changes(changes).select(*columns)
-        return merge_by_key(base.select(*needed), changes, KEY, fold_changes, self._change_rows()).select(*columns)
-
-    def _base(self) -> DataFrame:
-        base = self.state["base"]
-        if base is None:
-            return self.spark.read.schema(_CHANGE_SCHEMA).parquet()
-        if self.state["adopted"]:
-            rows = self.spark.read.schema(TABLE_SCHEMAS["service_requests"]).parquet(base)
-            return rows.selectExpr("*", f"{_BEFORE_ALL_RUNS} AS version", f"{_BEFORE_ALL_RUNS} AS first_version")
-        return self.spark.read.schema(f"{_CHANGE_SCHEMA}, created_week date").parquet(f"{self.folder}/{base}")
-
-    def _changes(self) -> DataFrame:
-        paths = [f"{self.folder}/{write['name']}/run_id={run}" for write in self.state["waiting"] for run in write["runs"]]
-        return self.spark.read.schema(_CHANGE_SCHEMA).parquet(*paths)
-
-    def _change_rows(self) -> int:
-        return sum(write["rows"] for write in self.state["waiting"])
+def staged_changes(staged: DataFrame) -> DataFrame:
+    """Turn cleaned rows with ``run_id`` and ``staged_at`` into versioned rows, one per run and key."""
+    of_run = version(page_id="0", position="0")
+    once = keep_last(staged, [KEY, "run_id"], ["staged_at"]).withColumnRenamed("staged_at", "loaded_at")
+    return once.withColumns({"version": of_run, "first_version": of_run})
 
 
 class RequestTable:
@@ -141,92 +43,106 @@ class RequestTable:
         ``adopt`` names Parquet data with the table's columns and one row per key. It becomes the first
         base where it lies: it is not copied and never changed.
         """
-        if self._journal.latest() is None:
-            empty = {"base": adopt, "adopted": adopt is not None, "last_week": None, "folded_run": None, "waiting": []}
-            self._journal.add_after(None, empty)
+        if not self._journal.numbers():
+            self._journal.add(0, asdict(TableState(adopted=adopt)))
         return self
 
     def snapshot(self) -> Snapshot:
-        state = self._journal.latest()
-        if state is None:
+        """The table as it is now."""
+        record = self._journal.latest()
+        if record is None:
             raise FileNotFoundError(f"There is no table in {self.folder}.")
-        return Snapshot(self.spark, self.folder, state)
-
-    def read(self, columns: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
-        return self.snapshot().read(columns)
-
-    def upsert(self, batches: DataFrame) -> int:
-        """Apply cleaned batches, all or none, and return the number of rows upserted."""
-        write = self.write(staged_changes(batches))
-        self.commit(write)
-        return write["rows"]
-
-    def write(self, changes: DataFrame) -> dict:
-        """Write changes, one per run and key, without making them visible; ``commit`` does that."""
-        name = files.unique_name("changes")
-        rows = changes.select(*CHANGE_COLUMNS, "run_id")
-        measured = self._write_checked(rows, name, "run_id", F.expr("collect_set(run_id) AS runs"))
-        return {"name": name, "runs": sorted(measured["runs"]), "rows": measured["rows"]}
-
-    def commit(self, write: dict, runs: Sequence[int] | None = None) -> None:
-        """Make a write visible in one step, or only the given runs of it."""
-        runs = write["runs"] if runs is None else runs
-        if not runs:
+        return self._at(TableState(**record | {"waiting": [Batch(**batch) for batch in record["waiting"]]}))
+
+    def read(self) -> DataFrame:
+        """One row per key, with the twelve fields and ``loaded_at``."""
+        return self.snapshot().read()
+
+    def upsert(self, staged: DataFrame) -> int:
+        """Apply cleaned rows with ``run_id`` and ``staged_at``, all or none; return how many, repeats aside."""
+        batch = self.write(staged_changes(staged))
+        self.commit(batch)
+        return batch.rows
+
+    def write(self, changes: DataFrame) -> Batch:
+        """Write versioned rows, one per run and key, without making them visible; ``commit`` does that."""
+        name = files.unique_name("batch")
+        rows = changes.select(*VERSIONED_COLUMNS, "run_id")
+        measured = self._write_checked(rows, name, F.collect_set("run_id").alias("runs"))
+        return Batch(name, sorted(measured["runs"]), measured["rows"])
+
+    def commit(self, batch: Batch) -> None:
+        """Make the listed runs of a written batch visible in one step, beside any that are so already."""
+        if not batch.runs:
             return
         state = self.snapshot().state
-        others = [other for other in state["waiting"] if other["name"] != write["name"]]
-        earlier = [run for other in state["waiting"] if other["name"] == write["name"] for run in other["runs"]]
-        self._journal.add_after(state, {**state, "waiting": [*others, {**write, "runs": sorted({*earlier, *runs})}]})
+        waiting = {other.name: other for other in state.waiting}
+        visible = waiting.get(batch.name, batch).runs
+        waiting[batch.name] = replace(batch, runs=sorted({*visible, *batch.runs}))
+        self._commit(replace(state, waiting=list(waiting.values())))
 
     def restore(self, rows: DataFrame) -> None:
-        """Replace the whole content by changes with one row per key, once the written copy is verified."""
-        state = self.snapshot().state
-        restored = {**self._write_base(rows), "waiting": []}
-        keys = Snapshot(self.spark, self.folder, restored).read([KEY])
-        if not keys.groupBy(KEY).count().where("count > 1").isEmpty():
+        """Replace the whole content by versioned rows, once the written copy is seen to have no key twice."""
+        restored = self._add_weeks(TableState(number=self.snapshot().state.number), rows)
+        if not self._at(restored).read().groupBy(KEY).count().where("count > 1").isEmpty():
             raise ValueError("Some keys occur twice; the table is unchanged.")
-        self._journal.add_after(state, restored)
+        self._commit(restored)
 
     def compact(self, through_run: int | None = None) -> None:
-        """Fold the waiting runs up to the given one, or all of them, into a new base."""
+        """Fold the waiting runs up to the given one, or all of them, into the base."""
         state = self.snapshot().state
-
-        def part(keep) -> list[dict]:
-            writes = [{**write, "runs": [run for run in write["runs"] if keep(run)]} for write in state["waiting"]]
-            return [write for write in writes if write["runs"]]
-
-        folded = part(lambda run: through_run is None or run <= through_run)
-        if folded:
-            rows = Snapshot(self.spark, self.folder, {**state, "waiting": folded}).read(CHANGE_COLUMNS)
-            waiting = part(lambda run: through_run is not None and run > through_run)
-            self._journal.add_after(state, {**self._write_base(rows), "waiting": waiting})
-
-    def compact_if_due(self, max_waiting_runs: int = MAX_WAITING_RUNS) -> None:
-        """Compact once so many run folders wait that merging them slows every read."""
-        if sum(len(write["runs"]) for write in self.snapshot().state["waiting"]) > max_waiting_runs:
+        runs = {run for run in state.waiting_runs if through_run is None or run <= through_run}
+        if not runs:
+            return
+        folding = state.waiting_only(runs)
+        touched = self._at(folding).touched_weeks() if state.weeks else set()
+        rewritten = {week: name for week, name in state.weeks.items() if week in touched}
+        kept = {week: name for week, name in state.weeks.items() if week not in touched}
+
+        rows = self._at(replace(folding, weeks=rewritten)).read_versioned()
+        rest = replace(state, adopted=None, weeks=kept).waiting_only(set(state.waiting_runs) - runs)
+        self._commit(self._add_weeks(rest, rows))
+
+    def compact_if_due(self, max_waiting_batches: int = MAX_WAITING_BATCHES) -> None:
+        """Compact once so many batches wait that merging them slows every read."""
+        if len(self.snapshot().state.waiting) > max_waiting_batches:
             self.compact()
 
     def obsolete(self) -> list[str]:
         """Folders that the current state doesn't use, for a retention policy to expire between jobs."""
         state = self.snapshot().state
-        used = {state["base"], *(write["name"] for write in state["waiting"])}
-        return [f"{self.folder}/{name}" for name in files.list_names(self.spark, self.folder) if name not in used]
+        bases = set(state.weeks.values())
+        found = files.list_names(self.spark, self.folder)
+        found += [f"{name}/{week}" for name in bases for week in files.list_names(self.spark, f"{self.folder}/{name}")]
+        used = {*bases, *(batch.name for batch in state.waiting)}
+        used |= {f"{name}/week={week}" for week, name in state.weeks.items()}
+        return [f"{self.folder}/{name}" for name in sorted(found) if name not in used]
+
+    def _at(self, state: TableState) -> Snapshot:
+        return Snapshot(self.spark, self.folder, state)
+
+    def _commit(self, state: TableState) -> None:
+        """Record a state derived from the one with its ``number``; this fails if another writer was faster."""
+        self._journal.add(state.number + 1, asdict(state))
 
-    def _write_base(self, rows: DataFrame) -> dict:
+    def _add_weeks(self, state: TableState, rows: DataFrame) -> TableState:
+        """Write the complete rows of some weeks, and return the state with these weeks in its base."""
         name = files.unique_name("base")
-        weekly = rows.selectExpr(*CHANGE_COLUMNS, "trunc(to_date(created_date), 'week') AS created_week")
+        # Rebalancing gives a quiet week one file and spreads a busy one over many tasks.
+        weekly = rows.select(*VERSIONED_COLUMNS, F.trunc("created_date", "week").alias("week"))
         measured = self._write_checked(
-            weekly.hint("rebalance", "created_week"),
+            weekly.hint("rebalance", "week"),
             name,
-            "created_week",
-            F.expr("CAST(max(created_week) AS STRING) AS last_week"),
-            F.expr("max(version.run_id) AS folded_run"),
+            F.expr("CAST(collect_set(week) AS ARRAY<STRING>) AS weeks"),
+            F.greatest(F.max("version.run_id"), F.lit(state.folded_run)).alias("folded_run"),
+            partition_by=["week"],
         )
-        return {"base": name, "adopted": False, "last_week": measured["last_week"], "folded_run": measured["folded_run"]}
+        weeks = state.weeks | dict.fromkeys(measured["weeks"], name)
+        return replace(state, weeks=weeks, folded_run=measured["folded_run"])
 
-    def _write_checked(self, rows: DataFrame, name: str, partition: str, *measures: Column) -> dict:
+    def _write_checked(self, rows: DataFrame, name: str, *measures: Column, partition_by: Sequence[str] = ()) -> dict:
         incomplete = F.count_if(~is_loadable()).alias("incomplete")
-        measured = write_measured(rows, f"{self.folder}/{name}", incomplete, *measures, partition_by=(partition,))
+        measured = write_measured(rows, f"{self.folder}/{name}", incomplete, *measures, partition_by=partition_by)
         if measured["incomplete"]:
             raise ValueError("Rows without unique_key or created_date cannot be stored; the table is unchanged.")
         return measured

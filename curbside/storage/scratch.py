@@ -28,26 +28,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder in the shared space that no other job uses."""
-    return f"{shared_folder(spark)}/curbside/{files.unique_name(label)}"
+    """The path of a folder in the shared space that no other job uses.
+
+    All folders of one Spark application lie under its id, so they can be expired together once it has ended.
+    """
+    return f"{shared_folder(spark)}/curbside/{spark.sparkContext.applicationId}/{files.unique_name(label)}"
 
 
-def write_measured(rows: DataFrame, path: str, *measures: Column, partition_by: tuple[str, ...] = ()) -> dict:
+def write_measured(rows: DataFrame, path: str, *measures: Column, partition_by: Sequence[str] = ()) -> dict:
     """Write a new Parquet folder and return its row count as ``rows``, plus any other aggregates."""
     seen = Observation()
     rows.observe(seen, F.expr("count(*) AS rows"), *measures).write.partitionBy(*partition_by).parquet(path)
     return seen.get
 
 
-def materialize(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
-    """Cut the lineage by writing the rows to the shared space; return them with their measures.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut the lineage by writing the rows to the shared space and reading them from there.
 
-    Unlike a checkpointed RDD, the written copy tells the planner its true size.
+    Unlike a checkpoint, the written copy is computed once, is columnar and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, also returning what ``write_measured`` does."""
+    path = new_folder(rows.sparkSession, "step")
     measured = write_measured(rows, path, *measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -57,11 +66,6 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(table, columns).coalesce(1)
 
 
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary whose size doesn't grow with the data, and keep it in the plan as constants."""
-    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema).coalesce(1)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. The lineage stays, so lost partitions are computed again."""

@@ -1,44 +1,45 @@
-"""Figures kept current from a stream. Spark's state store remembers the keys, so a batch costs its own size."""
+"""Figures kept current from a stream.
 
-from pyspark.sql import DataFrame
+Spark's state store remembers which keys have been counted, so a batch only has to add what is new in it.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import has_bad_borough
+from curbside.functions.rules import has_bad_borough, is_closed
 from curbside.functions.times import HOUR, floor_time, period_number, period_start
-from curbside.quality.checks import CHECKED_FIELDS
-from curbside.quality.cleaning import type_records
+from curbside.operators.ordering import keep_last
+from curbside.quality.cleaning import CHECKED_FIELDS, type_records
 from curbside.schema import KEY
-from curbside.storage.batches import BatchTable
-from curbside.streaming.running import first_sightings, for_each_batch, track_groups
+from curbside.storage.batches import BatchTable, Fold
+from curbside.streaming.running import for_each_batch, is_new, with_batch_time
 
 SURGE_HOURS = 6
 SURGE_REQUESTS = 3
 
+_RUN_TOTALS = ("records", "null_keys", "null_created", "bad_boroughs")
+_SURGE_KEYS = ("period_start", "incident_zip", "complaint_type")
+
 
 def track_quality(raw: DataFrame, folder: str) -> DataFrame:
     """Keep each run's quality figures current while its records arrive in any pieces; return them."""
-    totals = ["records", "null_keys", "null_created", "bad_boroughs"]
-
-    def per_run(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("run_id").agg(*[F.max(name).alias(name) for name in totals], F.expr("sum(keys) AS keys"))
-
+    records = with_batch_time(type_records(raw, CHECKED_FIELDS))
     # A record counts towards its run, whose totals only grow, and towards its key, which may be new.
-    records = type_records(raw.select("run_id", *CHECKED_FIELDS)).selectExpr(
-        "*", "inline(array(struct(false AS of_key, NULL AS key), struct(true AS of_key, unique_key AS key)))"
-    )
-    groups = track_groups(
-        records,
-        ["run_id", "of_key", "key"],
+    runs_and_keys = records.groupingSets([["run_id"], ["run_id", KEY]], "run_id", KEY).agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(unique_key IS NULL) AS null_keys"),
         F.expr("count_if(created_date IS NULL) AS null_created"),
         F.count_if(has_bad_borough()).alias("bad_boroughs"),
-    ).withColumn("keys", F.expr("CAST(of_key AND is_new AS BIGINT)"))
+        (is_new() & (F.grouping(KEY) == 0)).cast("bigint").alias("keys"),
+    )
 
-    schema = ", ".join(f"{name} bigint" for name in ["run_id", *totals, "keys"])
-    figures = BatchTable(raw.sparkSession, f"{folder}/figures", schema, per_run)
-    for_each_batch(groups, f"{folder}/checkpoint", lambda batch, batch_id: figures.append(batch_id, per_run(batch)))
-    return figures.read().selectExpr(
+    def per_run(rows: DataFrame) -> DataFrame:
+        totals = [F.max(name).alias(name) for name in _RUN_TOTALS]
+        return rows.groupBy("run_id").agg(*totals, F.sum("keys").alias("keys"))
+
+    return _keep_folded(runs_and_keys, per_run, folder).selectExpr(
         "run_id",
         "records",
         "null_keys",
@@ -51,89 +52,100 @@ def track_quality(raw: DataFrame, folder: str) -> DataFrame:
 
 def track_hourly_volume(staged: DataFrame, folder: str) -> DataFrame:
     """Keep the numbers of distinct requests and closed requests per hour and borough; return them."""
+    news = (
+        with_batch_time(staged.where("borough IS NOT NULL"))
+        .groupBy(floor_time("created_date", HOUR).alias("hour_start"), "borough", KEY)
+        .agg(is_new().cast("bigint").alias("requests"), is_new(is_closed()).cast("bigint").alias("closed_requests"))
+    )
 
     def per_hour(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start", "borough").agg(
-            F.expr("sum(requests) AS requests"), F.expr("sum(closed_requests) AS closed_requests")
-        )
-
-    seen = "struct(1L AS requests, 0L AS closed_requests)"
-    seen_closed = "struct(0L AS requests, 1L AS closed_requests)"
-    sightings = staged.where("borough IS NOT NULL").select(
-        floor_time("created_date", HOUR).alias("hour_start"),
-        "borough",
-        KEY,
-        F.expr(f"inline(IF(status = 'Closed', array({seen}, {seen_closed}), array({seen})))"),
-    )
-    schema = "hour_start timestamp_ntz, borough string, requests bigint, closed_requests bigint"
-    volume = BatchTable(staged.sparkSession, f"{folder}/volume", schema, per_hour)
-    for_each_batch(first_sightings(sightings), f"{folder}/checkpoint", lambda batch, batch_id: volume.append(batch_id, per_hour(batch)))
-    return volume.read()
+        totals = [F.sum(name).alias(name) for name in ("requests", "closed_requests")]
+        return rows.groupBy("hour_start", "borough").agg(*totals)
+
+    return _keep_folded(news, per_hour, folder)
 
 
 def track_lifecycles(staged: DataFrame, folder: str) -> DataFrame:
     """Keep each request's closures, reopenings and handovers current; return them.
 
-    A late run can fall between two known ones, so the state holds a status and an agency for each run.
+    A late run can fall between two known ones, so a key's state holds one status and agency for each run.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        others = ", ".join(name for name in rows.columns if name != KEY)
-        return rows.groupBy(KEY).agg(F.expr(f"max_by(struct({others}), runs) AS row")).select(KEY, "row.*")
-
-    def steps(values: str, condition: str) -> str:
-        pairs = f"filter({values}, (now, place) -> place > 0 AND {condition.format(before=f'get({values}, place - 1)')})"
-        return f"CAST(size({pairs}) AS BIGINT)"
-
     histories = (
         staged.groupBy(KEY)
         .agg(F.expr("sort_array(collect_set(struct(run_id, status, agency))) AS history"))
-        .selectExpr(
-            "*",
-            "transform(array_compact(history.status), status -> status = 'Closed') AS closed",
-            "array_compact(history.agency) AS agencies",
-        )
+        .withColumn("closed", F.expr("transform(array_compact(history.status), status -> status = 'Closed')"))
+        .withColumn("agencies", F.array_compact("history.agency"))
     )
-    lifecycles = histories.selectExpr(
+    lifecycles = histories.select(
         KEY,
-        "CAST(size(history) AS BIGINT) AS runs",
-        "element_at(history, -1).status AS status",
-        "element_at(history, -1).agency AS agency",
-        "array_min(filter(history, run -> run.status = 'Closed').run_id) AS first_closed_run",
-        steps("closed", "now AND NOT {before}") + " AS closures",
-        steps("closed", "{before} AND NOT now") + " AS reopenings",
-        steps("agencies", "now != {before}") + " AS handovers",
+        F.expr("bigint(size(history)) AS runs"),
+        F.expr("element_at(history, -1).status AS status"),
+        F.expr("element_at(history, -1).agency AS agency"),
+        F.expr("array_min(filter(history, run -> run.status = 'Closed').run_id) AS first_closed_run"),
+        _count_steps("closed", lambda before, now: now & ~before).alias("closures"),
+        _count_steps("closed", lambda before, now: before & ~now).alias("reopenings"),
+        _count_steps("agencies", lambda before, now: now != before).alias("handovers"),
     )
-    table = BatchTable(staged.sparkSession, f"{folder}/lifecycles", lifecycles.schema.toDDL(), latest)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return keep_last(rows, [KEY], ["runs"])
+
+    table = BatchTable(staged.sparkSession, f"{folder}/table", lifecycles.schema.toDDL(), latest)
     for_each_batch(lifecycles, f"{folder}/checkpoint", lambda batch, batch_id: table.append(batch_id, batch))
     return table.read()
 
 
-def track_surges(staged: DataFrame, folder: str, hours: int = SURGE_HOURS, threshold: int = SURGE_REQUESTS) -> DataFrame:
+def track_surges(
+    staged: DataFrame, folder: str, hours: int = SURGE_HOURS, threshold: int = SURGE_REQUESTS
+) -> DataFrame:
     """Alert when a postal code reports one type of trouble ``threshold`` times within a sliding period.
 
     Periods start at every full hour. An alert is written in the batch that brings its period to the
     threshold and is updated by later ones. Returns the alert table.
     """
-    spark, period = staged.sparkSession, ["period_start", "incident_zip", "complaint_type"]
-    schema = "period_start timestamp_ntz, incident_zip string, complaint_type string, requests bigint, first_key bigint"
+    # The state has one entry per request, not one for each of its periods.
+    sighting = F.struct(period_number("created_date", HOUR).alias("hour"), "batch_time")
+    requests = (
+        with_batch_time(staged.where("incident_zip IS NOT NULL AND complaint_type IS NOT NULL"))
+        .groupBy(KEY, "incident_zip", "complaint_type")
+        .agg(F.collect_set(sighting).alias("sightings"))
+    )
 
-    def folding(requests: str):
-        return lambda rows: rows.groupBy(*period).agg(F.expr(f"{requests} AS requests"), F.expr("min(first_key) AS first_key"))
+    def periods(sightings: Column | str) -> Column:
+        return F.flatten(F.transform(sightings, lambda seen: F.sequence(seen["hour"] - hours + 1, seen["hour"])))
 
-    counts = BatchTable(spark, f"{folder}/counts", schema, folding("sum(requests)"))
-    alerts = BatchTable(spark, f"{folder}/alerts", schema, folding("max(requests)"))
+    earlier = F.filter("sightings", lambda seen: seen["batch_time"] != F.current_timestamp())
+    new_periods = F.array_except(periods("sightings"), periods(earlier))
+    news = requests.withColumn("first_hour", F.explode(new_periods)).withColumns(
+        {"period_start": period_start("first_hour", HOUR), "requests": F.lit(1), "first_key": F.col(KEY)}
+    )
+
+    def per_period(rows: DataFrame) -> DataFrame:
+        totals = [F.sum("requests").alias("requests"), F.min("first_key").alias("first_key")]
+        return rows.groupBy(*_SURGE_KEYS).agg(*totals)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return keep_last(rows, _SURGE_KEYS, ["requests"])
+
+    schema = per_period(news).schema.toDDL()
+    counts = BatchTable(staged.sparkSession, f"{folder}/counts", schema, per_period)
+    alerts = BatchTable(staged.sparkSession, f"{folder}/table", schema, latest)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("period_start", period_start("first_hour", HOUR))
-        added = counts.append(batch_id, folding("count(*)")(fresh))
-        totals = counts.read(lambda rows: rows.join(added, period, "left_semi"))
-        alerts.append(batch_id, totals.where(F.col("requests") >= threshold))
-
-    sightings = (
-        staged.where("incident_zip IS NOT NULL AND complaint_type IS NOT NULL")
-        .withColumn("hour", period_number("created_date", HOUR))
-        .selectExpr(f"explode(sequence(hour - {hours - 1}, hour)) AS first_hour", *period[1:], "unique_key AS first_key")
-    )
-    for_each_batch(first_sightings(sightings), f"{folder}/checkpoint", update)
+        counts.append(batch_id, per_period(batch))
+        alerts.append(batch_id, counts.read_updated(_SURGE_KEYS).where(F.col("requests") >= threshold))
+
+    for_each_batch(news, f"{folder}/checkpoint", update)
     return alerts.read()
+
+
+def _keep_folded(updates: DataFrame, fold: Fold, folder: str) -> DataFrame:
+    """Fold each batch of updates into a table, and return that table once nothing waits."""
+    table = BatchTable(updates.sparkSession, f"{folder}/table", fold(updates).schema.toDDL(), fold)
+    for_each_batch(updates, f"{folder}/checkpoint", lambda batch, batch_id: table.append(batch_id, fold(batch)))
+    return table.read()
+
+
+def _count_steps(values: str, counts: Callable[[Column, Column], Column]) -> Column:
+    """How many neighbouring pairs in an array meet a condition. The first element has no pair."""
+    return F.size(F.filter(values, lambda now, place: counts(F.get(values, place - 1), now))).cast("bigint")

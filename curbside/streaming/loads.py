@@ -1,6 +1,6 @@
 """Streams that fill tables.
 
-The stored table resolves versions itself, so these need no state to cope with late, repeated or
+The stored table resolves versions itself, so loading it needs no state to cope with late, repeated or
 replayed batches. The reports are computed from the table, because a streaming count could not take
 back a row that a later upsert replaces.
 """
@@ -8,30 +8,32 @@ back a row that a later upsert replaces.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import is_loadable
-from curbside.operators.joins import join_on
+from curbside.operators.calendar import since_day
+from curbside.operators.joins import broadcast_if_small, join_on
+from curbside.plans.daily import upsert_and_publish
 from curbside.plans.warehouse import Warehouse
 from curbside.quality.checks import check_results, run_figures
-from curbside.quality.cleaning import fold_records, loadable, type_records
+from curbside.quality.cleaning import fold_records, loadable_records
 from curbside.reports.publish import publish_table
 from curbside.schema import FIELDS, KEY, TYPED_RECORD
+from curbside.session import run_together
 from curbside.sources.pages import unpack_records
 from curbside.storage.batches import BatchTable
-from curbside.storage.outputs import run_together
-from curbside.storage.scratch import cached
+from curbside.storage.scratch import cached, materialize_measured
 from curbside.streaming.running import first_sightings, for_each_batch
 
-_BATCH_CHECKS = (
-    "batch_id bigint, run_id bigint, stage string, check_name string, failed_rows bigint, passed boolean, stage_passed boolean"
-)
+_BATCH_CHECKS = """
+    batch_id bigint, run_id bigint, stage string, check_name string,
+    failed_rows bigint, passed boolean, stage_passed boolean
+"""
 
 
 def ingest_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Append the loadable records of arriving pages to a table, each page once; return the table."""
-    records = type_records(unpack_records(pages)).where(is_loadable()).select("page_id", "position", "run_id", *FIELDS)
+    records = loadable_records(unpack_records(pages)).select("page_id", "position", "run_id", *FIELDS)
     writer = records.writeStream.format("parquet").trigger(availableNow=True)
-    writer.start(f"{folder}/records", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
-    return pages.sparkSession.read.schema(records.schema).parquet(f"{folder}/records")
+    writer.start(f"{folder}/table", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    return pages.sparkSession.read.schema(records.schema).parquet(f"{folder}/table")
 
 
 def upsert_batches(staged: DataFrame, warehouse: Warehouse, refresh_reports: bool = False) -> None:
@@ -53,32 +55,28 @@ def batch_checks(warehouse: Warehouse) -> BatchTable:
 
 def load_arriving_pages(pages: DataFrame, warehouse: Warehouse) -> None:
     """The daily load as a stream: check, upsert and report for each batch of responses."""
-    table, checks = warehouse.table, batch_checks(warehouse)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(fold_records(type_records(unpack_records(batch)))) as folded:
-            results = check_results(run_figures(folded, batch)).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+        with cached(fold_records(unpack_records(batch))) as folded:
+            results = check_results(run_figures(folded, batch)).selectExpr(f"{batch_id}L AS batch_id", "*")
             run_together(
                 warehouse.spark,
-                lambda: checks.append(batch_id, results),
-                lambda: table.commit(table.write(loadable(folded).hint("rebalance", "run_id"))),
+                lambda: batch_checks(warehouse).append(batch_id, results),
+                lambda: upsert_and_publish(warehouse, folded),
             )
-        table.compact_if_due()
-        publish_table(table.snapshot(), warehouse.reports)
 
     for_each_batch(pages, f"{warehouse.folder}/checkpoints/pages", load)
 
 
 def drop_resends(raw: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
     """Pass on each version of a request once, unless the stored table has it; return all passed on."""
-    versions = BatchTable(raw.sparkSession, f"{folder}/versions", TYPED_RECORD)
+    versions = BatchTable(raw.sparkSession, f"{folder}/table", TYPED_RECORD)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.where(is_loadable())) as fresh:
-            # Counting fills the cache, from which the planner learns whether the keys fit a broadcast.
-            fresh.count()
-            stored = requests.select(*FIELDS).join(fresh.select(KEY), KEY, "left_semi")
-            versions.append(batch_id, join_on(fresh, stored, FIELDS, "left_anti"))
+        fresh, measured = materialize_measured(batch, F.expr("to_date(min(created_date)) AS first_day"))
+        keys = broadcast_if_small(fresh.select(KEY).distinct(), measured["rows"])
+        stored = since_day(requests, measured["first_day"]).join(keys, KEY, "left_semi")
+        versions.append(batch_id, join_on(fresh, stored, FIELDS, "left_anti"))
 
-    for_each_batch(first_sightings(type_records(raw.select(*FIELDS))), f"{folder}/checkpoint", pass_on)
+    for_each_batch(first_sightings(loadable_records(raw.select(*FIELDS))), f"{folder}/checkpoint", pass_on)
     return versions.read()

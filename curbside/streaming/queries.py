@@ -4,64 +4,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.plans.warehouse import warehouse_from
-from curbside.reports.daily import daily_metrics
-from curbside.reports.publish import publish_table, read_report
-from curbside.sources.tables import read_requests, stream_table
+from curbside.reports.daily import as_tallies, daily_metrics
+from curbside.reports.publish import publish_table
+from curbside.sources.tables import read_requests, stream_pages, stream_table
 from curbside.storage.scratch import new_folder
 from curbside.streaming import figures, loads
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "staged_requests")
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "raw_requests")
+
+
 def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, upsert and report on the source's responses as they arrive; return the table."""
     warehouse = warehouse_from(spark, data_dir)
-    loads.load_arriving_pages(stream_table(spark, data_dir, "api_pages"), warehouse)
+    loads.load_arriving_pages(stream_pages(spark, data_dir), warehouse)
     return warehouse.table.read()
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the typed records of each arriving response to a table, exactly once."""
-    return loads.ingest_pages(stream_table(spark, data_dir, "api_pages"), new_folder(spark, "ingest"))
+    return loads.ingest_pages(stream_pages(spark, data_dir), new_folder(spark, "ingest"))
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged batches as they arrive; return the table."""
     warehouse = warehouse_from(spark, data_dir)
-    loads.upsert_batches(stream_table(spark, data_dir, "staged_requests"), warehouse)
+    loads.upsert_batches(_staged(spark, data_dir), warehouse)
     return warehouse.table.read()
 
 
 def stream_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the reports after every staged batch; return all days' metrics, marking the published ones."""
     warehouse = warehouse_from(spark, data_dir)
-    loads.upsert_batches(stream_table(spark, data_dir, "staged_requests"), warehouse, refresh_reports=True)
-    if warehouse.reports.notes() is None:
-        publish_table(warehouse.table.snapshot(), warehouse.reports)
-    first_published = read_report(warehouse.reports, "metrics").agg(F.min("request_date")).scalar()
-    metrics = daily_metrics(warehouse.table.read(["created_date", "status"]))
+    loads.upsert_batches(_staged(spark, data_dir), warehouse, refresh_reports=True)
+    table = warehouse.table.snapshot()
+    if not warehouse.reports.exists():
+        publish_table(table, warehouse.reports)
+    first_published = warehouse.reports.read("metrics").agg(F.min("request_date")).scalar()
+    metrics = daily_metrics(as_tallies(table.read_fields()))
     return metrics.withColumn("in_report", F.col("request_date") >= first_published)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each new version of a request once, however often it is pulled again."""
-    raw = stream_table(spark, data_dir, "raw_requests")
-    return loads.drop_resends(raw, read_requests(spark, data_dir), new_folder(spark, "new-versions"))
+    return loads.drop_resends(_raw(spark, data_dir), read_requests(spark, data_dir), new_folder(spark, "new-versions"))
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's quality figures, updated as its records arrive."""
-    return figures.track_quality(stream_table(spark, data_dir, "raw_requests"), new_folder(spark, "live-quality"))
+    return figures.track_quality(_raw(spark, data_dir), new_folder(spark, "live-quality"))
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per hour of creation and borough, unaffected by re-sends and late arrival."""
-    return figures.track_hourly_volume(stream_table(spark, data_dir, "staged_requests"), new_folder(spark, "hourly-volume"))
+    return figures.track_hourly_volume(_staged(spark, data_dir), new_folder(spark, "hourly-volume"))
 
 
 def stream_request_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's closures, reopenings and handovers across the loads."""
-    return figures.track_lifecycles(stream_table(spark, data_dir, "staged_requests"), new_folder(spark, "lifecycles"))
+    return figures.track_lifecycles(_staged(spark, data_dir), new_folder(spark, "lifecycles"))
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-hour periods in which a postal code reported one type of trouble three times or more."""
-    return figures.track_surges(stream_table(spark, data_dir, "staged_requests"), new_folder(spark, "surges"))
+    return figures.track_surges(_staged(spark, data_dir), new_folder(spark, "surges"))

@@ -1,6 +1,6 @@
 """Running a stream, and remembering what it has seen."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 # Without a watermark the state grows with the data, so it is kept on disk and saved as changes.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -22,24 +24,29 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     query.awaitTermination()
 
 
-def track_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate a stream, marking as ``is_new`` the groups that no earlier batch has touched.
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Stamp each row with its micro-batch's time, which differs between batches and which a replay keeps."""
+    return stream.withColumn("batch_time", F.current_timestamp())
 
-    Filtering on the mark does what ``dropDuplicates`` does, but copies are combined before the shuffle
-    instead of all going to one task. A batch has one timestamp, which a replay keeps, so a group is new
-    exactly if all its rows bear the same one.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *aggregates)
+
+def is_new(condition: Column | None = None) -> Column:
+    """An aggregate over stamped rows: the group has rows that meet the condition, and all came in this batch."""
+    times = F.col("batch_time") if condition is None else F.when(condition, F.col("batch_time"))
+    return F.min(times).eqNullSafe(F.current_timestamp()) & F.max(times).eqNullSafe(F.current_timestamp())
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes."""
-    return track_groups(stream, stream.columns).where("is_new").drop("is_new")
+    """Each distinct row of a stream once, in the batch in which it first comes.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them before
+    the shuffle.
+    """
+    groups = with_batch_time(stream).groupBy(*stream.columns).agg(is_new().alias("is_new"))
+    return groups.where("is_new").drop("is_new")
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks while a query starts; the query keeps its own copy."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:

@@ -22,7 +22,9 @@ def components(nodes: Iterable[Hashable], linked: Callable[[Hashable, Hashable],
 
 def is_located(row: dict) -> bool:
     latitude, longitude = row.get("latitude"), row.get("longitude")
-    return None not in (latitude, longitude) and abs(latitude) <= 90 and abs(longitude) <= 180 and (latitude, longitude) != (0, 0)
+    if None in (latitude, longitude):
+        return False
+    return abs(latitude) <= 90 and abs(longitude) <= 180 and (latitude, longitude) != (0, 0)
 
 
 def cell(row: dict, per_degree: int) -> tuple[int, int]:
@@ -48,7 +50,9 @@ def incidents(requests: list[dict]) -> list[tuple]:
         )
 
     return [
-        (key, min(keys), len(keys), min(rows[other]["created_date"] for other in keys)) for keys in components(rows, linked) for key in keys
+        (key, min(keys), len(keys), min(rows[other]["created_date"] for other in keys))
+        for keys in components(rows, linked)
+        for key in keys
     ]
 
 
@@ -65,7 +69,8 @@ def regions(requests: list[dict]) -> list[tuple]:
 def depots(requests: list[dict]) -> list[tuple]:
     result = []
     for borough in BOROUGHS:
-        points = [(row["latitude"], row["longitude"]) for row in requests if row.get("borough") == borough and is_located(row)]
+        located = [row for row in requests if row.get("borough") == borough and is_located(row)]
+        points = [(row["latitude"], row["longitude"]) for row in located]
         points = [point for point in points if 40 <= point[0] <= 41.5 and -75 <= point[1] <= -73]
         counts = Counter(points)
         sites = sorted(counts, key=lambda point: (-counts[point], point))[:4]

@@ -2,21 +2,22 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from curbside.operators.joins import BROADCAST_SETTING
+from curbside.session import session_builder
+from tests.support import NO_BROADCAST
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
+        session_builder("curbside tests")
+        .master("local[*]")
+        .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -49,7 +50,12 @@ def settings(spark):
 
 @pytest.fixture
 def no_broadcast(settings):
-    """Make every side look too large to broadcast and keep shuffles spread out, as on a big table."""
-    settings(BROADCAST_SETTING, -1)
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in NO_BROADCAST.items():
+        settings(name, value)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_way(request):
+    """Run a test once as it comes and once without broadcasts."""
+    if request.param == "shuffle":
+        request.getfixturevalue("no_broadcast")

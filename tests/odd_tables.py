@@ -1,6 +1,6 @@
 """Small tables full of awkward rows. All values are made up for the tests, the corrupted ones on purpose.
 
-The times straddle the night in which New York, the test session's zone, skips an hour.
+The times straddle the night in which the test session's zone skips an hour.
 """
 
 import json
@@ -13,30 +13,97 @@ START = datetime(2024, 1, 28)
 SKIPPED_HOUR = datetime(2024, 3, 10, 2)
 HOT_ADDRESS = (40.75, -73.99)
 
+# These two sort one way by code point and the other way in UTF-16.
+FAR_CHARACTERS = ["\U0001f6a7", "￥"]
+
 CHOICES = {
     "agency": ["A", "A", "B", "a", "", None],
-    "agency_name": ["Alpha", "Alpha", "Beta", "alpha", "", None, "\U0001f6a7", "￥"],
-    "complaint_type": ["Noise"] * 8 + ["noise", "Nois", "No  ise", "Leak 1", "Leak 2", "Leak 12", "", None, "é", "e", "\U0001f6a7", "￥"],
-    "descriptor": ["Loud", "", None, 'He said "no", twice\r\nand left\\', " padded\t", "需要翻译", "\\N", "null", "#1", '"', "\r"],
+    "agency_name": ["Alpha", "Alpha", "Beta", "alpha", "", None, *FAR_CHARACTERS],
+    "complaint_type": [
+        *["Noise"] * 8,
+        *["noise", "Nois", "No  ise", "Leak 1", "Leak 2", "Leak 12", "", None, "é", "e"],
+        *FAR_CHARACTERS,
+    ],
+    "descriptor": [
+        *["Loud", "", None, 'He said "no", twice\r\nand left\\', " padded\t", "需要翻译"],
+        *["\\N", "null", "#1", '"', "\r"],
+    ],
     "status": ["Closed", "Closed", "Closed", "Open", "closed", "", None],
     "borough": [*BOROUGHS[:3], BOROUGHS[0], "Bronx", "", None],
     "incident_zip": ["01234", "01234", "10001", "10002", "1234", "12345\n", "１２３４５", "", None],
 }
-PLACES = [HOT_ADDRESS] * 6 + [
-    (40.7501, -73.99), (40.7506, -73.9905), (40.76, -73.98), (0.0, 0.0), (-0.0, 5.0), (0.0, 5.0), (90.0, -180.0),
-    (-73.9, 40.7), (91.0, 0.0), (None, -73.9), (None, None), (float("nan"), 1.0), (1.0, float("inf")),
+PLACES = [
+    *[HOT_ADDRESS] * 6,
+    *[(40.7501, -73.99), (40.7506, -73.9905), (40.76, -73.98)],
+    *[(0.0, 0.0), (-0.0, 5.0), (0.0, 5.0), (90.0, -180.0), (-73.9, 40.7), (91.0, 0.0)],
+    *[(None, -73.9), (None, None), (float("nan"), 1.0), (1.0, float("inf"))],
 ]
+CURSORS = {
+    1: None,
+    2: "\ufeff 2024-03-10T02:30:00.9\n",
+    4: "",
+    5: "2024-03-0",
+    9: "2024-03-09T21:00-05:00",
+    12: "2024-03-09T21:00:00.5-05:00",
+}
+RUN_WITHOUT_ROWS = 5
+
+
+def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
+    """The rows of all five tables, by name."""
+    draw = random.Random(seed)
+    keys = [0, -7, 2**53 + 1, *range(1, 600)]
+    stored = [
+        {"unique_key": key, **_values(draw), "loaded_at": _time(draw) + timedelta(days=draw.choice([0, 50]))}
+        for key in keys[:500]
+    ]
+    current = {row["unique_key"]: {name: row[name] for name in VALUE_FIELDS} for row in stored}
+
+    def next_version(key: int) -> dict:
+        current[key] = _edited(draw, current.get(key) or _values(draw))
+        return {"unique_key": key, **current[key]}
+
+    staged, raw, pages, runs = [], [], [], []
+    for run, cursor in CURSORS.items():
+        now = datetime(2024, 4, 22) + timedelta(days=run)
+        runs.append({"run_id": run, "started_at": now, "cursor_text": cursor})
+        if run == RUN_WITHOUT_ROWS:
+            continue
+        offered = keys[:20] + draw.sample(keys[20:], 60)
+        batch = [
+            {**next_version(key), "run_id": run, "staged_at": now + timedelta(seconds=draw.randrange(9))}
+            for key in offered
+        ]
+        staged += batch + [batch[0]] * 30
+        # Ids are scrambled, so that they say nothing about the order of runs.
+        for key in draw.choices(offered, k=100):
+            arrival = {"record_id": len(raw) * 7 % 503, "run_id": run, "landed_at": _time(draw)}
+            raw.append({**arrival, **_as_text(draw, next_version(key))})
+        for _ in range(8):
+            body = _body(draw, [_as_text(draw, next_version(key)) for key in draw.choices(offered, k=6)])
+            for _ in range(draw.choice([1, 1, 3])):
+                pages.append({"page_id": len(pages) * 7 % 211, "run_id": run, "fetched_at": _time(draw), "body": body})
+    return {
+        "service_requests": stored,
+        "staged_requests": staged,
+        "raw_requests": raw,
+        "api_pages": pages,
+        "load_runs": runs,
+    }
 
 
 def _time(draw: random.Random) -> datetime:
     if draw.random() < 0.3:
-        return SKIPPED_HOUR + timedelta(minutes=draw.choice([-30, 0, 30, 90]), microseconds=draw.choice([0, 0, 1, 999_999]))
-    return START + timedelta(days=draw.choice([*range(38), 39, 42, 43]), hours=draw.choice([0, 6, 12, 23]), milliseconds=draw.choice([0, 500]))
+        minutes, microseconds = draw.choice([-30, 0, 30, 90]), draw.choice([0, 0, 1, 999_999])
+        return SKIPPED_HOUR + timedelta(minutes=minutes, microseconds=microseconds)
+    days, hours = draw.choice([*range(38), 39, 42, 43]), draw.choice([0, 6, 12, 23])
+    return START + timedelta(days=days, hours=hours, milliseconds=draw.choice([0, 500]))
 
 
 def _values(draw: random.Random) -> dict:
     created = _time(draw)
-    closed = draw.choice([None, created, datetime(1970, 1, 1), *[created + timedelta(hours=draw.expovariate(0.02))] * 4])
+    later = created + timedelta(hours=draw.expovariate(0.02))
+    closed = draw.choice([None, created, datetime(1970, 1, 1), *[later] * 4])
     latitude, longitude = draw.choice(PLACES)
     labels = {name: draw.choice(options) for name, options in CHOICES.items()}
     return {"created_date": created, "closed_date": closed, **labels, "latitude": latitude, "longitude": longitude}
@@ -50,10 +117,12 @@ def _edited(draw: random.Random, values: dict) -> dict:
 def _as_text(draw: random.Random, row: dict) -> dict:
     def spell(name: str, value: object) -> str | None:
         if name == "unique_key":
-            return draw.choice([f"{value}"] * 5 + [f"{value}.0", f"{value}0e-1", f"{value}.5", "0", "0", "", "inf", None])
+            readable = [f"{value}"] * 5 + [f"{value}.0", f"{value}0e-1"]
+            return draw.choice([*readable, f"{value}.5", "0", "0", "", "inf", None])
         if isinstance(value, datetime):
             shifted = (value + timedelta(hours=5, minutes=30)).isoformat() + "+05:30"
-            return draw.choice([value.isoformat()] * 5 + [f"{value}Z", shifted, f"{value:%Y-%m-%d}", "2024-02-30", "2024", None])
+            readable = [value.isoformat()] * 5 + [f"{value}Z", shifted, f"{value:%Y-%m-%d}"]
+            return draw.choice([*readable, "2024-02-30", "2024", None])
         return None if value is None else str(value)
 
     text = {name: spell(name, row[name]) for name in FIELDS}
@@ -62,37 +131,10 @@ def _as_text(draw: random.Random, row: dict) -> dict:
 
 def _body(draw: random.Random, records: list[dict]) -> str | None:
     elements = [{name: value for name, value in record.items() if draw.random() < 0.95} for record in records]
-    for odd in draw.sample([None, 5, '{"unique_key": "1"}', [records[0]], {}, {"Borough": True, "geo": {"a": [1]}, "latitude": 0.0}], 2):
+    drifted = {"Borough": True, "geo": {"a": [1]}, "latitude": 0.0}
+    for odd in draw.sample([None, 5, '{"unique_key": "1"}', [records[0]], {}, drifted], 2):
         elements.insert(draw.randrange(len(elements) + 1), odd)
-    envelope = draw.choice([elements] * 3 + [{"results": elements}, {"rows": [{}], "data": elements}, {"results": 1, "rows": elements}])
-    body = json.dumps(envelope, indent=draw.choice([None, 2]), ensure_ascii=draw.random() < 0.5)
+    envelopes = [{"results": elements}, {"rows": [{}], "data": elements}, {"results": 1, "rows": elements}]
+    content = draw.choice([elements] * 3 + envelopes)
+    body = json.dumps(content, indent=draw.choice([None, 2]), ensure_ascii=draw.random() < 0.5)
     return draw.choice([body] * 12 + [body[:-2], body + " x", None, "", '{"results": []}', '{"error": 1}', "7"])
-
-
-def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
-    draw = random.Random(seed)
-    keys = [0, -7, 2**53 + 1, *range(1, 600)]
-    stored = [{"unique_key": key, **_values(draw), "loaded_at": _time(draw) + timedelta(days=draw.choice([0, 50]))} for key in keys[:500]]
-    current = {row["unique_key"]: {name: row[name] for name in VALUE_FIELDS} for row in stored}
-
-    def next_version(key: int) -> dict:
-        current[key] = _edited(draw, current.get(key) or _values(draw))
-        return {"unique_key": key, **current[key]}
-
-    staged, raw, pages, runs = [], [], [], []
-    cursors = [None, "﻿ 2024-03-10T02:30:00.9\n", "", "2024-03-0", "2024-03-09T21:00-05:00", "2024-03-09T21:00:00.5-05:00"]
-    for run, cursor in zip([1, 2, 4, 5, 9, 12], cursors):
-        now = datetime(2024, 4, 22) + timedelta(days=run)
-        runs.append({"run_id": run, "started_at": now, "cursor_text": cursor})
-        if run == 5:
-            continue
-        offered = keys[:20] + draw.sample(keys[20:], 60)
-        batch = [{**next_version(key), "run_id": run, "staged_at": now + timedelta(seconds=draw.randrange(9))} for key in offered]
-        staged += batch + [batch[0]] * 30
-        for key in draw.choices(offered, k=100):
-            raw.append({"record_id": len(raw) * 7 % 503, "run_id": run, "landed_at": _time(draw), **_as_text(draw, next_version(key))})
-        for _ in range(8):
-            body = _body(draw, [_as_text(draw, next_version(key)) for key in draw.choices(offered, k=6)])
-            for _ in range(draw.choice([1, 1, 3])):
-                pages.append({"page_id": len(pages) * 7 % 211, "run_id": run, "fetched_at": _time(draw), "body": body})
-    return {"service_requests": stored, "staged_requests": staged, "raw_requests": raw, "api_pages": pages, "load_runs": runs}

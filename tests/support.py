@@ -11,9 +11,23 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside import specifications
+from curbside.operators.joins import BROADCAST_SETTING
 from curbside.schema import TABLE_SCHEMAS
+from curbside.sources.landing import from_table
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+# Make every side look too large to broadcast and keep shuffles spread out, as on a big table.
+NO_BROADCAST = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def at(text: str) -> datetime:
@@ -30,6 +44,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
+def landed(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """Rows made by ``raw``, as the landing folder would give them."""
+    return from_table(frame(spark, "raw_requests", rows))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a data folder; the tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -43,12 +62,13 @@ def request(key: int, created: str = "2024-04-01 10:00", **fields) -> dict:
 
 
 def staged(key: int, run: int, created: str = "2024-04-22 10:00", **fields) -> dict:
-    return {"unique_key": key, "run_id": run, "created_date": at(created), "staged_at": datetime(2024, 5, run), **fields}
+    written = datetime(2024, 5, run)
+    return {"unique_key": key, "run_id": run, "created_date": at(created), "staged_at": written, **fields}
 
 
 def raw(record: int, run: int, key: str | None, created: str | None = "2024-04-22T10:00:00.000", **fields) -> dict:
-    landed = datetime(2024, 5, run)
-    return {"record_id": record, "run_id": run, "landed_at": landed, "unique_key": key, "created_date": created, **fields}
+    arrival = {"record_id": record, "run_id": run, "landed_at": datetime(2024, 5, run)}
+    return {**arrival, "unique_key": key, "created_date": created, **fields}
 
 
 def page(number: int, run: int, body: str | None) -> dict:
@@ -63,15 +83,18 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | Sequence[tuple]) -> list[tuple]:
+    if not isinstance(result, DataFrame):
+        return list(result)
     return list(zip(*[column.to_pylist() for column in result.toArrow().columns]))
 
 
 def assert_same_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame | Sequence[tuple]) -> None:
     """Compare as multisets, allowing for rounding in floats."""
-    left, right = (sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected))
-    different = [(one, other) for one, other in zip(left, right) if len(one) != len(other) or not all(map(_close, one, other))]
-    assert len(left) == len(right) and not different, f"{len(left)} rows, expected {len(right)}; first differences: {different[:3]}"
+    left, right = sorted(rows_of(actual), key=_sort_key), sorted(rows_of(expected), key=_sort_key)
+    different = [(one, other) for one, other in zip(left, right) if not _same_row(one, other)]
+    problem = f"{len(left)} rows, expected {len(right)}; first differences: {different[:3]}"
+    assert len(left) == len(right) and not different, problem
 
 
 def assert_matches_specification(result: DataFrame, name: str, data_dir: str | Path) -> None:
@@ -83,7 +106,7 @@ def assert_matches_specification(result: DataFrame, name: str, data_dir: str | P
 def plan_of(result: DataFrame) -> str:
     """The physical plan as it was finally run."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -91,7 +114,11 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value + 0.0:.9g}" if isinstance(value, float) else repr(value) for value in row]
 
 
-def _close(one: object, other: object) -> bool:
+def _same_row(one: tuple, other: tuple) -> bool:
+    return len(one) == len(other) and all(map(_same_value, one, other))
+
+
+def _same_value(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-10, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
     return one == other and type(one) is type(other)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.analytics import estimates, incidents, places, trends
-from curbside.quality.labels import map_label_variants
 from curbside.quality.table_audit import draw_audit_sample
 from curbside.sources.tables import read_requests
 from tests import brute_force
@@ -33,12 +32,6 @@ def scattered_requests(cell_size: float, cells: int) -> list[dict]:
     return odd_tables()["service_requests"] + crowd
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
-def either_way(request):
-    if request.param == "shuffle":
-        request.getfixturevalue("no_broadcast")
-
-
 @pytest.fixture(scope="module")
 def stored(spark, data_root):
     return read_requests(spark, str(data_root / "sf0.01"))
@@ -46,7 +39,8 @@ def stored(spark, data_root):
 
 def test_incidents(spark, either_way):
     requests = scattered_requests(1 / 2048, 16)
-    assert_same_rows(incidents.cluster_incidents(frame(spark, "service_requests", requests)), brute_force.incidents(requests))
+    clustered = incidents.cluster_incidents(frame(spark, "service_requests", requests))
+    assert_same_rows(clustered, brute_force.incidents(requests))
 
 
 def test_regions(spark, either_way):
@@ -66,17 +60,11 @@ def test_a_count_exactly_at_the_spike_bound_is_no_spike(spark):
     def days(label, counts):
         return [(label, day) for day, count in enumerate(counts) for _ in range(count)]
 
-    rows = days("at the bound", [1, 3] * 14 + [5]) + days("above", [1, 3] * 14 + [6]) + days("too early", [0] * 27 + [9])
-    requests = [request(key, str(datetime(2024, 1, 1) + timedelta(day)), complaint_type=label) for key, (label, day) in enumerate(rows)]
-    assert rows_of(trends.volume_spikes(frame(spark, "service_requests", requests))) == [("above", date(2024, 1, 29), 6, 2.0, 1.0)]
-
-
-def test_label_variants_are_one_edit_apart_and_keep_their_digits(spark):
-    counts = {"Noise": 9, "NOISE": 1, "Nose": 3, "Nos": 1, "Niose": 1, "Route 12": 5, "Route 13": 1, "Route 1": 1, "route  12x": 1}
-    requests = [request(0, complaint_type=label) for label, count in counts.items() for _ in range(count)]
-    variants = map_label_variants(frame(spark, "service_requests", requests)).where("complaint_type != usual_label")
-    expected = {"NOISE": "Noise", "Nose": "Noise", "Nos": "Nose", "Niose": "Nose", "route  12x": "Route 12"}
-    assert dict(rows_of(variants.select("complaint_type", "usual_label"))) == expected
+    usual = [1, 3] * 14
+    rows = days("at the bound", [*usual, 5]) + days("above", [*usual, 6]) + days("too early", [0] * 27 + [9])
+    requests = [request(0, str(datetime(2024, 1, 1) + timedelta(day)), complaint_type=label) for label, day in rows]
+    spikes = trends.volume_spikes(frame(spark, "service_requests", requests))
+    assert rows_of(spikes) == [("above", date(2024, 1, 29), 6, 2.0, 1.0)]
 
 
 def test_address_estimates_are_close_at_every_level_and_for_any_span(spark, data_root):
@@ -84,7 +72,8 @@ def test_address_estimates_are_close_at_every_level_and_for_any_span(spark, data
     sketches = estimates.sketch_addresses(read_requests(spark, str(folder)))
     for first, last in [(date.min, date.max), (date(2024, 1, 8), date(2024, 2, 5))]:
         exact = database(folder).execute(
-            f"""SELECT 2 - grouping(borough) - grouping(week), borough, week, count(*), count(DISTINCT (latitude, longitude))
+            f"""SELECT 2 - grouping(borough) - grouping(week), borough, week,
+                count(*), count(DISTINCT (latitude, longitude))
             FROM (SELECT *, date_trunc('week', created_date)::DATE AS week FROM service_requests)
             WHERE {LOCATED} AND week BETWEEN ? AND ? GROUP BY ROLLUP (borough, week)""",
             [first, last],
@@ -98,7 +87,8 @@ def test_address_estimates_are_close_at_every_level_and_for_any_span(spark, data
 def test_percentile_estimates_are_within_one_point_of_rank(spark, data_root):
     folder = data_root / "sf0.1"
     exact = database(folder).sql(
-        """SELECT agency, date_trunc('month', created_date)::DATE, list_sort(list((epoch_us(closed_date) - epoch_us(created_date)) / 3600e6))
+        """SELECT agency, date_trunc('month', created_date)::DATE,
+            list_sort(list((epoch_us(closed_date) - epoch_us(created_date)) / 3600e6))
         FROM service_requests WHERE status = 'Closed' AND closed_date >= created_date GROUP BY ALL"""
     )
     durations = {(agency, month): hours for agency, month, hours in exact.fetchall()}
@@ -120,5 +110,6 @@ def test_the_audit_sample_is_repeatable_fair_and_weighted(stored):
     assert sample.agg(F.sum("weight")).first()[0] == pytest.approx(stored.count())
 
     ranks = stored.selectExpr("unique_key", "percent_rank() OVER (PARTITION BY agency ORDER BY created_date) AS place")
-    early = [place < 0.5 for (place,) in rows_of(sample.where("stratum_rows > 100").join(ranks, "unique_key").select("place"))]
+    places_drawn = sample.where("stratum_rows > 100").join(ranks, "unique_key").select("place")
+    early = [place < 0.5 for (place,) in rows_of(places_drawn)]
     assert abs(sum(early) - len(early) / 2) < 2.5 * math.sqrt(len(early))

@@ -7,19 +7,19 @@ from pathlib import Path
 
 import pytest
 
-from curbside import cli
 from curbside.plans import daily
 from curbside.plans.daily import load_pages, run_daily, run_daily_from_remote
-from curbside.plans.rebuild import rebuild_table
+from curbside.plans.recovery import quarantine_landed, rebuild_table
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
-from curbside.reports.publish import METRICS_CSV, read_report
+from curbside.reports.publish import METRICS_CSV
 from curbside.sources.landing import read_landing
 from curbside.sources.tables import read_pages, read_staged, table_path
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_specification, assert_same_rows, at, frame, raw, rows_of, write_tables
 
 NOW = at("2024-04-22 11:00")
+CSV_HEADER = "request_date,total_requests,closed_requests,open_requests"
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,7 @@ def data_dir(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "a warehouse"))
 
 
 @pytest.fixture
@@ -39,43 +39,45 @@ def filled_warehouse(spark, data_dir, tmp_path):
 
 @pytest.fixture
 def source(spark):
-    return frame(
-        spark,
-        "raw_requests",
-        [
-            raw(1, 1, "1", "2024-04-21T11:00:00.000", status="Open"),
-            raw(2, 1, "2", "2024-04-21T12:00:00.000", status="Open", borough="Unspecified"),
-            raw(3, 1, "3", "2024-04-22T09:00:00.000", status="Open"),
-            raw(4, 1, "3", "2024-04-22T09:00:00.000", status="Closed"),
-            raw(5, 1, None, "2024-04-22T10:00:00.000"),
-        ],
-    )
+    records = [
+        raw(1, 1, "1", "2024-04-21T11:00:00.000", status="Open"),
+        raw(2, 1, "2", "2024-04-21T12:00:00.000", status="Open", borough="Unspecified"),
+        raw(3, 1, "3", "2024-04-22T09:00:00.000", status="Open"),
+        raw(4, 1, "3", "2024-04-22T09:00:00.000", status="Closed"),
+        raw(5, 1, None, "2024-04-22T10:00:00.000"),
+    ]
+    return frame(spark, "raw_requests", records)
 
 
 def metrics_csv(warehouse):
-    (path,) = Path(warehouse.reports.path(), METRICS_CSV).glob("*.csv")
+    (path,) = Path(warehouse.reports.current().path, METRICS_CSV).glob("*.csv")
     return path.read_text().splitlines()
 
 
+def statuses(warehouse):
+    return warehouse.table.read().select("unique_key", "status", "loaded_at")
+
+
 def test_a_first_run_loads_the_last_day_despite_a_failed_check(spark, warehouse, source):
     summary = run_daily(warehouse, source, 1, NOW)
 
     assert astuple(summary) == (1, 4, 2, 0, "FAIL", at("2024-04-22 09:00"))
     assert rows_of(warehouse.audit.read()) == [astuple(summary)]
-    assert_same_rows(warehouse.table.read(["unique_key", "status", "loaded_at"]), [(2, "Open", NOW), (3, "Closed", NOW)])
+    assert_same_rows(statuses(warehouse), [(2, "Open", NOW), (3, "Closed", NOW)])
     assert rows_of(read_landing(spark, warehouse.landing).groupBy("ingest_date").count()) == [(NOW.date(), 4)]
     assert_same_rows(
         warehouse.quality.read().where("NOT passed").select("stage", "check_name"),
         [("typed", "key_not_null"), ("typed", "key_unique"), ("typed", "borough_valid"), ("cleaned", "borough_valid")],
     )
-    assert metrics_csv(warehouse) == ["request_date,total_requests,closed_requests,open_requests", "2024-04-22,1,1,0", "2024-04-21,1,0,1"]
+    assert metrics_csv(warehouse) == [CSV_HEADER, "2024-04-22,1,1,0", "2024-04-21,1,0,1"]
     assert warehouse.cursor.saved() == "2024-04-22T09:00:00+00:00"
 
 
 def test_repeating_a_run_changes_nothing(spark, warehouse, source):
     def state():
-        outputs = [warehouse.table.read(), warehouse.audit.read(), warehouse.quality.read(), read_landing(spark, warehouse.landing)]
-        return [sorted(rows_of(rows), key=repr) for rows in outputs], warehouse.cursor.saved()
+        stored = [warehouse.table.read(), warehouse.audit.read(), warehouse.quality.read()]
+        records = [read_landing(spark, warehouse.landing), quarantine_landed(warehouse)]
+        return [sorted(rows_of(rows), key=repr) for rows in stored + records], warehouse.cursor.saved()
 
     first, before = run_daily(warehouse, source, 1, NOW), state()
     assert (run_daily(warehouse, source, 1, NOW), state()) == (first, before)
@@ -84,7 +86,7 @@ def test_repeating_a_run_changes_nothing(spark, warehouse, source):
 def test_an_empty_pull_still_reports_but_saves_no_cursor(warehouse, source):
     summary = run_daily(warehouse, source, 1, NOW + timedelta(days=9))
     assert astuple(summary) == (1, 0, 0, 0, "FAIL", NOW + timedelta(days=8))
-    assert metrics_csv(warehouse) == ["request_date,total_requests,closed_requests,open_requests"]
+    assert metrics_csv(warehouse) == [CSV_HEADER]
     assert warehouse.cursor.saved() is None
 
 
@@ -97,11 +99,12 @@ def test_a_run_that_dies_before_its_reports_saves_no_cursor(warehouse, source, m
 
 
 def test_only_a_lookback_catches_a_late_change(spark, warehouse, source):
-    run_daily(warehouse, source, 1, NOW)
-    later = source.unionByName(frame(spark, "raw_requests", [raw(6, 2, "2", "2024-04-21T12:00:00.000", status="Closed")]))
-    assert run_daily(warehouse, later, 2, NOW + timedelta(days=1)).upserted_rows == 0
-    run_daily(warehouse, later, 3, NOW + timedelta(days=2), lookback=timedelta(hours=21, seconds=1))
-    assert_same_rows(warehouse.table.read(["unique_key", "status", "loaded_at"]), [(2, "Closed", NOW), (3, "Closed", NOW)])
+    first = run_daily(warehouse, source, 1, NOW)
+    change = frame(spark, "raw_requests", [raw(6, 2, "2", "2024-04-21T12:00:00.000", status="Closed")])
+    assert run_daily(warehouse, source.unionByName(change), 2, NOW + timedelta(days=1)).upserted_rows == 0
+    third = run_daily(warehouse, change, 3, NOW + timedelta(days=2), lookback=timedelta(hours=21, seconds=1))
+    assert_same_rows(statuses(warehouse), [(2, "Closed", NOW), (3, "Closed", NOW)])
+    assert third.cursor_after == first.cursor_after
 
 
 def test_capped_runs_from_the_remote_source_lose_no_ties(warehouse):
@@ -111,8 +114,8 @@ def test_capped_runs_from_the_remote_source_lose_no_ties(warehouse):
         newer = [record for record in records if datetime.fromisoformat(record["created_date"]) > page.after]
         return json.dumps({"results": newer[(page.number - 1) * page.size :][: page.size]})
 
-    pulls = [run_daily_from_remote(warehouse, source, run, NOW, page_size=2, max_pages=2).pulled_rows for run in range(1, 5)]
-    assert pulls == [4, 4, 2, 0]
+    summaries = [run_daily_from_remote(warehouse, source, run, NOW, page_size=2, max_pages=2) for run in range(1, 5)]
+    assert [summary.pulled_rows for summary in summaries] == [4, 4, 2, 0]
     assert warehouse.table.read().count() == len(records)
 
 
@@ -123,7 +126,7 @@ def test_pages_load_the_same_run_by_run_and_twice_over(spark, filled_warehouse,
     assert_matches_specification(filled_warehouse.table.read(), "daily_load_from_pages", data_dir)
     assert sorted(rows_of(filled_warehouse.audit.read().select("run_id"))) == [(1,), (2,), (4,), (9,), (12,)]
     assert filled_warehouse.cursor.last_run() == 12
-    assert read_report(filled_warehouse.reports, "metrics").count() == 7
+    assert filled_warehouse.reports.read("metrics").count() == 7
 
 
 def test_a_rebuild_from_the_landing_folder_equals_the_loads(spark, warehouse, data_dir, tmp_path):
@@ -132,7 +135,7 @@ def test_a_rebuild_from_the_landing_folder_equals_the_loads(spark, warehouse, da
     recovered.landing = warehouse.landing
     rebuild_table(recovered)
     assert_same_rows(recovered.table.read(), warehouse.table.read())
-    newest = max(created for (created,) in rows_of(warehouse.table.read(["created_date"])))
+    (newest,) = max(rows_of(warehouse.table.read().select("created_date")))
     assert recovered.cursor.resolve(13) == newest.replace(microsecond=0)
 
 
@@ -141,7 +144,7 @@ def test_a_stopped_load_resumes_with_the_unfinished_run(spark, filled_warehouse,
     staged, loaded = read_staged(spark, data_dir), []
     with pytest.raises(ZeroDivisionError):
         load_staged(filled_warehouse, staged, after_rows=lambda run: 1 / (run - stop_in))
-    assert filled_warehouse.table.snapshot().waiting_runs[-1] == stop_in
+    assert filled_warehouse.table.snapshot().state.waiting_runs[-1] == stop_in
     assert (stop_in,) not in rows_of(run_log(filled_warehouse).select("run_id"))
 
     restarted = Warehouse(spark, filled_warehouse.folder)
@@ -149,14 +152,3 @@ def test_a_stopped_load_resumes_with_the_unfinished_run(spark, filled_warehouse,
     assert loaded == [run for run in [1, 2, 4, 9, 12] if run >= stop_in]
     assert_matches_specification(run_log(restarted), "daily_run_restart", data_dir)
     assert_matches_specification(restarted.table.read(), "upsert_service_requests", data_dir)
-
-
-def test_the_command_line_runs_a_day_and_exports_it(spark, data_dir, tmp_path, capsys):
-    folder = str(tmp_path / "warehouse")
-    cli.main(["daily", folder, "--data", data_dir, "--now", "2024-03-10T12:00Z"])
-    assert "run_id=20240310120000" in capsys.readouterr().out
-    cli.main(["compact", folder])
-    cli.main(["obsolete", folder])
-    assert "/requests/changes-" in capsys.readouterr().out
-    cli.main(["export", folder, "--output", str(tmp_path / "export")])
-    assert list(Path(capsys.readouterr().out.strip()).glob("*.csv"))

@@ -23,7 +23,7 @@ def requests(spark, data_root):
     """The stored table, plus later requests with missing, unseen and very long values."""
     odd = [
         request(-1, "2024-04-01"),
-        request(-2, "2024-04-01", complaint_type="Never seen", descriptor="zz " * 9_000, latitude=-90.0, longitude=180.0),
+        request(-2, "2024-04-01", complaint_type="Unseen", descriptor="zz " * 9_000, latitude=-90.0, longitude=180.0),
         request(-3, "2024-04-01", complaint_type="", descriptor="", borough="", latitude=float("nan"), longitude=1.0),
     ]
     return read_requests(spark, str(data_root / "sf0.01")).unionByName(frame(spark, "service_requests", odd))
@@ -46,6 +46,10 @@ def output(spark, tmp_path):
     return Output(spark, str(tmp_path))
 
 
+def quality(output):
+    return output.current().notes["quality"]
+
+
 def beside(predictions, table):
     return predictions.toArrow().to_pandas().set_index("unique_key").join(table, rsuffix="_stored")
 
@@ -67,25 +71,30 @@ def test_slow_closure(requests, table, output):
     assert rows.slow.astype(float).fillna(-1).equals(rows.is_slow.fillna(-1))
 
     rows = rows.dropna(subset="is_slow")
-    baseline = rows.complaint_type.map(training.groupby("complaint_type").is_slow.mean()).fillna(training.is_slow.mean())
+    by_type = training.groupby("complaint_type").is_slow.mean()
+    baseline = rows.complaint_type.map(by_type).fillna(training.is_slow.mean())
     area = area_under_curve(rows.probability, rows.is_slow)
     assert area > area_under_curve(baseline, rows.is_slow) - 0.01
-    assert output.notes()["quality"] == {"requests": len(rows), "area_under_roc": pytest.approx(area, abs=0.002)}
-    assert Path(output.path(), "model").is_dir()
+    assert quality(output) == {"requests": len(rows), "area_under_roc": pytest.approx(area, abs=0.002)}
+    assert Path(output.current().path, "model").is_dir()
 
     blind = beside(closure.predict_slow_closure(with_outcomes_hidden(requests), FIRST_DAY, output), table)
     assert np.allclose(blind.probability[rows.index], rows.probability, rtol=0, atol=1e-9)
 
 
 def test_resolution_hours(requests, table, output):
-    rows, training = beside(closure.predict_resolution_hours(requests, FIRST_DAY, output), table), table[~table.is_later]
-    assert len(rows) == table.is_later.sum() and np.isfinite(rows.predicted_hours).all() and (rows.predicted_hours >= 0).all()
+    predictions = closure.predict_resolution_hours(requests, FIRST_DAY, output)
+    rows, training = beside(predictions, table), table[~table.is_later]
+    assert len(rows) == table.is_later.sum()
+    assert np.isfinite(rows.predicted_hours).all() and (rows.predicted_hours >= 0).all()
     assert np.allclose(rows.actual_hours, rows.hours, equal_nan=True)
 
-    baseline = rows.complaint_type.map(training.groupby("complaint_type").hours.median()).fillna(training.hours.median())
-    error, baseline_error = ((np.log1p(guess) - np.log1p(rows.hours)).abs().mean() for guess in (rows.predicted_hours, baseline))
+    by_type = training.groupby("complaint_type").hours.median()
+    baseline = rows.complaint_type.map(by_type).fillna(training.hours.median())
+    error = (np.log1p(rows.predicted_hours) - np.log1p(rows.hours)).abs().mean()
+    baseline_error = (np.log1p(baseline) - np.log1p(rows.hours)).abs().mean()
     assert error < baseline_error
-    assert output.notes()["quality"]["mean_log_error"] == pytest.approx(error)
+    assert quality(output)["mean_log_error"] == pytest.approx(error)
 
     blind = beside(closure.predict_resolution_hours(with_outcomes_hidden(requests), FIRST_DAY, output), table)
     assert np.allclose(blind.predicted_hours[rows.index], rows.predicted_hours, rtol=1e-9)
@@ -93,17 +102,19 @@ def test_resolution_hours(requests, table, output):
 
 def test_borough_from_location(requests, table, output):
     rows = beside(borough.infer_boroughs(requests, FIRST_DAY, output), table)
-    located = table[(table.latitude.abs() <= 90) & (table.longitude.abs() <= 180) & ((table.latitude != 0) | (table.longitude != 0))]
+    located = table.query("abs(latitude) <= 90 and abs(longitude) <= 180 and (latitude != 0 or longitude != 0)")
     training = located[~located.is_later & located.borough.isin(BOROUGHS)]
     assert set(rows.index) == set(located.index) - set(training.index)
     assert rows.predicted_borough.isin(BOROUGHS).all()
     assert rows.groupby(["latitude", "longitude"]).predicted_borough.nunique().max() == 1
 
     rows, centres = rows[rows.borough.isin(BOROUGHS)], training.groupby("borough")[["latitude", "longitude"]].median()
-    distances = pd.DataFrame({name: np.hypot(rows.latitude - at.latitude, rows.longitude - at.longitude) for name, at in centres.iterrows()})
+    distances = pd.DataFrame(
+        {name: np.hypot(rows.latitude - at.latitude, rows.longitude - at.longitude) for name, at in centres.iterrows()}
+    )
     accuracy = (rows.predicted_borough == rows.borough).mean()
     assert accuracy > (distances.idxmin(axis=1) == rows.borough).mean() - 0.01
-    assert output.notes()["quality"]["accuracy"] == pytest.approx(accuracy)
+    assert quality(output)["accuracy"] == pytest.approx(accuracy)
 
 
 def test_agency_routing(requests, table, output):
@@ -112,18 +123,20 @@ def test_agency_routing(requests, table, output):
     assert len(rows) == table.is_later.sum() and rows.confidence.between(0, 1).all()
     assert rows.suggested_agency.isin(training.agency).all()
 
-    rows, usual = rows.dropna(subset="agency"), training.groupby("complaint_type").agency.agg(lambda codes: codes.mode()[0])
+    rows = rows.dropna(subset="agency")
+    usual = training.groupby("complaint_type").agency.agg(lambda codes: codes.mode()[0])
     accuracy = (rows.suggested_agency == rows.agency).mean()
     assert accuracy > (rows.complaint_type.map(usual).fillna(training.agency.mode()[0]) == rows.agency).mean()
-    assert output.notes()["quality"]["accuracy"] == pytest.approx(accuracy)
+    assert quality(output)["accuracy"] == pytest.approx(accuracy)
 
-    shouted = requests.withColumns({name: F.translate(name, "aeiost", "AEIOST") for name in ("complaint_type", "descriptor")})
+    texts = ("complaint_type", "descriptor")
+    shouted = requests.withColumns({name: F.translate(name, "aeiost", "AEIOST") for name in texts})
     assert_same_rows(routing.suggest_agencies(shouted, FIRST_DAY, output), predictions)
 
 
 def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(requests, output):
     forecasts = forecast.forecast_volume(requests, FIRST_DAY, output)
-    errors = output.notes()["quality"]
+    errors = quality(output)
     assert forecasts.count() == 70 and errors["absolute_error"] < errors["last_week_absolute_error"]
     blind = forecast.forecast_volume(requests.where(f"NOT {IS_LATER}"), FIRST_DAY, output, horizon=14)
     assert_same_rows(blind.drop("actual_requests"), forecasts.drop("actual_requests"))
@@ -141,13 +154,16 @@ def test_the_forecast_follows_growth_and_weekdays_but_not_storms_or_gaps():
 
 def test_odd_combinations_rank_first(spark):
     def usual(key, **fields):
-        kind = {"complaint_type": "Noise", "agency": "A", "borough": "BRONX", "incident_zip": "10001", "latitude": 40.9, "longitude": -73.9}
-        other = {"complaint_type": "Leak", "agency": "B", "borough": "QUEENS", "incident_zip": "11001", "latitude": 40.7, "longitude": -73.8}
-        return {**request(key, str(datetime(2024, 1, 1, 22) + timedelta(key % 50))), **(kind if key % 2 else other), **fields}
-
-    planted = [usual(1_001, agency="B", borough="QUEENS"), usual(1_002, agency="A"), usual(1_004, complaint_type="New", agency="C")]
-    ranked = outliers.rank_unusual_requests(frame(spark, "service_requests", [*map(usual, range(200)), *planted, request(-1)]))
-    assert [(rank, key, sorted(reasons)) for rank, key, reasons in sorted(rows_of(ranked.select("rank", "unique_key", "reasons")))] == [
+        names = ("complaint_type", "agency", "borough", "incident_zip", "latitude", "longitude")
+        kinds = [("Leak", "B", "QUEENS", "11001", 40.7, -73.8), ("Noise", "A", "BRONX", "10001", 40.9, -73.9)]
+        created = datetime(2024, 1, 1, 22) + timedelta(key % 50)
+        return request(key, str(created)) | dict(zip(names, kinds[key % 2])) | fields
+
+    planted = [usual(1_001, agency="B", borough="QUEENS"), usual(1_002, agency="A")]
+    merely_rare = [usual(1_004, complaint_type="New", agency="C"), request(-1)]
+    requests = frame(spark, "service_requests", [*map(usual, range(200)), *planted, *merely_rare])
+    ranked = sorted(rows_of(outliers.rank_unusual_requests(requests).select("rank", "unique_key", "reasons")))
+    assert [(rank, key, sorted(reasons)) for rank, key, reasons in ranked] == [
         (1, 1_001, ["agency_for_type", "borough_for_place", "borough_for_zip"]),
         (2, 1_002, ["agency_for_type"]),
     ]

@@ -40,28 +40,38 @@ def test_components_of_chains_hubs_and_scattered_edges(spark, no_broadcast, sett
     found = defaultdict(list)
     for node, label in rows_of(components.connected_components(local_table(spark, list(edges), "a bigint, b bigint"))):
         found[label].append(node)
-    expected = brute_force.components({node for edge in edges for node in edge}, lambda a, b: (a, b) in edges or (b, a) in edges)
+    nodes = {node for edge in edges for node in edge}
+    expected = brute_force.components(nodes, lambda a, b: (a, b) in edges or (b, a) in edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
 def test_running_totals(spark, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK", 4)
     draw = random.Random(5)
-    weights = {group: {position: draw.randrange(9) for position in sorted(draw.sample(range(200), 60))} for group in ("a", None)}
+    weights = {
+        group: {position: draw.randrange(9) for position in sorted(draw.sample(range(200), 60))}
+        for group in ("a", None)
+    }
     rows = [(group, position, weight) for group, items in weights.items() for position, weight in items.items()]
     totals = [total for items in weights.values() for total in accumulate(items.values())]
     table = local_table(spark, rows, "name string, position bigint, weight bigint")
-    assert_same_rows(ordering.running_total(table, ["name"], "position", "weight"), [(*row, total) for row, total in zip(rows, totals)])
+    expected = [(*row, total) for row, total in zip(rows, totals)]
+    assert_same_rows(ordering.running_total(table, ["name"], "position", "weight"), expected)
 
 
 def test_order_statistics(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK", 4)
     draw = random.Random(6)
-    values = {group: [draw.choice([0, 17, draw.randrange(90)]) for _ in range(size)] for group, size in [(None, 301), ("a", 10), ("b", 1)]}
-    table = local_table(spark, [(group, value) for group in values for value in values[group]], "name string, value bigint")
+    sizes = {None: 301, "a": 10, "b": 1}
+    values = {group: [draw.choice([0, 17, draw.randrange(90)]) for _ in range(size)] for group, size in sizes.items()}
+    rows = [(group, value) for group in values for value in values[group]]
+    table = local_table(spark, rows, "name string, value bigint").withColumn("row", F.col("value") * 31)
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
-    ranked = ordering.order_statistics(table.withColumn("row", F.col("value") * 31), ["name"], "value", shares, spread_by="row")
-    expected = [(group, *[sorted(items)[math.ceil(share * len(items)) - 1] for share in shares.values()]) for group, items in values.items()]
+    ranked = ordering.order_statistics(table, ["name"], "value", shares, spread_by="row")
+    expected = [
+        (group, *[sorted(items)[math.ceil(share * len(items)) - 1] for share in shares.values()])
+        for group, items in values.items()
+    ]
     assert_same_rows(ranked, expected)
 
 

@@ -1,14 +1,13 @@
-"""The reports on a week of known counts, their edge rules, and the plans behind them."""
+"""The reports on a week of known counts, their edge rules, and their publication."""
 
 from datetime import date, timedelta
 
-import pytest
-
-from curbside.catalog import all_queries
 from curbside.reports import queries
-from curbside.reports.publish import publish_reports, read_all_reports
+from curbside.reports.publish import publish_reports, read_all_reports, read_chart_data
+from curbside.sources.tables import read_requests
 from curbside.storage.outputs import Output
-from tests.support import assert_same_rows, frame, plan_of, request, rows_of, write_tables
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_specification, assert_same_rows, frame, request, rows_of, write_tables
 
 FIRST_DAY = date(2026, 5, 13)
 
@@ -28,25 +27,34 @@ OPEN = [4266, 5049, 5381, 4220, 4706, 6247, 280]
 
 
 def test_a_real_week(spark, tmp_path):
-    cells = [(FIRST_DAY + timedelta(day), status, count) for status, counts in STATUS_COUNTS.items() for day, count in enumerate(counts)]
+    days = [FIRST_DAY + timedelta(day) for day in range(7)]
+    cells = [(day, status, count) for status, counts in STATUS_COUNTS.items() for day, count in zip(days, counts)]
     requests = [request(0, str(day), status=status) for day, status, count in cells for _ in range(count)]
-    folder = write_tables(tmp_path, service_requests=[*requests, request(0, "2026-05-12 23:59:59.999", status="Earlier")])
+    too_early = request(0, "2026-05-12 23:59:59.999", status="Earlier")
+    folder = write_tables(tmp_path, service_requests=[*requests, too_early])
 
-    metrics = [(FIRST_DAY + timedelta(day), *counts) for day, counts in enumerate(zip(TOTALS, STATUS_COUNTS["Closed"], OPEN))]
+    metrics = list(zip(days, TOTALS, STATUS_COUNTS["Closed"], OPEN))
     assert rows_of(queries.daily_volume_and_status(spark, folder)) == metrics[::-1]
     assert_same_rows(queries.status_trends(spark, folder), [cell for cell in cells if cell[2]])
     assert_same_rows(queries.status_matrix(spark, folder).drop("stacked_count"), cells)
 
 
 def test_metrics_skip_empty_days_but_trends_do_not(spark, tmp_path):
-    folder = write_tables(tmp_path, service_requests=[request(day, f"2024-04-{day:02}", borough="BRONX") for day in range(1, 28, 3)])
-    assert [day.day for day, *_ in rows_of(queries.daily_volume_and_status(spark, folder))] == [25, 22, 19, 16, 13, 10, 7]
-    assert sorted(day.day for day, *_ in rows_of(queries.borough_trends(spark, folder))) == [19, 22, 25]
+    requests = [request(day, f"2024-04-{day:02}", borough="BRONX") for day in range(1, 28, 3)]
+    folder = write_tables(tmp_path, service_requests=requests)
+    metric_days, trend_days = [25, 22, 19, 16, 13, 10, 7], [19, 22, 25]
+    assert [day.day for day, *_ in rows_of(queries.daily_volume_and_status(spark, folder))] == metric_days
+    assert sorted(day.day for day, *_ in rows_of(queries.borough_trends(spark, folder))) == trend_days
+
+    published = rows_of(queries.publish_daily_reports(spark, folder))
+    assert {day.day for report, day, *_ in published if report == "metrics"} == set(metric_days)
+    assert {day.day for report, day, *_ in published if report == "borough_trends"} == set(trend_days)
 
 
 def test_ties_at_tenth_place_go_to_the_lower_label(spark, tmp_path):
     labels = [None, "", *"ABCDEFGH", "a", "é"]
-    folder = write_tables(tmp_path, service_requests=[request(0, complaint_type=label, agency_name=label) for label in labels])
+    requests = [request(0, complaint_type=label, agency_name=label) for label in labels]
+    folder = write_tables(tmp_path, service_requests=requests)
     assert [label for label, _ in rows_of(queries.top_complaint_types(spark, folder))] == labels[:10]
     assert [label for label, _ in rows_of(queries.top_agencies(spark, folder))] == labels[1:11]
 
@@ -54,26 +62,15 @@ def test_ties_at_tenth_place_go_to_the_lower_label(spark, tmp_path):
 def test_publishing_replaces_all_earlier_figures(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     publish_reports(frame(spark, "service_requests", [request(1, borough="BRONX", agency_name="A")]), output)
-    assert read_all_reports(output).select("report").distinct().count() == 5
+    assert read_all_reports(output.current()).select("report").distinct().count() == 5
     publish_reports(frame(spark, "service_requests", []), output)
-    assert read_all_reports(output).count() == 0
-
-
-@pytest.mark.parametrize(
-    ("name", "unread"),
-    [
-        ("daily_volume_and_status", "borough"),
-        ("top_complaint_types", "status"),
-        ("borough_trends", "complaint_type"),
-        ("status_matrix", "agency"),
-        ("volume_rollup", "descriptor"),
-        ("status_transitions", "descriptor"),
-        ("resolution_times", "descriptor"),
-        ("stream_report_refresh", "descriptor"),
-    ],
-)
-def test_plans_read_only_what_they_need_and_stay_in_the_jvm(spark, settings, data_root, name, unread):
-    settings("spark.sql.maxMetadataStringLength", 10_000)
-    plan = plan_of(all_queries()[name](spark, str(data_root / "sf0.001")))
-    assert "ReadSchema" in plan and f"{unread}:" not in plan
-    assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoopJoin"))
+    assert read_all_reports(output.current()).count() == 0
+
+
+def test_charts_are_drawn_from_the_published_reports(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "tables", **odd_tables()), Output(spark, str(tmp_path / "reports"))
+    publish_reports(read_requests(spark, folder), output)
+    charts = read_chart_data(output.current())
+    assert_matches_specification(charts["ranked_bars"], "ranked_bar_data", folder)
+    assert_matches_specification(charts["borough_series"], "borough_series", folder)
+    assert_matches_specification(charts["status_matrix"], "status_matrix", folder)

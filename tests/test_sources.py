@@ -16,11 +16,16 @@ from curbside.sources.cursor import CursorStore
 from curbside.sources.landing import land, read_landing
 from curbside.sources.page_audit import describe_pages
 from curbside.sources.pages import unpack_records, unpack_whole_records
-from curbside.sources.pull import pull_pages
+from curbside.sources.pull import pull_after, pull_pages
 from curbside.sources.remote import Endpoint, PageRequest, fetch_pages
 from curbside.storage.outputs import Output
 from tests.support import assert_same_rows, at, frame, page, raw, request, rows_of
 
+NOT_JSON = [
+    *[None, "", " ", "<html>", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "[{}] // note", "\ufeff[{}]"],
+    *["[{},]", "[{'a': 1}]", "[{1: 2}]", '[{"a": "\t"}]', '[{"a": "\\x"}]'],
+    *['[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1.}]', '[{"a": -}]', '[{"a": 1 2}]'],
+]
 SHAPES = {
     '[{"a": 1}, 5, null, "{}", [{}], {}]': ("list", 2, 4),
     '{"rows": [{}], "data": [{}, {}], "results": []}': ("results", 0, 0),
@@ -29,11 +34,8 @@ SHAPES = {
     ' [{"status": "a", "status": "b"}]\n': ("list", 1, 0),
     "null": ("no_list", 0, 0),
     "12": ("no_list", 0, 0),
-    **dict.fromkeys(
-        [None, "", " ", "<html>", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]',
-         '[{"a": 1.}]', '[{"a": -}]', "[{1: 2}]", '[{"a": "\t"}]', '[{"a": "\\x"}]', "[{}] // note", "﻿[{}]"],
-        ("invalid", 0, 0),
-    ),
+    '{"rows": 1, "rows": [{}]}': ("rows", 1, 0),
+    **dict.fromkeys(NOT_JSON, ("invalid", 0, 0)),
 }
 
 
@@ -42,7 +44,8 @@ def pages_of(spark, bodies, run=1):
 
 
 def landed_lines(folder):
-    return [line for path in Path(folder).glob("ingest_date=*/run_id=*/part-*") for line in path.read_text().splitlines()]
+    paths = Path(folder).glob("ingest_date=*/run_id=*/part-*")
+    return [line for path in paths for line in path.read_text().splitlines()]
 
 
 def test_only_strictly_valid_bodies_have_records(spark):
@@ -79,7 +82,8 @@ def test_values_keep_their_text_when_unpacked_and_when_landed(spark, tmp_path):
 
 def test_a_full_size_page_unpacks(spark):
     body = json.dumps([{"unique_key": key, "descriptor": 'say "x" ' * 5} for key in range(50_000)])
-    assert unpack_records(pages_of(spark, [body])).selectExpr("count(*)", "sum(bigint(unique_key))").first()[:] == (50_000, sum(range(50_000)))
+    totals = unpack_records(pages_of(spark, [body])).selectExpr("count(*)", "sum(bigint(unique_key))")
+    assert rows_of(totals) == [(50_000, sum(range(50_000)))]
 
 
 def test_landing_only_adds_what_is_missing(spark, tmp_path):
@@ -114,28 +118,44 @@ def test_a_capped_pull_takes_the_oldest_records_and_whole_seconds(spark, no_broa
     pulled = pull_pages(frame(spark, "raw_requests", source), cursor, page_size=20, max_pages=max_pages)
     assert set(FIELDS) <= set(pulled.columns)
     assert_same_rows(
-        pulled.select("record_id", "position", "page_number"), [(record, index + 1, index // 20 + 1) for index, record in enumerate(expected)]
+        pulled.select("record_id", "position", "page_number"),
+        [(record, index + 1, index // 20 + 1) for index, record in enumerate(expected)],
     )
 
 
+def test_a_lookback_does_not_use_up_the_row_limit(spark):
+    source = frame(spark, "raw_requests", [raw(hour, 1, None, f"2024-04-22T0{hour}:00") for hour in range(10)])
+    pulled = pull_after(source, at("2024-04-22 05:00"), row_limit=2, lookback=timedelta(hours=3))
+    assert sorted(record for (record,) in rows_of(pulled.select("record_id"))) == [3, 4, 5, 6, 7]
+
+
 def test_an_export_replaces_the_last_one_and_loses_nothing(spark, tmp_path):
     draw = random.Random(3)
-    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "\x00", "﻿", " ", "null", "\\N", "é", "\U0001f6a7"]
-    texts = [None, "", *pieces, *("".join(draw.choices(pieces, k=draw.randrange(2, 6))) for _ in range(500)), "x" * 50_000]
+    pieces = [*'",\n\r\\ \t#\x00\ufeff\u2028é\U0001f6a7', "\r\n", "null", "\\N"]
+    mixtures = ["".join(draw.choices(pieces, k=draw.randrange(2, 6))) for _ in range(500)]
+    texts = [None, "", *pieces, *mixtures, "x" * 50_000]
     numbers = [None, -0.0, 1e-320, 0.1 + 0.2, float("nan"), float("inf"), -float("inf")]
-    requests = [request(key, agency=text, incident_zip=text, latitude=numbers[key % 7]) for key, text in enumerate(texts)]
+    requests = [
+        request(key, agency=text, incident_zip=text, latitude=numbers[key % 7]) for key, text in enumerate(texts)
+    ]
 
     output = Output(spark, str(tmp_path))
     export_csv(frame(spark, "service_requests", [request(-1)]), output)
     export_csv(frame(spark, "service_requests", requests), output)
     columns = ["unique_key", "agency", "incident_zip", "latitude"]
     assert_same_rows(read_export(output).select(*columns), [tuple(row[name] for name in columns) for row in requests])
-    assert next(Path(output.path()).glob("*.csv")).read_text().partition("\n")[0] == ",".join([*FIELDS, "loaded_at"])
+    for path in Path(output.current().path).glob("*.csv"):
+        assert path.read_text().startswith(",".join([*FIELDS, "loaded_at\n"]))
 
 
 def test_the_endpoint_posts_one_page_query(monkeypatch):
     sent = []
-    monkeypatch.setattr(urllib.request, "urlopen", lambda message, timeout: sent.append(message) or io.BytesIO(b'{"results": []}'))
+
+    def answer(message, timeout):
+        sent.append(message)
+        return io.BytesIO(b'{"results": []}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
     endpoint = Endpoint("https://source.invalid/query.json", token="made-up-token")
 
     assert endpoint(PageRequest(datetime(2026, 5, 4), number=3, size=100)) == '{"results": []}'
@@ -147,17 +167,23 @@ def test_the_endpoint_posts_one_page_query(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("available", "pages", "complete"), [(0, 1, True), (3, 1, True), (4, 2, True), (13, 4, True), (20, 5, False), (99, 5, False)]
+    ("available", "pages", "complete"),
+    [(0, 1, True), (3, 1, True), (4, 2, True), (13, 4, True), (20, 5, False), (99, 5, False)],
 )
 def test_fetching_ends_at_a_short_page_or_the_limit(spark, available, pages, complete):
     def source(wanted):
-        return json.dumps([{"unique_key": key} for key in range(available)][(wanted.number - 1) * wanted.size :][: wanted.size])
+        keys = range(available)[(wanted.number - 1) * wanted.size :][: wanted.size]
+        return json.dumps([{"unique_key": key} for key in keys])
 
     fetch = fetch_pages(spark, source, 1, at("2024-05-01"), at("2024-04-30"), page_size=4)
     assert (fetch.pages.count(), fetch.complete) == (pages, complete)
-    assert sorted(int(key) for (key,) in rows_of(unpack_records(fetch.pages).select("unique_key"))) == list(range(min(available, 20)))
+    keys = unpack_records(fetch.pages).select("unique_key")
+    assert sorted(int(key) for (key,) in rows_of(keys)) == list(range(min(available, 20)))
 
 
 def test_fetching_never_skips_over_a_corrupt_page(spark):
-    fetch = fetch_pages(spark, lambda wanted: "[{" if wanted.number == 2 else "[{}]", 1, at("2024-05-01"), at("2024-04-30"), page_size=1)
+    def source(wanted):
+        return "[{" if wanted.number == 2 else "[{}]"
+
+    fetch = fetch_pages(spark, source, 1, at("2024-05-01"), at("2024-04-30"), page_size=1)
     assert (sorted(rows_of(fetch.pages.select("page_id"))), fetch.complete) == ([(1,), (2,)], False)

@@ -1,7 +1,8 @@
 """The stored table and the job outputs: what readers see after repeated, reordered and interrupted writes."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 from curbside.changes.statuses import StatusCounts
 from curbside.functions.rules import request_date
 from curbside.reports.publish import publish_reports, publish_table, read_all_reports
+from curbside.schema import TABLE_COLUMNS
 from curbside.sources.tables import read_requests, read_staged, table_path
 from curbside.storage import batches, scratch
 from curbside.storage.batches import BatchTable
 from curbside.storage.journal import Journal
 from curbside.storage.outputs import Output, append_by_run
-from curbside.storage.requests import TABLE_COLUMNS, RequestTable, staged_changes
+from curbside.storage.requests import RequestTable, staged_changes
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_specification, assert_same_rows, frame, plan_of, rows_of, staged, write_tables
+from tests.support import assert_matches_specification, assert_same_rows, frame, rows_of, staged, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,8 @@ def test_an_update_replaces_every_field_but_the_first_load_time(spark, tmp_path)
     upsert(table, staged(1, 1, status="Open", borough="BRONX"))
     table.compact()
     upsert(table, staged(1, 2, created="2024-01-01", status="Closed"))
-    assert rows_of(table.read(["created_date", "status", "borough", "loaded_at"])) == [(datetime(2024, 1, 1), "Closed", None, datetime(2024, 5, 1))]
+    stored = table.read().select("created_date", "status", "borough", "loaded_at")
+    assert rows_of(stored) == [(datetime(2024, 1, 1), "Closed", None, datetime(2024, 5, 1))]
 
 
 @pytest.mark.parametrize("order", [[1, 2, 4, 9, 12], [12, 4, 4, 1, 9, 2, 12]])
@@ -66,7 +69,7 @@ def test_a_batch_with_an_incomplete_row_is_refused_whole(table, missing):
     assert_same_rows(table.read(), before)
 
 
-def test_a_stopped_compaction_leaves_the_old_state_and_a_repeated_one_changes_nothing(spark, table, data_dir, monkeypatch):
+def test_neither_a_stopped_nor_a_repeated_compaction_changes_the_table(spark, table, data_dir, monkeypatch):
     table.upsert(read_staged(spark, data_dir))
     before = table.snapshot()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -78,16 +81,32 @@ def test_a_stopped_compaction_leaves_the_old_state_and_a_repeated_one_changes_no
     after = table.snapshot()
     table.compact(through_run=4)
     assert table.snapshot() == after
-    assert (after.folded_run, after.waiting_runs) == (4, [9, 12])
+    assert (after.state.folded_run, after.state.waiting_runs) == (4, [9, 12])
     assert_same_rows(after.read(), before.read())
 
 
-def test_compaction_is_due_when_many_runs_wait(table):
-    upsert(table, *[staged(1, run) for run in range(1, 5)])
-    table.compact_if_due(max_waiting_runs=4)
-    assert table.snapshot().waiting_runs == [1, 2, 3, 4]
-    table.compact_if_due(max_waiting_runs=3)
-    assert table.snapshot().waiting_runs == []
+def test_compaction_is_due_when_many_batches_wait(table):
+    for run in range(1, 5):
+        upsert(table, staged(1, run))
+    table.compact_if_due(max_waiting_batches=4)
+    assert table.snapshot().state.waiting_runs == [1, 2, 3, 4]
+    table.compact_if_due(max_waiting_batches=3)
+    assert table.snapshot().state.waiting_runs == []
+
+
+def test_compaction_rewrites_only_the_weeks_that_change(spark, tmp_path, either_way):
+    table = RequestTable(spark, str(tmp_path)).create()
+    upsert(table, staged(1, 1, "2024-01-01"), staged(2, 1, "2024-01-08"), staged(3, 1, "2024-01-15"))
+    table.compact()
+    upsert(table, staged(2, 2, "2024-01-21"))
+    before = table.snapshot()
+    table.compact()
+
+    weeks, old_base = table.snapshot().state.weeks, before.state.weeks["2024-01-01"]
+    assert {week: name == old_base for week, name in weeks.items()} == {"2024-01-01": True, "2024-01-15": False}
+    assert_same_rows(table.read(), before.read())
+    replaced = [Path(folder).name for folder in table.obsolete() if old_base in folder]
+    assert replaced == ["week=2024-01-08", "week=2024-01-15"]
 
 
 def test_restoring_refuses_repeated_keys(spark, table):
@@ -104,7 +123,7 @@ def test_reports_from_the_last_weeks_equal_those_from_the_whole_table(spark, tmp
     def assert_reports_are_right():
         publish_table(table.snapshot(), shortcut)
         publish_reports(table.read(), whole)
-        assert_same_rows(read_all_reports(shortcut), read_all_reports(whole))
+        assert_same_rows(read_all_reports(shortcut.current()), read_all_reports(whole.current()))
 
     table = RequestTable(spark, str(tmp_path / "table")).create()
     shortcut, whole = Output(spark, str(tmp_path / "shortcut")), Output(spark, str(tmp_path / "whole"))
@@ -112,7 +131,8 @@ def test_reports_from_the_last_weeks_equal_those_from_the_whole_table(spark, tmp
     table.compact()
 
     upsert(table, staged(69, 3, day(0)), staged(1, 3, day(68), status="Closed"))
-    assert "PartitionFilters: [isnotnull(created_week" in plan_of(table.snapshot().read_recent(["status"], weeks=3))
+    read = {Path(path).parent.name for path in table.snapshot().read_fields(since=date(2024, 2, 28)).inputFiles()}
+    assert sorted(name for name in read if name.startswith("week")) == ["week=2024-02-26", "week=2024-03-04"]
     assert_reports_are_right()
     upsert(table, *[staged(key, 4, day(3)) for key in range(45, 66)])
     assert_reports_are_right()
@@ -122,7 +142,7 @@ def test_reports_from_the_last_weeks_equal_those_from_the_whole_table(spark, tmp
 
 def test_of_two_racing_writers_the_second_fails(spark, tmp_path):
     output = Output(spark, str(tmp_path))
-    with pytest.raises(FileExistsError), output.edition():
+    with pytest.raises(FileExistsError), output.new_edition():
         output.replace(spark.range(1))
     assert output.read().count() == 1
 
@@ -131,23 +151,24 @@ def test_an_output_is_replaced_only_by_a_complete_edition(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     output.replace(spark.range(1))
     output.replace(spark.range(2))
-    with pytest.raises(ZeroDivisionError), output.edition() as edition:
-        spark.range(3).write.parquet(edition.path)
+    with pytest.raises(ZeroDivisionError), output.new_edition() as edition:
+        edition.write(spark.range(3))
         raise ZeroDivisionError
     assert output.read().count() == 2
-    assert len(output.obsolete()) == 2 and output.path() not in output.obsolete()
+    assert len(output.obsolete()) == 2 and output.current().path not in output.obsolete()
 
 
-def test_merging_replaces_the_rows_of_the_same_runs(spark, tmp_path):
+def test_replacing_runs_keeps_the_rows_of_the_others(spark, tmp_path):
     output = Output(spark, str(tmp_path))
-    output.merge(spark.sql("VALUES (1, 'a'), (2, 'a'), (2, 'b') AS rows(run_id, value)"), ["run_id"])
-    merged = output.merge(spark.sql("VALUES (2, 'c'), (3, 'c') AS rows(run_id, value)"), ["run_id"])
+    output.replace_runs(spark.sql("VALUES (1, 'a'), (2, 'a'), (2, 'b') AS rows(run_id, value)"))
+    merged = output.replace_runs(spark.sql("VALUES (2, 'c'), (3, 'c') AS rows(run_id, value)"))
     assert_same_rows(merged, [(1, "a"), (2, "c"), (3, "c")])
 
 
 def test_appending_a_run_again_adds_nothing(spark, tmp_path):
     def append(count):
-        return append_by_run(spark.range(count).selectExpr("id DIV 4 AS run_id", "id % 4 AS key"), str(tmp_path), ["key"]).count()
+        rows = spark.range(count).selectExpr("id DIV 4 AS run_id", "id % 4 AS key")
+        return append_by_run(rows, str(tmp_path), ["key"]).count()
 
     assert [append(6), append(6), append(9), append(0)] == [6, 6, 9, 9]
 
@@ -175,6 +196,12 @@ def test_status_counts_follow_the_table_and_ignore_a_repeated_run(spark, table,
 def test_working_files_go_to_the_folder_that_the_session_names(spark, settings, tmp_path):
     settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     settings(scratch.CHECKPOINT_SETTING, tmp_path)
-    rows, measured = scratch.materialize(spark.range(5))
+    rows, measured = scratch.materialize_measured(spark.range(5))
     assert measured == {"rows": 5}
     assert all(Path(path.removeprefix("file:")).is_relative_to(tmp_path) for path in rows.inputFiles())
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

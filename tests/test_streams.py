@@ -1,11 +1,13 @@
 """A stream's result must not depend on how its input is cut, ordered, interrupted or replayed."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from curbside.plans import daily
 from curbside.plans.warehouse import Warehouse
 from curbside.reports.publish import publish_reports, read_all_reports
 from curbside.sources.tables import read_requests, stream_table, table_path
@@ -60,7 +62,8 @@ def test_resends_are_recognised_across_restarts(spark, data_dir, tmp_path):
         return loads.drop_resends(raw, read_requests(spark, data_dir), folder)
 
     run_roughly(spark, tmp_path, "raw_requests", job)
-    pq.write_table(arrow_table("raw_requests", TABLES["raw_requests"]), tmp_path / "inbox" / "raw_requests.parquet" / "again.parquet")
+    everything = arrow_table("raw_requests", TABLES["raw_requests"])
+    pq.write_table(everything, tmp_path / "inbox" / "raw_requests.parquet" / "again.parquet")
     result = job(stream_table(spark, str(tmp_path / "inbox"), "raw_requests"), str(tmp_path / "job"))
     assert_matches_specification(result, "stream_drop_resends", data_dir)
 
@@ -69,7 +72,7 @@ def test_resends_are_recognised_across_restarts(spark, data_dir, tmp_path):
     ("name", "table", "load"),
     [
         ("stream_daily_load", "api_pages", loads.load_arriving_pages),
-        ("stream_upsert", "staged_requests", lambda staged, warehouse: loads.upsert_batches(staged, warehouse, refresh_reports=True)),
+        ("stream_upsert", "staged_requests", partial(loads.upsert_batches, refresh_reports=True)),
     ],
 )
 def test_loads_leave_the_table_and_its_reports_current(spark, data_dir, tmp_path, name, table, load):
@@ -83,7 +86,7 @@ def test_loads_leave_the_table_and_its_reports_current(spark, data_dir, tmp_path
     assert_matches_specification(warehouse.table.read(), name, data_dir)
     expected = Output(spark, str(tmp_path / "expected"))
     publish_reports(warehouse.table.read(), expected)
-    assert_same_rows(read_all_reports(warehouse.reports), read_all_reports(expected))
+    assert_same_rows(read_all_reports(warehouse.reports.current()), read_all_reports(expected.current()))
     if table == "api_pages":
         checks = loads.batch_checks(warehouse).read()
         assert checks.select("batch_id").distinct().count() == PIECES
@@ -93,10 +96,10 @@ def test_loads_leave_the_table_and_its_reports_current(spark, data_dir, tmp_path
 def test_progress_is_not_saved_when_a_batch_fails(spark, data_dir, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path), adopt=table_path(data_dir, "service_requests"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
-        patch.setattr(loads, "publish_table", lambda *_: 1 / 0)
+        patch.setattr(daily, "publish_table", lambda *_: 1 / 0)
         loads.load_arriving_pages(stream_table(spark, data_dir, "api_pages"), warehouse)
     assert not list(Path(tmp_path).glob("**/commits/[0-9]*"))
 
     loads.load_arriving_pages(stream_table(spark, data_dir, "api_pages"), warehouse)
-    assert warehouse.reports.notes() is not None
+    assert warehouse.reports.exists()
     assert_matches_specification(warehouse.table.read(), "stream_daily_load", data_dir)
