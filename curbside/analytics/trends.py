@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import request_date, status_counts
+from curbside.functions.times import date_literal
 from curbside.operators.calendar import last_days, latest_day
 from curbside.operators.ordering import top_per_group
+from curbside.storage.scratch import materialize_measured
 
 MOVERS_PER_BOROUGH = 5
 BASELINE_DAYS = 28
@@ -50,8 +52,9 @@ def volume_spikes(requests: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
     The test is multiplied out into whole numbers, so a count right at the bound is judged exactly.
     Days without requests add nothing to the sums, which is the same as counting them as zero.
     """
-    daily = requests.groupBy("complaint_type", request_date()).count()
-    first_day = daily.agg(F.min("request_date")).scalar()
+    daily, extent = materialize_measured(
+        requests.groupBy("complaint_type", request_date()).count(), F.expr("min(request_date) AS first_day")
+    )
     baseline = Window.partitionBy("complaint_type").orderBy(F.unix_date("request_date")).rangeBetween(-days, -1)
     count = F.col("count").cast("decimal(15, 0)")
     return (
@@ -59,7 +62,7 @@ def volume_spikes(requests: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
         .withColumn("total", F.expr("CAST(coalesce(total, 0) AS DECIMAL(17, 0))"))
         .withColumn("excess", days * count - F.col("total"))
         .withColumn("spread", F.expr(f"{days} * coalesce(squares, 0) - total * total"))
-        .where(F.datediff("request_date", first_day) >= days)
+        .where(F.datediff("request_date", date_literal(extent["first_day"])) >= days)
         .where(f"count >= {SPIKE_REQUESTS} AND excess > 0 AND excess * excess > {SPIKE_DEVIATIONS**2} * spread")
         .selectExpr(
             "complaint_type",

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import is_closed, is_open, is_resolved, request_date
-from curbside.functions.times import HOUR, days_between, hours_between, micros_between
+from curbside.functions.times import HOUR, date_literal, days_between, micros_between
 from curbside.operators.calendar import latest_day, latest_time
 from curbside.operators.joins import join_on
 from curbside.operators.ordering import order_statistics
-from curbside.schema import KEY
+from curbside.storage.scratch import materialize, materialize_measured
 
 AGE_BANDS = {
     "days_0_1": "age <= 1",
@@ -21,39 +21,50 @@ AGE_BANDS = {
 
 
 def resolution_times(requests: DataFrame) -> DataFrame:
-    """The mean and the exact median and 90th percentile of the hours to close, per agency and type."""
+    """The mean and the exact median and 90th percentile of the hours to close, per agency and type.
+
+    The table is read once, to count the requests by duration; the rest is worked out from these counts.
+    """
     groups = ["agency", "complaint_type"]
-    hours = F.when(is_resolved(), hours_between("created_date", "closed_date"))
-    totals = requests.groupBy(*groups).agg(
-        F.expr("count(*) AS requests"), F.count_if(is_resolved()).alias("resolved"), F.avg(hours).alias("mean_hours")
+    duration = F.when(is_resolved(), micros_between("created_date", "closed_date"))
+    counts = materialize(requests.groupBy(*groups, duration.alias("micros")).count())
+    totals = counts.groupBy(*groups).agg(
+        F.expr("sum(count) AS requests"),
+        F.expr("sum(IF(micros IS NULL, 0, count)) AS resolved"),
+        F.expr("sum(double(micros) * count) AS all_micros"),
+    )
+    shares = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
+    ranked = order_statistics(counts.where("micros IS NOT NULL"), groups, "micros", shares)
+    in_hours = [(F.col(name) / (HOUR * 1e6)).alias(f"{name}_hours") for name in ("mean", *shares)]
+    return (
+        join_on(totals, ranked, groups, "left")
+        .withColumn("mean", F.try_divide("all_micros", "resolved"))
+        .select(*groups, "requests", "resolved", *in_hours)
     )
-    durations = requests.where(is_resolved()).withColumn("micros", micros_between("created_date", "closed_date"))
-    shares = {"median_hours": Fraction(1, 2), "p90_hours": Fraction(9, 10)}
-    ranked = order_statistics(durations, groups, "micros", shares, spread_by=KEY)
-    return join_on(totals, ranked, groups, "left").withColumns({name: F.col(name) / (HOUR * 1e6) for name in shares})
 
 
 def backlog_by_day(requests: DataFrame) -> DataFrame:
     """Each agency's inflow, closures and backlog on every calendar day of the table.
 
-    A closed request without a plausible closing time counts as closed on the day it was made.
+    A closed request without a plausible closing time counts as closed on the day it was made. One without
+    a status is neither open nor closed, and only extends the calendar.
     """
-    closing_day = F.when(is_closed(), F.to_date(F.greatest("closed_date", "created_date")))
-    daily = (
-        requests.where("status IS NOT NULL")
-        .select("agency", request_date(), closing_day.alias("closing_day"))
-        .selectExpr("agency", "stack(2, request_date, 1, 0, closing_day, 0, 1) AS (day, opened, closed)")
-        .where("day IS NOT NULL")
-        .groupBy("agency", "day")
-        .agg(F.expr("sum(opened) AS opened"), F.expr("sum(closed) AS closed"))
+    closing_day = F.when(is_closed(), F.to_date(F.greatest("closed_date", "created_date"))).alias("closing_day")
+    spans, extent = materialize_measured(
+        requests.groupBy("agency", request_date(), closing_day, F.expr("status IS NOT NULL AS has_status")).count(),
+        F.expr("min(request_date) AS first"),
+        F.expr("max(request_date) AS last"),
     )
-    calendar = requests.selectExpr("sequence(to_date(min(created_date)), to_date(max(created_date)))").scalar()
-    days = daily.select("agency").distinct().withColumn("day", F.explode(calendar))
+    spans = spans.where("has_status")
+    calendar = F.sequence(date_literal(extent["first"]), date_literal(extent["last"]))
+    every_day = spans.select("agency").distinct().withColumn("day", F.explode(calendar))
     return (
-        join_on(days, daily, ["agency", "day"], "left")
-        .fillna(0)
-        .withColumn("backlog", F.expr("sum(opened - closed) OVER (PARTITION BY agency ORDER BY day)"))
-        .withColumnRenamed("day", "request_date")
+        spans.selectExpr("agency", "stack(2, request_date, count, 0L, closing_day, 0L, count) AS (day, opened, closed)")
+        .where(F.col("day") <= date_literal(extent["last"]))
+        .unionByName(every_day, allowMissingColumns=True)
+        .groupBy("agency", F.col("day").alias("request_date"))
+        .agg(F.expr("coalesce(sum(opened), 0) AS opened"), F.expr("coalesce(sum(closed), 0) AS closed"))
+        .withColumn("backlog", F.expr("sum(opened - closed) OVER (PARTITION BY agency ORDER BY request_date)"))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.changes.versions import as_content, stored_rows_of, with_predecessors
+from curbside.functions.rules import request_date, status_counts
 from curbside.functions.times import floor_time
 from curbside.operators.calendar import latest_time
 from curbside.operators.joins import join_lookup
@@ -68,3 +69,29 @@ def measure_lookbacks(requests: DataFrame, staged: DataFrame, lookbacks: Sequenc
             F.expr("count_if(is_news AND NOT pulled) AS missed_news"),
         )
     )
+
+
+def measure_open_coverage(requests: DataFrame) -> DataFrame:
+    """What it costs to keep the open requests current, judged from the stored table alone.
+
+    A cursor never reads a request again, so one that was open when loaded stays open for good. For each
+    day with open requests, this gives the lookback that reaches it, the rows that pulling from that day on
+    would read, and the number and share of all open requests among them.
+    """
+    # One row per calendar day, so these windows are small whatever the number of requests.
+    from_that_day = Window.orderBy(F.desc("request_date"))
+    all_days = from_that_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    covered = F.sum("open_requests").over(from_that_day)
+    return (
+        requests.groupBy(request_date())
+        .agg(*status_counts())
+        .select(
+            "open_requests",
+            F.datediff(F.max("request_date").over(all_days), "request_date").alias("lookback_days"),
+            F.sum("total_requests").over(from_that_day).alias("pulled_rows"),
+            covered.alias("open_covered"),
+            F.try_divide(covered, F.sum("open_requests").over(all_days)).alias("open_share"),
+        )
+        .where("open_requests > 0")
+        .drop("open_requests")
+    )

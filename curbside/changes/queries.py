@@ -55,3 +55,13 @@ def cursor_missed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run would gain by starting some days before its cursor."""
     return cursor_gaps.measure_lookbacks(*_inputs(spark, data_dir))
+
+
+def open_requests_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far back a pull must reach, and how much it must read, to see the open requests again."""
+    return cursor_gaps.measure_open_coverage(read_requests(spark, data_dir))
+
+
+def metrics_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-day metrics as each staged run would have published them, and how it revised them."""
+    return statuses.replay_metrics(*_inputs(spark, data_dir))

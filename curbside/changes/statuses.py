@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.changes.versions import with_predecessors
-from curbside.functions.rules import request_date
+from curbside.functions.rules import request_date, status_counts
+from curbside.operators.ordering import top_per_group
+from curbside.reports.daily import REPORT_DAYS
 from curbside.schema import KEY
 from curbside.storage.outputs import Output
+from curbside.storage.scratch import materialize
 
 
 def count_transitions(requests: DataFrame, staged: DataFrame) -> DataFrame:
@@ -34,6 +37,30 @@ def status_deltas(requests: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def replay_metrics(requests: DataFrame, staged: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
+    """The volume and status report as each run would have published it, with what that run changed in it.
+
+    Published figures keep moving as requests are closed or come in late; this shows by how much. The table
+    is counted once, and the state after each run follows from the runs' deltas.
+    """
+    opening = requests.groupBy(request_date(), "status").agg(F.count("*").alias("delta"))
+    entries = materialize(status_deltas(requests, staged).unionByName(opening, allowMissingColumns=True))
+    # An empty entry for each day and run, so that a day also shows in the runs that leave it alone.
+    runs = staged.agg(F.collect_set("run_id")).scalar()
+    unchanged = entries.select("request_date").distinct().withColumn("run_id", F.explode(runs))
+    so_far = Window.partitionBy("request_date").orderBy(F.asc_nulls_first("run_id"))
+    figures = ("total_requests", "closed_requests", "open_requests")
+    states = (
+        entries.unionByName(unchanged, allowMissingColumns=True)
+        .groupBy("run_id", "request_date")
+        .agg(*status_counts(weight="delta"))
+        .withColumns({"total_change": F.col("total_requests"), "closed_change": F.col("closed_requests")})
+        .withColumns({name: F.sum(name).over(so_far) for name in figures})
+        .where("run_id IS NOT NULL AND total_requests > 0")
+    )
+    return top_per_group(states, ["run_id"], [F.desc("request_date")], days).drop("rank")
+
+
 class StatusCounts:
     """A stored count of requests per day and status. Only its first use counts the table itself.
 

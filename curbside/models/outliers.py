@@ -5,15 +5,15 @@ The model is a set of frequency tables, such as which agency gets each complaint
 allows anything, or that has hardly been seen, therefore surprises nobody.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import has_location, is_resolved, subject
 from curbside.functions.times import hours_between
 from curbside.operators.joins import join_lookup
+from curbside.operators.ordering import number_rows
 from curbside.schema import KEY
 
-REPORTED_REQUESTS = 1_000
 # A combination is odd if the usual one is at least 2^5 times as frequent.
 ODD_BITS = 5.0
 CELLS_PER_DEGREE = 64
@@ -31,8 +31,8 @@ ASPECTS = {
 _SHOWN = (KEY, "created_date", "agency", "complaint_type", "borough")
 
 
-def rank_unusual_requests(requests: DataFrame, limit: int = REPORTED_REQUESTS) -> DataFrame:
-    """The most surprising requests, with their ``score`` in bits and the ``reasons``, strongest first."""
+def rank_unusual_requests(requests: DataFrame) -> DataFrame:
+    """Every request with an odd combination: its ``score`` in bits, its ``rank`` by that, and the ``reasons``."""
     observations = _observations(requests)
     counts = observations.groupBy("aspect", "context", "value").count()
     usual = counts.groupBy("aspect", "context").agg(F.max("count").alias("usual"))
@@ -47,13 +47,8 @@ def rank_unusual_requests(requests: DataFrame, limit: int = REPORTED_REQUESTS) -
         .agg(F.expr("sort_array(collect_list(struct(bits, aspect)), false) AS findings"))
         .withColumn("score", F.expr("aggregate(findings.bits, 0D, (total, bits) -> total + bits)"))
     )
-    order = [F.desc("score"), F.asc(KEY)]
-    return (
-        scored.orderBy(order)
-        .limit(limit)
-        .withColumn("rank", F.row_number().over(Window.orderBy(order)))
-        .select("rank", *_SHOWN, "score", F.col("findings.aspect").alias("reasons"))
-    )
+    ranked = number_rows(scored, [F.desc("score"), F.asc(KEY)])
+    return ranked.selectExpr("position AS rank", *_SHOWN, "score", "findings.aspect AS reasons")
 
 
 def _observations(requests: DataFrame) -> DataFrame:

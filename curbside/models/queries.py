@@ -43,5 +43,5 @@ def forecast_borough_volume(
 
 
 def flag_unusual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thousand requests with the oddest combinations of agency, type, place and timing."""
+    """The requests with odd combinations of agency, type, place and timing, ranked from the oddest."""
     return outliers.rank_unusual_requests(read_requests(spark, data_dir))

@@ -52,7 +52,7 @@ def running_total(rows: DataFrame, groups: Sequence[str], position: str, weight:
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, counting from 1 in a total order, by sorting ranges side by side.
 
     The sorted ranges are written before they are counted, so the numbers hold if a task runs twice.
@@ -72,23 +72,20 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def order_statistics(
-    rows: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, Fraction], spread_by: str
-) -> DataFrame:
+def order_statistics(counts: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
     """For each group of n values and each named share, the ceil(share * n)-th smallest value.
 
-    Values are integers from 0 up. One pass counts them in wide buckets and finds the bucket in which
-    each wanted rank lies; a second pass ranks the distinct values of those buckets only.
+    The input has one row per group and distinct value, an integer from 0 up, with its ``count``. Summing
+    these in wide buckets shows in which bucket each wanted rank lies; only those buckets are then ranked.
     """
-    values = rows.selectExpr(*groups, spread_by, f"{value} DIV {BLOCK * BLOCK} AS _bucket", f"{value} AS _value")
-    wanted = _locate_ranks(values.groupBy(*groups, "_bucket").count(), groups, shares)
-    candidates = join_lookup(values, wanted, [*groups, "_bucket"], spread_by)
-    distinct_values = candidates.groupBy(*groups, "_name", "_rank", "_value").count()
+    counts = counts.withColumn("_bucket", F.expr(f"{value} DIV {BLOCK * BLOCK}"))
+    wanted = _locate_ranks(counts.groupBy(*groups, "_bucket").agg(F.sum("count").alias("count")), groups, shares)
+    candidates = join_lookup(counts, wanted, [*groups, "_bucket"], spread_by=value)
     return (
-        running_total(distinct_values, [*groups, "_name"], "_value", "count")
+        running_total(candidates, [*groups, "_name"], value, "count")
         .where("running_total >= _rank")
         .groupBy(*groups)
-        .agg(*[F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in shares])
+        .agg(*[F.min(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in shares])
     )
 
 

@@ -14,7 +14,7 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from curbside.storage.scratch import materialize_measured
 BLOCK = 2**20
 FAN_IN = 16
 
-_STEPS = "pack_limit int, part bigint, weight bigint, upper bigint, target bigint, packs bigint"
-_ENTRIES = "pack_limit int, part bigint, weight bigint, lacking bigint, packs bigint"
+_STEPS = "pack_limit bigint, part bigint, weight bigint, upper bigint, target bigint, packs bigint"
+_ENTRIES = "pack_limit bigint, part bigint, weight bigint, lacking bigint, packs bigint"
 
 # Ship the task code with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +40,7 @@ def pack_in_order(items: DataFrame, limits: Sequence[int]) -> DataFrame:
     items, extent = materialize_measured(items, F.expr("min(position) AS first"), F.expr("max(position) AS last"))
     first, last = extent["first"] or 0, extent["last"] or 0
     # A single item is the smallest summary: it closes a pack that lacks no more than its weight.
-    steps = items.withColumn("pack_limit", F.explode(F.lit(list(limits)))).selectExpr(
+    steps = items.withColumn("pack_limit", F.explode(F.lit(list(limits)).cast("array<bigint>"))).selectExpr(
         "pack_limit",
         f"position - {first}L AS part",
         "weight",
@@ -54,53 +54,62 @@ def pack_in_order(items: DataFrame, limits: Sequence[int]) -> DataFrame:
         width = FAN_IN if levels else BLOCK
         blocks = steps.withColumn("block", F.expr(f"part DIV {width}")).groupBy("pack_limit", "block")
         levels.append(blocks)
-        steps = blocks.applyInPandas(_summarise, _STEPS)
+        steps = blocks.applyInArrow(lambda rows: _Block(rows).summary(), _STEPS)
         last_part //= width
 
-    entries = levels.pop().applyInPandas(_enter_at_start, _ENTRIES)
+    entries = levels.pop().applyInArrow(lambda rows: _Block(rows).entries(), _ENTRIES)
     for blocks in reversed(levels):
-        entries = blocks.cogroup(entries.groupBy("pack_limit", "part")).applyInPandas(_enter, _ENTRIES)
+        entered = blocks.cogroup(entries.groupBy("pack_limit", "part"))
+        entries = entered.applyInArrow(lambda rows, entry: _Block(rows).entries(entry.to_pylist()[0]), _ENTRIES)
     return entries.selectExpr("pack_limit", f"part + {first}L AS position", "weight", "packs + 1 AS pack")
 
 
-def _line_up(steps: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
-    """Put a block's parts end to end: the parts with their start, and all steps on that one scale."""
-    steps = steps.sort_values(["part", "upper"])
-    opens_part = ~steps["part"].duplicated().to_numpy()
-    parts = steps.loc[opens_part, ["pack_limit", "part", "weight"]]
-    parts = parts.assign(start=parts["weight"].cumsum() - parts["weight"])
-    start = parts["start"].to_numpy()[opens_part.cumsum() - 1]
-    upper, target, packs = (steps[name].to_numpy(copy=True) for name in ("upper", "target", "packs"))
-    return parts, start + upper, start + target, packs
-
-
-def _summarise(key: tuple, steps: pd.DataFrame) -> pd.DataFrame:
-    """Chain a block's steps until each leads out of it, doubling the stride each time."""
-    limit, block = key
-    parts, upper, target, packs = _line_up(steps)
-    following = np.searchsorted(upper, target)
-    while (inside := np.flatnonzero(following < len(upper))).size:
-        then = following[inside]
-        packs[inside], target[inside], following[inside] = packs[inside] + packs[then], target[then], following[then]
-    summary = pd.DataFrame({"upper": upper, "target": target, "packs": packs})
-    reachable = summary.iloc[: np.searchsorted(upper, limit) + 1].drop_duplicates(["target", "packs"], keep="last")
-    return reachable.assign(pack_limit=limit, part=block, weight=parts["weight"].sum())
-
-
-def _enter_at_start(steps: pd.DataFrame) -> pd.DataFrame:
-    """The whole sequence is entered with no pack closed and the full limit lacking."""
-    return _enter(steps, pd.DataFrame({"lacking": [int(steps["pack_limit"].iloc[0])], "packs": [0]}))
-
-
-def _enter(steps: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-    """From the state on entering a block, work out the state on entering each of its parts."""
-    parts, upper, target, packs = _line_up(steps)
-    following = np.searchsorted(upper, target)
-    path, step = [], np.searchsorted(upper, entry["lacking"].iloc[0])
-    while step < len(upper):
-        path.append(step)
-        step = following[step]
-    targets = np.concatenate([entry["lacking"], target[path]])
-    closed = np.concatenate([entry["packs"], packs[path]]).cumsum()
-    pending = np.searchsorted(targets, parts["start"], side="right")
-    return parts.assign(lacking=targets[pending] - parts["start"], packs=closed[pending]).drop(columns="start")
+class _Block:
+    """The parts of one block put end to end, with all their steps measured from the block's start."""
+
+    def __init__(self, steps: pa.Table):
+        steps = steps.sort_by([("part", "ascending"), ("upper", "ascending")])
+        column = {name: steps[name].to_numpy() for name in steps.column_names}
+        self.limit, self.number = column["pack_limit"][0], column["block"][0]
+
+        opens_part = np.diff(column["part"], prepend=-1) > 0
+        self.parts, self.weights = column["part"][opens_part], column["weight"][opens_part]
+        self.starts = self.weights.cumsum() - self.weights
+
+        start = self.starts[opens_part.cumsum() - 1]
+        self.upper, self.target, self.packs = start + column["upper"], start + column["target"], column["packs"]
+        # The step that applies after each one; past the last if the open pack reaches beyond the block.
+        self.following = np.searchsorted(self.upper, self.target)
+
+    def summary(self) -> pa.Table:
+        """The steps of the block as a whole. They are chained until each leads out, doubling the stride."""
+        target, packs, following = self.target.copy(), self.packs.copy(), self.following.copy()
+        while (inside := np.flatnonzero(following < len(following))).size:
+            then = following[inside]
+            packs[inside] += packs[then]
+            target[inside], following[inside] = target[then], following[then]
+
+        # No pack lacks more than the limit, and of neighbours with the same outcome the last covers all.
+        possible = np.searchsorted(self.upper, self.limit) + 1
+        differs = (np.diff(target[:possible]) != 0) | (np.diff(packs[:possible]) != 0)
+        kept = np.flatnonzero(np.append(differs, True))
+        return self._table(
+            part=self.number, weight=self.weights.sum(), upper=self.upper[kept], target=target[kept], packs=packs[kept]
+        )
+
+    def entries(self, entry: dict | None = None) -> pa.Table:
+        """The state on entering each part, given that on entering the block; by default nothing came before."""
+        lacking, closed_before = (entry["lacking"], entry["packs"]) if entry else (self.limit, 0)
+        path, step = [], np.searchsorted(self.upper, lacking)
+        while step < len(self.following):
+            path.append(step)
+            step = self.following[step]
+        targets = np.append(lacking, self.target[path])
+        closed = np.append(closed_before, self.packs[path]).cumsum()
+        open_pack = np.searchsorted(targets, self.starts, side="right")
+        return self._table(
+            part=self.parts, weight=self.weights, lacking=targets[open_pack] - self.starts, packs=closed[open_pack]
+        )
+
+    def _table(self, **columns: np.ndarray | int) -> pa.Table:
+        return pa.table(list(np.broadcast_arrays(self.limit, *columns.values())), names=["pack_limit", *columns])

@@ -13,7 +13,7 @@ DRIFT_FIELDS = ("complaint_type", "agency", "borough")
 
 def find_name_conflicts(requests: DataFrame) -> DataFrame:
     """The names of each agency code that has several, with their shares and the commonest."""
-    names = (
+    names = materialize(
         requests.where("agency IS NOT NULL AND agency_name IS NOT NULL")
         .groupBy("agency", "agency_name")
         .agg(F.expr("count(*) AS requests"), F.expr("max(created_date) AS last_seen"))
@@ -67,7 +67,7 @@ def measure_mix_drift(requests: DataFrame, fields: Sequence[str] = DRIFT_FIELDS)
     )
     # A week's count is needed twice: as the present of its own week and as the past of the next.
     both_roles = "stack(2, week, count, 0L, week + 7, 0L, count) AS (week_start, now, before)"
-    paired = (
+    paired = materialize(
         counts.selectExpr("field_name", "value", both_roles)
         .groupBy("field_name", "week_start", "value")
         .agg(F.expr("sum(now) AS now"), F.expr("sum(before) AS before"))

@@ -37,7 +37,8 @@ def borough_series(trends: DataFrame) -> DataFrame:
 
 def status_matrix(trends: DataFrame) -> DataFrame:
     """Every day of a week's trends with every status, gaps as zero, and the height of the stack up to it."""
-    known = trends.where("status IS NOT NULL")
+    # Since both uses of this frame need the counts, Spark computes them only once.
+    known = trends.where("status IS NOT NULL AND count > 0")
     days = known.agg(F.collect_set("request_date")).scalar()
     stack = Window.partitionBy("request_date").orderBy("status")
     return (

@@ -52,7 +52,7 @@ def plan_catch_up(history: DataFrame, row_limits: Sequence[int]) -> DataFrame:
     seconds = history.groupBy(period_number("created_date").alias("position")).agg(F.count("*").alias("weight"))
     return (
         pack_in_order(seconds, row_limits)
-        .groupBy(F.col("pack_limit").alias("row_limit"), F.col("pack").alias("pull_number"))
+        .groupBy(F.col("pack_limit").cast("int").alias("row_limit"), F.col("pack").alias("pull_number"))
         .agg(
             period_start("min(position)").alias("first_second"),
             period_start("max(position)").alias("last_second"),

@@ -5,6 +5,7 @@ an upsert only writes its batch, and a ``Snapshot`` merges the waiting batches i
 From time to time compaction folds them in for good, rewriting only the weeks that they touch.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
@@ -19,6 +20,8 @@ from curbside.storage.journal import Journal
 from curbside.storage.scratch import write_measured
 from curbside.storage.snapshot import VERSIONED_COLUMNS, Batch, Snapshot, TableState, version
 
+log = logging.getLogger(__name__)
+
 MAX_WAITING_BATCHES = 32
 
 
@@ -62,6 +65,7 @@ class RequestTable:
         """Apply cleaned rows with ``run_id`` and ``staged_at``, all or none; return how many, repeats aside."""
         batch = self.write(staged_changes(staged))
         self.commit(batch)
+        log.info("Upserted %s rows of runs %s.", batch.rows, batch.runs)
         return batch.rows
 
     def write(self, changes: DataFrame) -> Batch:

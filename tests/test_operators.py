@@ -65,9 +65,9 @@ def test_order_statistics(spark, no_broadcast, monkeypatch):
     sizes = {None: 301, "a": 10, "b": 1}
     values = {group: [draw.choice([0, 17, draw.randrange(90)]) for _ in range(size)] for group, size in sizes.items()}
     rows = [(group, value) for group in values for value in values[group]]
-    table = local_table(spark, rows, "name string, value bigint").withColumn("row", F.col("value") * 31)
+    table = local_table(spark, rows, "name string, value bigint").groupBy("name", "value").count()
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
-    ranked = ordering.order_statistics(table, ["name"], "value", shares, spread_by="row")
+    ranked = ordering.order_statistics(table, ["name"], "value", shares)
     expected = [
         (group, *[sorted(items)[math.ceil(share * len(items)) - 1] for share in shares.values()])
         for group, items in values.items()
