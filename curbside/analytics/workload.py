@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from curbside.functions.rules import is_closed, is_open, is_resolved, request_date
 from curbside.functions.times import HOUR, date_literal, days_between, micros_between
 from curbside.operators.calendar import latest_day, latest_time
-from curbside.operators.joins import join_on
-from curbside.operators.ordering import order_statistics
-from curbside.storage.scratch import materialize, materialize_measured
+from curbside.operators.ordering import summarise_values
+from curbside.schema import KEY
+from curbside.storage.scratch import materialize_measured
 
 AGE_BANDS = {
     "days_0_1": "age <= 1",
@@ -21,25 +21,13 @@ AGE_BANDS = {
 
 
 def resolution_times(requests: DataFrame) -> DataFrame:
-    """The mean and the exact median and 90th percentile of the hours to close, per agency and type.
-
-    The table is read once, to count the requests by duration; the rest is worked out from these counts.
-    """
+    """The mean and the exact median and 90th percentile of the hours to close, per agency and type."""
     groups = ["agency", "complaint_type"]
-    duration = F.when(is_resolved(), micros_between("created_date", "closed_date"))
-    counts = materialize(requests.groupBy(*groups, duration.alias("micros")).count())
-    totals = counts.groupBy(*groups).agg(
-        F.expr("sum(count) AS requests"),
-        F.expr("sum(IF(micros IS NULL, 0, count)) AS resolved"),
-        F.expr("sum(double(micros) * count) AS all_micros"),
-    )
     shares = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
-    ranked = order_statistics(counts.where("micros IS NOT NULL"), groups, "micros", shares)
+    timed = requests.withColumn("micros", F.when(is_resolved(), micros_between("created_date", "closed_date")))
     in_hours = [(F.col(name) / (HOUR * 1e6)).alias(f"{name}_hours") for name in ("mean", *shares)]
-    return (
-        join_on(totals, ranked, groups, "left")
-        .withColumn("mean", F.try_divide("all_micros", "resolved"))
-        .select(*groups, "requests", "resolved", *in_hours)
+    return summarise_values(timed, groups, "micros", shares, spread_by=KEY).select(
+        *groups, F.col("rows").alias("requests"), F.col("values").alias("resolved"), *in_hours
     )
 
 

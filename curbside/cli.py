@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from curbside.catalog import all_queries
 from curbside.functions.times import as_utc
-from curbside.plans.daily import load_pages, run_daily, run_daily_from_remote
+from curbside.plans.daily import Run, load_pages, run_daily, run_daily_from_remote
 from curbside.plans.recovery import quarantine_landed, rebuild_table
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
 from curbside.reports.publish import publish_table
 from curbside.session import session_builder
 from curbside.sources.csv_export import export_csv
+from curbside.sources.page_files import read_page_files, stream_page_files
 from curbside.sources.pull import MAX_PAGES, PAGE_SIZE
 from curbside.sources.remote import Endpoint
 from curbside.sources.tables import read_pages, read_raw, read_staged, stream_pages, stream_table
@@ -47,24 +48,26 @@ def _daily(warehouse: Warehouse, options: Namespace) -> None:
     """Pull what is newer than the cursor, load it and publish the reports."""
     now = as_utc(options.now or datetime.now(UTC))
     run_id = options.run_id if options.run_id is not None else int(f"{now:%Y%m%d%H%M%S}")
-    lookback = timedelta(days=options.lookback_days)
+    run = Run(run_id, now, timedelta(days=options.lookback_days), options.after)
     if options.url:
         source = Endpoint(options.url, os.environ.get(TOKEN_VARIABLE))
-        run_daily_from_remote(warehouse, source, run_id, now, lookback, options.page_size, options.max_pages)
+        run_daily_from_remote(warehouse, source, run, options.page_size, options.max_pages)
     else:
-        run_daily(warehouse, read_raw(warehouse.spark, options.data), run_id, now, lookback, options.row_limit)
+        run_daily(warehouse, read_raw(warehouse.spark, options.data), run, options.row_limit)
     _summary(warehouse, options)
 
 
 def _load_pages(warehouse: Warehouse, options: Namespace) -> None:
     """Load stored responses of the source."""
-    load_pages(warehouse, read_pages(warehouse.spark, options.data))
+    read = read_page_files if options.files else read_pages
+    load_pages(warehouse, read(warehouse.spark, options.files or options.data))
     _summary(warehouse, options)
 
 
 def _stream_pages(warehouse: Warehouse, options: Namespace) -> None:
     """Load the responses that arrived since the last time."""
-    load_arriving_pages(stream_pages(warehouse.spark, options.data, options.files_per_batch), warehouse)
+    stream = stream_page_files if options.files else stream_pages
+    load_arriving_pages(stream(warehouse.spark, options.files or options.data, options.files_per_batch), warehouse)
 
 
 def _load_staged(warehouse: Warehouse, options: Namespace) -> None:
@@ -153,8 +156,8 @@ def _parser() -> ArgumentParser:
         return command
 
     _add_pull_options(job("daily", _daily))
-    job("load-pages", _load_pages, reads="api_pages")
-    job("stream-pages", _stream_pages, reads="api_pages").add_argument("--files-per-batch", type=int)
+    _add_page_options(job("load-pages", _load_pages))
+    _add_page_options(job("stream-pages", _stream_pages)).add_argument("--files-per-batch", type=int)
     job("load-staged", _load_staged, reads="staged_requests")
     job("stream-staged", _stream_staged, reads="staged_requests").add_argument("--files-per-batch", type=int)
     job("rebuild", _rebuild)
@@ -176,12 +179,20 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_page_options(command: ArgumentParser) -> ArgumentParser:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder that holds api_pages.parquet")
+    source.add_argument("--files", help="folder of saved responses, with names that end like 2024_05_15.json")
+    return command
+
+
 def _add_pull_options(daily: ArgumentParser) -> None:
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help=f"the source's query endpoint; a token is taken from {TOKEN_VARIABLE}")
     source.add_argument("--data", help="folder that holds raw_requests.parquet")
     daily.add_argument("--now", type=datetime.fromisoformat, help="the run's time (default: the clock)")
     daily.add_argument("--run-id", type=int, help="higher for later runs (default: from the run's time)")
+    daily.add_argument("--after", type=datetime.fromisoformat, help="start here instead of at the saved cursor")
     daily.add_argument("--lookback-days", type=int, default=0, help="start this long before the cursor")
     daily.add_argument("--page-size", type=int, default=PAGE_SIZE, help="with --url: records per request")
     daily.add_argument("--max-pages", type=int, default=MAX_PAGES, help="with --url: requests per run")

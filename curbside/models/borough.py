@@ -46,4 +46,5 @@ def _weighted_cells(requests: DataFrame) -> DataFrame:
     cells = requests.groupBy(*grid_point, label).agg(F.expr("double(count(*)) AS weight"))
     # A point of next to no weight, so that there is a model even before there is anything to learn from.
     prior = requests.sparkSession.sql("SELECT 0D AS latitude, 0D AS longitude, 0D AS label, 1e-6 AS weight")
-    return materialize(cells.unionByName(prior))
+    # Sorted, so that the fit doesn't depend on the order of the requests.
+    return materialize(cells.sortWithinPartitions(*NUMBER_FIELDS, "label").unionByName(prior))

@@ -103,9 +103,9 @@ def _hash(rows: DataFrame) -> DataFrame:
 def _prepare(cells: DataFrame) -> tuple[DataFrame, dict]:
     """The training rows and the learner's settings. Two featureless rows make even an empty history learnable."""
     prior = cells.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)")
-    training, measured = materialize_measured(
-        cells.unionByName(prior, allowMissingColumns=True), F.expr("sum(weight) AS weight")
-    )
+    # Sorted, so that the fit doesn't depend on the order of the requests.
+    rows = cells.sortWithinPartitions(*FEATURES, "label").unionByName(prior, allowMissingColumns=True)
+    training, measured = materialize_measured(rows, F.expr("sum(weight) AS weight"))
     penalty = _PRIOR_REQUESTS / measured["weight"]
     settings = {"weightCol": "weight", "regParam": penalty, "standardization": False, "maxIter": ITERATIONS}
     return _hash(training), settings

@@ -9,7 +9,11 @@ from curbside.storage.scratch import materialize, materialize_measured
 
 BROADCAST_SETTING = "spark.curbside.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 1024
+
+# A key with more rows than this is split into pieces of about this size.
+ROWS_PER_SALT = 100_000
+# At most so many keys are split, the heaviest; any other then holds a tiny share of the rows.
+MAX_HOT_KEYS = 100_000
 
 # What a value takes in a hash table, not counting the characters of a text.
 _BYTES_PER_VALUE = 16
@@ -32,19 +36,15 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a table with a few rows per key, however unevenly the rows spread over the keys.
 
-    The lookup is written once and measured. A small one is broadcast. Otherwise each row gets a salt
-    from ``spread_by``, and a lookup row is copied only to the salts that occur with its key, so a hot
-    key is split many ways while a rare key costs nothing extra.
+    The lookup is written once and measured. A small one is broadcast. Otherwise both sides are shuffled,
+    with the rows of each hot key split by a hash of ``spread_by``, which a retried task repeats exactly.
     """
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind in ("string", "binary")]
     text_bytes = F.expr(f"coalesce(sum({' + '.join(['0L', *texts])}), 0) AS text_bytes")
     lookup, measured = materialize_measured(lookup, text_bytes)
     if _fits_broadcast(lookup, measured["rows"], measured["text_bytes"]):
         return join_on(rows, F.broadcast(lookup), keys, how)
-
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
-    copies = join_on(salted.select(*keys, "_salt").distinct(), lookup, keys)
-    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, lookup, keys, spread_by, how)
 
 
 def with_group_totals(rows: DataFrame, group: str, spread_by: str, **totals: Column) -> DataFrame:
@@ -54,6 +54,20 @@ def with_group_totals(rows: DataFrame, group: str, spread_by: str, **totals: Col
     return join_lookup(rows, groups, [group], spread_by)
 
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """A hot key's lookup rows are copied once per piece; all other keys have one piece and cost nothing extra."""
+    rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
+    heaviest = rows.groupBy("_key").count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
+    hot = F.broadcast(heaviest.limit(MAX_HOT_KEYS).selectExpr("_key", f"count DIV {ROWS_PER_SALT} + 1 AS _salts"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, "_key", "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    pieces = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
+    copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return join_on(pieces, copies, ["_key", "_salt", *keys], how).drop("_key", "_salt")
+
+
 def _fits_broadcast(table: DataFrame, rows: int, text_bytes: int = 0) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return rows * len(table.columns) * _BYTES_PER_VALUE + text_bytes <= limit

@@ -1,4 +1,4 @@
-"""Exact ranks, running totals and order statistics without sorting a whole group in one task."""
+"""Exact ranks, running totals and percentiles without sorting a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -72,21 +72,34 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def order_statistics(counts: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
-    """For each group of n values and each named share, the ceil(share * n)-th smallest value.
+def summarise_values(
+    rows: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, Fraction], spread_by: str
+) -> DataFrame:
+    """Each group's number of ``rows`` and of non-null ``values``, their ``mean`` and exact percentiles.
 
-    The input has one row per group and distinct value, an integer from 0 up, with its ``count``. Summing
-    these in wide buckets shows in which bucket each wanted rank lies; only those buckets are then ranked.
+    For n values, each named share gives the ceil(share * n)-th smallest. Values are integers from 0 up.
+    One pass counts them in wide buckets and finds the bucket in which each wanted rank lies; a second
+    pass ranks the distinct values of those buckets only.
     """
-    counts = counts.withColumn("_bucket", F.expr(f"{value} DIV {BLOCK * BLOCK}"))
-    wanted = _locate_ranks(counts.groupBy(*groups, "_bucket").agg(F.sum("count").alias("count")), groups, shares)
-    candidates = join_lookup(counts, wanted, [*groups, "_bucket"], spread_by=value)
-    return (
-        running_total(candidates, [*groups, "_name"], value, "count")
+    rows = rows.selectExpr(*groups, spread_by, f"{value} AS _value", f"{value} DIV {BLOCK * BLOCK} AS _bucket")
+    buckets = materialize(
+        rows.groupBy(*groups, "_bucket").agg(F.expr("count(*) AS count"), F.expr("sum(double(_value)) AS total"))
+    )
+    totals = buckets.groupBy(*groups).agg(
+        F.expr("sum(count) AS rows"),
+        F.expr("sum(IF(_bucket IS NULL, 0, count)) AS values"),
+        F.expr("sum(total) / sum(IF(_bucket IS NULL, NULL, count)) AS mean"),
+    )
+    wanted = _locate_ranks(buckets.where("_bucket IS NOT NULL"), groups, shares)
+    candidates = join_lookup(rows, wanted, [*groups, "_bucket"], spread_by)
+    distinct_values = candidates.groupBy(*groups, "_name", "_rank", "_value").count()
+    percentiles = (
+        running_total(distinct_values, [*groups, "_name"], "_value", "count")
         .where("running_total >= _rank")
         .groupBy(*groups)
-        .agg(*[F.min(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in shares])
+        .agg(*[F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in shares])
     )
+    return join_on(totals, percentiles, groups, "left")
 
 
 def _locate_ranks(buckets: DataFrame, groups: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:

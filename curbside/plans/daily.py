@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.times import time_literal
+from curbside.functions.times import as_utc, time_literal
 from curbside.plans.warehouse import Warehouse
 from curbside.quality.checks import audit_rows, check_results, run_figures
 from curbside.quality.cleaning import fold_records, loadable
@@ -28,6 +28,26 @@ from curbside.storage.scratch import cached
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Run:
+    """One pull. Later runs have higher ids, and ``now`` is the time that stands in for the clock.
+
+    A ``lookback`` starts that long before the cursor, to catch late requests and changes to recent ones.
+    Giving ``after`` sets the saved cursor aside, for a first run or to rewind.
+    """
+
+    run_id: int
+    now: datetime
+    lookback: timedelta = timedelta(0)
+    after: datetime | None = None
+
+    def cursor(self, warehouse: Warehouse) -> datetime:
+        """The whole UTC second after which this run's new records begin."""
+        if self.after:
+            return as_utc(self.after).replace(microsecond=0)
+        return warehouse.cursor.resolve(self.run_id, self.now)
+
+
 @dataclass(frozen=True)
 class RunSummary:
     """A run's row of the audit table."""
@@ -40,42 +60,28 @@ class RunSummary:
     cursor_after: datetime | None
 
 
-def run_daily(
-    warehouse: Warehouse,
-    source: DataFrame,
-    run_id: int,
-    now: datetime,
-    lookback: timedelta = timedelta(0),
-    row_limit: int | None = None,
-) -> RunSummary:
+def run_daily(warehouse: Warehouse, source: DataFrame, run: Run, row_limit: int | None = None) -> RunSummary:
     """Load the records of a source table, shaped like ``raw_requests``, that were created after the cursor.
 
-    A ``lookback`` starts that much earlier, to catch late requests and changes to recent ones.
     A ``row_limit`` takes only the oldest of the new records and leaves the rest to the next run.
     """
-    cursor = warehouse.cursor.resolve(run_id, now)
-    pulled = from_table(pull_after(source, cursor, row_limit, lookback))
-    received = pulled.withColumns({"run_id": F.lit(run_id).cast("bigint"), "received_at": time_literal(now)})
-    return _load_pull(warehouse, as_json(received), run_id, cursor)
+    cursor = run.cursor(warehouse)
+    pulled = from_table(pull_after(source, cursor, row_limit, run.lookback))
+    received = pulled.withColumns({"run_id": F.lit(run.run_id).cast("bigint"), "received_at": time_literal(run.now)})
+    return _load_pull(warehouse, as_json(received), run.run_id, cursor)
 
 
 def run_daily_from_remote(
-    warehouse: Warehouse,
-    source: PageSource,
-    run_id: int,
-    now: datetime,
-    lookback: timedelta = timedelta(0),
-    page_size: int = PAGE_SIZE,
-    max_pages: int = MAX_PAGES,
+    warehouse: Warehouse, source: PageSource, run: Run, page_size: int = PAGE_SIZE, max_pages: int = MAX_PAGES
 ) -> RunSummary:
     """Load what the remote source has after the cursor, up to the page limit."""
-    cursor = warehouse.cursor.resolve(run_id, now)
-    fetch = fetch_pages(warehouse.spark, source, run_id, now, cursor - lookback, page_size, max_pages)
+    cursor = run.cursor(warehouse)
+    fetch = fetch_pages(warehouse.spark, source, run.run_id, run.now, cursor - run.lookback, page_size, max_pages)
     # A pull that was cut short may have split its last second, so the next one takes that second again.
     hold_back = timedelta(seconds=0 if fetch.complete else 1)
-    summary = _load_pull(warehouse, unpack_whole_records(fetch.pages), run_id, cursor, hold_back)
+    summary = _load_pull(warehouse, unpack_whole_records(fetch.pages), run.run_id, cursor, hold_back)
     if not fetch.complete and summary.cursor_after == cursor:
-        log.warning("Run %s ended at a bad page or at the page limit before it got past %s.", run_id, cursor)
+        log.warning("Run %s ended at a bad page or at the page limit before it got past %s.", run.run_id, cursor)
     return summary
 
 

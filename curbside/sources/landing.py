@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbside.schema import ARRIVAL, FIELDS, TEXT_RECORD
 from curbside.storage import files
+from curbside.storage.outputs import appending
 
 _LINE_SCHEMA = f"page_id bigint, position bigint, received_at string, record struct<{TEXT_RECORD}>"
 _FOLDER_SCHEMA = "ingest_date date, run_id bigint"
@@ -41,7 +42,7 @@ def land(records: DataFrame, folder: str, runs: Sequence[int] | None = None) ->
     if _run_folders(spark, folder, runs):
         records = records.join(read_landing(spark, folder, runs), list(ARRIVAL), "left_anti")
     lines = records.selectExpr(_LINE, "to_date(received_at) AS ingest_date", "run_id")
-    lines.write.mode("append").partitionBy("ingest_date", "run_id").text(folder)
+    appending(lines).partitionBy("ingest_date", "run_id").text(folder)
 
 
 def read_landing(spark: SparkSession, folder: str, runs: Sequence[int] | None = None) -> DataFrame:

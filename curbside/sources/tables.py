@@ -8,6 +8,9 @@ from curbside.storage import files
 # A larger backlog is taken in several micro-batches, so that a failure costs only one of them.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# By default Spark makes no input split smaller than this.
+_SMALLEST_SPLIT = 4 * 1024**2
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -19,14 +22,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The option that bounds a file stream's micro-batches: by files if a number is given, else by size."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream in which each of its files arrives once."""
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     path = table_path(data_dir, name)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern; braces make a pattern that matches just this file.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**pace).parquet(path)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(files_per_batch)).parquet(path)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +63,7 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     the pages are spread over them, with each run's kept together so that landing writes few files.
     """
     pages = read_table(spark, data_dir, "api_pages")
-    if _fills_cores(pages):
+    if _fills_cores(spark, table_path(data_dir, "api_pages")):
         return pages
     return pages.repartitionByRange(spark.sparkContext.defaultParallelism, "run_id", "page_id")
 
@@ -64,10 +71,10 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pages(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The source's responses as a stream, spread over the cores unless the batches are large."""
     pages = stream_table(spark, data_dir, "api_pages", files_per_batch)
-    if not files_per_batch and _fills_cores(read_table(spark, data_dir, "api_pages")):
+    if not files_per_batch and _fills_cores(spark, table_path(data_dir, "api_pages")):
         return pages
     return pages.repartition(spark.sparkContext.defaultParallelism, "page_id")
 
 
-def _fills_cores(scan: DataFrame) -> bool:
-    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+def _fills_cores(spark: SparkSession, path: str) -> bool:
+    return files.total_size(spark, path) >= spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT

@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones and markers; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

@@ -1,10 +1,11 @@
 """Job outputs: those that are replaced as a whole, and those that grow run by run."""
 
+import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,6 +87,15 @@ class Output:
         return [folder for folder in folders if folder != current]
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder, and is safe to use after a job was killed there.
+
+    Such a job leaves its finished tasks' files under ``_temporary/<attempt>``, and the next job with the
+    same attempt number would publish them along with its own. So each write takes a number of its own.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+
+
 def append_by_run(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Add rows to a Parquet folder partitioned by run and return the whole folder.
 
@@ -98,5 +108,5 @@ def append_by_run(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFram
         rows, runs = materialize_measured(rows, F.min("run_id").alias("first"), F.max("run_id").alias("last"))
         same_runs = reader.parquet(folder).where(F.col("run_id").between(runs["first"], runs["last"]))
         rows = rows.join(same_runs, ["run_id", *keys], "left_anti").select(*rows.columns)
-    rows.write.mode("append").partitionBy("run_id").parquet(folder)
+    appending(rows).partitionBy("run_id").parquet(folder)
     return reader.parquet(folder).select(*rows.columns)

@@ -1,5 +1,6 @@
 """The command line, from a first load to the export."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,17 @@ def test_a_stream_starts_from_adopted_data(spark, run, data_dir, tmp_path):
     assert "total_requests" in run("summary", tmp_path)
 
 
+@pytest.mark.parametrize("command", ["load-pages", "stream-pages"])
+def test_saved_responses_load_in_the_order_of_their_days(run, tmp_path, command):
+    (tmp_path / "saved").mkdir()
+    for day, status in [("2024_05_16", "Closed"), ("2024_05_15", "Open")]:
+        record = {"unique_key": "1", "created_date": "2024-05-14T10:00:00.000", "status": status}
+        (tmp_path / "saved" / f"requests_{day}.json").write_text(json.dumps([record], indent=2))
+    run(command, tmp_path / "warehouse", "--files", tmp_path / "saved")
+    stored = run("sql", tmp_path / "warehouse", "SELECT status, loaded_at FROM service_requests")
+    assert "|Closed|2024-05-15 00:00:00|" in stored
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, data_dir, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == list(all_queries())
     run("query", "top_agencies", "--data", data_dir, "--output", tmp_path / "result")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from curbside.plans import daily
-from curbside.plans.daily import load_pages, run_daily, run_daily_from_remote
+from curbside.plans.daily import Run, load_pages, run_daily, run_daily_from_remote
 from curbside.plans.recovery import quarantine_landed, rebuild_table
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
@@ -59,7 +59,7 @@ def statuses(warehouse):
 
 
 def test_a_first_run_loads_the_last_day_despite_a_failed_check(spark, warehouse, source):
-    summary = run_daily(warehouse, source, 1, NOW)
+    summary = run_daily(warehouse, source, Run(1, NOW))
 
     assert astuple(summary) == (1, 4, 2, 0, "FAIL", at("2024-04-22 09:00"))
     assert rows_of(warehouse.audit.read()) == [astuple(summary)]
@@ -79,12 +79,12 @@ def test_repeating_a_run_changes_nothing(spark, warehouse, source):
         records = [read_landing(spark, warehouse.landing), quarantine_landed(warehouse)]
         return [sorted(rows_of(rows), key=repr) for rows in stored + records], warehouse.cursor.saved()
 
-    first, before = run_daily(warehouse, source, 1, NOW), state()
-    assert (run_daily(warehouse, source, 1, NOW), state()) == (first, before)
+    first, before = run_daily(warehouse, source, Run(1, NOW)), state()
+    assert (run_daily(warehouse, source, Run(1, NOW)), state()) == (first, before)
 
 
 def test_an_empty_pull_still_reports_but_saves_no_cursor(warehouse, source):
-    summary = run_daily(warehouse, source, 1, NOW + timedelta(days=9))
+    summary = run_daily(warehouse, source, Run(1, NOW + timedelta(days=9)))
     assert astuple(summary) == (1, 0, 0, 0, "FAIL", NOW + timedelta(days=8))
     assert metrics_csv(warehouse) == [CSV_HEADER]
     assert warehouse.cursor.saved() is None
@@ -93,20 +93,27 @@ def test_an_empty_pull_still_reports_but_saves_no_cursor(warehouse, source):
 def test_a_run_that_dies_before_its_reports_saves_no_cursor(warehouse, source, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(daily, "publish_table", lambda *_: 1 / 0)
-        run_daily(warehouse, source, 1, NOW)
+        run_daily(warehouse, source, Run(1, NOW))
     assert warehouse.cursor.saved() is None
-    assert run_daily(warehouse, source, 2, NOW).upserted_rows == 2 == warehouse.table.read().count()
+    assert run_daily(warehouse, source, Run(2, NOW)).upserted_rows == 2 == warehouse.table.read().count()
 
 
 def test_only_a_lookback_catches_a_late_change(spark, warehouse, source):
-    first = run_daily(warehouse, source, 1, NOW)
+    first = run_daily(warehouse, source, Run(1, NOW))
     change = frame(spark, "raw_requests", [raw(6, 2, "2", "2024-04-21T12:00:00.000", status="Closed")])
-    assert run_daily(warehouse, source.unionByName(change), 2, NOW + timedelta(days=1)).upserted_rows == 0
-    third = run_daily(warehouse, change, 3, NOW + timedelta(days=2), lookback=timedelta(hours=21, seconds=1))
+    assert run_daily(warehouse, source.unionByName(change), Run(2, NOW + timedelta(days=1))).upserted_rows == 0
+    third = run_daily(warehouse, change, Run(3, NOW + timedelta(days=2), lookback=timedelta(hours=21, seconds=1)))
     assert_same_rows(statuses(warehouse), [(2, "Closed", NOW), (3, "Closed", NOW)])
     assert third.cursor_after == first.cursor_after
 
 
+def test_a_rewind_and_a_row_limit_catch_up_step_by_step(warehouse, source):
+    warehouse.cursor.save(0, "2024-04-22T10:30:00Z")
+    first = run_daily(warehouse, source, Run(1, NOW, after=at("2024-04-01 00:00-04:00")), row_limit=2)
+    second = run_daily(warehouse, source, Run(2, NOW), row_limit=1)
+    assert (first.pulled_rows, second.pulled_rows, warehouse.table.read().count()) == (2, 2, 3)
+
+
 def test_capped_runs_from_the_remote_source_lose_no_ties(warehouse):
     records = [{"unique_key": key, "created_date": f"2024-04-22T10:00:0{key // 3}.000"} for key in range(8)]
 
@@ -114,7 +121,8 @@ def test_capped_runs_from_the_remote_source_lose_no_ties(warehouse):
         newer = [record for record in records if datetime.fromisoformat(record["created_date"]) > page.after]
         return json.dumps({"results": newer[(page.number - 1) * page.size :][: page.size]})
 
-    summaries = [run_daily_from_remote(warehouse, source, run, NOW, page_size=2, max_pages=2) for run in range(1, 5)]
+    runs = [Run(run_id, NOW) for run_id in range(1, 5)]
+    summaries = [run_daily_from_remote(warehouse, source, run, page_size=2, max_pages=2) for run in runs]
     assert [summary.pulled_rows for summary in summaries] == [4, 4, 2, 0]
     assert warehouse.table.read().count() == len(records)
 

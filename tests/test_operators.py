@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import accumulate
@@ -9,7 +10,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.operators import components, ordering, packing
+from curbside.operators import components, joins, ordering, packing
 from curbside.operators.joins import join_lookup
 from curbside.storage.scratch import local_table
 from tests import brute_force
@@ -59,20 +60,22 @@ def test_running_totals(spark, monkeypatch):
     assert_same_rows(ordering.running_total(table, ["name"], "position", "weight"), expected)
 
 
-def test_order_statistics(spark, no_broadcast, monkeypatch):
+def test_exact_percentiles(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK", 4)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     draw = random.Random(6)
     sizes = {None: 301, "a": 10, "b": 1}
     values = {group: [draw.choice([0, 17, draw.randrange(90)]) for _ in range(size)] for group, size in sizes.items()}
-    rows = [(group, value) for group in values for value in values[group]]
-    table = local_table(spark, rows, "name string, value bigint").groupBy("name", "value").count()
+    rows = [*[(group, value) for group in values for value in [*values[group], None]], ("none", None)]
+    table = local_table(spark, rows, "name string, value bigint").withColumn("row", F.col("value") * 31)
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
-    ranked = ordering.order_statistics(table, ["name"], "value", shares)
-    expected = [
-        (group, *[sorted(items)[math.ceil(share * len(items)) - 1] for share in shares.values()])
-        for group, items in values.items()
-    ]
-    assert_same_rows(ranked, expected)
+
+    def summary(items):
+        ranked = [sorted(items)[math.ceil(share * len(items)) - 1] for share in shares.values()]
+        return len(items) + 1, len(items), sum(items) / len(items), *ranked
+
+    expected = [*[(group, *summary(items)) for group, items in values.items()], ("none", 1, 0, *[None] * 5)]
+    assert_same_rows(ordering.summarise_values(table, ["name"], "value", shares, spread_by="row"), expected)
 
 
 def test_a_small_lookup_is_broadcast(spark, settings):
@@ -81,10 +84,11 @@ def test_a_small_lookup_is_broadcast(spark, settings):
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, spark.range(3).toDF("key"), ["key"], spread_by="id"))
 
 
-def test_a_large_lookup_splits_a_hot_key(spark, no_broadcast):
+def test_a_large_lookup_splits_a_hot_key(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
     rows = spark.range(20_000).selectExpr("id", "IF(id < 19000, NULL, id) AS key")
     lookup = spark.sql("VALUES (NULL, 'hot'), (19000L, 'rare'), (-1L, 'unused') AS lookup(key, label)")
     joined = join_lookup(rows, lookup, ["key"], spread_by="id", how="left")
     assert_same_rows(joined.groupBy("label").count(), [("hot", 19_000), ("rare", 1), (None, 999)])
-    assert "Broadcast" not in plan_of(joined)
+    assert re.search(r"SortMergeJoin .*_salt", plan_of(joined))
     assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 7_000

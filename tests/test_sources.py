@@ -15,6 +15,7 @@ from curbside.sources.csv_export import export_csv, read_export
 from curbside.sources.cursor import CursorStore
 from curbside.sources.landing import land, read_landing
 from curbside.sources.page_audit import describe_pages
+from curbside.sources.page_files import read_page_files
 from curbside.sources.pages import unpack_records, unpack_whole_records
 from curbside.sources.pull import pull_after, pull_pages
 from curbside.sources.remote import Endpoint, PageRequest, fetch_pages
@@ -95,6 +96,27 @@ def test_landing_only_adds_what_is_missing(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("ingest_date=2024-05-01/*")) == ["run_id=1", "run_id=2"]
 
 
+def test_landing_ignores_what_a_killed_job_left_behind(spark, tmp_path):
+    leftover = tmp_path / "_temporary/0/task_202405010000_0000_m_000000/ingest_date=2024-05-01/run_id=1"
+    leftover.mkdir(parents=True)
+    (leftover / "part-00000-killed.txt").write_text('{"page_id":1,"position":0,"record":{}}\n')
+    land(unpack_whole_records(frame(spark, "api_pages", [page(1, 1, "[{}]")])), str(tmp_path))
+    assert len(landed_lines(tmp_path)) == 1
+
+
+def test_saved_responses_are_dated_and_numbered_by_their_names(spark, tmp_path):
+    (tmp_path / "requests_2024_05_15.json").write_text("[\n  {}\n]")
+    (tmp_path / "2024-05-16-12.json").write_text("[]")
+    (tmp_path / "notes.txt").write_text("not a page")
+    assert_same_rows(
+        read_page_files(spark, str(tmp_path)),
+        [(0, 20240515000000, at("2024-05-15"), "[\n  {}\n]"), (12, 20240516000000, at("2024-05-16"), "[]")],
+    )
+    (tmp_path / "latest.json").write_text("[]")
+    with pytest.raises(Exception, match="latest.json"):
+        read_page_files(spark, str(tmp_path)).collect()
+
+
 def test_the_cursor_defaults_to_a_day_ago_and_a_repeated_run_finds_the_same_one(spark, tmp_path):
     store, now = CursorStore(spark, str(tmp_path)), at("2024-05-02 11:00:00.7")
     assert store.resolve(5, now) == at("2024-05-01 11:00")
