@@ -5,7 +5,7 @@ period are then certainly connected, so they are merged by a plain aggregation,
 on these merged rows. An address with millions of requests costs no more than a quiet one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import has_location, is_open
@@ -97,22 +97,34 @@ def cluster_incidents(
 
 
 def _links(spots: DataFrame, gap_hours: int) -> DataFrame:
-    """The linked pairs of spots, each once.
+    """The linked pairs of spots.
 
     A spot visits the tiles that its surroundings reach into, in its own period and the next: three on
     average. A tile has at most 64 spots of a type and period, so the work per spot is bounded.
     """
-    rows = spots.selectExpr("complaint_type", "struct(node, cell_row, cell_column, period, first, last) AS spot")
-    hosts = rows.withColumn("period", F.col("spot.period"))
-    visitors = rows.withColumn("period", F.expr("explode(array(spot.period, spot.period + 1))"))
-    for axis in ("row", "column"):
-        before, own, after = (F.shiftright(F.col(f"spot.cell_{axis}") + step, _TILE_BITS) for step in (-1, 0, 1))
-        hosts = hosts.withColumn(f"tile_{axis}", own)
-        visitors = visitors.withColumn(f"tile_{axis}", F.explode(F.sequence(before, after)))
+
+    def tiles_around(cell: str) -> Column:
+        return F.explode(F.sequence(_tile(F.col(cell) - 1), _tile(F.col(cell) + 1)))
+
+    spot = F.struct("node", "cell_row", "cell_column", "period", "first", "last")
+    # A hash sorts far faster than its four columns. The conditions below don't rely on it.
+    own_tile = F.xxhash64("complaint_type", "period", _tile("cell_row"), _tile("cell_column"))
+    visited_tile = F.xxhash64("complaint_type", "visited_period", "tile_row", "tile_column")
+    hosts = spots.select(own_tile.alias("tile"), "complaint_type", spot.alias("host"))
+    visitors = (
+        spots.withColumn("visited_period", F.expr("explode(array(period, period + 1))"))
+        .withColumn("tile_row", tiles_around("cell_row"))
+        .withColumn("tile_column", tiles_around("cell_column"))
+        .select(visited_tile.alias("tile"), "complaint_type", spot.alias("visitor"))
+    )
     return (
-        visitors.join(hosts.withColumnRenamed("spot", "host"), ["period", "tile_row", "tile_column", "complaint_type"])
-        .where("abs(spot.cell_row - host.cell_row) <= 1 AND abs(spot.cell_column - host.cell_column) <= 1")
-        .where("spot.period < host.period OR spot.node < host.node")
-        .where(f"host.first <= spot.last + INTERVAL {gap_hours} HOURS")
-        .selectExpr("spot.node AS a", "host.node AS b")
+        visitors.join(hosts, ["tile", "complaint_type"])
+        .where("abs(host.cell_row - visitor.cell_row) <= 1 AND abs(host.cell_column - visitor.cell_column) <= 1")
+        .where("host.period = visitor.period + 1 OR (host.period = visitor.period AND host.node > visitor.node)")
+        .where(f"host.first <= visitor.last + INTERVAL {gap_hours} HOURS")
+        .selectExpr("visitor.node AS a", "host.node AS b")
     )
+
+
+def _tile(cell: Column | str) -> Column:
+    return F.shiftright(cell, _TILE_BITS)

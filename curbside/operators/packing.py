@@ -25,43 +25,53 @@ BLOCK = 2**20
 FAN_IN = 16
 
 _STEPS = "pack_limit bigint, part bigint, weight bigint, upper bigint, target bigint, packs bigint"
-_ENTRIES = "pack_limit bigint, part bigint, weight bigint, lacking bigint, packs bigint"
+_ENTRIES = "pack_limit bigint, part bigint, lacking bigint, packs bigint"
+_PIECES = "pack_limit bigint, pack bigint, first bigint, last bigint, weight bigint"
 
 # Ship the task code with the job, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def pack_in_order(items: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """Give each item ``(position, weight)`` its ``pack``, counted from 1, for every ``pack_limit``.
+    """Pack items ``(position, weight)`` for every ``pack_limit``.
 
     Positions are distinct integers and weights are positive. A pack takes items in ascending position
-    until its weight is at least the limit.
+    until its weight is at least the limit. Returns each ``pack``, counted from 1, with its ``first`` and
+    ``last`` position and its ``weight``.
     """
     items, extent = materialize_measured(items, F.expr("min(position) AS first"), F.expr("max(position) AS last"))
     first, last = extent["first"] or 0, extent["last"] or 0
-    # A single item is the smallest summary: it closes a pack that lacks no more than its weight.
-    steps = items.withColumn("pack_limit", F.explode(F.lit(list(limits)).cast("array<bigint>"))).selectExpr(
-        "pack_limit",
-        f"position - {first}L AS part",
-        "weight",
-        "weight AS upper",
-        "weight + pack_limit AS target",
-        "1L AS packs",
+    leaves = _in_blocks(items.select((F.col("position") - first).alias("part"), "weight"), BLOCK).groupBy("block")
+
+    def summarise_leaf(rows: pa.Table) -> pa.Table:
+        return pa.concat_tables([_Block.of_items(rows, limit).summary() for limit in limits])
+
+    def cut_leaf(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        return pa.concat_tables([_Block.of_items(rows, one["pack_limit"]).cut(one) for one in entries.to_pylist()])
+
+    entries = _entry_states(leaves.applyInArrow(summarise_leaf, _STEPS), last_part=(last - first) // BLOCK)
+    pieces = leaves.cogroup(entries.groupBy("part")).applyInArrow(cut_leaf, _PIECES)
+    return pieces.groupBy("pack_limit", "pack").agg(
+        (F.min("first") + first).alias("first"), (F.max("last") + first).alias("last"), F.sum("weight").alias("weight")
     )
 
-    levels, last_part = [], last - first
-    while not levels or last_part:
-        width = FAN_IN if levels else BLOCK
-        blocks = steps.withColumn("block", F.expr(f"part DIV {width}")).groupBy("pack_limit", "block")
-        levels.append(blocks)
-        steps = blocks.applyInArrow(lambda rows: _Block(rows).summary(), _STEPS)
-        last_part //= width
 
-    entries = levels.pop().applyInArrow(lambda rows: _Block(rows).entries(), _ENTRIES)
-    for blocks in reversed(levels):
-        entered = blocks.cogroup(entries.groupBy("pack_limit", "part"))
-        entries = entered.applyInArrow(lambda rows, entry: _Block(rows).entries(entry.to_pylist()[0]), _ENTRIES)
-    return entries.selectExpr("pack_limit", f"part + {first}L AS position", "weight", "packs + 1 AS pack")
+def _entry_states(steps: DataFrame, last_part: int) -> DataFrame:
+    """For each of the summarised parts: what the open pack is ``lacking`` and how many ``packs`` came before."""
+    blocks = _in_blocks(steps, FAN_IN).groupBy("pack_limit", "block")
+    if last_part < FAN_IN:
+        return blocks.applyInArrow(lambda rows: _Block(rows).entries(), _ENTRIES)
+    above = _entry_states(blocks.applyInArrow(lambda rows: _Block(rows).summary(), _STEPS), last_part // FAN_IN)
+    entered = blocks.cogroup(above.groupBy("pack_limit", "part"))
+    return entered.applyInArrow(lambda rows, entry: _Block(rows).entries(*entry.to_pylist()), _ENTRIES)
+
+
+def _in_blocks(parts: DataFrame, width: int) -> DataFrame:
+    return parts.withColumn("block", F.expr(f"part DIV {width}"))
+
+
+def _table(**columns: np.ndarray | int) -> pa.Table:
+    return pa.table(list(np.broadcast_arrays(*columns.values())), names=list(columns))
 
 
 class _Block:
@@ -81,6 +91,12 @@ class _Block:
         # The step that applies after each one; past the last if the open pack reaches beyond the block.
         self.following = np.searchsorted(self.upper, self.target)
 
+    @classmethod
+    def of_items(cls, items: pa.Table, limit: int) -> "_Block":
+        """A single item is a part with one step: it closes a pack that lacks no more than its weight."""
+        column = {name: items[name].to_numpy() for name in items.column_names}
+        return cls(_table(**column, pack_limit=limit, upper=column["weight"], target=column["weight"] + limit, packs=1))
+
     def summary(self) -> pa.Table:
         """The steps of the block as a whole. They are chained until each leads out, doubling the stride."""
         target, packs, following = self.target.copy(), self.packs.copy(), self.following.copy()
@@ -93,9 +109,8 @@ class _Block:
         possible = np.searchsorted(self.upper, self.limit) + 1
         differs = (np.diff(target[:possible]) != 0) | (np.diff(packs[:possible]) != 0)
         kept = np.flatnonzero(np.append(differs, True))
-        return self._table(
-            part=self.number, weight=self.weights.sum(), upper=self.upper[kept], target=target[kept], packs=packs[kept]
-        )
+        whole = {"pack_limit": self.limit, "part": self.number, "weight": self.weights.sum()}
+        return _table(**whole, upper=self.upper[kept], target=target[kept], packs=packs[kept])
 
     def entries(self, entry: dict | None = None) -> pa.Table:
         """The state on entering each part, given that on entering the block; by default nothing came before."""
@@ -107,9 +122,12 @@ class _Block:
         targets = np.append(lacking, self.target[path])
         closed = np.append(closed_before, self.packs[path]).cumsum()
         open_pack = np.searchsorted(targets, self.starts, side="right")
-        return self._table(
-            part=self.parts, weight=self.weights, lacking=targets[open_pack] - self.starts, packs=closed[open_pack]
-        )
-
-    def _table(self, **columns: np.ndarray | int) -> pa.Table:
-        return pa.table(list(np.broadcast_arrays(self.limit, *columns.values())), names=["pack_limit", *columns])
+        lacking = targets[open_pack] - self.starts
+        return _table(pack_limit=self.limit, part=self.parts, lacking=lacking, packs=closed[open_pack])
+
+    def cut(self, entry: dict) -> pa.Table:
+        """For a block of items: the piece of each pack that lies in it."""
+        closed, opens = np.unique(self.entries(entry)["packs"].to_numpy(), return_index=True)
+        first, last = np.minimum.reduceat(self.parts, opens), np.maximum.reduceat(self.parts, opens)
+        weight = np.add.reduceat(self.weights, opens)
+        return _table(pack_limit=self.limit, pack=closed + 1, first=first, last=last, weight=weight)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import time_literal
-from curbside.plans.daily import load_pages, run_daily
+from curbside.plans.daily import Run, load_pages, run_daily
 from curbside.plans.recovery import rebuild_table
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse, warehouse_from
@@ -34,7 +34,7 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return local_table(spark, [], _RUN_RESULT)
     warehouse = warehouse_from(spark, data_dir)
     warehouse.cursor.save(run.run_id - 1, run.cursor_text)
-    summary = run_daily(warehouse, read_raw(spark, data_dir), run.run_id, run.started_at)
+    summary = run_daily(warehouse, read_raw(spark, data_dir), Run(run.run_id, run.started_at))
     return warehouse.reports.read("metrics").withColumns(
         {
             "pulled_rows": F.lit(summary.pulled_rows).cast("bigint"),

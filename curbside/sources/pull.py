@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.parsing import parse_time
-from curbside.functions.times import period_number, period_start, time_literal
+from curbside.functions.times import as_utc, date_literal, period_number, period_start, time_literal
+from curbside.operators.filters import filter_computed
 from curbside.operators.ordering import number_rows, running_total
 from curbside.operators.packing import pack_in_order
 from curbside.storage.scratch import cached
@@ -26,16 +27,12 @@ def pull_after(
     whole second, so records left behind in it would be skipped for good. A ``lookback`` adds the records
     of that long before the cursor; they don't count towards the limit, or a pull might never advance.
     """
-    timed = source.withColumn("created_at", parse_time("created_date"))
-    pulled = timed.where(_created_after(cursor and cursor - lookback))
-    if row_limit is None:
-        return pulled
-
-    second = period_number("created_at")
-    per_second = timed.where(_created_after(cursor)).groupBy(second.alias("second")).count()
-    at_limit = running_total(per_second, [], "second", "count").where(F.col("running_total") >= row_limit)
-    last_second = at_limit.agg(F.min("second")).first()[0]
-    return pulled if last_second is None else pulled.where(second <= last_second)
+    last_second = None
+    if row_limit is not None:
+        per_second = _created_between(source, cursor).groupBy(period_number("created_at").alias("second")).count()
+        at_limit = running_total(per_second, [], "second", "count").where(F.col("running_total") >= row_limit)
+        last_second = at_limit.agg(period_start("min(second)")).first()[0]
+    return _created_between(source, cursor and cursor - lookback, last_second)
 
 
 def pull_pages(
@@ -50,16 +47,29 @@ def pull_pages(
 def plan_catch_up(history: DataFrame, row_limits: Sequence[int]) -> DataFrame:
     """Plan a backfill as a chain of capped pulls, each starting where the last ended; one plan per limit."""
     seconds = history.groupBy(period_number("created_date").alias("position")).agg(F.count("*").alias("weight"))
-    return (
-        pack_in_order(seconds, row_limits)
-        .groupBy(F.col("pack_limit").cast("int").alias("row_limit"), F.col("pack").alias("pull_number"))
-        .agg(
-            period_start("min(position)").alias("first_second"),
-            period_start("max(position)").alias("last_second"),
-            F.sum("weight").alias("requests"),
-        )
+    return pack_in_order(seconds, row_limits).select(
+        F.col("pack_limit").cast("int").alias("row_limit"),
+        F.col("pack").alias("pull_number"),
+        period_start("first").alias("first_second"),
+        period_start("last").alias("last_second"),
+        F.col("weight").alias("requests"),
     )
 
 
-def _created_after(moment: datetime | None) -> Column:
-    return F.col("created_at") > time_literal(moment) if moment else F.col("created_at").isNotNull()
+def _created_between(source: DataFrame, after: datetime | None, last_second: datetime | None = None) -> DataFrame:
+    """The records with a readable ``created_at`` after a moment and up to the end of a second, as far as given."""
+    created = F.col("created_at")
+    wanted = created > time_literal(after) if after else created.isNotNull()
+    if last_second:
+        wanted &= created < time_literal(last_second) + timedelta(seconds=1)
+    candidates = source.where(_may_be_after(after)) if after else source
+    return filter_computed(candidates.withColumn("created_at", parse_time("created_date")), wanted)
+
+
+def _may_be_after(moment: datetime) -> Column:
+    """A test on the bare text, which a Parquet scan can apply and which spares parsing old records.
+
+    No zone moves a time by a whole day, so text that starts with a date before the moment's eve is too old.
+    """
+    eve = F.date_sub(date_literal(as_utc(moment).date()), 1).cast("string")
+    return (F.col("created_date") >= eve) | (F.col("created_date") < "0")

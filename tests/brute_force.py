@@ -85,10 +85,9 @@ def depots(requests: list[dict]) -> list[tuple]:
 
 
 def packs(items: dict[int, int], limit: int) -> list[tuple]:
-    result, pack, weight = [], 1, 0
+    filled = []
     for position in sorted(items):
-        result.append((limit, position, items[position], pack))
-        weight += items[position]
-        if weight >= limit:
-            pack, weight = pack + 1, 0
-    return result
+        if not filled or sum(filled[-1].values()) >= limit:
+            filled.append({})
+        filled[-1][position] = items[position]
+    return [(limit, number, min(pack), max(pack), sum(pack.values())) for number, pack in enumerate(filled, 1)]

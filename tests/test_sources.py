@@ -145,6 +145,13 @@ def test_a_capped_pull_takes_the_oldest_records_and_whole_seconds(spark, no_broa
     )
 
 
+def test_a_pull_finds_records_whose_text_looks_older_than_the_cursor(spark):
+    newer = ["2024-04-21T00:02-23:59", "\t2024-04-23", "\u30002024-04-23"]
+    older = ["2024-04-20T23:59-23:59", " 2024-01-01", "2024-04-22T10:00+10:00"]
+    source = frame(spark, "raw_requests", [raw(0, 1, None, text) for text in newer + older])
+    assert_same_rows(pull_after(source, at("2024-04-22")).select("created_date"), [(text,) for text in newer])
+
+
 def test_a_lookback_does_not_use_up_the_row_limit(spark):
     source = frame(spark, "raw_requests", [raw(hour, 1, None, f"2024-04-22T0{hour}:00") for hour in range(10)])
     pulled = pull_after(source, at("2024-04-22 05:00"), row_limit=2, lookback=timedelta(hours=3))
