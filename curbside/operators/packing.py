@@ -7,6 +7,10 @@ this block closes ``packs`` packs and the next one is full at ``target``", both
 block's start. Summaries of neighbouring blocks combine into one of the same form. They are combined
 up a tree, and the true entry state is then handed back down, like a parallel prefix sum.
 
+For example, with a limit of 5, a block of weights 2, 4, 1 has two steps. Lacking up to 2, it closes a pack
+with the first item and another with the last, and the next is full at 12. Lacking more, it closes one pack
+with the second item, and the next is full at 11.
+
 A task holds one block of ``BLOCK`` positions, or ``FAN_IN`` summaries of at most ``limit`` steps each.
 """
 

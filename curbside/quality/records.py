@@ -16,9 +16,9 @@ def find_bad_records(records: DataFrame) -> DataFrame:
 
     ``dropped`` tells the two kinds apart: a bad borough alone doesn't keep a record from loading.
     """
-    typed = type_records(records.withColumn("sent", F.struct(*FIELDS)), CHECKED_FIELDS).withColumn(
-        "place", F.when(is_loadable(), F.struct("page_id", "position"))
-    )
+    typed = type_records(records.withColumn("sent", F.struct(*FIELDS)), CHECKED_FIELDS)
+    # Only a loadable record has a place from which it can supersede another, or be superseded.
+    typed = typed.withColumn("place", F.when(is_loadable(), F.struct("page_id", "position")))
     repeated = (
         typed.groupBy(*WITHIN_RUN)
         .agg(F.max("place").alias("kept_place"), F.count("place").alias("copies"))
@@ -29,9 +29,8 @@ def find_bad_records(records: DataFrame) -> DataFrame:
         "bad_created_date": F.expr("created_date IS NULL"),
         "superseded": F.expr("place < kept_place"),
     }
-    judged = join_lookup(typed, repeated, WITHIN_RUN, spread_by="struct(page_id, position)", how="left").withColumn(
-        "reasons", names_where({**drops, "bad_borough": has_bad_borough()})
-    )
+    judged = join_lookup(typed, repeated, WITHIN_RUN, spread_by="struct(page_id, position)", how="left")
+    judged = judged.withColumn("reasons", names_where({**drops, "bad_borough": has_bad_borough()}))
     dropped = F.arrays_overlap("reasons", F.lit(list(drops))).alias("dropped")
     return filter_computed(judged, F.size("reasons") > 0).select(*ARRIVAL, "reasons", dropped, "sent.*")
 

@@ -8,7 +8,7 @@ starts at its midnight (20240515000000). A file with another name fails the job
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.sources.tables import batch_limit
+from curbside.sources.tables import stream_options
 
 # Groups: year, month, day and page number.
 _NAME = r"^.*(\d{4})[-_](\d\d)[-_](\d\d)(?:[-_](\d{1,9}))?\.json$"
@@ -22,7 +22,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same pages as a stream in which each file arrives once."""
-    reader = spark.readStream.options(**_OPTIONS, **batch_limit(files_per_batch))
+    reader = spark.readStream.options(**_OPTIONS, **stream_options(files_per_batch))
     return _as_pages(reader.text(folder, wholetext=True))
 
 

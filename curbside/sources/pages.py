@@ -2,16 +2,18 @@
 
 A page's record list is its body if that is a list, or else the first of the members ``results``,
 ``data`` and ``rows`` that is one. The objects in that list are its records. Anything else, a corrupt
-body included, has no records and never stops a job.
+body included, has no records.
 
-Bodies are parsed into a ``VARIANT``, which may take up to 128 MiB. Spark's parser has three habits that
-would lose or invent records, and this module works around each:
+Bodies are parsed into a ``VARIANT``. Spark's parser has some habits that would lose or invent records,
+and this module works around each:
 
 * It stops after the first complete value. So the body is parsed inside a list that ends in a mark,
   and is valid only if that mark comes out as the second element.
 * It respells numbers, ``40.70`` as ``40.7``. So numbers are turned into marked strings before
   parsing and get their own spelling back afterwards.
 * It rejects a whole page in which one object repeats a member. So the session is told to allow that.
+* It treats a page that takes over 128 MiB like a corrupt one. So a huge body that doesn't parse is the one
+  thing that fails the job.
 """
 
 from collections.abc import Callable
@@ -27,6 +29,9 @@ ENVELOPES = ("results", "data", "rows")
 # Every object can be cast to this type, and nothing else can.
 ANY_OBJECT = "struct< >"
 
+# From this size on, a body may be too large for the parser.
+HUGE_BODY_BYTES = 64 * 1024**2
+
 _LIST_PATHS = {"list": "$[0]", **{member: f"$[0].{member}" for member in ENVELOPES}}
 
 # Unicode reserves these two non-characters for use inside a program, so no source sends them.
@@ -45,7 +50,9 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     document = F.expr(f"""try_parse_json(concat('[', body, ',"{_MARK}"]'))""")
-    shape = F.when(~F.try_variant_get("document", "$[1]", "string").eqNullSafe(_MARK), "invalid")
+    too_large = F.expr("raise_error(concat('Page ', page_id, ' is too large to parse; fetch smaller pages.'))")
+    invalid = F.when(F.octet_length("body") >= HUGE_BODY_BYTES, too_large).otherwise("invalid")
+    shape = F.when(~F.try_variant_get("document", "$[1]", "string").eqNullSafe(_MARK), invalid)
     for name in _LIST_PATHS:
         shape = shape.when(_elements(name, ANY_OBJECT).isNotNull(), name)
     return pages.withColumn("document", document).withColumn("shape", shape.otherwise("no_list"))

@@ -22,9 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The option that bounds a file stream's micro-batches: by files if a number is given, else by size."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+def stream_options(files_per_batch: int | None) -> dict[str, int | str]:
+    """The options of a file stream. Its micro-batches are bounded by files if a number is given, else by size."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    # By default Spark skips a file that turns up with a time more than a week before that of the newest.
+    return {**limit, "maxFileAge": "36500d"}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern; braces make a pattern that matches just this file.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(files_per_batch)).parquet(path)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**stream_options(files_per_batch)).parquet(path)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize("spread", [1, 7, 3_000])
-def test_packing(spark, monkeypatch, spread):
+def test_packing(spark, no_broadcast, monkeypatch, spread):
     monkeypatch.setattr(packing, "BLOCK", 8)
     monkeypatch.setattr(packing, "FAN_IN", 5)
     draw = random.Random(spread)

@@ -3,15 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from curbside.catalog import all_queries
 from curbside.quality.cleaning import clean_batches, fold_records, loadable_records
 from curbside.sources.landing import from_table
 from curbside.sources.pages import unpack_whole_records
+from curbside.sources.pull import pull_after
 from curbside.sources.tables import read_raw, read_staged, read_table, table_path
 from curbside.storage.requests import RequestTable, staged_changes
-from tests.support import plan_of
+from tests.support import at, plan_of
 
 
 @pytest.fixture
@@ -46,6 +46,11 @@ def test_the_report_window_reaches_the_scan(spark, folder):
     assert re.search(r"DataFilters: \[.*created_date#\d+ >= (Reused)?Subquery", plan)
 
 
+def test_the_cursor_reaches_the_scan_of_the_source(spark, folder):
+    plan = plan_of(pull_after(read_raw(spark, folder), at("2024-05-02 10:00")))
+    assert "PushedFilters: [Or(GreaterThanOrEqual(created_date,2024-05-01)" in plan
+
+
 def test_unpacking_pages_needs_no_shuffle_and_no_python(spark, folder):
     plan = plan_of(unpack_whole_records(read_table(spark, folder, "api_pages")))
     assert "Exchange" not in plan and "Python" not in plan
@@ -68,6 +73,6 @@ def test_reading_the_table_does_not_shuffle_its_untouched_rows(spark, folder, se
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     table = RequestTable(spark, str(tmp_path)).create(adopt=table_path(folder, "service_requests"))
     table.upsert(read_staged(spark, folder))
-    plan = plan_of(table.read().select("status", F.col("loaded_at")))
+    plan = plan_of(table.read().select("status", "loaded_at"))
     assert re.search(r"BroadcastHashJoin .* LeftAnti", plan) and "SortMergeJoin" not in plan
     assert "descriptor:" not in plan

@@ -87,6 +87,13 @@ def test_a_full_size_page_unpacks(spark):
     assert rows_of(totals) == [(50_000, sum(range(50_000)))]
 
 
+def test_a_huge_page_is_never_dropped_in_silence(spark, monkeypatch):
+    monkeypatch.setattr("curbside.sources.pages.HUGE_BODY_BYTES", 8)
+    assert unpack_records(pages_of(spark, ["[{}, {}, {}]", "[{}", None])).count() == 3
+    with pytest.raises(Exception, match="Page 0 is too large"):
+        unpack_records(pages_of(spark, ["[{}, {}, {}"])).count()
+
+
 def test_landing_only_adds_what_is_missing(spark, tmp_path):
     first, second = page(1, 1, "[{}, {}]"), page(2, 1, "[{}]")
     same_day = {**first, "page_id": 3, "run_id": 2}

@@ -1,6 +1,8 @@
 """A stream's result must not depend on how its input is cut, ordered, interrupted or replayed."""
 
+import os
 import random
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -38,6 +40,9 @@ def run_roughly(spark, tmp_path, table, job):
                 path.unlink()
         for piece in pieces:
             pq.write_table(arrow_table(table, rows[piece::PIECES]), inbox / f"{piece}.parquet")
+            # Each piece bears a time a month before that of the last, as a file restored from a backup would.
+            written = datetime(2024, 12 - piece, 1).timestamp()
+            os.utime(inbox / f"{piece}.parquet", (written, written))
         result = job(stream_table(spark, str(inbox.parent), table, files_per_batch=1), str(folder))
     return result
 
