@@ -117,7 +117,7 @@ def _summary(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
-    """Run Spark SQL on service_requests, landed_records, quality_checks, run_audit and the five reports."""
+    """Run Spark SQL on service_requests, landed_records, quality_checks, run_audit, reports and chart data."""
     warehouse.register_views()
     _deliver(warehouse.spark.sql(options.statement), options)
 

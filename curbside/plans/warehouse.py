@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from curbside.reports.publish import REPORTS
+from curbside.reports.publish import REPORTS, read_chart_data
 from curbside.sources.cursor import CursorStore
 from curbside.sources.landing import read_landing
 from curbside.sources.tables import table_path
@@ -35,7 +35,7 @@ class Warehouse:
         views |= {name: output.read() for name, output in figures.items() if output.exists()}
         if self.reports.exists():
             published = self.reports.current()
-            views |= {name: published.read(name) for name in REPORTS}
+            views |= {name: published.read(name) for name in REPORTS} | read_chart_data(published)
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
         return list(views)

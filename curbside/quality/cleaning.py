@@ -27,13 +27,6 @@ WITHIN_RUN = (KEY, "run_id")
 ACROSS_RUNS = (KEY,)
 
 
-def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Bring any frame to the twelve text fields: missing ones become null, and others go unless kept."""
-    present = set(rows.columns)
-    texts = [(F.col(name) if name in present else F.lit(None)).cast("string").alias(name) for name in FIELDS]
-    return rows.select(*keep, *texts)
-
-
 def type_records(records: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     """Strip the given text fields and read keys, times and numbers; unreadable values become null."""
     return records.withColumns({name: PARSERS.get(name, strip)(name) for name in fields})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.parsing import parse_time, strip
 from curbside.functions.times import as_utc, floor_time, seconds_text, time_literal
-from curbside.storage.journal import Journal
+from curbside.storage.journal import NumberedRecords
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -48,16 +48,16 @@ class CursorStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._journal = Journal(spark, folder)
+        self._runs = NumberedRecords(spark, folder)
 
     def last_run(self) -> int | None:
         """The highest run that has saved a cursor."""
-        return max(self._journal.numbers(), default=None)
+        return max(self._runs.numbers(), default=None)
 
     def saved(self, before_run: int | None = None) -> str | None:
         """The text of the latest cursor, or of the latest one that an earlier run left."""
-        record = self._journal.latest(below=before_run)
-        return record["cursor"] if record else None
+        runs = [run for run in self._runs.numbers() if before_run is None or run < before_run]
+        return self._runs.read(runs[-1])["cursor"] if runs else None
 
     def resolve(self, run_id: int, now: datetime | None = None) -> datetime | None:
         """The second after which the given run pulls. Without ``now`` there is no default."""
@@ -70,8 +70,8 @@ class CursorStore:
 
     def save(self, run_id: int, cursor: str | None, **figures: int) -> None:
         """Save a run's cursor together with its figures, unless the run has finished before."""
-        if not self._journal.has(run_id):
-            self._journal.add(run_id, {"cursor": cursor, **figures})
+        if not self._runs.has(run_id):
+            self._runs.add(run_id, {"cursor": cursor, **figures})
 
     def log(self, *figures: str) -> DataFrame:
         """One row per finished run, with the named figures and its ``saved_cursor``."""

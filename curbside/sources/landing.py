@@ -23,9 +23,17 @@ _LINE = """concat(
 ) AS value"""
 
 
+def conform(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bring any frame to the twelve text fields: missing ones become null, and others go unless kept."""
+    present = set(rows.columns)
+    texts = [f"CAST({name if name in present else 'NULL'} AS STRING) AS {name}" for name in FIELDS]
+    return rows.selectExpr(*keep, *texts)
+
+
 def from_table(raw: DataFrame) -> DataFrame:
     """Give the rows of ``raw_requests`` the arrival columns of records from pages; each run is one page."""
-    return raw.selectExpr("run_id", "run_id AS page_id", "record_id AS position", "landed_at AS received_at", *FIELDS)
+    arrived = raw.selectExpr("*", "run_id AS page_id", "record_id AS position", "landed_at AS received_at")
+    return conform(arrived, keep=[*ARRIVAL, "received_at"])
 
 
 def as_json(records: DataFrame) -> DataFrame:

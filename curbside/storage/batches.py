@@ -31,8 +31,8 @@ class BatchTable:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, unless this is a replay of it, and return them as stored."""
         last_batch, parts = self._state()
-        if batch_id < last_batch:
-            raise ValueError(f"{self.folder} is ahead of the stream; it was filled from another checkpoint.")
+        if batch_id not in (last_batch, last_batch + 1):
+            raise ValueError(f"{self.folder} is out of step with the stream; it belongs to another checkpoint.")
         if batch_id == last_batch:
             # Spark updates a stream's state only as its batch is computed.
             rows.write.format("noop").mode("append").save()

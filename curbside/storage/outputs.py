@@ -48,7 +48,7 @@ class Output:
         self._journal = Journal(spark, f"{folder}/_commits")
 
     def exists(self) -> bool:
-        return bool(self._journal.numbers())
+        return not self._journal.is_empty()
 
     def current(self) -> Edition:
         """The latest complete edition. It stays readable when a later one replaces it."""

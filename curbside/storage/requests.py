@@ -46,7 +46,7 @@ class RequestTable:
         ``adopt`` names Parquet data with the table's columns and one row per key. It becomes the first
         base where it lies: it is not copied and never changed.
         """
-        if not self._journal.numbers():
+        if self._journal.is_empty():
             self._journal.add(0, asdict(TableState(adopted=adopt)))
         return self
 

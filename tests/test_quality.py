@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from curbside.quality.checks import audit_rows, check_results, run_figures
-from curbside.quality.cleaning import clean_batches, conform, fold_records, loadable, type_records
+from curbside.quality.cleaning import clean_batches, fold_records, loadable, type_records
 from curbside.quality.labels import map_label_variants, measure_mix_drift
 from curbside.quality.records import find_bad_records, find_repeated_keys, reconcile
 from curbside.quality.table_audit import write_audit
 from curbside.schema import FIELD_TYPES, FIELDS
+from curbside.sources.landing import conform
 from curbside.sources.pages import unpack_records
 from curbside.storage.outputs import Output
 from tests.odd_tables import odd_tables

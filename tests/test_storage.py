@@ -140,6 +140,15 @@ def test_reports_from_the_last_weeks_equal_those_from_the_whole_table(spark, tmp
     assert_reports_are_right()
 
 
+def test_a_reader_sees_what_another_writer_commits_later(spark, tmp_path):
+    reader, writer = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    assert reader.latest() is None
+    for commits, last in [(1, 0), (3, 3)]:
+        for _ in range(commits):
+            writer.add(writer.next_number(), {})
+        assert reader.latest() == {"number": last}
+
+
 def test_of_two_racing_writers_the_second_fails(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     with pytest.raises(FileExistsError), output.new_edition():
@@ -179,8 +188,9 @@ def test_a_batch_table_takes_each_batch_once_across_compactions(spark, tmp_path,
     for batch_id in [0, 1, 1, 2, 2, 3]:
         assert rows_of(table.append(batch_id, spark.sql(f"SELECT {10**batch_id}L AS total"))) == [(10**batch_id,)]
     assert rows_of(table.read()) == [(1111,)]
-    with pytest.raises(ValueError, match="another checkpoint"):
-        table.append(0, spark.sql("SELECT 1L AS total"))
+    for stray_batch in (0, 5):
+        with pytest.raises(ValueError, match="another checkpoint"):
+            table.append(stray_batch, spark.sql("SELECT 1L AS total"))
 
 
 def test_status_counts_follow_the_table_and_ignore_a_repeated_run(spark, table, data_dir, tmp_path):
