@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import floor_time
-from curbside.schema import FIELDS
+from curbside.schema import FIELDS, KEY
 from curbside.sources import page_audit
 from curbside.sources.csv_export import export_csv, read_export
 from curbside.sources.cursor import resolve_cursors
 from curbside.sources.landing import land, read_landing
 from curbside.sources.pages import unpack_whole_records
 from curbside.sources.pull import MAX_PAGES, PAGE_SIZE, plan_catch_up, pull_pages
-from curbside.sources.tables import read_pages, read_raw, read_requests, read_runs
+from curbside.sources.tables import fills_cores, read_pages, read_raw, read_requests, read_runs
 from curbside.storage.outputs import Output
 from curbside.storage.scratch import new_folder
 
@@ -54,6 +54,10 @@ def catch_up_pull_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_requests_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored table as CSV and return what is read back."""
+    requests = read_requests(spark, data_dir)
+    if not fills_cores(spark, data_dir, "service_requests"):
+        # Writing a row as text costs several times as much as shuffling it.
+        requests = requests.repartition(spark.sparkContext.defaultParallelism, KEY)
     export = Output(spark, new_folder(spark, "export"))
-    export_csv(read_requests(spark, data_dir), export)
+    export_csv(requests, export)
     return read_export(export)

@@ -65,7 +65,7 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     the pages are spread over them, with each run's kept together so that landing writes few files.
     """
     pages = read_table(spark, data_dir, "api_pages")
-    if _fills_cores(spark, table_path(data_dir, "api_pages")):
+    if fills_cores(spark, data_dir, "api_pages"):
         return pages
     return pages.repartitionByRange(spark.sparkContext.defaultParallelism, "run_id", "page_id")
 
@@ -73,10 +73,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pages(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The source's responses as a stream, spread over the cores unless the batches are large."""
     pages = stream_table(spark, data_dir, "api_pages", files_per_batch)
-    if not files_per_batch and _fills_cores(spark, table_path(data_dir, "api_pages")):
+    if not files_per_batch and fills_cores(spark, data_dir, "api_pages"):
         return pages
     return pages.repartition(spark.sparkContext.defaultParallelism, "page_id")
 
 
-def _fills_cores(spark: SparkSession, path: str) -> bool:
-    return files.total_size(spark, path) >= spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT
+def fills_cores(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is large enough for its scan to keep every core busy."""
+    size = files.total_size(spark, table_path(data_dir, name))
+    return size >= spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT

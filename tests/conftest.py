@@ -9,10 +9,10 @@ from tests.support import NO_BROADCAST
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session in a zone with daylight saving time, which no result may depend on. Tasks get two attempts."""
     session = (
         session_builder("curbside tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "4")
