@@ -39,6 +39,23 @@ def test_a_day_is_loaded_inspected_compacted_and_exported(run, data_dir, tmp_pat
     assert list(Path(run("export", folder, "--output", tmp_path / "export").strip()).glob("*.csv"))
 
 
+def test_a_day_is_pulled_from_a_url_and_can_be_rebuilt(run, tmp_path, monkeypatch):
+    # The record and the token are made up for the test, and a file answers in place of the source.
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up-token")
+    response, folder = tmp_path / "response.json", tmp_path / "warehouse"
+    response.write_text(json.dumps({"results": [{"unique_key": "1", "created_date": "2024-05-14T10:00:00.000"}]}))
+    assert "upserted_rows=1 " in run("daily", folder, "--url", response.as_uri(), "--now", "2024-05-15")
+
+    run("rebuild", folder)
+    (metrics,) = Path(run("publish", folder).strip()).glob("*/*.csv")
+    assert metrics.read_text().splitlines()[1:] == ["2024-05-14,1,0,0"]
+
+
+def test_staged_batches_are_loaded_once(run, data_dir, tmp_path):
+    log = run("load-staged", tmp_path, "--data", data_dir)
+    assert "saved_cursor" in log and run("load-staged", tmp_path, "--data", data_dir) == log
+
+
 def test_a_stream_starts_from_adopted_data(spark, run, data_dir, tmp_path):
     run("stream-staged", tmp_path, "--data", data_dir, "--adopt", table_path(data_dir, "service_requests"))
     assert_matches_specification(Warehouse(spark, str(tmp_path)).table.read(), "stream_upsert", data_dir)
