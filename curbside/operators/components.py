@@ -51,13 +51,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk.append(batch)
         edges += batch.num_rows
         if edges >= CHUNK_EDGES:
-            yield _local_roots(pa.Table.from_batches(chunk))
+            yield local_roots(pa.Table.from_batches(chunk))
             chunk, edges = [], 0
     if edges:
-        yield _local_roots(pa.Table.from_batches(chunk))
+        yield local_roots(pa.Table.from_batches(chunk))
 
 
-def _local_roots(edges: pa.Table) -> pa.RecordBatch:
+def local_roots(edges: pa.Table) -> pa.RecordBatch:
     """For each node of these edges, the connected node with the lowest priority: union-find on arrays."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     priorities, first_seen, index = np.unique(ends * _SCRAMBLE, return_index=True, return_inverse=True)
