@@ -124,7 +124,8 @@ def _over_suspects(work: Callable[[str], object], result_type: str, otherwise: C
     """Apply ``work`` to the texts that hold a secret's shape or anything encoded; one automaton clears the rest."""
 
     def apply(texts: pa.Array) -> list:
-        suspects = pc.if_else(pc.match_substring_regex(texts, _WORTH_A_LOOK), texts, None).cast(pa.large_binary())
-        return [raw and work(raw.decode(errors="replace")) for raw in suspects.to_pylist()]
+        suspect = pc.match_substring_regex(texts, _WORTH_A_LOOK)
+        results = (work(raw.decode(errors="replace")) for raw in texts.filter(suspect).cast(pa.large_binary()).to_pylist())
+        return [next(results) if is_suspect else None for is_suspect in suspect.to_pylist()]
 
     return F.coalesce(per_row(apply, result_type)("text"), otherwise)
