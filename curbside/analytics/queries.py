@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.analytics import estimates, incidents, places, trends, workload
-from curbside.sources.tables import read_requests
+from curbside.sources.tables import read_recent_requests, read_requests
 from curbside.storage.outputs import Output
 from curbside.storage.scratch import new_folder
 
@@ -40,7 +40,7 @@ def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five complaint types that rose or fell most in each borough this week."""
-    return trends.weekly_movers(read_requests(spark, data_dir))
+    return trends.weekly_movers(read_recent_requests(spark, data_dir, days=14))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def replay_metrics(requests: DataFrame, staged: DataFrame, days: int = REPORT_DA
 class StatusCounts:
     """A stored count of requests per day and status. Only its first use counts the table itself.
 
-    Each count is stored with the last run that moved it, so applying a run twice changes nothing.
+    The counted runs are stored with the counts, so applying a run twice changes nothing. A run that comes
+    after a later one changes what that one replaced, so then the table is counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -72,27 +73,26 @@ class StatusCounts:
 
     def read(self) -> DataFrame:
         """The ``count`` of each ``request_date`` and ``status`` that has requests."""
-        return self._output.read("counts").where("count > 0").drop("last_run")
+        return self._output.read("counts").where("count > 0")
 
     def apply(self, requests: DataFrame, staged: DataFrame) -> DataFrame:
         """Apply the runs that are not counted yet, and return how each of them moved the counts.
 
         ``requests`` is the table as it was before any of the ``staged`` runs.
         """
-        deltas = status_deltas(requests, staged)
-        if self._output.exists():
-            before = self._output.read("counts")
-            counted_through = before.agg(F.max("last_run")).scalar()
-            deltas = deltas.where(counted_through.isNull() | (F.col("run_id") > counted_through))
+        counted = set(self._output.current().notes["runs"]) if self._output.exists() else set()
+        fresh = set(staged.agg(F.collect_set("run_id")).first()[0]) - counted
+        deltas, is_fresh = status_deltas(requests, staged), F.col("run_id").isin(sorted(fresh))
+        if counted and max(counted) <= min(fresh, default=max(counted)):
+            before, deltas = self._output.read("counts"), deltas.where(is_fresh)
         else:
             before = requests.groupBy(request_date(), "status").count()
 
         # The counts so far open the ledger, as rows without a run.
-        opening = before.withColumnRenamed("count", "delta")
-        entries = deltas.withColumn("last_run", F.col("run_id")).unionByName(opening, allowMissingColumns=True)
+        entries = deltas.unionByName(before.withColumnRenamed("count", "delta"), allowMissingColumns=True)
         in_run_order = Window.partitionBy("request_date", "status").orderBy(F.asc_nulls_first("run_id"))
         with self._output.new_edition() as edition:
             ledger = edition.write(entries.withColumn("count_after", F.sum("delta").over(in_run_order)), "ledger")
-            totals = [F.sum("delta").alias("count"), F.max("last_run").alias("last_run")]
-            edition.write(ledger.groupBy("request_date", "status").agg(*totals), "counts")
-        return ledger.where("run_id IS NOT NULL").drop("last_run")
+            edition.write(ledger.groupBy("request_date", "status").agg(F.sum("delta").alias("count")), "counts")
+            edition.notes["runs"] = sorted(counted | fresh)
+        return ledger.where(is_fresh)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from curbside.functions.rules import differing_fields, names_where
 from curbside.functions.times import time_literal
+from curbside.operators.joins import broadcast_if_small
 from curbside.operators.ordering import keep_last
 from curbside.schema import FIELDS, KEY, VALUE_FIELDS
+from curbside.storage.scratch import materialize_measured
 
 
 def as_content(fields: Sequence[str] = VALUE_FIELDS) -> Column:
@@ -72,12 +74,18 @@ def change_feed(requests: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def version_history(requests: DataFrame, staged: DataFrame) -> DataFrame:
-    """Every version of every request with the period in which it was current; re-sends start none."""
+    """Every version of every request with the period in which it was current; re-sends start none.
+
+    Only the staged keys are put in order. Any other stored row is version 1 as it stands.
+    """
     order = _in_run_order()
+    keys, measured = materialize_measured(staged.select(KEY).distinct())
+    keys = broadcast_if_small(keys, measured["rows"])
+    stored = requests.selectExpr(*FIELDS, "loaded_at AS valid_from")
     return (
         staged.selectExpr(*FIELDS, "run_id", "staged_at AS valid_from")
         .distinct()
-        .unionByName(requests.selectExpr(*FIELDS, "loaded_at AS valid_from"), allowMissingColumns=True)
+        .unionByName(stored.join(keys, KEY, "left_semi"), allowMissingColumns=True)
         .select(KEY, "run_id", "valid_from", as_content())
         .withColumn("previous", F.lag("content").over(order))
         .where("NOT content <=> previous")
@@ -89,6 +97,7 @@ def version_history(requests: DataFrame, staged: DataFrame) -> DataFrame:
             "valid_from",
             F.lead("valid_from").over(order).alias("valid_to"),
         )
+        .unionByName(stored.join(keys, KEY, "left_anti").withColumn("version", F.lit(1)), allowMissingColumns=True)
     )
 
 

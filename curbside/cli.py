@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from curbside.catalog import all_queries
 from curbside.functions.times import as_utc
 from curbside.plans.daily import Run, load_pages, run_daily, run_daily_from_remote
-from curbside.plans.recovery import quarantine_landed, rebuild_table
+from curbside.plans.recovery import quarantine_landed, rebuild_table, replay_quarantine
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
-from curbside.reports.publish import publish_table
+from curbside.reports.plain_sql import report_statements
+from curbside.reports.publish import METRICS_CSV, publish_table
 from curbside.session import session_builder
 from curbside.sources.csv_export import export_csv
 from curbside.sources.page_files import read_page_files, stream_page_files
@@ -51,9 +52,10 @@ def _daily(warehouse: Warehouse, options: Namespace) -> None:
     run = Run(run_id, now, timedelta(days=options.lookback_days), options.after)
     if options.url:
         source = Endpoint(options.url, os.environ.get(TOKEN_VARIABLE))
-        run_daily_from_remote(warehouse, source, run, options.page_size, options.max_pages)
+        audit = run_daily_from_remote(warehouse, source, run, options.page_size, options.max_pages)
     else:
-        run_daily(warehouse, read_raw(warehouse.spark, options.data), run, options.row_limit)
+        audit = run_daily(warehouse, read_raw(warehouse.spark, options.data), run, options.row_limit)
+    print(*(f"{name}={value}" for name, value in vars(audit).items()))
     _summary(warehouse, options)
 
 
@@ -71,7 +73,7 @@ def _stream_pages(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _load_staged(warehouse: Warehouse, options: Namespace) -> None:
-    """Load cleaned batches, resuming after the last finished run."""
+    """Load the cleaned batches of the runs that haven't finished yet."""
     load_staged(warehouse, read_staged(warehouse.spark, options.data))
     run_log(warehouse).orderBy("run_id", ascending=False).show()
 
@@ -93,31 +95,35 @@ def _quarantine(warehouse: Warehouse, options: Namespace) -> None:
     quarantine.selectExpr("explode(reasons) AS reason").groupBy("reason").count().show()
 
 
+def _replay(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the quarantined records that mended rules can read, and count all by their outcome."""
+    replay_quarantine(warehouse).groupBy("outcome").count().show()
+
+
+def _name(warehouse: Warehouse, options: Namespace) -> None:
+    """Give the table a name in the catalog, and print the daily reports as SQL on that name."""
+    warehouse.table.expose(options.table_name)
+    print(*(f"-- {name}{statement};" for name, statement in report_statements(options.table_name).items()), sep="\n")
+
+
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
     """Fold all waiting runs into the table's base."""
     warehouse.table.compact()
 
 
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
-    """Publish the reports from the table as it is, and print their folder."""
+    """Publish the reports from the table as it is, and print the path of the metrics CSV."""
     publish_table(warehouse.table.snapshot(), warehouse.reports)
-    print(warehouse.reports.current().path)
+    print(f"{warehouse.reports.folder}/{METRICS_CSV}")
 
 
 def _summary(warehouse: Warehouse, options: Namespace) -> None:
-    """Show the latest run, the checks that it failed and the published metrics."""
-    latest = warehouse.audit.read().orderBy("run_id", ascending=False).first() if warehouse.audit.exists() else None
-    if latest:
-        print(*(f"{name}={value}" for name, value in latest.asDict().items()))
-        warehouse.quality.read().where(f"run_id = {latest.run_id} AND NOT passed").show()
-    if warehouse.reports.exists():
-        published = warehouse.reports.current()
-        published.read("metrics").orderBy("request_date", ascending=False).show()
-        print(f"Reports: {published.path}")
+    """Show the summary of the latest load, batch or stream: its verdict, failed checks and metrics."""
+    warehouse.summaries.latest().show(truncate=False)
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
-    """Run Spark SQL on service_requests, landed_records, quality_checks, run_audit, reports and chart data."""
+    """Run Spark SQL on service_requests, landed_records, daily_summary, quality_checks, run_audit and reports."""
     warehouse.register_views()
     _deliver(warehouse.spark.sql(options.statement), options)
 
@@ -162,6 +168,8 @@ def _parser() -> ArgumentParser:
     job("stream-staged", _stream_staged, reads="staged_requests").add_argument("--files-per-batch", type=int)
     job("rebuild", _rebuild)
     job("quarantine", _quarantine).add_argument("--run-id", type=int, nargs="+", help="default: all landed runs")
+    job("replay", _replay)
+    job("name", _name).add_argument("table_name", help="a name such as city.service_requests")
     job("compact", _compact)
     job("publish", _publish)
     job("summary", _summary)

@@ -72,9 +72,11 @@ def parse_key(name: str) -> Column:
 def parse_time(name: str) -> Column:
     """Read an ISO 8601 date or date and time as zoneless UTC; text without a zone is UTC already.
 
-    The offset is subtracted here because a cast to ``TIMESTAMP_NTZ`` silently ignores it.
+    The offset is subtracted here because a cast to ``TIMESTAMP_NTZ`` silently ignores it. A time that the
+    offset takes outside the years 1 to 9999 is unreadable.
     """
     text = F.col(name)
     local = F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
     offset = F.lpad(F.regexp_extract(text, _TIME, 2), len("+00:00"), "+00:00").cast("interval hour to minute")
-    return F.when(text.rlike(_USUAL_TIME), text.try_cast("timestamp_ntz")).when(text.rlike(_TIME), local - offset)
+    is_readable = text.rlike(_TIME) & F.year(local - offset).between(1, 9999)
+    return F.when(text.rlike(_USUAL_TIME), text.try_cast("timestamp_ntz")).when(is_readable, local - offset)

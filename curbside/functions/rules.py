@@ -80,6 +80,16 @@ def subject() -> Column:
     return F.substring_index("descriptor", ":", 1)
 
 
+def notes() -> Column:
+    """The rest of a descriptor after its subject; empty if there is none."""
+    return F.substr(F.col("descriptor"), F.length(subject()) + 2)
+
+
+def words_of(*texts: str) -> Column:
+    """The runs of letters in the named columns, of which null ones have none."""
+    return F.regexp_extract_all(F.concat_ws(" ", *texts), F.lit(r"\p{L}+"), 0)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
     # Removing a placeholder is compiled with the rest of its stage, which array_compact is not.

@@ -22,6 +22,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def go_back(moment: datetime, span: timedelta) -> datetime:
+    """The UTC time that long before a moment, or the earliest there is."""
+    return as_utc(moment) - min(span, as_utc(moment) - datetime.min)
+
+
 def monday_of(day: date) -> date:
     """The first day of the week that a day lies in."""
     return day - timedelta(days=day.weekday())

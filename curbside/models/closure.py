@@ -1,19 +1,20 @@
 """Predicting at intake how long a request will stay open.
 
-Both models are linear in hashed categories, so their size is fixed and scoring needs no join. They are
-fitted to one weighted row per combination of categories, not to the requests themselves.
+Both models are linear in hashed categories and in the hashed words of the whole descriptor, so their size is
+fixed and scoring needs no join. They are fitted to one weighted row per distinct combination of these.
 """
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import is_open, is_resolved, subject
+from curbside.functions.rules import is_open, is_resolved, subject, words_of
 from curbside.functions.times import hours_between
 from curbside.models.holdout import PREDICTIONS, is_training, report_quality, saved_copy
 from curbside.operators.calendar import latest_time
@@ -22,12 +23,13 @@ from curbside.storage.outputs import Output
 from curbside.storage.scratch import materialize_measured
 
 SLOW_HOURS = 72
-HASHED_FEATURES = 2**15
+HASHED_CATEGORIES, HASHED_WORDS = 2**15, 2**12
 ITERATIONS = 20
 SCORE_BINS = 10_000
 
 # What is known at intake.
-FEATURES = ("complaint_type", "subject", "agency", "borough")
+CATEGORIES = ("complaint_type", "subject", "agency", "borough")
+FEATURES = (*CATEGORIES, "descriptor")
 
 # The penalty is as strong as this many requests, which keeps rare categories near the average.
 _PRIOR_REQUESTS = 1.0
@@ -97,7 +99,14 @@ def _with_features(requests: DataFrame) -> DataFrame:
 
 
 def _hash(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES).transform(rows)
+    """Add ``features``. A descriptor's words weigh as much together as one category, however many they are."""
+    steps = [
+        FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=HASHED_CATEGORIES),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=HASHED_WORDS),
+        Normalizer(inputCol="word_counts", outputCol="word_shares", p=1.0),
+        VectorAssembler(inputCols=["categories", "word_shares"], outputCol="features"),
+    ]
+    return PipelineModel(steps).transform(rows.withColumn("words", words_of("descriptor")))
 
 
 def _prepare(cells: DataFrame) -> tuple[DataFrame, dict]:

@@ -1,7 +1,7 @@
 """Forecasting each borough's daily number of requests.
 
-Spark reduces the table to one count per borough and day of a fixed window; the fit is on those counts.
-It uses medians throughout, so that storm days and days lost in loading don't carry into the forecast.
+Spark reduces the table to one count per borough and day; the fit is on all those counts, weighted by age.
+It uses medians, so that storm days and days lost in loading don't carry into the forecast.
 """
 
 from datetime import date, timedelta
@@ -10,15 +10,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import has_valid_borough, request_date
+from curbside.functions.rules import has_valid_borough
 from curbside.models.holdout import PREDICTIONS, report_quality
 from curbside.schema import BOROUGHS
 from curbside.storage.outputs import Output
 from curbside.storage.scratch import local_table
 
 HORIZON_DAYS = 14
-HISTORY_WEEKS = 12
+# A week counts half as much as the one so many weeks after it. Growth is measured over the same span.
+HALF_LIFE_WEEKS = 6
 
+# Keeps the growth since a stray date of centuries ago from overflowing.
+_MAX_LOG_GROWTH = 50
 _SCHEMA = "borough string, request_date date, actual_requests bigint, forecast_requests double, last_week bigint"
 
 
@@ -27,9 +30,7 @@ def forecast_volume(requests: DataFrame, first_day: date, output: Output, horizo
 
     The error is reported together with that of simply repeating the last week.
     """
-    history_days = 7 * HISTORY_WEEKS
-    counts = _daily_counts(requests, first_day - timedelta(history_days), history_days + horizon)
-    history, actual = counts[:, :history_days], counts[:, history_days:]
+    history, actual = _daily_counts(requests, first_day, horizon)
     forecast, last_week = extrapolate(history, horizon), history[:, -7:]
     rows = [
         (borough, first_day + timedelta(day), actual[row, day], forecast[row, day], last_week[row, day % 7])
@@ -53,34 +54,39 @@ def extrapolate(history: np.ndarray, horizon: int) -> np.ndarray:
     weeks = history.sum(axis=0).reshape(-1, 7).astype(float)
     first_week_with_requests = np.flatnonzero(weeks.any(axis=1))[0]
     weeks = weeks[first_week_with_requests:]
-    half = max(len(weeks) // 2, 1)
-
-    growth = _weekly_growth(weeks, lag=half)
     ages = np.arange(len(weeks), 0, -1)
-    next_week = np.median(weeks * growth ** ages[:, np.newaxis], axis=0)
+    # A week without any request is a gap in the data and says nothing about demand.
+    known = weeks.any(axis=1)
+    weights = known * 0.5 ** (np.maximum(ages - ages[known].min(), 0) / HALF_LIFE_WEEKS)
+
+    growth = _weekly_growth(weeks, weights, lag=min(max(len(weeks) // 2, 1), HALF_LIFE_WEEKS))
+    grown = weeks * np.exp(np.minimum(ages * np.log(growth), _MAX_LOG_GROWTH))[:, np.newaxis]
+    next_week = np.array([_weighted_median(weekday, weights) for weekday in grown.T])
     days = np.arange(horizon)
-    city = next_week[days % 7] * growth ** (days // 7)
-    recent = history[:, -7 * half :].sum(axis=1)
-    return np.outer(recent / max(recent.sum(), 1), city)
+    shares = history[:, -weeks.size :] @ np.repeat(weights, 7)
+    return np.outer(shares / shares.sum(), next_week[days % 7] * growth ** (days // 7))
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
 
 
-def _weekly_growth(weeks: np.ndarray, lag: int) -> float:
+def _weekly_growth(weeks: np.ndarray, weights: np.ndarray, lag: int) -> float:
     """The usual factor per week between days ``lag`` weeks apart; 1 without two weeks of such pairs."""
     earlier, later = weeks[:-lag], weeks[lag:]
-    comparable = (earlier > 0) & (later > 0)
+    weights = np.broadcast_to(weights[lag:, np.newaxis], later.shape)
+    comparable = (earlier > 0) & (later > 0) & (weights > 0)
     if comparable.sum() < 2 * 7:
         return 1.0
-    return np.median(later[comparable] / earlier[comparable]) ** (1 / lag)
-
-
-def _daily_counts(requests: DataFrame, start: date, days: int) -> np.ndarray:
-    """The number of requests for each of the five boroughs on each of so many days."""
-    daily = (
-        requests.where(has_valid_borough() & F.to_date("created_date").between(start, start + timedelta(days - 1)))
-        .groupBy("borough", request_date())
-        .count()
-    )
-    counts = np.zeros((len(BOROUGHS), days), dtype=np.int64)
-    for borough, day, count in daily.collect():
-        counts[BOROUGHS.index(borough), (day - start).days] = count
-    return counts
+    return _weighted_median(later[comparable] / earlier[comparable], weights[comparable]) ** (1 / lag)
+
+
+def _daily_counts(requests: DataFrame, first_day: date, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each borough's requests per day: in all the weeks before ``first_day``, and on so many days from it."""
+    day = F.datediff(F.to_date("created_date"), F.lit(first_day))
+    daily = requests.where(has_valid_borough() & (day < horizon)).groupBy("borough", day).count().collect()
+    history_days = -7 * min([-1, *(day // 7 for _, day, _ in daily)])
+    counts = np.zeros((len(BOROUGHS), history_days + horizon), dtype=np.int64)
+    for borough, day, count in daily:
+        counts[BOROUGHS.index(borough), history_days + day] = count
+    return counts[:, :history_days], counts[:, history_days:]

@@ -8,7 +8,7 @@ allows anything, or that has hardly been seen, therefore surprises nobody.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import has_location, is_resolved, subject
+from curbside.functions.rules import has_location, is_resolved, notes, subject
 from curbside.functions.times import hours_between
 from curbside.operators.joins import join_lookup
 from curbside.operators.ordering import number_rows
@@ -22,6 +22,7 @@ CELLS_PER_DEGREE = 64
 ASPECTS = {
     "agency_for_type": ("agency", "type"),
     "type_for_subject": ("type", "subject"),
+    "type_for_notes": ("type", "notes"),
     "borough_for_place": ("borough", "place"),
     "borough_for_zip": ("borough", "zip"),
     "time_of_day_for_type": ("time_of_day", "type"),
@@ -59,6 +60,7 @@ def _observations(requests: DataFrame) -> DataFrame:
         "agency": F.lower("agency"),
         "type": F.lower("complaint_type"),
         "subject": F.lower(subject()),
+        "notes": F.when(notes() != "", F.xxhash64(F.lower(notes()))),
         "borough": F.lower("borough"),
         "zip": F.col("incident_zip"),
         "place": F.when(has_location(), cell),

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.rules import fold_case, subject
+from curbside.functions.rules import fold_case, subject, words_of
 from curbside.models.holdout import MODEL, PREDICTIONS, is_training, report_quality
 from curbside.operators.joins import join_lookup
 from curbside.schema import KEY
@@ -77,5 +77,4 @@ def _cues() -> Column:
         return F.concat(F.lit(f"{kind} "), fold_case(text))
 
     labels = F.array(F.lit("any"), cue("type", "complaint_type"), cue("subject", subject()))
-    words = F.regexp_extract_all(F.concat_ws(" ", *_TEXTS), F.lit(r"\p{L}+"), 0)
-    return F.array_union(F.array_compact(labels), F.transform(words, lambda word: cue("word", word)))
+    return F.array_union(F.array_compact(labels), F.transform(words_of(*_TEXTS), lambda word: cue("word", word)))

@@ -1,11 +1,13 @@
 """The days that a table of requests covers."""
 
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.times import time_literal
+from curbside.functions.times import date_literal, time_literal
+from curbside.schema import DAY
 
 
 def latest_time(requests: DataFrame) -> Column:
@@ -18,27 +20,38 @@ def latest_day(requests: DataFrame) -> Column:
     return requests.selectExpr("to_date(max(created_date))").scalar()
 
 
-def find_latest_day(requests: DataFrame) -> date | None:
-    """Compute the day of the latest request now; None if there is no request."""
-    return requests.selectExpr("to_date(max(created_date))").first()[0]
-
-
 def last_days(requests: DataFrame, days: int) -> DataFrame:
     """The requests of the latest day and of the ``days - 1`` calendar days before it.
 
-    The bare column is compared with a subquery, which is the form that Spark pushes into a Parquet scan.
+    This skips nothing in a scan. To spare reading earlier days, narrow the requests with ``since_day`` first.
     """
     start = requests.selectExpr(f"CAST(date_sub(to_date(max(created_date)), {days - 1}) AS TIMESTAMP_NTZ)")
     return requests.where(F.col("created_date") >= start.scalar())
 
 
 def since_day(requests: DataFrame, day: date | None) -> DataFrame:
-    """The requests made on or after a day; all of them if no day is given."""
+    """The requests made on or after a day; all of them if no day is given.
+
+    Only requests that have ``created_day`` let the scan skip the folders and row groups of earlier days.
+    """
     if day is None:
         return requests
+    if DAY in requests.columns:
+        return requests.where(F.col(DAY) >= date_literal(day))
     return requests.where(F.col("created_date") >= time_literal(datetime.combine(day, time.min)))
 
 
+def search_starts(likely_days: Sequence[date], wanted: int) -> Iterator[date | None]:
+    """Ever earlier days from which to look for the ``wanted`` latest days with requests; None, for all, comes last.
+
+    The first is enough unless some of the sorted ``likely_days`` turn out to be empty.
+    """
+    while wanted <= len(likely_days):
+        yield likely_days[-wanted]
+        wanted *= 4
+    yield None
+
+
 def fill_calendar(daily: DataFrame) -> DataFrame:
     """Add a row of nulls for each ``request_date`` that is missing between the earliest and the latest."""
     days = daily.selectExpr("explode(sequence(min(request_date), max(request_date))) AS request_date")

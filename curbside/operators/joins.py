@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.storage.scratch import materialize, materialize_measured
@@ -19,9 +19,15 @@ MAX_HOT_KEYS = 100_000
 _BYTES_PER_VALUE = 16
 
 
+def fits_broadcast(spark: SparkSession, values: int, text_bytes: int = 0) -> bool:
+    """Whether so many values, with so many bytes of text among them, are within the session's broadcast limit."""
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return values * _BYTES_PER_VALUE + text_bytes <= limit
+
+
 def broadcast_if_small(numbers: DataFrame, rows: int) -> DataFrame:
     """Mark a frame of fixed-width values for broadcasting if it is small, given a bound on its rows."""
-    return F.broadcast(numbers) if _fits_broadcast(numbers, rows) else numbers
+    return F.broadcast(numbers) if fits_broadcast(numbers.sparkSession, rows * len(numbers.columns)) else numbers
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,7 +48,7 @@ def join_lookup(
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind in ("string", "binary")]
     text_bytes = F.expr(f"coalesce(sum({' + '.join(['0L', *texts])}), 0) AS text_bytes")
     lookup, measured = materialize_measured(lookup, text_bytes)
-    if _fits_broadcast(lookup, measured["rows"], measured["text_bytes"]):
+    if fits_broadcast(lookup.sparkSession, measured["rows"] * len(lookup.columns), measured["text_bytes"]):
         return join_on(rows, F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, spread_by, how)
 
@@ -66,8 +72,3 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread
     pieces = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
     copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return join_on(pieces, copies, ["_key", "_salt", *keys], how).drop("_key", "_salt")
-
-
-def _fits_broadcast(table: DataFrame, rows: int, text_bytes: int = 0) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return rows * len(table.columns) * _BYTES_PER_VALUE + text_bytes <= limit

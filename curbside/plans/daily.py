@@ -5,25 +5,26 @@ again. Failed checks are recorded and hold nothing back.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.times import as_utc, time_literal
+from curbside.plans.publishing import publish_load, store
 from curbside.plans.warehouse import Warehouse
 from curbside.quality.checks import audit_rows, check_results, run_figures
 from curbside.quality.cleaning import fold_records, loadable
-from curbside.reports.publish import publish_table
+from curbside.reports.summary import Verdict
 from curbside.session import run_together
 from curbside.sources.cursor import cursor_text
 from curbside.sources.landing import as_json, from_table, land, read_landing
 from curbside.sources.pages import unpack_whole_records
 from curbside.sources.pull import MAX_PAGES, PAGE_SIZE, pull_after
 from curbside.sources.remote import PageSource, fetch_pages
-from curbside.storage.scratch import cached
+from curbside.storage.scratch import cached, local_table
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ class Run:
 
 @dataclass(frozen=True)
 class RunSummary:
-    """A run's row of the audit table."""
+    """A run's row of the audit table. A pull that a bad page ``cut_short`` has failed, whatever it loaded."""
 
     run_id: int
     pulled_rows: int
@@ -58,6 +59,7 @@ class RunSummary:
     future_rows: int
     quality_status: str
     cursor_after: datetime | None
+    cut_short: bool
 
 
 def run_daily(warehouse: Warehouse, source: DataFrame, run: Run, row_limit: int | None = None) -> RunSummary:
@@ -68,73 +70,81 @@ def run_daily(warehouse: Warehouse, source: DataFrame, run: Run, row_limit: int
     cursor = run.cursor(warehouse)
     pulled = from_table(pull_after(source, cursor, row_limit, run.lookback))
     received = pulled.withColumns({"run_id": F.lit(run.run_id).cast("bigint"), "received_at": time_literal(run.now)})
-    return _load_pull(warehouse, as_json(received), run.run_id, cursor)
+    return _load_pull(warehouse, as_json(received), run, cursor)
 
 
 def run_daily_from_remote(
     warehouse: Warehouse, source: PageSource, run: Run, page_size: int = PAGE_SIZE, max_pages: int = MAX_PAGES
 ) -> RunSummary:
-    """Load what the remote source has after the cursor, up to the page limit."""
-    cursor = run.cursor(warehouse)
-    fetch = fetch_pages(warehouse.spark, source, run.run_id, run.now, cursor - run.lookback, page_size, max_pages)
-    # A pull that was cut short may have split its last second, so the next one takes that second again.
-    hold_back = timedelta(seconds=0 if fetch.complete else 1)
-    summary = _load_pull(warehouse, unpack_whole_records(fetch.pages), run.run_id, cursor, hold_back)
-    if not fetch.complete and summary.cursor_after == cursor:
-        log.warning("Run %s ended at a bad page or at the page limit before it got past %s.", run.run_id, cursor)
-    return summary
+    """Load what the remote source has after the cursor, up to the page limit.
+
+    The source may have changed since an earlier attempt at the run, so this one's pages follow that one's.
+    """
+    spark, cursor = warehouse.spark, run.cursor(warehouse)
+    fetch = fetch_pages(spark, source, run.run_id, run.now, cursor, page_size, max_pages, run.lookback)
+    landed_pages = read_landing(spark, warehouse.landing, [run.run_id]).agg(F.max("page_id")).first()[0] or 0
+    pages = fetch.pages.withColumn("page_id", F.col("page_id") + landed_pages)
+    return _load_pull(warehouse, unpack_whole_records(pages), run, cursor, cut_short=not fetch.complete)
 
 
 def load_pages(warehouse: Warehouse, pages: DataFrame) -> list[RunSummary]:
-    """Load all runs among the source's responses in one pass, as if one after the other."""
-    runs = sorted(pages.agg(F.collect_set("run_id")).first()[0])
-    land(unpack_whole_records(pages), warehouse.landing, runs)
-    cursor = warehouse.cursor.resolve(runs[0]) if runs else None
+    """Load all runs among the source's responses, without applying a cursor."""
+    return load_runs(warehouse, unpack_whole_records(pages), run_dates(pages))
+
+
+def load_runs(warehouse: Warehouse, records: DataFrame, runs: Mapping[int, date | None]) -> list[RunSummary]:
+    """Land and load the records of the runs, given with their dates, in one pass and as if one after the other."""
+    land(records, warehouse.landing, list(runs))
+    cursor = warehouse.cursor.resolve(min(runs)) if runs else None
     return _load_landed(warehouse, runs, cursor, next_cursor=F.col("newest_second"))
 
 
-def upsert_and_publish(warehouse: Warehouse, folded: DataFrame) -> None:
-    """Store the loadable rows of ``fold_records`` and refresh the reports from the table."""
-    table = warehouse.table
-    table.commit(table.write(loadable(folded)))
-    table.compact_if_due()
-    publish_table(table.snapshot(), warehouse.reports)
+def run_dates(pages: DataFrame) -> dict[int, date]:
+    """The day on which each run among the responses began to fetch."""
+    return dict(pages.groupBy("run_id").agg(F.to_date(F.min("fetched_at"))).collect())
 
 
 def _load_pull(
-    warehouse: Warehouse, records: DataFrame, run_id: int, cursor: datetime, hold_back: timedelta = timedelta(0)
+    warehouse: Warehouse, records: DataFrame, run: Run, cursor: datetime, cut_short: bool = False
 ) -> RunSummary:
     """Land and load one pull. Whatever a lookback brought in, the cursor never moves back."""
-    land(records, warehouse.landing, [run_id])
-    next_cursor = F.greatest(F.col("newest_second") - hold_back, time_literal(cursor))
-    (summary,) = _load_landed(warehouse, [run_id], cursor, next_cursor)
+    land(records, warehouse.landing, [run.run_id])
+    # A pull that was cut short may have split its last second, so the next one takes that second again.
+    next_cursor = F.greatest(F.col("newest_second") - timedelta(seconds=int(cut_short)), time_literal(cursor))
+    (summary,) = _load_landed(warehouse, {run.run_id: as_utc(run.now).date()}, cursor, next_cursor, cut_short)
     return summary
 
 
 def _load_landed(
-    warehouse: Warehouse, runs: Sequence[int], cursor_before: datetime | None, next_cursor: Column
+    warehouse: Warehouse,
+    runs: Mapping[int, date | None],
+    cursor_before: datetime | None,
+    next_cursor: Column,
+    cut_short: bool = False,
 ) -> list[RunSummary]:
     """Take landed runs through the remaining steps. ``next_cursor`` is worked out from a run's figures."""
     spark = warehouse.spark
     listed_runs = spark.range(1).select(F.explode(F.lit(list(runs)).cast("array<bigint>")).alias("run_id"))
-    with cached(fold_records(read_landing(spark, warehouse.landing, runs))) as folded:
-        figures = run_figures(folded, listed_runs).withColumn("newest_second", next_cursor)
-        summaries, _ = run_together(
-            spark,
-            lambda: _record_checks(warehouse, figures, cursor_before),
-            lambda: upsert_and_publish(warehouse, folded),
-        )
-
+    with cached(fold_records(read_landing(spark, warehouse.landing, list(runs)))) as folded:
+        measure = run_figures(folded, listed_runs).withColumn("newest_second", next_cursor)
+        per_run, _ = run_together(spark, measure.collect, lambda: store(warehouse, loadable(folded)))
+
+    # Only now that the rows are in the table is anything recorded about them.
+    figures = local_table(spark, per_run, measure.schema.toDDL())
+    audit = audit_rows(figures, cursor_before).withColumn("cut_short", F.lit(cut_short))
+    audit = audit.withColumn("quality_status", F.expr("IF(cut_short, 'FAIL', quality_status)"))
+    verdicts = [Verdict.of(r.run_id, runs[r.run_id], r.batch_rows, r.batch_bad_boroughs, cut_short) for r in per_run]
+    audited, *_ = run_together(
+        spark,
+        audit.collect,
+        lambda: publish_load(warehouse, verdicts),
+        lambda: warehouse.quality.replace_runs(check_results(figures)),
+        lambda: warehouse.audit.replace_runs(audit),
+    )
+
+    summaries = [RunSummary(**row.asDict()) for row in sorted(audited)]
     for summary in summaries:
         if summary.upserted_rows:
             warehouse.cursor.save(summary.run_id, cursor_text(summary.cursor_after))
         log.info("Finished %s", summary)
     return summaries
-
-
-def _record_checks(warehouse: Warehouse, figures: DataFrame, cursor_before: datetime | None) -> list[RunSummary]:
-    with cached(figures):
-        audit = audit_rows(figures, cursor_before)
-        warehouse.quality.replace_runs(check_results(figures))
-        warehouse.audit.replace_runs(audit)
-        return [RunSummary(**row.asDict()) for row in sorted(audit.collect())]

@@ -1,26 +1,40 @@
 """The loading jobs, run on the tables of a data folder. Each works in a new warehouse in the shared space."""
 
 from contextlib import suppress
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.times import time_literal
-from curbside.plans.daily import Run, load_pages, run_daily
-from curbside.plans.recovery import rebuild_table
+from curbside.functions.rules import is_closed
+from curbside.functions.times import go_back, time_literal
+from curbside.operators.joins import join_lookup
+from curbside.plans import recovery
+from curbside.plans.daily import Run, load_pages, load_runs, run_daily
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse, warehouse_from
-from curbside.schema import TABLE_COLUMNS
+from curbside.quality.cleaning import fold_records, loadable
+from curbside.schema import KEY, TABLE_COLUMNS, TABLE_SCHEMAS
+from curbside.session import run_together
 from curbside.sources.landing import as_json, from_table, land
 from curbside.sources.tables import read_pages, read_raw, read_runs, read_staged
-from curbside.storage.scratch import local_table, new_folder
+from curbside.storage import files
+from curbside.storage.scratch import local_table, materialize, new_folder
 
+LOOKBACK = timedelta(days=30)
 RUNS_LEFT_WAITING = 2
 
 _RUN_RESULT = """
     request_date date, total_requests bigint, closed_requests bigint, open_requests bigint,
     pulled_rows bigint, upserted_rows bigint, next_cursor timestamp_ntz
 """
+_DAYS_BY_NAME = """
+    SELECT :stage AS stage, created_day AS request_date, count(*) AS total_requests,
+           count_if(status = 'Closed') AS closed_requests, count_if(status != 'Closed') AS open_requests,
+           max(loaded_at) AS last_loaded_at
+    FROM IDENTIFIER(:name)
+    GROUP BY created_day
+"""
 
 
 class DrillStop(Exception):
@@ -29,12 +43,11 @@ class DrillStop(Exception):
 
 def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform the latest run from the cursor it found; return the published metrics and the run's counts."""
-    run = read_runs(spark, data_dir).orderBy(F.desc("run_id")).first()
+    warehouse = warehouse_from(spark, data_dir)
+    run = _latest_run(warehouse, data_dir)
     if run is None:
         return local_table(spark, [], _RUN_RESULT)
-    warehouse = warehouse_from(spark, data_dir)
-    warehouse.cursor.save(run.run_id - 1, run.cursor_text)
-    summary = run_daily(warehouse, read_raw(spark, data_dir), Run(run.run_id, run.started_at))
+    summary = run_daily(warehouse, read_raw(spark, data_dir), run)
     return warehouse.reports.read("metrics").withColumns(
         {
             "pulled_rows": F.lit(summary.pulled_rows).cast("bigint"),
@@ -44,6 +57,32 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_run_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perform the latest run from 30 days before its cursor; return the table, marking the closures so caught."""
+    warehouse = warehouse_from(spark, data_dir)
+    run, before = _latest_run(warehouse, data_dir, LOOKBACK), warehouse.table.snapshot()
+    if run is None:
+        columns = f"{TABLE_SCHEMAS['service_requests']}, late_closure boolean, next_cursor timestamp_ntz"
+        return local_table(spark, [], columns)
+    cursor, summary = run.cursor(warehouse), run_daily(warehouse, read_raw(spark, data_dir), run)
+
+    after = warehouse.table.snapshot()
+    looked_back_at = after.read_fields(since=go_back(cursor, LOOKBACK).date())
+    closed = looked_back_at.where(is_closed() & (F.col("created_date") <= time_literal(cursor)))
+    late = closed.join(before.read_fields().where(~is_closed().eqNullSafe(True)), KEY, "left_semi")
+    marked = join_lookup(after.read(), late.selectExpr(KEY, "true AS late_closure"), [KEY], KEY, "left")
+    return marked.fillna({"late_closure": False}).withColumn("next_cursor", time_literal(summary.cursor_after))
+
+
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw records of every run, empty runs too, and return the summaries as published."""
+    raw, warehouse = read_raw(spark, data_dir), warehouse_from(spark, data_dir)
+    runs = read_runs(spark, data_dir).unionByName(raw.select("run_id"), allowMissingColumns=True)
+    dates = dict(runs.groupBy("run_id").agg(F.to_date(F.max("started_at"))).collect())
+    load_runs(warehouse, as_json(from_table(raw)), dates)
+    return warehouse.summaries.read()
+
+
 def daily_load_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every waiting run from the source's responses and return the table."""
     warehouse = warehouse_from(spark, data_dir)
@@ -75,6 +114,15 @@ def upsert_service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def sql_table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the stored table in the catalog; count its days by that name before and after the staged batches."""
+    table, name = warehouse_from(spark, data_dir).table, files.unique_name("service_requests").replace("-", "_")
+    table.expose(name)
+    adopted = materialize(spark.sql(_DAYS_BY_NAME, {"stage": "adopted", "name": name}))
+    table.upsert(read_staged(spark, data_dir))
+    return adopted.union(spark.sql(_DAYS_BY_NAME, {"stage": "loaded", "name": name}))
+
+
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold all staged runs but the last two into a new base, and read the table across both parts."""
     table = warehouse_from(spark, data_dir).table
@@ -89,5 +137,26 @@ def rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw records, build a table from that folder alone and return it."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     land(as_json(from_table(read_raw(spark, data_dir))), warehouse.landing)
-    rebuild_table(warehouse)
+    recovery.rebuild_table(warehouse)
     return warehouse.table.read()
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw records, then win back the quarantined ones that mended rules can read; say what became of each."""
+    warehouse, records = warehouse_from(spark, data_dir), from_table(read_raw(spark, data_dir))
+    run_together(
+        spark,
+        lambda: warehouse.table.commit(warehouse.table.write(loadable(fold_records(records)))),
+        lambda: recovery.quarantine(warehouse, records),
+    )
+    replayed = recovery.replay_quarantine(warehouse).withColumnRenamed("position", "record_id")
+    return replayed.select("record_id", "run_id", KEY, "created_date", "closed_date", "outcome", "table_status")
+
+
+def _latest_run(warehouse: Warehouse, data_dir: str, lookback: timedelta = timedelta(0)) -> Run | None:
+    """The highest of the listed runs, after leaving in the warehouse the cursor that it found."""
+    listed = read_runs(warehouse.spark, data_dir).orderBy(F.desc("run_id")).first()
+    if listed is None:
+        return None
+    warehouse.cursor.save(listed.run_id - 1, listed.cursor_text)
+    return Run(listed.run_id, listed.started_at, lookback)

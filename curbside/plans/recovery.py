@@ -1,16 +1,30 @@
-"""Jobs that go back to the landing folder: rebuilding the table, and setting aside what could not be loaded."""
+"""Jobs that go back to the landing folder: rebuilding the table, and setting aside or winning back bad records."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.rules import is_loadable
+from curbside.operators.joins import broadcast_if_small, join_lookup
 from curbside.plans.warehouse import Warehouse
-from curbside.quality.cleaning import ACROSS_RUNS, fold_records, loadable
+from curbside.quality.cleaning import ACROSS_RUNS, fold_records, loadable, type_records
+from curbside.quality.mending import KNOWN_MENDS, Mends, mend
 from curbside.quality.records import find_bad_records
+from curbside.schema import ARRIVAL, KEY, TEXT_RECORD, TIME_FIELDS
 from curbside.sources.cursor import cursor_text
 from curbside.sources.landing import read_landing
+from curbside.storage import files
 from curbside.storage.outputs import append_by_run
+from curbside.storage.scratch import materialize_measured
+from curbside.storage.snapshot import version
+
+# About what a landed record takes; the number of records need only be known to within a factor of ten.
+_BYTES_PER_RECORD = 400
+_QUARANTINED = f"""
+    page_id bigint, position bigint, received_at timestamp_ntz, reasons array<string>, {TEXT_RECORD}, run_id bigint
+"""
+_LAST_PLACE = str(2**63 - 1)
 
 
 def rebuild_table(warehouse: Warehouse) -> None:
@@ -20,15 +34,55 @@ def rebuild_table(warehouse: Warehouse) -> None:
     the new content if a key repeats or a required field is missing.
     """
     records = read_landing(warehouse.spark, warehouse.landing)
-    warehouse.table.restore(loadable(fold_records(records, ACROSS_RUNS)))
+    size = files.total_size(warehouse.spark, warehouse.landing) if files.exists(warehouse.spark, warehouse.landing) else 0
+    warehouse.table.restore(loadable(fold_records(records, ACROSS_RUNS)), size // _BYTES_PER_RECORD)
 
     rebuilt = warehouse.table.snapshot()
-    newest = rebuilt.read_fields(since=rebuilt.latest_base_day()).agg(F.max("created_date")).first()[0]
-    if newest is not None:
-        warehouse.cursor.save(rebuilt.state.folded_run, cursor_text(newest))
+    if rebuilt.base_days():
+        newest = rebuilt.read_fields(since=rebuilt.base_days()[-1]).agg(F.max("created_date")).first()[0]
+        latest_run = max([rebuilt.state.folded_run, *warehouse.cursor.finished_runs()])
+        warehouse.cursor.save(latest_run, cursor_text(newest))
+
+
+def quarantine(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Add the bad ones among the records to the quarantine folder; return that folder."""
+    return append_by_run(find_bad_records(records), warehouse.quarantine, ["page_id", "position"])
 
 
 def quarantine_landed(warehouse: Warehouse, runs: Sequence[int] | None = None) -> DataFrame:
-    """Add the bad records of some landed runs, or of all, to the quarantine folder; return that folder."""
-    bad = find_bad_records(read_landing(warehouse.spark, warehouse.landing, runs))
-    return append_by_run(bad, warehouse.quarantine, ["page_id", "position"])
+    """``quarantine`` for some landed runs, or for all."""
+    return quarantine(warehouse, read_landing(warehouse.spark, warehouse.landing, runs))
+
+
+def replay_quarantine(warehouse: Warehouse, mends: Mends = KNOWN_MENDS) -> DataFrame:
+    """Read again, with mended spellings, the quarantined records that lacked a key or a creation time.
+
+    Those now readable are upserted at their own place in the order of arrival, so they replace no newer
+    version, and a second replay changes nothing. Load times, the quarantine and the cursor stay as they are.
+    Returns each record as now typed, with its ``outcome`` and its key's ``table_status`` afterwards.
+    """
+    spark, table = warehouse.spark, warehouse.table
+    folder = [warehouse.quarantine] if files.exists(spark, warehouse.quarantine) else []
+    dropped = F.arrays_overlap("reasons", F.lit(["bad_key", "bad_created_date"]))
+    mended = mend(spark.read.schema(_QUARANTINED).parquet(*folder).where(dropped), mends)
+
+    before = table.snapshot()
+    # As a load, the replay comes after all runs so far and before any later one.
+    loaded_runs = [run for run in (before.state.folded_run, *before.state.waiting_runs) if run is not None]
+    this_load = version(f"greatest(run_id, {max(loaded_runs, default='NULL')})", _LAST_PLACE, "run_id")
+    table.commit(table.write(loadable(fold_records(mended)).withColumn("first_version", this_load)))
+
+    typed = type_records(mended.select(*ARRIVAL, KEY, *TIME_FIELDS), [KEY, *TIME_FIELDS])
+    typed, measured = materialize_measured(typed)
+    keys = broadcast_if_small(typed.where(is_loadable()).select(KEY).distinct(), measured["rows"])
+    known = before.read_fields().join(keys, KEY, "left_semi").selectExpr(KEY, "true AS was_stored")
+    stored = table.snapshot().read_versioned().join(keys, KEY, "left_semi").select(KEY, "status", "version")
+    outcome = (
+        F.when(~is_loadable(), "unreadable")
+        .when(F.col("version") > version(), "superseded")
+        .when(F.col("was_stored"), "updated")
+        .otherwise("inserted")
+    )
+    return join_lookup(typed, stored.join(known, KEY, "left"), [KEY], "struct(page_id, position)", "left").select(
+        *typed.columns, outcome.alias("outcome"), F.when(is_loadable(), F.col("status")).alias("table_status")
+    )

@@ -16,15 +16,15 @@ LOGGED_FIGURES = ("upserted_rows", "table_rows", "closed_rows")
 
 
 def load_staged(warehouse: Warehouse, staged: DataFrame, after_rows: Callable[[int], None] | None = None) -> None:
-    """Load the runs after the last one that the log shows as finished, in order.
+    """Load, in order, the runs that the log doesn't show as finished, also those lower than a finished one.
 
     The rows of all these runs are written, and their effect on the totals is worked out, in one pass.
     Then each run in turn has its rows committed and, after that, its cursor and log row. A run that was
     stopped between the two is already in the table, so loading it again changes no row and no total.
     ``after_rows`` is called with the run's id at that point.
     """
-    table, finished = warehouse.table, warehouse.cursor.last_run()
-    pending = staged if finished is None else staged.where(F.col("run_id") > finished)
+    table, finished = warehouse.table, warehouse.staged_cursor.finished_runs()
+    pending = staged.where(~F.col("run_id").isin(finished))
     stored = table.snapshot().read_fields()
     batch, effects, totals = run_together(
         warehouse.spark,
@@ -40,7 +40,10 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, after_rows: Callable[[i
             after_rows(run.run_id)
         table_rows += run.inserted_rows
         closed_rows += run.closed_change
-        warehouse.cursor.save(
+        if finished and min(effects).run_id < finished[-1]:
+            # A late run changes only the requests that no later one has, so its effect has to be counted.
+            table_rows, closed_rows, _ = table.snapshot().read_fields().agg(*status_counts()).first()
+        warehouse.staged_cursor.save(
             run.run_id,
             cursor_text(run.newest),
             upserted_rows=run.upserted_rows,
@@ -52,7 +55,7 @@ def load_staged(warehouse: Warehouse, staged: DataFrame, after_rows: Callable[[i
 
 def run_log(warehouse: Warehouse) -> DataFrame:
     """One row per finished run: its size, the table's totals after it, and the cursor it saved."""
-    return warehouse.cursor.log(*LOGGED_FIGURES)
+    return warehouse.staged_cursor.log(*LOGGED_FIGURES)
 
 
 def _effects_per_run(stored: DataFrame, pending: DataFrame) -> DataFrame:

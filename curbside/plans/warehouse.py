@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from curbside.reports.publish import REPORTS, read_chart_data
+from curbside.reports.summary import Summaries
 from curbside.sources.cursor import CursorStore
 from curbside.sources.landing import read_landing
 from curbside.sources.tables import table_path
@@ -26,11 +27,15 @@ class Warehouse:
         self.quality = Output(spark, f"{folder}/quality")
         self.audit = Output(spark, f"{folder}/audit")
         self.reports = Output(spark, f"{folder}/reports")
+        self.summaries = Summaries(spark, f"{folder}/summary")
         self.cursor = CursorStore(spark, f"{folder}/cursor")
+        # Staged batches are a feed of their own, whose runs are numbered independently of the pulls.
+        self.staged_cursor = CursorStore(spark, f"{folder}/staged_cursor")
 
     def register_views(self) -> list[str]:
         """Make what the warehouse holds now available to Spark SQL, and return the names of the views."""
         views = {"service_requests": self.table.read(), "landed_records": read_landing(self.spark, self.landing)}
+        views["daily_summary"] = self.summaries.read()
         figures = {"quality_checks": self.quality, "run_audit": self.audit}
         views |= {name: output.read() for name, output in figures.items() if output.exists()}
         if self.reports.exists():

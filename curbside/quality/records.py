@@ -32,7 +32,7 @@ def find_bad_records(records: DataFrame) -> DataFrame:
     judged = join_lookup(typed, repeated, WITHIN_RUN, spread_by="struct(page_id, position)", how="left")
     judged = judged.withColumn("reasons", names_where({**drops, "bad_borough": has_bad_borough()}))
     dropped = F.arrays_overlap("reasons", F.lit(list(drops))).alias("dropped")
-    return filter_computed(judged, F.size("reasons") > 0).select(*ARRIVAL, "reasons", dropped, "sent.*")
+    return filter_computed(judged, F.size("reasons") > 0).select(*ARRIVAL, "received_at", "reasons", dropped, "sent.*")
 
 
 def profile_fields(records: DataFrame) -> DataFrame:

@@ -1,38 +1,45 @@
 """Publishing the five reports and the metrics CSV together, from one state of the table.
 
 The table is read once, and only its last days: they are tallied, and each report is made from the tallies.
+The CSV has a fixed path beside the editions, so that a dashboard needs to know nothing about them.
 """
 
-from collections.abc import Callable
-from datetime import date, timedelta
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbside.functions.times import date_literal
-from curbside.operators.calendar import find_latest_day, since_day
+from curbside.operators.calendar import search_starts
 from curbside.reports import charts, daily
 from curbside.session import run_together
+from curbside.storage import files
 from curbside.storage.outputs import Edition, Output
 from curbside.storage.scratch import materialize_measured
 from curbside.storage.snapshot import Snapshot
 
 REPORTS = ("metrics", "top_complaints", "top_agencies", "borough_trends", "status_trends")
-METRICS_CSV = "latest_metrics_csv"
+METRICS_CSV = "latest_metrics.csv"
 
-# Enough for seven days with requests, unless more than half of the recent days are empty.
-_RECENT = timedelta(days=2 * daily.REPORT_DAYS)
 
+def publish_reports(requests: DataFrame, output: Output) -> list[Row]:
+    """Replace the published reports and return the metrics; readers get the old set or the new, never a mix."""
+    return _publish([requests], output)
 
-def publish_reports(requests: DataFrame, output: Output) -> None:
-    """Replace the published reports; readers get the old set or the new one, never a mix."""
-    _publish(*_tally_recent(partial(since_day, requests), find_latest_day(requests)), output)
 
-
-def publish_table(table: Snapshot, output: Output) -> None:
+def publish_table(table: Snapshot, output: Output) -> list[Row]:
     """``publish_reports`` for the stored table, whose earlier weeks are then not even listed."""
-    _publish(*_tally_recent(table.read_fields, table.latest_base_day()), output)
+    return _publish(_recent_requests(table), output)
+
+
+def table_metrics(table: Snapshot) -> list[Row]:
+    """Just the metrics that ``publish_table`` would publish."""
+    for requests in _recent_requests(table):
+        metrics = daily.latest_metrics(daily.as_tallies(requests)).collect()
+        if len(metrics) == daily.REPORT_DAYS:
+            break
+    return metrics
 
 
 def read_all_reports(edition: Edition) -> DataFrame:
@@ -56,34 +63,38 @@ def read_chart_data(edition: Edition) -> dict[str, DataFrame]:
     }
 
 
-def _tally_recent(read_since: Callable[[date | None], DataFrame], near: date | None) -> tuple[DataFrame, date | None]:
-    """Tally the days from a little before ``near`` on, or all if that is too few; also return the latest day."""
-    starts = [near - _RECENT, None] if near and near - date.min >= _RECENT else [None]
-    for start in starts:
+def _recent_requests(table: Snapshot) -> Iterator[DataFrame]:
+    """The requests from the base's seventh latest day on, and ever more in case the batches emptied some days."""
+    return map(table.read_fields, search_starts(table.base_days(), daily.REPORT_DAYS))
+
+
+def _publish(ever_more_requests: Iterable[DataFrame], output: Output) -> list[Row]:
+    for requests in ever_more_requests:
         tallies, seen = materialize_measured(
-            daily.tally(read_since(start)),
+            daily.tally(requests),
             F.expr("size(collect_set(request_date)) AS days"),
             F.expr("max(request_date) AS latest_day"),
         )
         if seen["days"] >= daily.REPORT_DAYS:
             break
-    return tallies, seen["latest_day"]
-
-
-def _publish(tallies: DataFrame, latest_day: date | None, output: Output) -> None:
-    today = date_literal(latest_day)
+    today = date_literal(seen["latest_day"])
     day = tallies.where(F.col("request_date") == today)
     week = tallies.where(F.datediff(today, "request_date") < daily.REPORT_DAYS)
     reports = {
         "metrics": daily.latest_metrics(tallies),
         "top_complaints": daily.top_complaints(day).select(today.alias("request_date"), "*"),
         "top_agencies": daily.top_agencies(day).select(today.alias("request_date"), "*"),
-        "borough_trends": daily.borough_trends(week),
-        "status_trends": daily.status_trends(week),
+        "borough_trends": _by_day(daily.borough_trends(week)),
+        "status_trends": _by_day(daily.status_trends(week)),
     }
     with output.new_edition() as edition:
-        run_together(
-            output.spark,
-            partial(reports["metrics"].write.csv, f"{edition.path}/{METRICS_CSV}", header=True),
-            *[partial(edition.write, report, name) for name, report in reports.items()],
-        )
+        writes = [partial(edition.write, report, name) for name, report in reports.items()]
+        metrics, *_ = run_together(output.spark, reports["metrics"].collect, *writes)
+    lines = [",".join(map(str, values)) + "\n" for values in (reports["metrics"].columns, *metrics)]
+    files.write_text(output.spark, f"{output.folder}/{METRICS_CSV}", "".join(lines))
+    return metrics
+
+
+def _by_day(trends: DataFrame) -> DataFrame:
+    """A week's counts as one file, oldest day first."""
+    return trends.repartition(1).sortWithinPartitions(*trends.columns)

@@ -5,22 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.operators.calendar import last_days
 from curbside.reports import charts, daily, history
 from curbside.reports.publish import publish_reports, read_all_reports
-from curbside.sources.tables import read_requests
+from curbside.sources.tables import read_recent_requests, read_requests
 from curbside.storage.outputs import Output
 from curbside.storage.scratch import new_folder
 
 
+def _calendar_days(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+    return daily.as_tallies(last_days(read_recent_requests(spark, data_dir, days), days))
+
+
 def _latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.as_tallies(last_days(read_requests(spark, data_dir), 1))
+    return _calendar_days(spark, data_dir, 1)
 
 
 def _latest_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.as_tallies(last_days(read_requests(spark, data_dir), daily.REPORT_DAYS))
+    return _calendar_days(spark, data_dir, daily.REPORT_DAYS)
 
 
 def daily_volume_and_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, closed and open requests on each of the seven latest days that have any."""
-    return daily.latest_metrics(daily.as_tallies(read_requests(spark, data_dir)))
+    return daily.latest_metrics(daily.as_tallies(read_recent_requests(spark, data_dir, daily.REPORT_DAYS)))
 
 
 def top_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five reports and the metrics CSV, and return all figures as published."""
     reports = Output(spark, new_folder(spark, "reports"))
-    publish_reports(read_requests(spark, data_dir), reports)
+    publish_reports(read_recent_requests(spark, data_dir, daily.REPORT_DAYS), reports)
     return read_all_reports(reports.current())
 
 

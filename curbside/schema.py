@@ -9,6 +9,12 @@ VALUE_FIELDS = (*TIME_FIELDS, *TEXT_FIELDS, *NUMBER_FIELDS)
 FIELDS = (KEY, *VALUE_FIELDS)
 TABLE_COLUMNS = (*FIELDS, "loaded_at")
 
+# The day of ``created_date``. Tables keep it beside that, as Parquet scans skip data by a date but not by a time.
+DAY = "created_day"
+
+# The members of a response that may hold its record list, in order of preference.
+ENVELOPES = ("results", "data", "rows")
+
 # A record's place in the order of arrival. Of two records with one key, the later wins.
 ARRIVAL = ("run_id", "page_id", "position")
 

@@ -16,10 +16,14 @@ TUNING = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Sizes cached batches by their content, so that a small load doesn't write hundreds of files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spares pages in which an object repeats a member the way through the slower, strict parser.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ACTIONS_AT_ONCE = 8
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the recommended settings and without the web UI; later ``config`` calls override them."""
@@ -28,6 +32,6 @@ def session_builder(name: str) -> SparkSession.Builder:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions side by side and return their results, once all of them have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

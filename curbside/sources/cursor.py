@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from curbside.functions.parsing import parse_time, strip
 from curbside.functions.times import as_utc, floor_time, seconds_text, time_literal
-from curbside.storage.journal import NumberedRecords
+from curbside.operators.ordering import keep_last
+from curbside.storage import files
+from curbside.storage.journal import Journal
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -43,21 +45,26 @@ class CursorStore:
     """The cursor that each run left. Saving it is the step that marks a run as finished.
 
     Because earlier cursors are kept, a run that is repeated starts from the same one as the first time.
+    Each run has a journal of its own, in which a later record supersedes the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._runs = NumberedRecords(spark, folder)
+
+    def finished_runs(self) -> list[int]:
+        """The runs that have saved a cursor, in order."""
+        records = files.matching(self.spark, f"{self.folder}/run_id=*/*.json")
+        return sorted({int(path.split("/")[-2].removeprefix("run_id=")) for path in records})
 
     def last_run(self) -> int | None:
         """The highest run that has saved a cursor."""
-        return max(self._runs.numbers(), default=None)
+        return max(self.finished_runs(), default=None)
 
     def saved(self, before_run: int | None = None) -> str | None:
         """The text of the latest cursor, or of the latest one that an earlier run left."""
-        runs = [run for run in self._runs.numbers() if before_run is None or run < before_run]
-        return self._runs.read(runs[-1])["cursor"] if runs else None
+        runs = [run for run in self.finished_runs() if before_run is None or run < before_run]
+        return self._journal(runs[-1]).latest()["cursor"] if runs else None
 
     def resolve(self, run_id: int, now: datetime | None = None) -> datetime | None:
         """The second after which the given run pulls. Without ``now`` there is no default."""
@@ -69,12 +76,16 @@ class CursorStore:
         return resolve_cursors(run).first().cursor_at
 
     def save(self, run_id: int, cursor: str | None, **figures: int) -> None:
-        """Save a run's cursor together with its figures, unless the run has finished before."""
-        if not self._runs.has(run_id):
-            self._runs.add(run_id, {"cursor": cursor, **figures})
+        """Save a run's cursor together with its figures, in place of any that it saved before."""
+        journal = self._journal(run_id)
+        journal.add(journal.next_number(), {"cursor": cursor, **figures})
 
     def log(self, *figures: str) -> DataFrame:
         """One row per finished run, with the named figures and its ``saved_cursor``."""
-        schema = ", ".join(["number bigint", "cursor string", *[f"{name} bigint" for name in figures]])
-        records = self.spark.read.schema(schema).json([self.folder] if self.last_run() is not None else [])
-        return records.select(F.col("number").alias("run_id"), *figures, parse_time("cursor").alias("saved_cursor"))
+        schema = ", ".join(["cursor string", *[f"{name} bigint" for name in ("number", *figures, "run_id")]])
+        records = self.spark.read.schema(schema).json([self.folder] if self.finished_runs() else [])
+        latest = keep_last(records, ["run_id"], ["number"])
+        return latest.select("run_id", *figures, parse_time("cursor").alias("saved_cursor"))
+
+    def _journal(self, run_id: int) -> Journal:
+        return Journal(self.spark, f"{self.folder}/run_id={run_id}")

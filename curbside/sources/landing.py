@@ -1,7 +1,7 @@
 """The raw landing folder: every pulled record, whole and as sent, kept so that any load can be redone.
 
 It holds JSON Lines under ``ingest_date=…/run_id=…`` and only ever grows. Beside the ``record``, a line
-has the time it was received and its place in the run, ``page_id`` and then ``position``.
+has the time it was received, its place in the run, ``page_id`` and then ``position``, and its ``digest``.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,14 @@ from curbside.schema import ARRIVAL, FIELDS, TEXT_RECORD
 from curbside.storage import files
 from curbside.storage.outputs import appending
 
-_LINE_SCHEMA = f"page_id bigint, position bigint, received_at string, record struct<{TEXT_RECORD}>"
+_LINE_SCHEMA = f"page_id bigint, position bigint, digest bigint, received_at string, record struct<{TEXT_RECORD}>"
 _FOLDER_SCHEMA = "ingest_date date, run_id bigint"
+_NO_LIMITS = dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], 2**31 - 1)
 
 # The record is JSON already, and Spark's JSON writer would either quote it or respell its numbers.
 _LINE = """concat(
-    '{"page_id":', page_id, ',"position":', position, ',"received_at":"', CAST(received_at AS STRING),
-    '","record":', record, '}'
+    '{"page_id":', page_id, ',"position":', position, ',"digest":', digest,
+    ',"received_at":"', CAST(received_at AS STRING), '","record":', record, '}'
 ) AS value"""
 
 
@@ -44,25 +45,31 @@ def as_json(records: DataFrame) -> DataFrame:
 def land(records: DataFrame, folder: str, runs: Sequence[int] | None = None) -> None:
     """Add the records that haven't landed yet, so that a run can be repeated or resumed.
 
+    A record has landed only if the same text lies at its place; a different one there doesn't keep it out.
     Naming the records' ``runs`` spares looking for them among the others.
     """
     spark = records.sparkSession
+    records = records.withColumn("digest", F.xxhash64("record"))
     if _run_folders(spark, folder, runs):
-        records = records.join(read_landing(spark, folder, runs), list(ARRIVAL), "left_anti")
+        records = records.join(_read_lines(spark, folder, runs), [*ARRIVAL, "digest"], "left_anti")
     lines = records.selectExpr(_LINE, "to_date(received_at) AS ingest_date", "run_id")
     appending(lines).partitionBy("ingest_date", "run_id").text(folder)
 
 
 def read_landing(spark: SparkSession, folder: str, runs: Sequence[int] | None = None) -> DataFrame:
     """The landed records of some runs or all, with their fields as text. A damaged file is an error, not a gap."""
-    reader = spark.read.schema(f"{_LINE_SCHEMA}, {_FOLDER_SCHEMA}").option("mode", "FAILFAST")
-    if run_folders := _run_folders(spark, folder, runs):
-        reader = reader.option("basePath", folder)
-    return reader.json(run_folders).selectExpr(
+    return _read_lines(spark, folder, runs).selectExpr(
         *ARRIVAL, "ingest_date", "CAST(received_at AS TIMESTAMP_NTZ) AS received_at", "record.*"
     )
 
 
+def _read_lines(spark: SparkSession, folder: str, runs: Sequence[int] | None) -> DataFrame:
+    reader = spark.read.schema(f"{_LINE_SCHEMA}, {_FOLDER_SCHEMA}").options(mode="FAILFAST", **_NO_LIMITS)
+    if run_folders := _run_folders(spark, folder, runs):
+        reader = reader.option("basePath", folder)
+    return reader.json(run_folders)
+
+
 def _run_folders(spark: SparkSession, folder: str, runs: Sequence[int] | None) -> list[str]:
     pattern = "*" if runs is None else "{" + ",".join(map(str, runs)) + "}"
     return files.matching(spark, f"{folder}/ingest_date=*/run_id={pattern}")

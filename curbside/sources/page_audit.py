@@ -5,27 +5,18 @@ from pyspark.sql import functions as F
 
 from curbside.operators.joins import join_lookup
 from curbside.schema import FIELDS
-from curbside.sources.pages import ANY_OBJECT, parse_bodies, record_list
+from curbside.sources.pages import member_types, parse_bodies, record_marks
 from curbside.storage.scratch import materialize
 
-_JSON_TYPE = """CASE substring_index(coalesce(sql_type, 'VOID'), '<', 1)
-    WHEN 'STRING' THEN 'string'
-    WHEN 'VOID' THEN 'null'
-    WHEN 'BOOLEAN' THEN 'boolean'
-    WHEN 'ARRAY' THEN 'list'
-    WHEN 'OBJECT' THEN 'object'
-    ELSE 'number'
-END"""
-
 
 def describe_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``shape`` and its numbers of ``records`` and of ``skipped`` other elements."""
     return (
         parse_bodies(pages)
-        .withColumn("elements", F.coalesce(record_list(ANY_OBJECT), F.array()))
+        .withColumn("elements", F.coalesce(record_marks(), F.array()))
         .withColumn("records", F.size(F.array_compact("elements")).cast("bigint"))
         .withColumn("skipped", F.size("elements") - F.col("records"))
-        .drop("document", "elements")
+        .drop("document", "strictly_read", "elements")
     )
 
 
@@ -35,7 +26,7 @@ def page_health(pages: DataFrame) -> DataFrame:
     Bodies are compared by SHA-256, so that they are never shuffled.
     """
     digest = F.unhex(F.sha2("body", 256))
-    described = materialize(describe_pages(pages).withColumn("digest", digest).drop("body", "fetched_at"))
+    described = materialize(describe_pages(pages.withColumn("digest", digest)).drop("body", "fetched_at"))
     repeated = (
         described.where("digest IS NOT NULL")
         .groupBy("run_id", "digest")
@@ -51,14 +42,13 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     """Count the records of each run by top-level member and JSON type, and date each pair's first use."""
     members = (
         parse_bodies(pages)
-        .select("run_id", F.explode(record_list("map<string, variant>")).alias("record"))
+        .select("run_id", F.explode(member_types()).alias("record"))
         .where("record IS NOT NULL")
-        .select("run_id", F.posexplode_outer("record").alias("place", "member", "value"))
-        .withColumn("sql_type", F.schema_of_variant("value"))
+        .select("run_id", F.posexplode_outer("record").alias("place", "member", "json_type"))
     )
     # A record counts towards its run with its first member; an empty record has one row without a member.
     counts = materialize(
-        members.groupBy("run_id", "member", F.expr(_JSON_TYPE).alias("json_type")).agg(
+        members.groupBy("run_id", "member", "json_type").agg(
             F.count("*").alias("records"), F.expr("count_if(coalesce(place, 0) = 0) AS first_members")
         )
     )

@@ -3,6 +3,7 @@
 A file's name ends in the day of its pull and, if that day has several, a page number:
 ``requests_2024_05_15.json`` or ``2024-05-15-2.json``. Each day is one run, numbered like a daily run that
 starts at its midnight (20240515000000). A file with another name fails the job instead of being skipped.
+A page's id is its number followed by 32 bits from its path, so files of one day and number stay apart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,9 @@ def _as_pages(texts: DataFrame) -> DataFrame:
     day = F.when(name.rlike(_NAME), F.regexp_replace(name, _NAME, "$1-$2-$3").try_cast("date"))
     no_day = F.raise_error(F.concat(F.lit("The name of this file doesn't end in a day: "), name))
     page_number = F.concat(F.lit("0"), F.regexp_extract(name, _NAME, 4))
-    return texts.select("value", F.coalesce(day, no_day).alias("day"), page_number.alias("page_number")).selectExpr(
-        "bigint(page_number) AS page_id",
+    page_id = F.shiftleft(page_number.cast("bigint"), 32) + F.crc32("_metadata.file_path")
+    return texts.select("value", F.coalesce(day, no_day).alias("day"), page_id.alias("page_id")).selectExpr(
+        "page_id",
         "(year(day) * 10000L + month(day) * 100 + dayofmonth(day)) * 1000000 AS run_id",
         "CAST(day AS TIMESTAMP_NTZ) AS fetched_at",
         "value AS body",

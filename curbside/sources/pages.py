@@ -11,9 +11,7 @@ and this module works around each:
   and is valid only if that mark comes out as the second element.
 * It respells numbers, ``40.70`` as ``40.7``. So numbers are turned into marked strings before
   parsing and get their own spelling back afterwards.
-* It rejects a whole page in which one object repeats a member. So the session is told to allow that.
-* It treats a page that takes over 128 MiB like a corrupt one. So a huge body that doesn't parse is the one
-  thing that fails the job.
+* It rejects valid pages that are beyond its limits. So whatever it rejects goes to ``strict_json``.
 """
 
 from collections.abc import Callable
@@ -21,16 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.schema import ARRIVAL, FIELDS, TEXT_RECORD
-
-# The members that may hold the record list, in order of preference.
-ENVELOPES = ("results", "data", "rows")
+from curbside.schema import ARRIVAL, ENVELOPES, FIELDS, TEXT_RECORD
+from curbside.sources.strict_json import read_strictly
 
 # Every object can be cast to this type, and nothing else can.
-ANY_OBJECT = "struct< >"
-
-# From this size on, a body may be too large for the parser.
-HUGE_BODY_BYTES = 64 * 1024**2
+_ANY_OBJECT = "struct< >"
+# JSON's names for the types of a variant; all others are numbers.
+_JSON_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "ARRAY": "list", "OBJECT": "object"}
 
 _LIST_PATHS = {"list": "$[0]", **{member: f"$[0].{member}" for member in ENVELOPES}}
 
@@ -42,25 +37,40 @@ _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 _END_OF_VALUE = r"\s*+[,}\]]"
 
 
-def parse_bodies(pages: DataFrame) -> DataFrame:
-    """Add the parsed ``document`` and the page's ``shape``.
+def parse_bodies(pages: DataFrame, text: str = "body") -> DataFrame:
+    """Add the page's ``shape``, and its parsed ``text`` as ``document`` or else its body as ``strictly_read``.
 
     The shape is ``list`` or the name of an envelope for a page that has a record list. For the others it
     is ``invalid`` or, if the body is JSON all the same, ``no_list``.
     """
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    document = F.expr(f"""try_parse_json(concat('[', body, ',"{_MARK}"]'))""")
-    too_large = F.expr("raise_error(concat('Page ', page_id, ' is too large to parse; fetch smaller pages.'))")
-    invalid = F.when(F.octet_length("body") >= HUGE_BODY_BYTES, too_large).otherwise("invalid")
-    shape = F.when(~F.try_variant_get("document", "$[1]", "string").eqNullSafe(_MARK), invalid)
+    document = F.expr(f"""try_parse_json(concat('[', {text}, ',"{_MARK}"]'))""")
+    rejected = ~F.try_variant_get("document", "$[1]", "string").eqNullSafe(_MARK)
+    shape = F.when(rejected, F.coalesce("strictly_read.shape", F.lit("invalid")))
     for name in _LIST_PATHS:
-        shape = shape.when(_elements(name, ANY_OBJECT).isNotNull(), name)
-    return pages.withColumn("document", document).withColumn("shape", shape.otherwise("no_list"))
+        shape = shape.when(_elements(name, _ANY_OBJECT).isNotNull(), name)
+    return (
+        pages.withColumn("document", document)
+        .withColumn("strictly_read", read_strictly(F.when(rejected, F.col("body"))))
+        .withColumn("shape", shape.otherwise("no_list"))
+    )
 
 
-def record_list(element_type: str) -> Column:
-    """The record list of a parsed page, with null for the elements that aren't of the given type."""
-    return _by_shape(lambda shape: _elements(shape, element_type))
+def record_marks() -> Column:
+    """The record list of a parsed page with an empty struct for each record, and null for other elements."""
+    strictly = F.transform("strictly_read.elements.text", lambda text: F.when(text.isNotNull(), F.struct()))
+    return F.coalesce(strictly, _record_list(_ANY_OBJECT))
+
+
+def member_types() -> Column:
+    """The record list of a parsed page with a map from each record's members to their JSON types."""
+
+    def json_type(_name: Column, value: Column) -> Column:
+        sql_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+        names = F.create_map(*[F.lit(name) for pair in _JSON_TYPES.items() for name in pair])
+        return F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))
+
+    types = F.transform(_record_list("map<string, variant>"), lambda record: F.transform_values(record, json_type))
+    return F.coalesce("strictly_read.elements.members", types)
 
 
 def unpack_records(pages: DataFrame) -> DataFrame:
@@ -69,16 +79,23 @@ def unpack_records(pages: DataFrame) -> DataFrame:
     def restore(record: Column) -> Column:
         return F.when(record.isNotNull(), F.struct(*[_restore_numbers(record[name]).alias(name) for name in FIELDS]))
 
-    records = record_list(f"struct<{TEXT_RECORD}>")
-    elements = _explode(pages, F.when(F.col("has_numbers"), F.transform(records, restore)).otherwise(records))
+    records = _record_list(f"struct<{TEXT_RECORD}>")
+    records = F.when(F.col("has_numbers"), F.transform(records, restore)).otherwise(records)
+    elements = _explode(pages, F.coalesce("strictly_read.elements.fields", records))
     return elements.where("element IS NOT NULL").select(*ARRIVAL, "received_at", "element.*")
 
 
 def unpack_whole_records(pages: DataFrame) -> DataFrame:
     """One row per record with all its members, known or not, as the JSON text ``record``."""
-    objects_and_texts = F.arrays_zip(record_list(ANY_OBJECT).alias("object"), _by_shape(_element_texts).alias("text"))
-    elements = _explode(pages, objects_and_texts).where("element.object IS NOT NULL")
-    return elements.select(*ARRIVAL, "received_at", _restore_numbers(F.col("element.text")).alias("record"))
+    texts = F.coalesce("strictly_read.elements.text", _by_shape(_element_texts))
+    elements = _explode(pages, F.arrays_zip(record_marks().alias("object"), texts.alias("text")))
+    records = elements.where("element.object IS NOT NULL")
+    return records.select(*ARRIVAL, "received_at", _restore_numbers(F.col("element.text")).alias("record"))
+
+
+def _record_list(element_type: str) -> Column:
+    """The record list of a page's ``document``, with null for the elements that aren't of the given type."""
+    return _by_shape(lambda shape: _elements(shape, element_type))
 
 
 def _elements(shape: str, element_type: str) -> Column:
@@ -88,8 +105,8 @@ def _elements(shape: str, element_type: str) -> Column:
 def _element_texts(shape: str) -> Column:
     """Reading the body again is several times faster than printing its variant, and keeps the members' order."""
     if shape == "list":
-        return F.expr("from_json(body, 'array<string>')")
-    return F.expr(f"from_json(body, 'struct<{shape}: array<string>>').{shape}")
+        return F.expr("from_json(marked, 'array<string>')")
+    return F.expr(f"from_json(marked, 'struct<{shape}: array<string>>').{shape}")
 
 
 def _by_shape(value: Callable[[str], Column]) -> Column:
@@ -98,7 +115,7 @@ def _by_shape(value: Callable[[str], Column]) -> Column:
 
 
 def _explode(pages: DataFrame, elements: Column) -> DataFrame:
-    return parse_bodies(_mark_numbers(pages)).select(
+    return parse_bodies(_mark_numbers(pages), "marked").select(
         "run_id",
         "page_id",
         F.col("fetched_at").alias("received_at"),
@@ -107,11 +124,11 @@ def _explode(pages: DataFrame, elements: Column) -> DataFrame:
 
 
 def _mark_numbers(pages: DataFrame) -> DataFrame:
-    """Turn the numbers in each body into marked strings. Most pages have none and skip the slow rewrite."""
+    """Add the body with its numbers as ``marked`` strings. Most pages have none and skip the slow rewrite."""
     next_number = rf"\G({_STRINGS_AND_SYNTAX})({_NUMBER})(?={_END_OF_VALUE})"
     marked = F.regexp_replace("body", next_number, f'$1"{_MARK}$2"')
     flagged = pages.withColumn("has_numbers", F.col("body").rlike(rf"\d{_END_OF_VALUE}"))
-    return flagged.withColumn("body", F.when(F.col("has_numbers"), marked).otherwise(F.col("body")))
+    return flagged.withColumn("marked", F.when(F.col("has_numbers"), marked).otherwise(F.col("body")))
 
 
 def _restore_numbers(text: Column) -> Column:

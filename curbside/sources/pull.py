@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.parsing import parse_time
-from curbside.functions.times import as_utc, date_literal, period_number, period_start, time_literal
+from curbside.functions.times import as_utc, date_literal, go_back, period_number, period_start, time_literal
 from curbside.operators.filters import filter_computed
 from curbside.operators.ordering import number_rows, running_total
 from curbside.operators.packing import pack_in_order
@@ -19,20 +19,22 @@ MAX_PAGES = 5
 
 
 def pull_after(
-    source: DataFrame, cursor: datetime | None, row_limit: int | None = None, lookback: timedelta = timedelta(0)
+    source: DataFrame, cursor: datetime | None, row_limit: int | None = None, lookback: timedelta | None = None
 ) -> DataFrame:
     """The records created strictly after the cursor, with that time as ``created_at``.
 
     With a ``row_limit`` only the oldest are taken, but a second is never split: the next cursor is a
     whole second, so records left behind in it would be skipped for good. A ``lookback`` adds the records
-    of that long before the cursor; they don't count towards the limit, or a pull might never advance.
+    of that long before the cursor. Given one, even of no length, what an earlier pull has seen doesn't count
+    towards the limit, the rest of the cursor's own second included; or else pulls might never advance.
     """
     last_second = None
     if row_limit is not None:
-        per_second = _created_between(source, cursor).groupBy(period_number("created_at").alias("second")).count()
+        seen_until = cursor.replace(microsecond=999_999) if cursor and lookback is not None else cursor
+        per_second = _created_between(source, seen_until).groupBy(period_number("created_at").alias("second")).count()
         at_limit = running_total(per_second, [], "second", "count").where(F.col("running_total") >= row_limit)
         last_second = at_limit.agg(period_start("min(second)")).first()[0]
-    return _created_between(source, cursor and cursor - lookback, last_second)
+    return _created_between(source, cursor and go_back(cursor, lookback or timedelta(0)), last_second)
 
 
 def pull_pages(

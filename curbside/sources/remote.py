@@ -8,8 +8,8 @@ import json
 import sys
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta
 from functools import reduce
 
 import pyarrow as pa
@@ -17,9 +17,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.times import as_utc, time_literal
+from curbside.functions.parsing import parse_time
+from curbside.functions.times import as_utc, go_back, time_literal
 from curbside.schema import FIELDS
 from curbside.sources.page_audit import describe_pages
+from curbside.sources.pages import unpack_records
 from curbside.sources.pull import MAX_PAGES, PAGE_SIZE
 from curbside.storage.scratch import materialize
 
@@ -29,16 +31,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class PageRequest:
-    """One page, counted from 1, of the records created after a UTC second."""
+    """One page, counted from 1, of the records created after a UTC time and, if given, up to another."""
 
     after: datetime
     number: int
     size: int
+    until: datetime | None = None
 
     def query(self) -> str:
         """The key breaks ties, so that neighbouring pages neither overlap nor leave a gap."""
+        upper_bound = f" AND created_date <= '{_source_time(self.until)}'" if self.until else ""
         return (
-            f"SELECT {', '.join(FIELDS)} WHERE created_date > '{self.after.isoformat(timespec='seconds')}' "
+            f"SELECT {', '.join(FIELDS)} WHERE created_date > '{_source_time(self.after)}'{upper_bound} "
             f"ORDER BY created_date ASC, unique_key ASC LIMIT {self.size} OFFSET {(self.number - 1) * self.size}"
         )
 
@@ -66,7 +70,7 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class Fetch:
-    """The pages of one pull. Unless it is ``complete``, the source may have more, even in its last second."""
+    """The pages of one pull. It is ``complete`` unless a bad page cut it short, maybe in the middle of a second."""
 
     pages: DataFrame
     complete: bool
@@ -80,39 +84,90 @@ def fetch_pages(
     cursor: datetime,
     page_size: int = PAGE_SIZE,
     max_pages: int = MAX_PAGES,
+    lookback: timedelta = timedelta(0),
 ) -> Fetch:
-    """Fetch the pages after the cursor, oldest first, up to the first one that isn't full.
+    """Fetch the pages after the cursor, oldest first, up to the first one that isn't full; ids count from 1.
 
-    Requests go out in waves that double in size: an ordinary day takes one request, while a long
-    catch-up runs in parallel and asks for at most as many pages again as it needs.
+    ``max_pages`` limits the new records only. The lookback is fetched whole besides, and so is the rest of the
+    second in which the limit falls. So a pull never leaves part of a second behind, and always gets past the
+    cursor's if the source has anything later.
     """
     if min(page_size, max_pages) < 1:
         raise ValueError("page_size and max_pages must be at least 1.")
-    waves, short_page = [], None
-    while short_page is None and 2 ** len(waves) <= max_pages:
-        first = 2 ** len(waves)
-        numbers = range(first, min(2 * first, max_pages + 1))
-        waves.append(materialize(_request(spark, source, as_utc(cursor), numbers, page_size)))
-        sizes = describe_pages(waves[-1]).select("page_id", "shape", "records")
-        short_page = sizes.where(F.col("records") < page_size).orderBy("page_id").first()
-
-    pages = reduce(DataFrame.union, waves).select(
-        "page_id", F.lit(run_id).cast("bigint").alias("run_id"), time_literal(now).alias("fetched_at"), "body"
-    )
-    if short_page is None:
-        return Fetch(pages, complete=False)
-    is_readable = short_page.shape not in ("invalid", "no_list")
-    return Fetch(pages.where(F.col("page_id") <= short_page.page_id), complete=is_readable)
-
-
-def _request(spark: SparkSession, source: PageSource, after: datetime, numbers: range, page_size: int) -> DataFrame:
-    """The bodies of the numbered pages, each asked for by a task of its own."""
+    pull, cursor = _Pull(spark, source, run_id, now), as_utc(cursor)
+    if lookback:
+        pull.fetch(PageRequest(go_back(cursor, lookback), 1, page_size, until=cursor))
+    # The second try is for when the limit was used up by the cursor's own second, which the last pull saw.
+    for after in (cursor, _end_of_second(cursor)):
+        first_page = PageRequest(after, 1, page_size)
+        if not pull.fetch(first_page, max_pages):
+            break
+        until = _end_of_second(pull.newest(cursor))
+        pull.fetch(replace(first_page, number=max_pages + 1, until=until))
+        if until > _end_of_second(cursor) or not pull.complete:
+            break
+    return Fetch(pull.pages(), pull.complete)
+
+
+@dataclass
+class _Pull:
+    """The pages that a run has fetched so far."""
+
+    spark: SparkSession
+    source: PageSource
+    run_id: int
+    now: datetime
+    waves: list[DataFrame] = field(default_factory=list)
+    last_id: int = 0
+    complete: bool = True
+
+    def pages(self) -> DataFrame:
+        run_id, fetched_at = F.lit(self.run_id).cast("bigint"), time_literal(self.now)
+        bodies = reduce(DataFrame.union, self.waves)
+        return bodies.select("page_id", run_id.alias("run_id"), fetched_at.alias("fetched_at"), "body")
+
+    def newest(self, at_least: datetime) -> datetime:
+        created = F.greatest(F.max(parse_time("created_date")), time_literal(at_least))
+        return unpack_records(self.pages()).agg(created).first()[0]
+
+    def fetch(self, first: PageRequest, limit: int = sys.maxsize) -> bool:
+        """Add the pages from ``first`` up to one that isn't full; tell whether the limit was reached before that.
+
+        Requests go out in waves that double in size: an ordinary day takes one request, while a long
+        catch-up runs in parallel and asks for at most as many pages again as it needs.
+        """
+        done = 0
+        while done < limit:
+            ids = range(self.last_id + 1, self.last_id + 1 + min(done + 1, limit - done))
+            wave = materialize(_request(self.spark, self.source, replace(first, number=first.number + done), ids))
+            sizes = describe_pages(wave).select("page_id", "shape", "records")
+            short_page = sizes.where(F.col("records") < first.size).orderBy("page_id").first()
+            self.last_id = short_page.page_id if short_page else ids[-1]
+            self.waves.append(wave.where(F.col("page_id") <= self.last_id))
+            if short_page:
+                self.complete &= short_page.shape not in ("invalid", "no_list")
+                return False
+            done += len(ids)
+        return True
+
+
+def _end_of_second(moment: datetime) -> datetime:
+    """The source's times have milliseconds."""
+    return moment.replace(microsecond=999_000)
+
+
+def _source_time(moment: datetime) -> str:
+    return moment.isoformat(timespec="milliseconds" if moment.microsecond else "seconds")
+
+
+def _request(spark: SparkSession, source: PageSource, first: PageRequest, ids: range) -> DataFrame:
+    """The bodies of consecutive pages under the given ids, each asked for by a task of its own."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number in batch["id"].to_pylist():
-                body = source(PageRequest(after, number, page_size))
-                yield pa.record_batch({"page_id": [number], "body": pa.array([body], pa.string())})
+            for page_id in batch["id"].to_pylist():
+                body = source(replace(first, number=first.number + page_id - ids.start))
+                yield pa.record_batch({"page_id": [page_id], "body": pa.array([body], pa.string())})
 
-    tasks = spark.range(numbers.start, numbers.stop, numPartitions=len(numbers))
+    tasks = spark.range(ids.start, ids.stop, numPartitions=len(ids))
     return tasks.mapInArrow(send, "page_id bigint, body string")

@@ -1,8 +1,11 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` and read with a fixed schema."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.schema import TABLE_SCHEMAS
+from curbside.operators.calendar import search_starts, since_day
+from curbside.schema import DAY, TABLE_SCHEMAS
 from curbside.storage import files
 
 # A larger backlog is taken in several micro-batches, so that a failure costs only one of them.
@@ -43,6 +46,24 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "service_requests")
 
 
+def read_recent_requests(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+    """The stored table, or as little of it as is sure to hold its ``days`` latest days with requests.
+
+    Earlier days are skipped if the table has ``created_day``, as its partitions or as a column by which it is
+    sorted. Partitions are found by their names; otherwise finding the days reads that one column.
+    """
+    path = table_path(data_dir, "service_requests")
+    requests = spark.read.schema(f"{TABLE_SCHEMAS['service_requests']}, {DAY} date").parquet(path)
+    folders = [name.removeprefix(f"{DAY}=") for name in files.list_names(spark, path) if name.startswith(f"{DAY}=")]
+    if not folders and not any(day for (day,) in requests.select(DAY).take(1)):
+        return requests.drop(DAY)
+    for start in search_starts([date.fromisoformat(name) for name in folders], days):
+        latest = since_day(requests, start).select(DAY).distinct().orderBy(DAY, ascending=False).take(days)
+        if len(latest) == days:
+            return since_day(requests, latest[-1][DAY])
+    return requests
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned batches that wait for the upsert."""
     return read_table(spark, data_dir, "staged_requests")

@@ -1,6 +1,6 @@
 """Where results are kept: plain Parquet folders, made visible by small commit records.
 
-Nothing in this package deletes or overwrites a file. A writer fills a new folder and then adds a
+No table or output here deletes or overwrites a file. A writer fills a new folder and then adds a
 commit record that names it, so a reader sees a write whole or not at all, and a job that dies
 midway leaves the previous state intact.
 """

@@ -32,6 +32,12 @@ def total_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as it means the same to every session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones and markers; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -57,16 +63,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that it appears complete or not at all; refuse to replace one."""
-    folder, _, _ = path.rpartition("/")
-    file_system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/{unique_name('_draft')}")
-    stream = file_system.create(draft, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file this content, in a single write, whether or not it exists."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that it appears complete or not at all; refuse to replace one."""
+    folder, _, _ = path.rpartition("/")
+    file_system, target = _locate(spark, path)
+    draft_path = f"{folder}/{unique_name('_draft')}"
+    write_text(spark, draft_path, text)
+    _, draft = _locate(spark, draft_path)
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{path} exists already; is another job writing to the same folder?")
 

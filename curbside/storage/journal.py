@@ -7,46 +7,28 @@ from pyspark.sql import SparkSession
 from curbside.storage import files
 
 
-class NumberedRecords:
-    """One-line JSON records, each written once under a number that the writer chooses."""
+class Journal:
+    """One-line JSON records with consecutive numbers, each describing the whole state that it commits.
+
+    Readers need only the latest one. Writers take the number after the one they read; of two that raced,
+    the second fails instead of hiding the first.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-
-    def numbers(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in files.list_names(self.spark, self.folder))
-
-    def has(self, number: int) -> bool:
-        return files.exists(self.spark, self._path(number))
-
-    def read(self, number: int) -> dict:
-        """A record, which also carries its ``number``."""
-        return json.loads(files.read_text(self.spark, self._path(number)))
+        self._next = 0
 
     def add(self, number: int, record: dict) -> None:
         """Write a record, or raise ``FileExistsError`` if its number is taken."""
         files.create_text(self.spark, self._path(number), json.dumps({**record, "number": number}) + "\n")
 
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:012d}.json"
-
-
-class Journal(NumberedRecords):
-    """Records with consecutive numbers, each describing the whole state that it commits.
-
-    Readers need only the latest one. Writers take the number after the one they read; of two that raced,
-    the second fails instead of hiding the first.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._next = 0
-
     def next_number(self) -> int:
         """The first free number. Once a record has been seen, only the numbers after it are looked at."""
-        self._next = self._next or max(self.numbers(), default=-1) + 1
-        while self.has(self._next):
+        if not self._next:
+            names = files.list_names(self.spark, self.folder)
+            self._next = max((int(name.removesuffix(".json")) + 1 for name in names), default=0)
+        while files.exists(self.spark, self._path(self._next)):
             self._next += 1
         return self._next
 
@@ -54,5 +36,9 @@ class Journal(NumberedRecords):
         return self.next_number() == 0
 
     def latest(self) -> dict | None:
+        """The last record, which also carries its ``number``."""
         number = self.next_number()
-        return self.read(number - 1) if number else None
+        return json.loads(files.read_text(self.spark, self._path(number - 1))) if number else None
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:012d}.json"

@@ -6,23 +6,29 @@ From time to time compaction folds them in for good, rewriting only the weeks th
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import is_loadable
+from curbside.functions.times import monday_of
 from curbside.operators.ordering import keep_last
-from curbside.schema import KEY
+from curbside.schema import DAY, KEY, TABLE_COLUMNS
 from curbside.storage import files
+from curbside.storage.base import VERSIONED_COLUMNS, buckets_for, write_base
 from curbside.storage.journal import Journal
+from curbside.storage.naming import point_name_at
 from curbside.storage.scratch import write_measured
-from curbside.storage.snapshot import VERSIONED_COLUMNS, Batch, Snapshot, TableState, version
+from curbside.storage.snapshot import Batch, Snapshot, TableState, version
 
 log = logging.getLogger(__name__)
 
 MAX_WAITING_BATCHES = 32
+# The keys of more rows than this are beyond the default broadcast limit.
+MAX_WAITING_ROWS = 4_000_000
+
+_INCOMPLETE = "Rows without unique_key or created_date cannot be stored; the table is unchanged."
 
 
 def staged_changes(staged: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ class RequestTable:
         """Create the table unless it exists.
 
         ``adopt`` names Parquet data with the table's columns and one row per key. It becomes the first
-        base where it lies: it is not copied and never changed.
+        base where it lies and is never changed; ``lay_out`` or the first compaction copies it.
         """
         if self._journal.is_empty():
             self._journal.add(0, asdict(TableState(adopted=adopt)))
@@ -72,7 +78,10 @@ class RequestTable:
         """Write versioned rows, one per run and key, without making them visible; ``commit`` does that."""
         name = files.unique_name("batch")
         rows = changes.select(*VERSIONED_COLUMNS, "run_id")
-        measured = self._write_checked(rows, name, F.collect_set("run_id").alias("runs"))
+        measures = F.collect_set("run_id").alias("runs"), F.count_if(~is_loadable()).alias("incomplete")
+        measured = write_measured(rows, f"{self.folder}/{name}", *measures)
+        if measured["incomplete"]:
+            raise ValueError(_INCOMPLETE)
         return Batch(name, sorted(measured["runs"]), measured["rows"])
 
     def commit(self, batch: Batch) -> None:
@@ -85,9 +94,30 @@ class RequestTable:
         waiting[batch.name] = replace(batch, runs=sorted({*visible, *batch.runs}))
         self._commit(replace(state, waiting=list(waiting.values())))
 
-    def restore(self, rows: DataFrame) -> None:
+    def lay_out(self, verify: bool = False) -> None:
+        """Copy adopted data into the table's own layout, if asked only once the copy is seen to equal it."""
+        state = self.snapshot().state
+        if not state.adopted:
+            return
+        source = self._at(state.waiting_only([]))
+        copied = replace(state, adopted=None, buckets=buckets_for(source.read().count()))
+        copied = self._add_weeks(copied, source.read_versioned())
+        if verify and _checksum(source) != _checksum(self._at(copied.waiting_only([]))):
+            raise ValueError(f"The copy differs from {state.adopted}; the table is unchanged.")
+        self._commit(copied)
+
+    def expose(self, name: str) -> None:
+        """Let plain SQL read the table under a name in the catalog, now and after every later commit."""
+        self.lay_out(verify=True)
+        named = replace(self.snapshot().state, name=name)
+        point_name_at(self._at(named))
+        if named != self.snapshot().state:
+            self._journal.add(named.number + 1, asdict(named))
+
+    def restore(self, rows: DataFrame, expected_rows: int = 0) -> None:
         """Replace the whole content by versioned rows, once the written copy is seen to have no key twice."""
-        restored = self._add_weeks(TableState(number=self.snapshot().state.number), rows)
+        state = self.snapshot().state
+        restored = self._add_weeks(TableState(state.number, buckets=buckets_for(expected_rows), name=state.name), rows)
         if not self._at(restored).read().groupBy(KEY).count().where("count > 1").isEmpty():
             raise ValueError("Some keys occur twice; the table is unchanged.")
         self._commit(restored)
@@ -99,17 +129,24 @@ class RequestTable:
         if not runs:
             return
         folding = state.waiting_only(runs)
-        touched = self._at(folding).touched_weeks() if state.weeks else set()
-        rewritten = {week: name for week, name in state.weeks.items() if week in touched}
-        kept = {week: name for week, name in state.weeks.items() if week not in touched}
-
-        rows = self._at(replace(folding, weeks=rewritten)).read_versioned()
-        rest = replace(state, adopted=None, weeks=kept).waiting_only(set(state.waiting_runs) - runs)
-        self._commit(self._add_weeks(rest, rows))
-
-    def compact_if_due(self, max_waiting_batches: int = MAX_WAITING_BATCHES) -> None:
-        """Compact once so many batches wait that merging them slows every read."""
-        if len(self.snapshot().state.waiting) > max_waiting_batches:
+        stored = self._at(state.waiting_only([])).read().count() if state.adopted else sum(state.days.values())
+        buckets = buckets_for(stored + folding.waiting_rows)
+        if state.weeks and buckets < 4 * state.buckets:
+            buckets, rewritten = state.buckets, self._at(folding).touched_weeks()
+        else:
+            # The table has no buckets yet or has outgrown them, so all of it is written.
+            rewritten = set(state.weeks)
+
+        rows = self._at(folding.weeks_only(rewritten)).read_versioned()
+        rest = state.weeks_only(set(state.weeks) - rewritten).waiting_only(set(state.waiting_runs) - runs)
+        self._commit(self._add_weeks(replace(rest, adopted=None, buckets=buckets), rows))
+
+    def compact_if_due(
+        self, max_waiting_batches: int = MAX_WAITING_BATCHES, max_waiting_rows: int = MAX_WAITING_ROWS
+    ) -> None:
+        """Compact once so many batches or rows wait that merging them slows every read."""
+        state = self.snapshot().state
+        if len(state.waiting) > max_waiting_batches or state.waiting_rows > max_waiting_rows:
             self.compact()
 
     def obsolete(self) -> list[str]:
@@ -128,25 +165,26 @@ class RequestTable:
     def _commit(self, state: TableState) -> None:
         """Record a state derived from the one with its ``number``; this fails if another writer was faster."""
         self._journal.add(state.number + 1, asdict(state))
+        if state.name:
+            point_name_at(self._at(state))
 
     def _add_weeks(self, state: TableState, rows: DataFrame) -> TableState:
         """Write the complete rows of some weeks, and return the state with these weeks in its base."""
         name = files.unique_name("base")
-        # Rebalancing gives a quiet week one file and spreads a busy one over many tasks.
-        weekly = rows.select(*VERSIONED_COLUMNS, F.trunc("created_date", "week").alias("week"))
-        measured = self._write_checked(
-            weekly.hint("rebalance", "week"),
-            name,
-            F.expr("CAST(collect_set(week) AS ARRAY<STRING>) AS weeks"),
-            F.greatest(F.max("version.run_id"), F.lit(state.folded_run)).alias("folded_run"),
-            partition_by=["week"],
+        written = write_base(rows, f"{self.folder}/{name}", state.buckets)
+        days = written.groupBy(DAY).agg(F.count("*"), F.count(KEY), F.max("version.run_id")).collect()
+        if any(day is None or keys < rows for day, rows, keys, _ in days):
+            raise ValueError(_INCOMPLETE)
+        runs = [run for run in (state.folded_run, *(run for *_, run in days)) if run is not None]
+        return replace(
+            state,
+            weeks=state.weeks | {monday_of(day).isoformat(): name for day, *_ in days},
+            days=state.days | {day.isoformat(): rows for day, rows, *_ in days},
+            folded_run=max(runs, default=None),
         )
-        weeks = state.weeks | dict.fromkeys(measured["weeks"], name)
-        return replace(state, weeks=weeks, folded_run=measured["folded_run"])
 
-    def _write_checked(self, rows: DataFrame, name: str, *measures: Column, partition_by: Sequence[str] = ()) -> dict:
-        incomplete = F.count_if(~is_loadable()).alias("incomplete")
-        measured = write_measured(rows, f"{self.folder}/{name}", incomplete, *measures, partition_by=partition_by)
-        if measured["incomplete"]:
-            raise ValueError("Rows without unique_key or created_date cannot be stored; the table is unchanged.")
-        return measured
+
+def _checksum(table: Snapshot) -> tuple:
+    """The number of rows and a sum of their hashes. Hashing skips a null, so which values are null is added."""
+    row_hash = F.xxhash64(*TABLE_COLUMNS, *map(F.isnull, TABLE_COLUMNS))
+    return tuple(table.read().agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first())

@@ -1,6 +1,6 @@
 """Reading the stored table of service requests as of one commit.
 
-The table consists of a *base*, with one row per key in a folder per week of creation, and of the
+The table consists of a *base*, with one row per key (see ``base`` for its layout), and of the
 *batches* that were upserted since and still wait to be folded into it. Reading merges the two.
 
 Every row carries the ``version`` its fields come from and the ``first_version`` its ``loaded_at`` comes
@@ -17,21 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.times import monday_of
-from curbside.operators.calendar import find_latest_day, since_day
-from curbside.operators.joins import broadcast_if_small
+from curbside.operators.calendar import since_day
+from curbside.operators.joins import fits_broadcast
 from curbside.operators.ordering import keep_last
 from curbside.schema import FIELDS, KEY, TABLE_COLUMNS, TABLE_SCHEMAS, VALUE_FIELDS
+from curbside.storage.base import VERSION_TYPE, VERSIONED_COLUMNS, VERSIONED_SCHEMA, read_bucketed, read_weeks
 
-VERSIONED_COLUMNS = (*TABLE_COLUMNS, "version", "first_version")
-
-_VERSION = "struct<run_id: bigint, page_id: bigint, position: bigint>"
-_VERSIONED_SCHEMA = f"{TABLE_SCHEMAS['service_requests']}, version {_VERSION}, first_version {_VERSION}"
 _LOWEST = str(-(2**63))
 
 
 def version(run_id: str = "run_id", page_id: str = "page_id", position: str = "position") -> Column:
     """A record's place in the order of arrival; a later run beats any page or position."""
-    return F.expr(f"CAST(struct({run_id}, {page_id}, {position}) AS {_VERSION})")
+    return F.expr(f"CAST(struct({run_id}, {page_id}, {position}) AS {VERSION_TYPE})")
 
 
 @dataclass(frozen=True)
@@ -48,20 +45,43 @@ class Batch:
 
 @dataclass(frozen=True)
 class TableState:
-    """What one commit records. Until the first compaction, the base may be ``adopted`` data from elsewhere."""
+    """What one commit records. Until it is first written, the base may be ``adopted`` data from elsewhere."""
 
     number: int = 0
     adopted: str | None = None
     # For the Monday of each week that has requests, the name of the folder that holds them.
     weeks: dict[str, str] = field(default_factory=dict)
+    # The number of the base's requests on each day that has any.
+    days: dict[str, int] = field(default_factory=dict)
+    buckets: int = 0
     # The highest run that was folded into the base.
     folded_run: int | None = None
     waiting: list[Batch] = field(default_factory=list)
+    # What the catalog calls the table.
+    name: str | None = None
+
+    @property
+    def waiting_rows(self) -> int:
+        return sum(batch.rows for batch in self.waiting)
 
     @property
     def waiting_runs(self) -> list[int]:
         return sorted({run for batch in self.waiting for run in batch.runs})
 
+    def weeks_by_folder(self, since: date | None = None) -> dict[str, list[str]]:
+        """The weeks that each folder holds, from that of a given day on."""
+        folders: dict[str, list[str]] = {}
+        for week, name in sorted(self.weeks.items()):
+            if week >= monday_of(since or date.min).isoformat():
+                folders.setdefault(name, []).append(week)
+        return folders
+
+    def weeks_only(self, weeks: Iterable[str]) -> "TableState":
+        """The same waiting runs with only some weeks of the base."""
+        kept = {week: self.weeks[week] for week in weeks if week in self.weeks}
+        days = {day: rows for day, rows in self.days.items() if monday_of(date.fromisoformat(day)).isoformat() in kept}
+        return replace(self, weeks=kept, days=days)
+
     def waiting_only(self, runs: Iterable[int]) -> "TableState":
         """The same base with only some of the waiting runs."""
         wanted = set(runs)
@@ -72,8 +92,9 @@ class TableState:
 class Snapshot:
     """The table as of one commit. Later upserts and compactions don't affect it.
 
-    The base is only filtered by the waiting keys; while these fit a broadcast it is never shuffled. A key
-    has at most one row per waiting run and batch, so the windows that choose among them are short.
+    While the waiting keys fit a broadcast, the base is only filtered by them. Beyond that it is joined once,
+    bucket by bucket, so nothing but adopted data is ever shuffled. A key has at most one row per waiting run
+    and batch, so the windows that choose among them are short.
     """
 
     spark: SparkSession
@@ -86,40 +107,27 @@ class Snapshot:
 
     def read_versioned(self) -> DataFrame:
         """The table with both versions of each row, and whether its key is ``waiting`` in a batch."""
-        base = self._base().withColumn("waiting", F.lit(False))
         if not self.state.waiting:
-            return base
-        changes, keys = self._changes()
-        replaced = base.join(keys, KEY, "left_semi")
-        if self._batches_are_newer():
-            replaced = replaced.drop(*VALUE_FIELDS)
-
-        newest_first = Window.partitionBy(KEY).orderBy(F.desc("version"))
-        all_versions = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        first_load = F.min(F.struct("first_version", "loaded_at")).over(all_versions)
-        merged = (
-            changes.unionByName(replaced, allowMissingColumns=True)
-            .withColumns({"age": F.row_number().over(newest_first), "first_load": first_load})
-            .where("age = 1")
-            .selectExpr(*FIELDS, "version", "first_load.*", "true AS waiting")
-        )
-        return base.join(keys, KEY, "left_anti").unionByName(merged)
+            return self._base().withColumn("waiting", F.lit(False))
+        return self._merge_by_filter() if self._keys_fit_broadcast() else self._merge_by_join()
 
     def read_fields(self, since: date | None = None) -> DataFrame:
-        """The twelve fields of the requests made from a day on, without reading the base's earlier weeks."""
+        """The twelve fields of the requests made from a day on, without reading the base's earlier days."""
         rows = self._base(since)
         if self.state.waiting:
             changes, keys = self._changes()
             if not self._batches_are_newer():
                 changes = changes.unionByName(self._base().join(keys, KEY, "left_semi"))
-            rows = rows.join(keys, KEY, "left_anti").unionByName(keep_last(changes, [KEY], ["version"]))
-        return since_day(rows, since).select(*FIELDS)
+            rows = rows.join(keys, KEY, "left_anti").unionByName(since_day(keep_last(changes, [KEY], ["version"]), since))
+        return rows.select(*FIELDS)
 
-    def latest_base_day(self) -> date | None:
-        """A day in the base's last week, or None if the base is empty."""
-        if self.state.adopted:
-            return find_latest_day(self._base())
-        return max(map(date.fromisoformat, self.state.weeks), default=None)
+    def through_run(self, run_id: int) -> "Snapshot":
+        """The table without the waiting runs after the given one."""
+        return replace(self, state=self.state.waiting_only(run for run in self.state.waiting_runs if run <= run_id))
+
+    def base_days(self) -> list[date]:
+        """The days on which the base has requests, in order; none are known of adopted data."""
+        return sorted(map(date.fromisoformat, self.state.days))
 
     def touched_weeks(self) -> set[str]:
         """The weeks to which the waiting batches add requests, or from which they take some."""
@@ -127,25 +135,68 @@ class Snapshot:
         rows = changes.unionByName(self._base().join(keys, KEY, "left_semi"))
         return {week.isoformat() for (week,) in rows.select(F.trunc("created_date", "week")).distinct().collect()}
 
+    def _merge_by_filter(self) -> DataFrame:
+        base, (changes, keys) = self._base(), self._changes()
+        replaced = base.join(keys, KEY, "left_semi")
+        if self._batches_are_newer():
+            replaced = replaced.drop(*VALUE_FIELDS)
+        merged = _one_per_key(changes.unionByName(replaced, allowMissingColumns=True))
+        untouched = base.join(keys, KEY, "left_anti")
+        return untouched.withColumn("waiting", F.lit(False)).unionByName(merged.withColumn("waiting", F.lit(True)))
+
+    def _merge_by_join(self) -> DataFrame:
+        is_newer = "base.version IS NULL OR batch.version > base.version"
+        is_earlier = "base.version IS NULL OR batch.first_version < base.first_version"
+        latest = _one_per_key(self._changes()[0]).alias("batch")
+        return (
+            self._base()
+            .alias("base")
+            .join(latest, KEY, "full")
+            .selectExpr(
+                KEY,
+                *[f"IF({is_newer}, batch.{name}, base.{name}) AS {name}" for name in (*VALUE_FIELDS, "version")],
+                *[f"IF({is_earlier}, batch.{name}, base.{name}) AS {name}" for name in ("loaded_at", "first_version")],
+                "batch.version IS NOT NULL AS waiting",
+            )
+        )
+
     def _batches_are_newer(self) -> bool:
         """Unless a run came late, a waiting row beats the base's, whose fields then need not be read."""
         return self.state.folded_run is None or self.state.waiting_runs[0] > self.state.folded_run
 
+    def _keys_fit_broadcast(self) -> bool:
+        return fits_broadcast(self.spark, self.state.waiting_rows)
+
     def _base(self, since: date | None = None) -> DataFrame:
+        folders = {f"{self.folder}/{name}": weeks for name, weeks in self.state.weeks_by_folder(since).items()}
         if self.state.adopted:
             rows = self.spark.read.schema(TABLE_SCHEMAS["service_requests"]).parquet(self.state.adopted)
             before_all_runs = version(_LOWEST, _LOWEST, _LOWEST)
-            return rows.withColumns({"version": before_all_runs, "first_version": before_all_runs})
-        first_week = monday_of(since or date.min).isoformat()
-        weeks = [f"{name}/week={week}" for week, name in self.state.weeks.items() if week >= first_week]
-        return self.spark.read.schema(_VERSIONED_SCHEMA).parquet(*[f"{self.folder}/{week}" for week in weeks])
+            rows = rows.withColumns({"version": before_all_runs, "first_version": before_all_runs})
+        elif folders and self.state.waiting and self.state.buckets and not self._keys_fit_broadcast():
+            parts = (read_bucketed(self.spark, path, weeks, self.state.buckets) for path, weeks in folders.items())
+            rows = reduce(DataFrame.union, parts)
+        else:
+            rows = read_weeks(self.spark, [f"{path}/week={week}" for path, weeks in folders.items() for week in weeks])
+        return since_day(rows, since).select(*VERSIONED_COLUMNS)
 
     def _changes(self) -> tuple[DataFrame, DataFrame]:
         """The rows of the waiting batches, and their keys as the right side for a join."""
-        reader = self.spark.read.schema(f"{_VERSIONED_SCHEMA}, run_id bigint")
+        reader = self.spark.read.schema(f"{VERSIONED_SCHEMA}, run_id bigint")
         batches = [
             reader.parquet(f"{self.folder}/{batch.name}").where(F.col("run_id").isin(batch.runs))
             for batch in self.state.waiting
         ]
         changes = reduce(DataFrame.union, batches).drop("run_id")
-        return changes, broadcast_if_small(changes.select(KEY), sum(batch.rows for batch in self.state.waiting))
+        return changes, F.broadcast(changes.select(KEY)) if self._keys_fit_broadcast() else changes.select(KEY)
+
+
+def _one_per_key(versions: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy(KEY).orderBy(F.desc("version"))
+    all_versions = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_load = F.min(F.struct("first_version", "loaded_at")).over(all_versions)
+    return (
+        versions.withColumns({"age": F.row_number().over(newest_first), "first_load": first_load})
+        .where("age = 1")
+        .select(*FIELDS, "version", "first_load.*")
+    )

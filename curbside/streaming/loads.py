@@ -8,18 +8,21 @@ back a row that a later upsert replaces.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.rules import has_bad_borough
 from curbside.operators.calendar import since_day
 from curbside.operators.joins import broadcast_if_small, join_on
-from curbside.plans.daily import upsert_and_publish
+from curbside.plans.daily import run_dates
+from curbside.plans.publishing import publish_load, store
 from curbside.plans.warehouse import Warehouse
 from curbside.quality.checks import check_results, run_figures
-from curbside.quality.cleaning import fold_records, loadable_records
-from curbside.reports.publish import publish_table
+from curbside.quality.cleaning import fold_records, loadable, loadable_records
+from curbside.reports.summary import Verdict
 from curbside.schema import FIELDS, KEY, TYPED_RECORD
 from curbside.session import run_together
 from curbside.sources.pages import unpack_records
 from curbside.storage.batches import BatchTable
-from curbside.storage.scratch import cached, materialize_measured
+from curbside.storage.requests import staged_changes
+from curbside.storage.scratch import cached, local_table, materialize_measured
 from curbside.streaming.running import first_sightings, for_each_batch
 
 _BATCH_CHECKS = """
@@ -37,15 +40,18 @@ def ingest_pages(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def upsert_batches(staged: DataFrame, warehouse: Warehouse, refresh_reports: bool = False) -> None:
-    """Upsert cleaned batches as they arrive, and if asked publish the reports after each."""
+    """Upsert cleaned batches as they arrive, and if asked publish the reports and summaries after each."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         warehouse.table.upsert(batch)
         warehouse.table.compact_if_due()
-        if refresh_reports:
-            publish_table(warehouse.table.snapshot(), warehouse.reports)
 
-    for_each_batch(staged, f"{warehouse.folder}/checkpoints/staged", load)
+    def load_and_publish(batch: DataFrame, batch_id: int) -> None:
+        figures = batch.groupBy("run_id").agg(F.to_date(F.min("staged_at")), F.count("*"), F.count_if(has_bad_borough()))
+        per_run, _ = run_together(warehouse.spark, figures.collect, lambda: store(warehouse, staged_changes(batch)))
+        publish_load(warehouse, [warehouse.summaries.with_earlier_parts(Verdict.of(*run)) for run in per_run])
+
+    for_each_batch(staged, f"{warehouse.folder}/checkpoints/staged", load_and_publish if refresh_reports else load)
 
 
 def batch_checks(warehouse: Warehouse) -> BatchTable:
@@ -57,13 +63,19 @@ def load_arriving_pages(pages: DataFrame, warehouse: Warehouse) -> None:
     """The daily load as a stream: check, upsert and report for each batch of responses."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        spark = warehouse.spark
         with cached(fold_records(unpack_records(batch))) as folded:
-            results = check_results(run_figures(folded, batch)).selectExpr(f"{batch_id}L AS batch_id", "*")
-            run_together(
-                warehouse.spark,
-                lambda: batch_checks(warehouse).append(batch_id, results),
-                lambda: upsert_and_publish(warehouse, folded),
+            measure = run_figures(folded, batch)
+            per_run, dates, _ = run_together(
+                spark, measure.collect, lambda: run_dates(batch), lambda: store(warehouse, loadable(folded))
             )
+        results = check_results(local_table(spark, per_run, measure.schema.toDDL()))
+        verdicts = [Verdict.of(run.run_id, dates[run.run_id], run.batch_rows, run.batch_bad_boroughs) for run in per_run]
+        run_together(
+            spark,
+            lambda: batch_checks(warehouse).append(batch_id, results.selectExpr(f"{batch_id}L AS batch_id", "*")),
+            lambda: publish_load(warehouse, list(map(warehouse.summaries.with_earlier_parts, verdicts))),
+        )
 
     for_each_batch(pages, f"{warehouse.folder}/checkpoints/pages", load)
 

@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -75,6 +77,17 @@ def page(number: int, run: int, body: str | None) -> dict:
     return {"page_id": number, "run_id": run, "fetched_at": datetime(2024, 5, run, 11, 0, number % 60), "body": body}
 
 
+def remote_source(records: list[dict]) -> Callable:
+    """A function that answers page requests from records that are listed oldest first."""
+
+    def answer(wanted) -> str:
+        until = wanted.until or datetime.max
+        chosen = [row for row in records if wanted.after < datetime.fromisoformat(row["created_date"]) <= until]
+        return json.dumps({"results": chosen[(wanted.number - 1) * wanted.size :][: wanted.size]})
+
+    return answer
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
@@ -109,6 +122,36 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+class PlanNode(NamedTuple):
+    name: str
+    text: str
+    metrics: dict[str, int]
+    children: list["PlanNode"]
+
+
+def plan_nodes(result: DataFrame) -> list[PlanNode]:
+    """Run the frame anew and list the nodes of its final plan with what they counted, subqueries aside."""
+    nodes = []
+
+    def visit(node) -> PlanNode:
+        if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
+            return visit(node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node.plan())
+        counters, children = node.metrics(), node.children()
+        names = [name for name in ("numOutputRows", "shuffleRecordsWritten") if counters.contains(name)]
+        below = [visit(children.apply(index)) for index in range(children.size())]
+        nodes.append(PlanNode(node.nodeName(), node.simpleString(99), {n: counters.apply(n).value() for n in names}, below))
+        return nodes[-1]
+
+    fresh = result.select("*")
+    fresh.collect()
+    visit(fresh._jdf.queryExecution().executedPlan())
+    return nodes
+
+
+def rows_scanned(result: DataFrame) -> int:
+    return sum(node.metrics["numOutputRows"] for node in plan_nodes(result) if node.name.startswith("Scan parquet"))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
     return exact, [f"{value + 0.0:.9g}" if isinstance(value, float) else repr(value) for value in row]

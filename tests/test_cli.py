@@ -33,6 +33,8 @@ def test_a_day_is_loaded_inspected_compacted_and_exported(run, data_dir, tmp_pat
     assert all(text in summary for text in ("run_id=20240310120000", "borough_valid", "total_requests"))
     assert "FAIL" in run("sql", folder, "SELECT quality_status FROM run_audit")
     assert "superseded" in run("quarantine", folder)
+    assert "unreadable" in run("replay", folder)
+    assert "FROM named_by_command" in run("name", folder, "named_by_command")
 
     run("compact", folder)
     assert "/requests/batch-" in run("obsolete", folder)
@@ -47,8 +49,7 @@ def test_a_day_is_pulled_from_a_url_and_can_be_rebuilt(run, tmp_path, monkeypatc
     assert "upserted_rows=1 " in run("daily", folder, "--url", response.as_uri(), "--now", "2024-05-15")
 
     run("rebuild", folder)
-    (metrics,) = Path(run("publish", folder).strip()).glob("*/*.csv")
-    assert metrics.read_text().splitlines()[1:] == ["2024-05-14,1,0,0"]
+    assert Path(run("publish", folder).strip()).read_text().splitlines()[1:] == ["2024-05-14,1,0,0"]
 
 
 def test_staged_batches_are_loaded_once(run, data_dir, tmp_path):
@@ -59,7 +60,7 @@ def test_staged_batches_are_loaded_once(run, data_dir, tmp_path):
 def test_a_stream_starts_from_adopted_data(spark, run, data_dir, tmp_path):
     run("stream-staged", tmp_path, "--data", data_dir, "--adopt", table_path(data_dir, "service_requests"))
     assert_matches_specification(Warehouse(spark, str(tmp_path)).table.read(), "stream_upsert", data_dir)
-    assert "total_requests" in run("summary", tmp_path)
+    assert "[borough_valid]" in run("summary", tmp_path)
 
 
 @pytest.mark.parametrize("command", ["load-pages", "stream-pages"])
@@ -77,3 +78,12 @@ def test_queries_are_listed_and_run_by_name(spark, run, data_dir, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == list(all_queries())
     run("query", "top_agencies", "--data", data_dir, "--output", tmp_path / "result")
     assert_matches_specification(spark.read.parquet(str(tmp_path / "result")), "top_agencies", data_dir)
+
+
+def test_a_second_file_of_the_same_day_is_loaded_too(run, tmp_path):
+    for key in ("1", "2"):
+        (tmp_path / "saved" / key).mkdir(parents=True)
+        record = {"unique_key": key, "created_date": "2024-05-14"}
+        (tmp_path / "saved" / key / "requests_2024_05_15.json").write_text(json.dumps([record]))
+        run("load-pages", tmp_path / "warehouse", "--files", tmp_path / "saved")
+    assert (tmp_path / "warehouse/reports/latest_metrics.csv").read_text().endswith("2024-05-14,2,0,0\n")

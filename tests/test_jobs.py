@@ -2,21 +2,33 @@
 
 import json
 from dataclasses import astuple
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from curbside.plans import daily
-from curbside.plans.daily import Run, load_pages, run_daily, run_daily_from_remote
-from curbside.plans.recovery import quarantine_landed, rebuild_table
+from curbside.plans import publishing
+from curbside.plans.daily import Run, load_pages, load_runs, run_daily, run_daily_from_remote
+from curbside.plans.recovery import quarantine_landed, rebuild_table, replay_quarantine
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
 from curbside.reports.publish import METRICS_CSV
-from curbside.sources.landing import read_landing
+from curbside.sources.landing import as_json, read_landing
 from curbside.sources.tables import read_pages, read_staged, table_path
+from curbside.storage.requests import RequestTable
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_specification, assert_same_rows, at, frame, raw, rows_of, write_tables
+from tests.support import (
+    assert_matches_specification,
+    assert_same_rows,
+    at,
+    frame,
+    landed,
+    raw,
+    remote_source,
+    rows_of,
+    staged,
+    write_tables,
+)
 
 NOW = at("2024-04-22 11:00")
 CSV_HEADER = "request_date,total_requests,closed_requests,open_requests"
@@ -50,8 +62,12 @@ def source(spark):
 
 
 def metrics_csv(warehouse):
-    (path,) = Path(warehouse.reports.current().path, METRICS_CSV).glob("*.csv")
-    return path.read_text().splitlines()
+    return Path(warehouse.reports.folder, METRICS_CSV).read_text().splitlines()
+
+
+def created_at(*times):
+    """Records with keys from 0, created at these times on the day of the runs."""
+    return [{"unique_key": key, "created_date": f"2024-04-22T{time}"} for key, time in enumerate(times)]
 
 
 def statuses(warehouse):
@@ -61,7 +77,7 @@ def statuses(warehouse):
 def test_a_first_run_loads_the_last_day_despite_a_failed_check(spark, warehouse, source):
     summary = run_daily(warehouse, source, Run(1, NOW))
 
-    assert astuple(summary) == (1, 4, 2, 0, "FAIL", at("2024-04-22 09:00"))
+    assert astuple(summary) == (1, 4, 2, 0, "FAIL", at("2024-04-22 09:00"), False)
     assert rows_of(warehouse.audit.read()) == [astuple(summary)]
     assert_same_rows(statuses(warehouse), [(2, "Open", NOW), (3, "Closed", NOW)])
     assert rows_of(read_landing(spark, warehouse.landing).groupBy("ingest_date").count()) == [(NOW.date(), 4)]
@@ -85,14 +101,14 @@ def test_repeating_a_run_changes_nothing(spark, warehouse, source):
 
 def test_an_empty_pull_still_reports_but_saves_no_cursor(warehouse, source):
     summary = run_daily(warehouse, source, Run(1, NOW + timedelta(days=9)))
-    assert astuple(summary) == (1, 0, 0, 0, "FAIL", NOW + timedelta(days=8))
+    assert astuple(summary) == (1, 0, 0, 0, "FAIL", NOW + timedelta(days=8), False)
     assert metrics_csv(warehouse) == [CSV_HEADER]
     assert warehouse.cursor.saved() is None
 
 
 def test_a_run_that_dies_before_its_reports_saves_no_cursor(warehouse, source, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(daily, "publish_table", lambda *_: 1 / 0)
+        patch.setattr(publishing, "publish_table", lambda *_: 1 / 0)
         run_daily(warehouse, source, Run(1, NOW))
     assert warehouse.cursor.saved() is None
     assert run_daily(warehouse, source, Run(2, NOW)).upserted_rows == 2 == warehouse.table.read().count()
@@ -114,17 +130,104 @@ def test_a_rewind_and_a_row_limit_catch_up_step_by_step(warehouse, source):
     assert (first.pulled_rows, second.pulled_rows, warehouse.table.read().count()) == (2, 2, 3)
 
 
-def test_capped_runs_from_the_remote_source_lose_no_ties(warehouse):
-    records = [{"unique_key": key, "created_date": f"2024-04-22T10:00:0{key // 3}.000"} for key in range(8)]
+@pytest.mark.parametrize(
+    ("times", "lookback_hours", "pulled"),
+    [
+        ([f"10:00:0{key // 3}" for key in range(8)], 0, [6, 2, 0]),
+        ([*["10:00:00"] * 5, "10:00:01"], 0, [5, 1]),
+        ([*["10:00:00.500"] * 5, "10:00:01"], 0, [5, 6]),
+        ([f"10:0{key}:00" for key in range(7)], 1, [4, 7]),
+    ],
+    ids=["ties at the limit", "a second over the limit", "the same with fractions", "a lookback over the limit"],
+)
+def test_capped_runs_from_the_remote_source_advance_and_lose_nothing(warehouse, times, lookback_hours, pulled):
+    source, lookback = remote_source(created_at(*times)), timedelta(hours=lookback_hours)
+    runs = [Run(run_id, NOW, lookback) for run_id in range(len(pulled))]
+    summaries = [run_daily_from_remote(warehouse, source, run, page_size=2, max_pages=2) for run in runs]
+    assert [summary.pulled_rows for summary in summaries] == pulled
+    assert warehouse.table.read().count() == len(times)
+
 
-    def source(page):
-        newer = [record for record in records if datetime.fromisoformat(record["created_date"]) > page.after]
-        return json.dumps({"results": newer[(page.number - 1) * page.size :][: page.size]})
+def test_a_pull_cut_short_by_a_bad_page_fails_and_leaves_its_last_second_to_the_next(warehouse):
+    whole = remote_source(created_at("10:00:00", "10:00:05", "10:00:05"))
+    summary = run_daily_from_remote(warehouse, lambda page: whole(page)[: 999 if page.number == 1 else 9], Run(1, NOW), 2)
+    assert astuple(summary) == (1, 2, 2, 0, "FAIL", at("2024-04-22 10:00:04"), True)
+    assert warehouse.summaries.latest().first().failed_checks == ["pull_complete"]
 
-    runs = [Run(run_id, NOW) for run_id in range(1, 5)]
-    summaries = [run_daily_from_remote(warehouse, source, run, page_size=2, max_pages=2) for run in runs]
-    assert [summary.pulled_rows for summary in summaries] == [4, 4, 2, 0]
-    assert warehouse.table.read().count() == len(records)
+
+def test_a_failed_upsert_is_not_recorded_and_the_retry_copes_with_a_shifted_source(warehouse, monkeypatch):
+    first, late, last = created_at("08:00:00", "09:00:00", "10:00:00")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(RequestTable, "commit", lambda *_: 1 / 0)
+        run_daily_from_remote(warehouse, remote_source([first, last]), Run(1, NOW))
+    assert not (warehouse.audit.exists() or warehouse.summaries.exists() or warehouse.cursor.saved())
+
+    run_daily_from_remote(warehouse, remote_source([first | {"status": "Closed"}, late, last]), Run(1, NOW))
+    assert_same_rows(statuses(warehouse), [(0, "Closed", NOW), (1, None, NOW), (2, None, NOW)])
+
+
+def test_a_time_that_its_zone_takes_past_the_year_9999_is_unreadable(spark, warehouse):
+    records = [raw(1, 1, "1", "9999-12-31T23:59:59-05:00"), raw(2, 1, "2", closed_date="0001-01-01T00:00+01:00")]
+    summary = run_daily(warehouse, frame(spark, "raw_requests", records), Run(1, NOW))
+    assert summary.cursor_after == at("2024-04-22 10:00")
+    assert rows_of(warehouse.table.read().select("unique_key", "closed_date")) == [(2, None)]
+
+
+def test_every_run_publishes_its_summary_once_and_the_latest_has_a_fixed_path(spark, warehouse):
+    records = [raw(1, 2, "1", status="Open"), raw(2, 3, "1", status="Closed", borough=""), raw(3, 3, "2", "2024-04-20")]
+    runs = {1: date(2024, 5, 1), 2: None, 3: date(2024, 5, 3)}
+    load_runs(warehouse, as_json(landed(spark, records)), runs)
+    load_runs(warehouse, as_json(landed(spark, records)), runs)
+    assert_same_rows(
+        warehouse.summaries.read(),
+        [
+            (1, runs[1], "FAIL", ["not_empty"], None, 0, 0, 0),
+            (2, None, "PASS", [], date(2024, 4, 22), 1, 0, 1),
+            (3, runs[3], "FAIL", ["borough_valid"], date(2024, 4, 22), 1, 1, 0),
+            (3, runs[3], "FAIL", ["borough_valid"], date(2024, 4, 20), 1, 0, 0),
+        ],
+    )
+    latest = map(json.loads, Path(warehouse.folder, "summary/latest.json").read_text().splitlines())
+    assert [(line["run_id"], line["request_date"]) for line in latest] == [(3, "2024-04-22"), (3, "2024-04-20")]
+    assert [row[0].day for row in rows_of(warehouse.reports.read("status_trends"))] == [20, 22]
+
+
+def test_replaying_the_quarantine_replaces_no_newer_version_and_no_load_time(spark, warehouse):
+    records = [
+        raw(1, 1, "SR-1", status="old"),
+        raw(2, 2, "1", status="kept"),
+        raw(3, 1, "2", status="old"),
+        raw(4, 2, " 2", "04/22/2024 10:30\n", status="mended"),
+        raw(5, 1, "SR-003", status="new"),
+        raw(6, 2, "SR-2", "02/30/2024 10:30"),
+        raw(7, 2, "sr-4"),
+    ]
+    load_runs(warehouse, as_json(landed(spark, records)), {1: None, 2: None})
+    quarantined, cursor = quarantine_landed(warehouse).count(), warehouse.cursor.saved()
+    readable = [(1, "superseded", "kept"), (4, "updated", "mended"), (5, "inserted", "new")]
+    outcomes = replay_quarantine(warehouse).select("position", "outcome", "table_status")
+    assert_same_rows(outcomes, [*readable, (6, "unreadable", None), (7, "unreadable", None)])
+
+    first, second = datetime(2024, 5, 1), datetime(2024, 5, 2)
+    for _ in range(2):
+        assert_same_rows(statuses(warehouse), [(1, "kept", second), (2, "mended", first), (3, "new", first)])
+        replay_quarantine(warehouse)
+    assert (quarantine_landed(warehouse).count(), warehouse.cursor.saved()) == (quarantined, cursor)
+
+
+def test_staged_runs_load_after_a_daily_run_and_after_a_later_staged_one(spark, warehouse, source):
+    run_daily(warehouse, source, Run(20240422110000, NOW))
+    batches = frame(spark, "staged_requests", [staged(7, 1, status="Closed"), staged(8, 1), staged(7, 2, status="Open")])
+    load_staged(warehouse, batches.where("run_id = 2"))
+    load_staged(warehouse, batches)
+    assert_same_rows(run_log(warehouse).drop("saved_cursor"), [(2, 1, 3, 1), (1, 2, 4, 1)])
+
+
+def test_a_rebuild_in_place_saves_its_cursor(spark, warehouse):
+    load_runs(warehouse, as_json(landed(spark, [raw(1, 1, "1"), raw(2, 2, "2", "2024-04-10")])), {1: None, 2: None})
+    assert warehouse.cursor.resolve(3) == at("2024-04-10")
+    rebuild_table(warehouse)
+    assert warehouse.cursor.resolve(3) == at("2024-04-22 10:00")
 
 
 def test_pages_load_the_same_run_by_run_and_twice_over(spark, filled_warehouse, data_dir):
@@ -149,14 +252,14 @@ def test_a_rebuild_from_the_landing_folder_equals_the_loads(spark, warehouse, da
 
 @pytest.mark.parametrize("stop_in", [1, 4, 12])
 def test_a_stopped_load_resumes_with_the_unfinished_run(spark, filled_warehouse, data_dir, stop_in):
-    staged, loaded = read_staged(spark, data_dir), []
+    batches, loaded = read_staged(spark, data_dir), []
     with pytest.raises(ZeroDivisionError):
-        load_staged(filled_warehouse, staged, after_rows=lambda run: 1 / (run - stop_in))
+        load_staged(filled_warehouse, batches, after_rows=lambda run: 1 / (run - stop_in))
     assert filled_warehouse.table.snapshot().state.waiting_runs[-1] == stop_in
     assert (stop_in,) not in rows_of(run_log(filled_warehouse).select("run_id"))
 
     restarted = Warehouse(spark, filled_warehouse.folder)
-    load_staged(restarted, staged, after_rows=loaded.append)
+    load_staged(restarted, batches, after_rows=loaded.append)
     assert loaded == [run for run in [1, 2, 4, 9, 12] if run >= stop_in]
     assert_matches_specification(run_log(restarted), "daily_run_restart", data_dir)
     assert_matches_specification(restarted.table.read(), "upsert_service_requests", data_dir)

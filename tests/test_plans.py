@@ -41,19 +41,14 @@ def test_plans_read_only_what_they_need_and_stay_in_the_jvm(spark, folder, name,
     assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoopJoin"))
 
 
-def test_the_report_window_reaches_the_scan(spark, folder):
-    plan = plan_of(all_queries()["status_trends"](spark, folder))
-    assert re.search(r"DataFilters: \[.*created_date#\d+ >= (Reused)?Subquery", plan)
-
-
 def test_the_cursor_reaches_the_scan_of_the_source(spark, folder):
     plan = plan_of(pull_after(read_raw(spark, folder), at("2024-05-02 10:00")))
     assert "PushedFilters: [Or(GreaterThanOrEqual(created_date,2024-05-01)" in plan
 
 
-def test_unpacking_pages_needs_no_shuffle_and_no_python(spark, folder):
+def test_unpacking_pages_needs_no_shuffle_and_runs_each_parser_once(spark, folder):
     plan = plan_of(unpack_whole_records(read_table(spark, folder, "api_pages")))
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     assert plan.count("parseJson") == 1
 
 

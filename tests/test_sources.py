@@ -9,18 +9,20 @@ from itertools import groupby
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.schema import FIELDS
 from curbside.sources.csv_export import export_csv, read_export
 from curbside.sources.cursor import CursorStore
 from curbside.sources.landing import land, read_landing
-from curbside.sources.page_audit import describe_pages
+from curbside.sources.page_audit import describe_pages, schema_drift
 from curbside.sources.page_files import read_page_files
 from curbside.sources.pages import unpack_records, unpack_whole_records
 from curbside.sources.pull import pull_after, pull_pages
 from curbside.sources.remote import Endpoint, PageRequest, fetch_pages
+from curbside.sources.strict_json import read_strictly
 from curbside.storage.outputs import Output
-from tests.support import assert_same_rows, at, frame, page, raw, request, rows_of
+from tests.support import assert_same_rows, at, frame, page, raw, remote_source, request, rows_of
 
 NOT_JSON = [
     *[None, "", " ", "<html>", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "[{}] // note", "\ufeff[{}]"],
@@ -87,11 +89,41 @@ def test_a_full_size_page_unpacks(spark):
     assert rows_of(totals) == [(50_000, sum(range(50_000)))]
 
 
-def test_a_huge_page_is_never_dropped_in_silence(spark, monkeypatch):
-    monkeypatch.setattr("curbside.sources.pages.HUGE_BODY_BYTES", 8)
-    assert unpack_records(pages_of(spark, ["[{}, {}, {}]", "[{}", None])).count() == 3
-    with pytest.raises(Exception, match="Page 0 is too large"):
-        unpack_records(pages_of(spark, ["[{}, {}, {}"])).count()
+def test_a_huge_corrupt_body_is_just_an_invalid_page(spark):
+    pages = pages_of(spark, ["[{}]", "<p>"]).withColumn("body", F.expr("repeat(body, IF(page_id = 0, 1, 23000000))"))
+    assert_same_rows(describe_pages(pages).select("shape", "records"), [("list", 1), ("invalid", 0)])
+    assert unpack_records(pages).count() == unpack_whole_records(pages).count() == 1
+
+
+def test_valid_pages_beyond_the_limits_of_the_fast_parser_lose_no_record(spark, tmp_path):
+    long_text, long_number, deep = "x" * 20_000_001, "9" * 1200, "[" * 1100 + "]" * 1100
+    members = [f'"agency": "{long_text}"', f'"{"n" * 60_000}": 1', f'"agency": {deep}', f'"agency": {long_number}']
+    pages = pages_of(spark, [f'{{"data": [{{"unique_key": 1.0}}, null, {{{member}}}]}}' for member in members])
+    assert_same_rows(describe_pages(pages).select("shape", "records", "skipped"), [("data", 2, 1)] * 4)
+    types = schema_drift(pages).where("member = 'agency'").select("json_type", "run_records")
+    assert_same_rows(types, [("string", 8), ("list", 8), ("number", 8)])
+
+    land(unpack_whole_records(pages), str(tmp_path))
+    expected = [(number, 0, "1.0", None) for number in range(4)]
+    expected += [(number, 2, None, agency) for number, agency in enumerate([long_text, None, deep, long_number])]
+    for records in (unpack_records(pages), read_landing(spark, str(tmp_path))):
+        assert set(rows_of(records.select("page_id", "position", "unique_key", "agency"))) == set(expected)
+    assert any("n" * 60_000 in line for line in landed_lines(tmp_path))
+
+
+def test_the_strict_parser_agrees_with_the_fast_one(spark):
+    read = pages_of(spark, SHAPES).select("body", read_strictly(F.col("body")).alias("page"))
+    for body, page_read in read.collect():
+        elements = page_read.elements if page_read else []
+        skipped = elements.count(None)
+        assert (page_read.shape if page_read else "invalid", len(elements) - skipped, skipped) == SHAPES[body]
+
+
+def test_a_different_record_at_a_known_place_still_lands(spark, tmp_path):
+    for keys in ([1, 3], [1, 2, 3], [1, 2, 3]):
+        land(unpack_whole_records(pages_of(spark, [json.dumps([{"unique_key": key} for key in keys])])), str(tmp_path))
+    landed = read_landing(spark, str(tmp_path)).select("position", "unique_key")
+    assert_same_rows(landed, [(0, "1"), (1, "3"), (1, "2"), (2, "3")])
 
 
 def test_landing_only_adds_what_is_missing(spark, tmp_path):
@@ -116,7 +148,7 @@ def test_saved_responses_are_dated_and_numbered_by_their_names(spark, tmp_path):
     (tmp_path / "2024-05-16-12.json").write_text("[]")
     (tmp_path / "notes.txt").write_text("not a page")
     assert_same_rows(
-        read_page_files(spark, str(tmp_path)),
+        read_page_files(spark, str(tmp_path)).withColumn("page_id", F.shiftright("page_id", 32)),
         [(0, 20240515000000, at("2024-05-15"), "[\n  {}\n]"), (12, 20240516000000, at("2024-05-16"), "[]")],
     )
     (tmp_path / "latest.json").write_text("[]")
@@ -200,19 +232,15 @@ def test_the_endpoint_posts_one_page_query(monkeypatch):
     assert (message.method, message.get_header("X-app-token")) == ("POST", "made-up-token")
     assert "created_date > '2026-05-04T00:00:00'" in query and query.endswith("LIMIT 100 OFFSET 200")
     assert "made-up-token" not in repr(endpoint)
+    bounded = PageRequest(datetime(2026, 5, 4), 1, 100, until=at("2026-05-05 00:00:00.999")).query()
+    assert "AND created_date <= '2026-05-05T00:00:00.999' ORDER BY" in bounded
 
 
-@pytest.mark.parametrize(
-    ("available", "pages", "complete"),
-    [(0, 1, True), (3, 1, True), (4, 2, True), (13, 4, True), (20, 5, False), (99, 5, False)],
-)
-def test_fetching_ends_at_a_short_page_or_the_limit(spark, available, pages, complete):
-    def source(wanted):
-        keys = range(available)[(wanted.number - 1) * wanted.size :][: wanted.size]
-        return json.dumps([{"unique_key": key} for key in keys])
-
+@pytest.mark.parametrize(("available", "pages"), [(0, 1), (3, 1), (4, 2), (13, 4), (20, 6), (59, 6)])
+def test_fetching_ends_at_a_short_page_or_with_the_second_in_which_the_limit_falls(spark, available, pages):
+    source = remote_source([{"unique_key": key, "created_date": f"2024-04-30T10:00:{key:02}"} for key in range(available)])
     fetch = fetch_pages(spark, source, 1, at("2024-05-01"), at("2024-04-30"), page_size=4)
-    assert (fetch.pages.count(), fetch.complete) == (pages, complete)
+    assert (fetch.pages.count(), fetch.complete) == (pages, True)
     keys = unpack_records(fetch.pages).select("unique_key")
     assert sorted(int(key) for (key,) in rows_of(keys)) == list(range(min(available, 20)))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbside.changes.statuses import StatusCounts
 from curbside.functions.rules import request_date
+from curbside.reports.plain_sql import report_statements
 from curbside.reports.publish import publish_reports, publish_table, read_all_reports
 from curbside.schema import TABLE_COLUMNS
 from curbside.sources.tables import read_requests, read_staged, table_path
@@ -109,6 +110,45 @@ def test_compaction_rewrites_only_the_weeks_that_change(spark, tmp_path, either_
     assert replaced == ["week=2024-01-08", "week=2024-01-15"]
 
 
+def test_compaction_is_due_when_many_rows_wait(table):
+    upsert(table, staged(1, 1), staged(2, 1))
+    table.compact_if_due(max_waiting_rows=2)
+    assert table.snapshot().state.waiting_rows == 2
+    table.compact_if_due(max_waiting_rows=1)
+    assert table.snapshot().state.waiting_rows == 0
+
+
+def test_merging_bucket_by_bucket_while_the_table_outgrows_its_buckets(spark, table, data_dir, no_broadcast, monkeypatch):
+    for run, wanted, buckets in [(9, 2, 2), (1, 4, 2), (4, 8, 8)]:
+        monkeypatch.setattr("curbside.storage.requests.buckets_for", lambda _: wanted)
+        table.upsert(read_staged(spark, data_dir).where(F.col("run_id") == run))
+        table.compact()
+        assert table.snapshot().state.buckets == buckets
+    table.upsert(read_staged(spark, data_dir).where("run_id IN (2, 12)"))
+    assert_matches_specification(table.read(), "upsert_service_requests", data_dir)
+    assert_same_rows(table.snapshot().read_fields(), table.read().drop("loaded_at"))
+
+
+def test_a_named_table_stays_current_for_plain_sql_in_another_session(spark, table, data_dir, tmp_path):
+    table.expose("named_requests")
+    other = spark.newSession()
+    assert_same_rows(other.table("named_requests").select(*TABLE_COLUMNS), read_requests(spark, data_dir))
+
+    reopened = RequestTable(spark, table.folder).create()
+    reopened.upsert(read_staged(spark, data_dir).where("run_id >= 4"))
+    reopened.compact(through_run=9)
+    reopened.upsert(read_staged(spark, data_dir).where("run_id < 4"))
+    reopened.write(staged_changes(frame(spark, "staged_requests", [staged(9000, 13)])))
+    reopened.expose("named_requests")
+    by_name = other.table("named_requests").select(*TABLE_COLUMNS)
+    assert_matches_specification(by_name, "upsert_service_requests", data_dir)
+
+    reports = Output(spark, str(tmp_path / "reports"))
+    publish_table(table.snapshot(), reports)
+    for name, statement in report_statements("named_requests").items():
+        assert rows_of(other.sql(statement)) == rows_of(reports.read(name))
+
+
 def test_restoring_refuses_repeated_keys(spark, table):
     before = table.snapshot()
     with pytest.raises(ValueError, match="twice"):
@@ -203,6 +243,15 @@ def test_status_counts_follow_the_table_and_ignore_a_repeated_run(spark, table,
     assert_same_rows(counts.read(), table.read().groupBy(request_date(), "status").count())
 
 
+def test_status_counts_take_in_a_run_that_comes_after_a_later_one(spark, table, data_dir, tmp_path):
+    stored, runs = read_requests(spark, data_dir), read_staged(spark, data_dir)
+    counts = StatusCounts(spark, str(tmp_path / "counts"))
+    counts.apply(stored, runs.where("run_id != 2"))
+    assert rows_of(counts.apply(stored, runs).select("run_id").distinct()) == [(2,)]
+    table.upsert(runs)
+    assert_same_rows(counts.read(), table.read().groupBy(request_date(), "status").count())
+
+
 def test_working_files_go_to_the_folder_that_the_session_names(spark, settings, tmp_path):
     settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     settings(scratch.CHECKPOINT_SETTING, tmp_path)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from curbside.plans import daily
+from curbside.plans import publishing
 from curbside.plans.warehouse import Warehouse
 from curbside.reports.publish import publish_reports, read_all_reports
 from curbside.sources.tables import read_requests, stream_table, table_path
@@ -101,7 +101,7 @@ def test_loads_leave_the_table_and_its_reports_current(spark, data_dir, tmp_path
 def test_progress_is_not_saved_when_a_batch_fails(spark, data_dir, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path), adopt=table_path(data_dir, "service_requests"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
-        patch.setattr(daily, "publish_table", lambda *_: 1 / 0)
+        patch.setattr(publishing, "publish_table", lambda *_: 1 / 0)
         loads.load_arriving_pages(stream_table(spark, data_dir, "api_pages"), warehouse)
     assert not list(Path(tmp_path).glob("**/commits/[0-9]*"))
 
