@@ -12,7 +12,9 @@ Tokens are compared by 64-bit fingerprints. Nothing is sampled or capped in a wa
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import batched, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.fingerprint_table import frequent_phrases
-from curbside.llm.tasks import map_batches, map_groups, map_slices
-from curbside.llm.token_groups import GROUP_TYPE, Similarity, TokenGroup
-from curbside.llm.words import list_array, offsets_of, run_starts
+from curbside.llm.tasks import map_batches, map_slices, slices, spread
+from curbside.llm.token_groups import Similarity, TokenGroup
+from curbside.llm.words import list_array, offsets_of
 from curbside.operators.components import connected_components, local_roots
 from curbside.operators.joins import broadcast_if_small, join_lookup
 from curbside.storage.scratch import materialize, materialize_measured
@@ -31,6 +33,15 @@ from curbside.storage.scratch import materialize, materialize_measured
 # A group holds about so many documents, and so many tokens of theirs, at most.
 GROUP_DOCUMENTS, GROUP_TOKENS = 256, 250_000
 
+# What a document is to a group; members sort before visitors.
+_CORE_MEMBER, _MEMBER, _VISITOR = range(3)
+
+
+class _Placed(NamedTuple):
+    block: tuple[int, int, int]
+    doc_id: int
+    tokens: np.ndarray
+
 
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
@@ -171,70 +182,83 @@ def _split_off_cores(members: DataFrame, similarity: Similarity) -> tuple[DataFr
 
 
 def _open_groups(postings: DataFrame, members: DataFrame, similarity: Similarity, reduce: Callable) -> DataFrame:
-    """The links ``(a, b)`` that ``reduce`` keeps of those between each two groups that qualify."""
+    """The links ``(a, b)`` that ``reduce`` keeps of those between each group and the queries that visit it.
+
+    A group is gathered once, and its visitors stream past it. They are the members of its own family's later
+    groups, unless it is a core, and the documents of other families for which its family qualifies.
+    """
     members = members.withColumn("family", F.expr("2 * family + int(core)"))
     parts = f"ceil(greatest(count(*) / {GROUP_DOCUMENTS}, least(sum(size) / {GROUP_TOKENS}, count(*)))) AS parts"
-    families = materialize(members.groupBy("family", "core").agg(F.expr("count(*) AS members"), F.expr(parts)))
-    members = join_lookup(members, families.drop("core"), ["family"], "doc_id")
-    members = members.withColumn("group", F.expr("xxhash64(family, pmod(xxhash64(doc_id), parts))"))
-
-    within_family = (
-        families.where("NOT core AND members > 1")
-        .selectExpr("family", "explode(sequence(0L, parts - 1)) AS part")
-        .selectExpr("xxhash64(family, part) AS group", "family AS other", "part + 1 AS other_parts")
+    families = members.groupBy("family").agg(F.expr("count(*) AS members"), F.expr(parts))
+    members = join_lookup(members, families, ["family"], "doc_id")
+    at_home = (
+        members.withColumn("own_part", F.expr("pmod(xxhash64(doc_id), parts)"))
+        .withColumn("part", F.expr("explode(sequence(IF(core, own_part, 0L), own_part))"))
+        .withColumn("role", F.expr(f"IF(part < own_part, {_VISITOR}, IF(core, {_CORE_MEMBER}, {_MEMBER}))"))
+        .selectExpr("xxhash64(family, part) AS group", "role", "doc_id", "text")
     )
-    pairs = (
-        within_family.unionByName(_qualifying_families(postings, members))
-        .selectExpr("group", "other", "explode(sequence(0L, other_parts - 1)) AS part")
-        .selectExpr("group AS query_group", "xxhash64(other, part) AS group")
+    abroad = (
+        join_lookup(members, _qualifying_families(postings, members, similarity), ["doc_id"], "size")
+        .withColumn("part", F.expr("explode(sequence(0L, other_parts - 1))"))
+        .selectExpr("xxhash64(other, part) AS group", f"{_VISITOR} AS role", "doc_id", "text")
     )
-    groups = materialize(_store_groups(members, similarity))
-    queries = groups.selectExpr("group AS query_group", "stored AS queries")
-    opened = pairs.join(queries, "query_group").join(groups, "group").select("queries", "stored")
+    placed = spread(at_home.union(abroad), "group").sortWithinPartitions("group", "role")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-            for queries, stored in zip(batch["queries"], batch["stored"]):
-                a, b = TokenGroup.from_arrow(queries).links_to(TokenGroup.from_arrow(stored), similarity)
-                found.append(reduce(a[a != b], b[a != b]))
-            yield dict(zip("ab", map(np.concatenate, zip(*found))))
+        found = (queries.links_to(group, similarity) for queries, group in _encounters(batches, similarity))
+        for some in batched((reduce(a[a != b], b[a != b]) for a, b in found), GROUP_DOCUMENTS):
+            yield dict(zip("ab", map(np.concatenate, zip(*some))))
 
-    return map_batches(opened, link, "a bigint, b bigint")
+    return map_batches(placed, link, "a bigint, b bigint")
 
 
-def _qualifying_families(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """For each ``group``, the ``other`` families that hold enough prefix tokens of one of its documents.
+def _qualifying_families(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``doc_id``, the ``other`` families in which sets of a fitting size hold enough of its prefix.
 
     Linking is mutual, so of two families only the smaller one asks.
     """
-    postings = postings.join(members.select("doc_id", "needs", "group", "family", "members", "parts"), "doc_id")
+    postings = join_lookup(
+        postings, members.select("doc_id", "size", "needs", "family", "members", "parts"), ["doc_id"], "token"
+    )
     matrix = (
-        postings.selectExpr("token", "family AS other", "members AS other_members", "parts AS other_parts")
-        .distinct()
+        postings.groupBy("token", *map(F.expr, ["family AS other", "members AS other_members", "parts AS other_parts"]))
+        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
         .withColumn("place", F.row_number().over(Window.partitionBy("token").orderBy("other_members", "other")))
         .where("place > 1")
         .drop("place")
     )
+    size, nearest_size = F.col("size"), F.expr("least(greatest(size, smallest), largest)")
     return (
         join_lookup(postings, matrix, ["token"], "doc_id")
-        .where("(members, family) < (other_members AS members, other AS family)")
-        .groupBy("doc_id", "needs", "group", "other", "other_parts")
+        .where("members < other_members OR members = other_members AND family < other")
+        .where(similarity.links(F.least(size, nearest_size), size, nearest_size))
+        .groupBy("doc_id", "needs", "other", "other_parts")
         .count()
         .where("count >= needs")
-        .select("group", "other", "other_parts")
-        .distinct()
+        .select("doc_id", "other", "other_parts")
     )
 
 
-def _store_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    def store(batch: pa.RecordBatch) -> dict:
-        keys, ids, sets = batch["group"].to_numpy(), batch["doc_id"].to_numpy(), similarity.shingle_sets(batch["text"])
-        starts = np.flatnonzero(run_starts(keys))
-        groups = [TokenGroup.of(ids[start:end], sets[start:end]) for start, end in pairwise([*starts, len(keys)])]
-        return {"group": keys[starts], "stored": [vars(group) for group in groups]}
-
-    return map_groups(members.select("group", "doc_id", "text"), "group", store, f"group bigint, stored {GROUP_TYPE}")
+def _encounters(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[TokenGroup, TokenGroup]]:
+    """From rows in the order of group and role: each bounded block of queries with the group that it visits."""
+
+    def rows() -> Iterator[_Placed]:
+        # A document weighs a fair share of a block at least, so blocks are bounded in documents and in tokens.
+        weight = 0
+        for piece in (batch[part] for batch in batches for part in slices(batch["text"])):
+            keys = (piece[name].to_pylist() for name in ("group", "role", "doc_id"))
+            for group, role, doc_id, tokens in zip(*keys, similarity.shingle_sets(piece["text"])):
+                weight += max(len(tokens), GROUP_TOKENS // GROUP_DOCUMENTS) * (role == _VISITOR)
+                yield _Placed((group, role, weight // GROUP_TOKENS), doc_id, tokens)
+
+    host, stored = None, None
+    for (group, role, _), block in groupby(rows(), key=attrgetter("block")):
+        _, ids, sets = zip(*block)
+        together = TokenGroup.of(np.array(ids), sets)
+        if role != _VISITOR:
+            host, stored = group, together
+        if group == host and (role == _VISITOR or (role == _MEMBER and len(ids) > 1)):
+            yield together, stored
 
 
 def _spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

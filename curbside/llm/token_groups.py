@@ -1,5 +1,6 @@
 """Shingle sets, and groups of them stored as their union with each member's columns in it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -9,8 +10,6 @@ import pyarrow.compute as pc
 
 from curbside.llm.words import Words, combine, distinct, expand_ranges, fingerprint_windows, offsets_of
 
-GROUP_TYPE = "struct<ids: array<bigint>, sizes: array<bigint>, tokens: array<bigint>, columns: array<int>>"
-
 # Members are compared over so many tokens at a time, which bounds the dense matrices.
 _COLUMNS_AT_ONCE = 8192
 
@@ -60,14 +59,10 @@ class TokenGroup:
     columns: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, sets: list[np.ndarray]) -> "TokenGroup":
+    def of(cls, ids: np.ndarray, sets: Sequence[np.ndarray]) -> "TokenGroup":
         tokens, columns = np.unique(np.concatenate(sets).view(np.int64), return_inverse=True)
         return cls(ids, np.array([len(own) for own in sets]), tokens, columns.astype(np.int32))
 
-    @classmethod
-    def from_arrow(cls, stored: pa.StructScalar) -> "TokenGroup":
-        return cls(**{name: values.values.to_numpy() for name, values in stored.items()})
-
     def links_to(self, other: "TokenGroup", similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all linked pairs of a member of this group, as the query, and one of the other.
 
