@@ -8,17 +8,21 @@ of a single chunk has no cut to settle and is traced where it lies, without a sh
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.max_plus import best_path, transfer_matrix
 from curbside.llm.pieces import PieceModel, load_model, normalised
-from curbside.llm.tasks import map_slices, per_row
+from curbside.llm.tasks import map_slices
 from curbside.storage.scratch import materialize
 
 _MATRIX = "array<struct<entry_start: int, entry_end: int, exit_start: int, exit_end: int, score: double>>"
 _CHUNK = "digest binary, origin int, start int, end int, text string"
+# The seed of Spark's xxhash64.
+_CHECKSUM_SEED = 42
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars: int = 2**15) -> DataFrame:
@@ -27,7 +31,12 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars
     Null and empty texts have no ids. Null ids and repeated rows are passed through, and copies of a giant
     text are encoded once. The length of the chunks has no effect on the result.
     """
-    return _encode(docs.select("doc_id", "text"), load_model(docs.sparkSession, model_path), chunk_chars)
+
+    def describe(batch: pa.RecordBatch, ids: pa.Array) -> dict:
+        return {"doc_id": batch["doc_id"], "ids": ids}
+
+    model = load_model(docs.sparkSession, model_path)
+    return _encode(docs.select("doc_id", "text"), model, chunk_chars, describe, "doc_id bigint, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -35,37 +44,49 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
 
     Decoding gives back every text but for two things: null comes back empty, and U+2581 as a space.
     """
-    return encoded.select("doc_id", _decoded(load_model(encoded.sparkSession, model_path)).alias("text"))
+    model = load_model(encoded.sparkSession, model_path)
+
+    def decode(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch["doc_id"], "text": model().decode(batch["ids"])}
+
+    return map_slices(encoded.select("doc_id", "ids"), decode, "doc_id bigint, text string", by="ids")
 
 
 def encode_verified(docs: DataFrame, model_path: str | None = None, chunk_chars: int = 2**15) -> DataFrame:
     """``encode_documents`` with ``n_tokens``, and ``round_trip``: whether the ids decode to the very same text."""
     model = load_model(docs.sparkSession, model_path)
-    rows = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("checksum"))
-    return _encode(rows, model, chunk_chars).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.xxhash64(_decoded(model)) == F.col("checksum")).alias("round_trip"),
-    )
 
+    def describe(batch: pa.RecordBatch, ids: pa.Array) -> dict:
+        decoded = model().decode(ids).cast(pa.large_binary()).to_pylist()
+        checksums = np.array([xxhash.xxh64_intdigest(text, _CHECKSUM_SEED) for text in decoded], np.uint64)
+        round_trip = checksums.view(np.int64) == batch["checksum"].to_numpy()
+        return {"doc_id": batch["doc_id"], "n_tokens": ids.value_lengths(), "ids": ids, "round_trip": round_trip}
 
-def _decoded(model: Callable[[], PieceModel]) -> Column:
-    return per_row(lambda ids: model().decode(ids), "string")("ids")
+    rows = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("checksum"))
+    schema = "doc_id bigint, n_tokens bigint, ids array<int>, round_trip boolean"
+    return _encode(rows, model, chunk_chars, describe, schema)
 
 
-def _encode(rows: DataFrame, model: Callable[[], PieceModel], chunk_chars: int) -> DataFrame:
-    """Replace the column ``text`` by ``ids``."""
-    trace = per_row(lambda texts: model().encode(texts), "array<int>")
+def _encode(
+    rows: DataFrame, model: Callable[[], PieceModel], chunk_chars: int, describe: Callable, schema: str
+) -> DataFrame:
+    """What ``describe`` makes of each slice of rows and their ids. Ids are bulky, so they leave slice by slice."""
     is_giant = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))
-    single = rows.where(~is_giant).withColumn("ids", trace(normalised("text"))).drop("text")
+    single = rows.where(~is_giant).withColumn("text", normalised("text"))
+    single = map_slices(single, lambda batch: describe(batch, model().encode(batch["text"])), schema)
+
+    def trace(batch: pa.RecordBatch) -> dict:
+        return {"digest": batch["digest"], "start": batch["start"], "ids": model().encode(batch["text"])}
 
     giants = rows.where(is_giant).withColumn("digest", F.unhex(F.sha2("text", 256)))
     chunks = materialize(_chunks(giants.select("digest", normalised("text").alias("text")), model, chunk_chars))
-    own_part = F.expr("substring(text, first - origin + 1, last - first)")
-    traced = chunks.join(_settle_cuts(chunks), ["digest", "start"]).select("digest", "start", trace(own_part).alias("ids"))
+    own_parts = chunks.join(_settle_cuts(chunks), ["digest", "start"]).selectExpr(
+        "digest", "start", "substring(text, first - origin + 1, last - first) AS text"
+    )
+    traced = map_slices(own_parts, trace, "digest binary, start int, ids array<int>")
     whole = traced.groupBy("digest").agg(F.expr("flatten(sort_array(collect_list(struct(start, ids))).ids) AS ids"))
-    return single.unionByName(giants.drop("text").join(whole, "digest").drop("digest"))
+    giants = giants.drop("text").join(whole, "digest")
+    return single.union(map_slices(giants, lambda batch: describe(batch, batch["ids"]), schema, by="ids"))
 
 
 def _chunks(giants: DataFrame, model: Callable[[], PieceModel], chunk_chars: int) -> DataFrame:
