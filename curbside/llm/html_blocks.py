@@ -30,9 +30,16 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article main content post entry story".split())
 
-# A start tag ends these elements if it stands directly in one.
-_IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
+# The elements that a block's start tag ends if it stands directly in one. Any other ends just a paragraph.
+_IMPLIED_ENDS = {
+    "br": set(),
+    "li": {"p", "li"},
+    "dt": {"p", "dt", "dd"},
+    "dd": {"p", "dt", "dd"},
+    "td": {"p", "td", "th"},
+    "th": {"p", "td", "th"},
+    "tr": {"p", "td", "th", "tr"},
+}
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -110,7 +117,7 @@ class _Scanner:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
-            while (current := self._stack[-1].block.tag) == "p" and tag != "br" or current in _IMPLIED_ENDS.get(tag, ()):
+            while (current := self._stack[-1].block.tag) in _IMPLIED_ENDS.get(tag, {"p"}):
                 self.close(current)
             if not self._stack[-1].unseen:
                 self.end_block()

@@ -1,8 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by a token-group matrix.
 
 1. Documents with the same set of shingles (tokens) are represented by the one with the smallest id.
-2. With tokens in one order, rare before frequent, two linked sets have several tokens in common among the
-   first fifth or so of each. A document whose prefix shares fewer with the whole corpus links with nothing.
+2. A document whose prefix (see ``families``) shares too few tokens with the whole corpus links with nothing.
 3. The others are partitioned into families by the most widely shared token of their prefix, which puts
    similar documents together, and families are cut into groups of bounded size that store their token union.
 4. The matrix says which family has which prefix token. Summing a query's columns bounds its overlap with
@@ -18,14 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.fingerprint_table import frequent_phrases
-from curbside.llm.tasks import map_batches, map_slices, slices, spread
+from curbside.llm.families import form_families, profile_sets, sizes_may_link, split_off_cores
+from curbside.llm.tasks import map_batches, slices, spread
 from curbside.llm.token_groups import Similarity, TokenGroup
-from curbside.llm.words import list_array, offsets_of
 from curbside.operators.components import connected_components, local_roots
 from curbside.operators.joins import broadcast_if_small, join_lookup
 from curbside.storage.scratch import materialize, materialize_measured
@@ -50,9 +47,9 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     stands for one text: a repeated row gives its result again, and a row without an id takes no part and has
     a null component.
     """
-    profiles = _profiles(docs, similarity)
-    postings, members = _candidates(docs, profiles)
-    members, links_to_leaders = _split_off_cores(members, similarity)
+    profiles = profile_sets(docs, similarity)
+    postings, members = form_families(docs, profiles)
+    members, links_to_leaders = split_off_cores(members, similarity, GROUP_DOCUMENTS)
     links = _open_groups(postings, members, similarity, _spanning_forest).unionByName(links_to_leaders)
     labels = materialize(connected_components(links))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
@@ -66,8 +63,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
     Near copies of one text make pairs by the square of their number; ``similarity_components`` avoids that.
     """
-    profiles = _profiles(docs, similarity)
-    postings, members = _candidates(docs, profiles)
+    profiles = profile_sets(docs, similarity)
+    postings, members = form_families(docs, profiles)
     links = _open_groups(postings, members.withColumn("core", F.lit(False)), similarity, lambda a, b: (a, b))
     pairs = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     return pairs, profiles.select("doc_id", "representative")
@@ -77,7 +74,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each component, the one with the smallest id, with all its columns. Rows without an id stay."""
     components = similarity_components(docs, similarity).where("doc_id IS NOT NULL")
     verdicts = components.groupBy("doc_id").agg(F.expr("min(component_id) = doc_id AS stays"), F.expr("count(*) AS n"))
-    special, measured = materialize_measured(verdicts.where("NOT stays OR n > 1"), F.expr("count_if(stays) AS repeated"))
+    dropped_or_repeated = verdicts.where("NOT stays OR n > 1")
+    special, measured = materialize_measured(dropped_or_repeated, F.expr("count_if(stays) AS repeated"))
     special = broadcast_if_small(special, measured["rows"])
     kept = docs.join(special, "doc_id", "left_anti")
     if measured["repeated"]:
@@ -85,102 +83,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select(*(docs[f"`{name}`"] for name in docs.columns))
 
 
-def _least_overlap(size: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """How many of its tokens a set shares with any partner, which is also the least size of a partner."""
-    return -(-size * similarity.percent // 100)
-
-
-def _sure_hits(size: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """How many shared tokens a set's prefix is made long enough to hold; more than one, to see through chance."""
-    return np.minimum(2 + size // 50, _least_overlap(size, similarity))
-
-
-def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``size``, ``representative``, number of ``rare`` tokens, ``prefix`` and the hits it ``needs``."""
-    docs = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
-    frequent = frequent_phrases(docs, similarity.shingle_sets).broadcast(docs.sparkSession)
-
-    def profile(batch: pa.RecordBatch) -> dict:
-        sets = similarity.shingle_sets(batch["text"])
-        sizes = np.array([len(own) for own in sets])
-        counts = np.split(frequent().lookup(np.concatenate(sets)), offsets_of(sizes)[1:-1])
-        lengths = sizes - _least_overlap(sizes, similarity) + _sure_hits(sizes, similarity)
-        return {
-            "doc_id": batch["doc_id"],
-            "size": sizes,
-            "digest": [xxhash.xxh3_128_digest(own) for own in sets],
-            "rare": sizes - [np.count_nonzero(own) for own in counts],
-            "prefix": list_array([own[seen.argsort(kind="stable")[:n]] for own, seen, n in zip(sets, counts, lengths)]),
-            "needs": _sure_hits(_least_overlap(sizes, similarity), similarity),
-        }
-
-    schema = "doc_id bigint, size bigint, digest binary, rare int, prefix array<bigint>, needs int"
-    profiles = materialize(map_slices(docs, profile, schema))
-    originals = profiles.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    profiles = join_lookup(profiles, originals.where("n > 1").drop("n"), ["digest"], "doc_id", "left")
-    return profiles.withColumn("representative", F.expr("IF(first < doc_id, first, doc_id)")).drop("digest", "first")
-
-
-def _candidates(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The shared prefix tokens of each ``doc_id``, and the documents with enough of them, with ``family`` and text.
-
-    Each token pulls with a number, and a document joins the family of its strongest. A rare token pulls by
-    how many prefixes have it. A frequent one pulls harder, with the ``standing`` of its most central document:
-    the one with the fewest rare tokens. So all near copies of a common text end up in one family.
-    """
-    standing = "shiftleft(1024 + 1023 * (size - rare) DIV size, 50) + shiftrightunsigned(xxhash64(doc_id), 14)"
-    distinct_sets = profiles.where("doc_id = representative AND size > 0").withColumn("standing", F.expr(standing))
-    rare = (
-        distinct_sets.selectExpr("doc_id", "explode(slice(prefix, 1, rare)) AS token")
-        .withColumn("holders", F.count("*").over(Window.partitionBy("token")))
-        .where("holders > 1")
-        .selectExpr("token", "doc_id", "shiftleft(least(holders, 1023), 50) + shiftrightunsigned(xxhash64(token), 14) pull")
-    )
-    frequent = materialize(
-        distinct_sets.selectExpr("doc_id", "standing", "explode(slice(prefix, rare + 1, size(prefix))) AS token")
-    )
-    # One row for each token of the table of frequent ones at most.
-    pulls = F.broadcast(frequent.groupBy("token").agg(F.max("standing").alias("pull")))
-    postings = materialize(rare.unionByName(frequent.join(pulls, "token").drop("standing")))
-
-    shared = postings.groupBy("doc_id").agg(F.count("*").alias("shared"), F.max("pull").alias("family"))
-    members = distinct_sets.join(shared, "doc_id").where("shared >= needs")
-    members, measured = materialize_measured(members.select("doc_id", "size", "needs", "standing", "family").distinct())
-    texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return postings.drop("pull"), materialize(texts.join(broadcast_if_small(members, measured["rows"]), "doc_id"))
-
-
-def _split_off_cores(members: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Mark as ``core`` the members of a family of several groups that link with its leader, and list those links.
-
-    A core is connected already, so its groups are never opened for each other. That keeps the work linear
-    when a text has millions of near copies.
-    """
-    families = members.groupBy("family").agg(F.count("*").alias("n"), F.max_by("doc_id", "standing").alias("doc_id"))
-    large, measured = materialize_measured(families.where(F.col("n") > GROUP_DOCUMENTS).drop("n"))
-    if not measured["rows"]:
-        return members.withColumn("core", F.lit(False)), large.selectExpr("doc_id AS a", "doc_id AS b")
-
-    def compare(batch: pa.RecordBatch) -> dict:
-        leaders = batch["leader_text"].dictionary_encode()
-        ids, sets = batch["doc_id"].to_numpy(), similarity.shingle_sets(batch["text"])
-        linked = [np.empty(0, np.int64)]
-        for number, leader in enumerate(similarity.shingle_sets(leaders.dictionary)):
-            rows = np.flatnonzero(leaders.indices.to_numpy() == number)
-            group = TokenGroup.of(rows, [sets[row] for row in rows])
-            linked.append(TokenGroup.of(rows[:1], [leader]).links_to(group, similarity)[1])
-        return {"a": ids[np.concatenate(linked)], "b": batch["leader"].take(np.concatenate(linked))}
-
-    leaders = members.join(broadcast_if_small(large, measured["rows"]), ["family", "doc_id"]).selectExpr(
-        "family", "doc_id AS leader", "size AS leader_size", "text AS leader_text"
-    )
-    sizes = F.col("size"), F.col("leader_size")
-    led = join_lookup(members, leaders.distinct(), ["family"], "doc_id").where(similarity.links(F.least(*sizes), *sizes))
-    links = materialize(map_slices(led, compare, "a bigint, b bigint"))
-    cores = links.selectExpr("a AS doc_id", "true AS core").distinct()
-    return join_lookup(members, cores, ["doc_id"], "size", "left").fillna({"core": False}), links
-
-
 def _open_groups(postings: DataFrame, members: DataFrame, similarity: Similarity, reduce: Callable) -> DataFrame:
     """The links ``(a, b)`` that ``reduce`` keeps of those between each group and the queries that visit it.
 
@@ -227,11 +129,11 @@ def _qualifying_families(postings: DataFrame, members: DataFrame, similarity: Si
         .where("place > 1")
         .drop("place")
     )
-    size, nearest_size = F.col("size"), F.expr("least(greatest(size, smallest), largest)")
+    nearest_size = F.expr("least(greatest(size, smallest), largest)")
     return (
         join_lookup(postings, matrix, ["token"], "doc_id")
         .where("members < other_members OR members = other_members AND family < other")
-        .where(similarity.links(F.least(size, nearest_size), size, nearest_size))
+        .where(sizes_may_link(F.col("size"), nearest_size, similarity))
         .groupBy("doc_id", "needs", "other", "other_parts")
         .count()
         .where("count >= needs")

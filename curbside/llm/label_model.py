@@ -32,7 +32,8 @@ class LabelModel:
         for _ in range(_MAX_STEPS):
             members = np.stack([1 - good, good]) * counts
             sizes = members.sum(axis=1) + 3 * imagined
-            model = cls(sizes / sizes.sum(), (np.einsum("cr,rlv->clv", members, cast) + imagined) / sizes[:, None, None])
+            voters = np.einsum("cr,rlv->clv", members, cast) + imagined
+            model = cls(sizes / sizes.sum(), voters / sizes[:, None, None])
             before, good = good, model.posterior(votes)
             if np.abs(good - before).max(initial=0) < _TOLERANCE:
                 break

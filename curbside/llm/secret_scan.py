@@ -125,7 +125,8 @@ def _over_suspects(work: Callable[[str], object], result_type: str, otherwise: C
 
     def apply(texts: pa.Array) -> list:
         suspect = pc.match_substring_regex(texts, _WORTH_A_LOOK)
-        results = (work(raw.decode(errors="replace")) for raw in texts.filter(suspect).cast(pa.large_binary()).to_pylist())
+        suspects = texts.filter(suspect).cast(pa.large_binary()).to_pylist()
+        results = (work(raw.decode(errors="replace")) for raw in suspects)
         return [next(results) if is_suspect else None for is_suspect in suspect.to_pylist()]
 
     return F.coalesce(per_row(apply, result_type)("text"), otherwise)

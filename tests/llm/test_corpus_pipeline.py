@@ -44,8 +44,9 @@ def test_odd_rows_pass_through_all_stages(spark, folder):
     ids = [-1, -1, None, *range(5000, 5001 + len(ODD_TEXTS))]
     docs = documents(spark, texts, ids, langs=[None] * len(texts), sources=[None] * len(texts))
     encoded = stage_results(spark, with_clashing_columns(docs), folder)[-1].collect()
-    assert sorted((row.doc_id for row in encoded), key=repr) == [-1, 5000, None]
-    assert all(row.round_trip for row in encoded)
+    # Of the odd texts only the one with the space mark has ten words, and that mark comes back as a space.
+    outcomes = sorted(((row.doc_id, row.round_trip) for row in encoded), key=repr)
+    assert outcomes == [(-1, True), (5000, True), (5008, False), (None, True)]
 
 
 def test_no_documents(spark, folder):

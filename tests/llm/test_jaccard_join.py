@@ -28,8 +28,9 @@ def small_groups(monkeypatch):
 
 
 def assert_equals_brute_force(found, texts, percent=80):
-    expected = brute_force.components(texts, percent)
-    assert sorted(found.collect()) == [(key, len(brute_force.shingles(texts[key])), expected[key]) for key in sorted(texts)]
+    labels = brute_force.components(texts, percent)
+    expected = [(key, len(brute_force.shingles(texts[key])), labels[key]) for key in sorted(texts)]
+    assert sorted(found.collect()) == expected
 
 
 def test_sample_table_equals_brute_force(spark, data_root):

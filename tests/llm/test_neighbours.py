@@ -10,7 +10,8 @@ from tests.llm.support import sample_table, with_clashing_columns
 
 def embeddings(spark, vectors, ids=None):
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(list(vectors), pa.list_(pa.float32()))}))
+    vectors = pa.array(list(vectors), pa.list_(pa.float32()))
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors}))
 
 
 def recall(found, vectors, query_ids, k):
@@ -51,7 +52,7 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     table = with_clashing_columns(embeddings(spark, vectors, [5, 3, 4, 4, 1, 2, 6, 7, 8, 9, 10, 11, None]))
     found = search(build_index(table), table, k=20, probes=1).collect()
     assert {row.query_id for row in found} == {1, 2, 3, 4, 5}
-    assert sorted(row[1:] for row in found if row.query_id == 4) == [(1, 2, 3.0), (2, 3, 1.0), (3, 5, 1.0), (4, 1, -2.0)]
+    assert sorted(row[1:] for row in found if row.query_id == 4) == [(1, 2, 3), (2, 3, 1), (3, 5, 1), (4, 1, -2)]
 
 
 def test_no_vectors(spark):

@@ -75,7 +75,10 @@ def test_a_bomb_is_reported_instead_of_unpacked(monkeypatch):
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(secret_scan, "unwrap", lambda text, _: iter([Decoded("mirror", text[::-1], lambda *_: (0, 21))]))
+    def mirror(text, _allowance):
+        yield Decoded("mirror", text[::-1], lambda *_: (0, len(text)))
+
+    monkeypatch.setattr(secret_scan, "unwrap", mirror)
     assert find_secrets(PASSWORD[::-1]) == [("assign", 0, 21, ("mirror",))]
 
 
@@ -101,7 +104,8 @@ def test_sample_table_equals_brute_force(spark, data_root):
         secrets = brute_force.plain_secrets(row["text"])
         listed = ",".join(":".join(map(str, secret)) for secret in secrets)
         counts = [sum(secret[0] == kind for secret in secrets) for kind in ("assign", "access", "hex")]
-        assert list(found[row["doc_id"]].values())[1:] == [*counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0]
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        assert list(found[row["doc_id"]].values())[1:] == [*counts, digest, listed, 0]
 
 
 def test_spark_finds_what_the_worklist_finds_in_odd_rows(spark):
