@@ -3,18 +3,25 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGES = ("plans", "sources", "quality", "changes", "reports", "analytics", "streaming", "models")
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of each package's ``queries`` module."""
-    modules = [import_module(f"curbside.{package}.queries") for package in PACKAGES]
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a ``queries`` module defines."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all packages."""
+    modules = [import_module(f"curbside.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}

@@ -33,8 +33,9 @@ def rebuild_table(warehouse: Warehouse) -> None:
     This is the first load of a history, or the recovery after losing the table. The table itself refuses
     the new content if a key repeats or a required field is missing.
     """
-    records = read_landing(warehouse.spark, warehouse.landing)
-    size = files.total_size(warehouse.spark, warehouse.landing) if files.exists(warehouse.spark, warehouse.landing) else 0
+    spark, landing = warehouse.spark, warehouse.landing
+    records = read_landing(spark, landing)
+    size = files.total_size(spark, landing) if files.exists(spark, landing) else 0
     warehouse.table.restore(loadable(fold_records(records, ACROSS_RUNS)), size // _BYTES_PER_RECORD)
 
     rebuilt = warehouse.table.snapshot()

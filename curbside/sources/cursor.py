@@ -1,6 +1,8 @@
 """The cursor: the creation time after which the next run pulls."""
 
+import json
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,6 @@ from curbside.functions.parsing import parse_time, strip
 from curbside.functions.times import as_utc, floor_time, seconds_text, time_literal
 from curbside.operators.ordering import keep_last
 from curbside.storage import files
-from curbside.storage.journal import Journal
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -45,7 +46,7 @@ class CursorStore:
     """The cursor that each run left. Saving it is the step that marks a run as finished.
 
     Because earlier cursors are kept, a run that is repeated starts from the same one as the first time.
-    Each run has a journal of its own, in which a later record supersedes the earlier ones.
+    A run's first record is ``<run>.json``; each ``<run>.<revision>.json`` supersedes the one before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -54,8 +55,7 @@ class CursorStore:
 
     def finished_runs(self) -> list[int]:
         """The runs that have saved a cursor, in order."""
-        records = files.matching(self.spark, f"{self.folder}/run_id=*/*.json")
-        return sorted({int(path.split("/")[-2].removeprefix("run_id=")) for path in records})
+        return sorted(self._revisions())
 
     def last_run(self) -> int | None:
         """The highest run that has saved a cursor."""
@@ -63,8 +63,8 @@ class CursorStore:
 
     def saved(self, before_run: int | None = None) -> str | None:
         """The text of the latest cursor, or of the latest one that an earlier run left."""
-        runs = [run for run in self.finished_runs() if before_run is None or run < before_run]
-        return self._journal(runs[-1]).latest()["cursor"] if runs else None
+        runs = [saved for saved in self._revisions().items() if before_run is None or saved[0] < before_run]
+        return json.loads(files.read_text(self.spark, self._path(*max(runs))))["cursor"] if runs else None
 
     def resolve(self, run_id: int, now: datetime | None = None) -> datetime | None:
         """The second after which the given run pulls. Without ``now`` there is no default."""
@@ -77,15 +77,21 @@ class CursorStore:
 
     def save(self, run_id: int, cursor: str | None, **figures: int) -> None:
         """Save a run's cursor together with its figures, in place of any that it saved before."""
-        journal = self._journal(run_id)
-        journal.add(journal.next_number(), {"cursor": cursor, **figures})
+        revision = next(number for number in count() if not files.exists(self.spark, self._path(run_id, number)))
+        record = {"cursor": cursor, **figures, "number": run_id, "revision": revision}
+        files.create_text(self.spark, self._path(run_id, revision), json.dumps(record) + "\n")
 
     def log(self, *figures: str) -> DataFrame:
         """One row per finished run, with the named figures and its ``saved_cursor``."""
-        schema = ", ".join(["cursor string", *[f"{name} bigint" for name in ("number", *figures, "run_id")]])
+        schema = ", ".join(["cursor string", *[f"{name} bigint" for name in ("number", "revision", *figures)]])
         records = self.spark.read.schema(schema).json([self.folder] if self.finished_runs() else [])
-        latest = keep_last(records, ["run_id"], ["number"])
-        return latest.select("run_id", *figures, parse_time("cursor").alias("saved_cursor"))
+        latest = keep_last(records, ["number"], ["revision"])
+        return latest.select(F.col("number").alias("run_id"), *figures, parse_time("cursor").alias("saved_cursor"))
 
-    def _journal(self, run_id: int) -> Journal:
-        return Journal(self.spark, f"{self.folder}/run_id={run_id}")
+    def _revisions(self) -> dict[int, int]:
+        """The latest revision of each run."""
+        names = (name.removesuffix(".json").partition(".") for name in files.list_names(self.spark, self.folder))
+        return dict(sorted((int(run), int(revision or 0)) for run, _, revision in names))
+
+    def _path(self, run_id: int, revision: int) -> str:
+        return f"{self.folder}/{run_id:012d}{f'.{revision}' if revision else ''}.json"

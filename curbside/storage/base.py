@@ -4,8 +4,9 @@ A read of some days skips the other weeks' folders and the other days' row group
 can be broadcast finds the base partitioned by key already, and shuffles only the keys.
 """
 
+import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def buckets_for(rows: int) -> int:
 
 def write_base(rows: DataFrame, path: str, buckets: int) -> DataFrame:
     """Write versioned rows to a new folder and return them as written."""
-    spark, entry = rows.sparkSession, _catalog_entry(path)
+    spark, entry = rows.sparkSession, _catalog_entry([path])
     weekly = with_day(rows.select(*VERSIONED_COLUMNS)).withColumn("week", F.trunc(DAY, "week"))
     # Rebalancing gives a quiet week one file per bucket and spreads a busy one over many tasks.
     spread = weekly.withColumn("bucket", F.pmod(F.hash(KEY), F.lit(buckets))).hint("rebalance", "week", "bucket")
@@ -44,22 +45,28 @@ def write_base(rows: DataFrame, path: str, buckets: int) -> DataFrame:
     return spark.read.schema(f"{VERSIONED_SCHEMA}, {DAY} date").parquet(path)
 
 
-def read_weeks(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The rows in some weeks' folders."""
-    return spark.read.schema(f"{VERSIONED_SCHEMA}, {DAY} date").parquet(*folders)
+def read_weeks(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The rows of some weeks, given each one's folder."""
+    return spark.read.schema(f"{VERSIONED_SCHEMA}, {DAY} date").parquet(*folders.values())
 
 
-def read_bucketed(spark: SparkSession, path: str, weeks: Sequence[str], buckets: int) -> DataFrame:
-    """The rows of some weeks of a written folder, through an entry in the catalog that declares its buckets."""
-    entry = _catalog_entry(path)
+def read_bucketed(spark: SparkSession, folders: Mapping[str, str], buckets: int) -> DataFrame:
+    """The same rows through an entry in the catalog, which is the only way to tell Spark of their buckets."""
+    paths = {week: files.qualified(spark, folder) for week, folder in sorted(folders.items())}
+    entry = _catalog_entry(paths.values())
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {entry} ({VERSIONED_SCHEMA}, {DAY} date, week date) USING parquet
-        PARTITIONED BY (week) CLUSTERED BY ({KEY}) INTO {buckets} BUCKETS LOCATION :path""",
-        {"path": files.qualified(spark, path)},
+        PARTITIONED BY (week) CLUSTERED BY ({KEY}) INTO {buckets} BUCKETS
+        LOCATION {_quoted(min(paths.values()).rpartition("/")[0])}"""
     )
-    spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS " + " ".join(f"PARTITION (week = '{week}')" for week in weeks))
-    return spark.table(entry).where(F.col("week").cast("string").isin(*weeks)).drop("week")
+    partitions = (f"PARTITION (week = '{week}') LOCATION {_quoted(path)}" for week, path in paths.items())
+    spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(partitions)}")
+    return spark.table(entry).drop("week")
 
 
-def _catalog_entry(path: str) -> str:
-    return "spark_catalog.default.curbside_" + path.rpartition("/")[2].replace("-", "_")
+def _catalog_entry(paths: Iterable[str]) -> str:
+    return "spark_catalog.default.curbside_base_" + hashlib.sha256("\n".join(paths).encode()).hexdigest()[:24]
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

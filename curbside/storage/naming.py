@@ -1,28 +1,16 @@
 """Giving the stored table a name in the catalog, under which any session reads it with plain SQL.
 
-The name is a view of the folders of one commit. Each commit points it at its own in a single step.
+The name is a view of the folders of one commit: the base, and in place of some of its rows the *overlay*, which
+holds the waiting keys as merged at that commit. So the writer looks through the history for those keys once,
+and no reader has to. Each commit points the view at its own folders in a single step.
 """
 
-from curbside.schema import DAY, KEY, TABLE_COLUMNS, VALUE_FIELDS
+from curbside.schema import DAY, KEY, TABLE_COLUMNS, TABLE_SCHEMAS
 from curbside.storage import files
-from curbside.storage.base import VERSIONED_COLUMNS, VERSIONED_SCHEMA
 from curbside.storage.snapshot import Snapshot
 
-_STORED = ", ".join(VERSIONED_COLUMNS)
-_NO_ROWS = f"SELECT inline(from_json('[]', 'array<struct<{VERSIONED_SCHEMA}, {DAY} date, week date>>'))"
-
-_MERGE = f"""
-    SELECT {", ".join(TABLE_COLUMNS)}, {DAY}, week AS created_week
-    FROM base LEFT ANTI JOIN changes USING ({KEY})
-    UNION ALL
-    SELECT {KEY}, newest.*, loaded_at, to_date(newest.created_date), trunc(newest.created_date, 'week')
-    FROM (
-        SELECT {KEY}, max_by(struct({", ".join(VALUE_FIELDS)}), version) AS newest,
-               min(struct(first_version, loaded_at)).loaded_at AS loaded_at
-        FROM (SELECT * FROM changes UNION ALL SELECT * FROM base LEFT SEMI JOIN changes USING ({KEY}))
-        GROUP BY {KEY}
-    )
-"""
+_COLUMNS = ", ".join([*TABLE_COLUMNS, DAY])
+_ROW_TYPE = f"struct<{TABLE_SCHEMAS['service_requests']}, {DAY} date, created_week date>"
 
 
 def point_name_at(table: Snapshot) -> None:
@@ -32,16 +20,16 @@ def point_name_at(table: Snapshot) -> None:
     """
     spark, state = table.spark, table.state
     folder = files.qualified(spark, table.folder).replace("`", "``")
-    base = [
-        f"SELECT {_STORED}, {DAY}, date(week) AS week FROM parquet.`{folder}/{name}`"
+    parts = [
+        f"SELECT {_COLUMNS}, date(week) AS created_week FROM parquet.`{folder}/{name}`"
         f" WHERE string(week) IN ({', '.join(map(repr, weeks))})"
         for name, weeks in state.weeks_by_folder().items()
     ]
-    changes = [
-        f"SELECT {_STORED}, date(NULL), date(NULL) AS week FROM parquet.`{folder}/{batch.name}`"
-        f" WHERE run_id IN ({', '.join(map(str, batch.runs))})"
-        for batch in state.waiting
-    ]
-    base, changes = (" UNION ALL ".join(parts) or f"{_NO_ROWS} LIMIT 0" for parts in (base, changes))
-    verb = "ALTER" if spark.catalog.tableExists(state.name) else "CREATE"
-    spark.sql(f"{verb} VIEW {state.name} AS WITH base AS ({base}), changes AS ({changes}) {_MERGE}")
+    rows = " UNION ALL ".join(parts) or f"SELECT inline(CAST(array() AS array<{_ROW_TYPE}>))"
+    if state.overlay:
+        overlay = f"parquet.`{folder}/{state.overlay}`"
+        rows = f"""
+            SELECT * FROM ({rows}) LEFT ANTI JOIN {overlay} USING ({KEY})
+            UNION ALL
+            SELECT {_COLUMNS}, trunc({DAY}, 'week') FROM {overlay}"""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(state.name) else 'CREATE'} VIEW {state.name} AS {rows}")

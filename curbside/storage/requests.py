@@ -16,7 +16,7 @@ from curbside.functions.times import monday_of
 from curbside.operators.ordering import keep_last
 from curbside.schema import DAY, KEY, TABLE_COLUMNS
 from curbside.storage import files
-from curbside.storage.base import VERSIONED_COLUMNS, buckets_for, write_base
+from curbside.storage.base import VERSIONED_COLUMNS, buckets_for, with_day, write_base
 from curbside.storage.journal import Journal
 from curbside.storage.naming import point_name_at
 from curbside.storage.scratch import write_measured
@@ -109,10 +109,10 @@ class RequestTable:
     def expose(self, name: str) -> None:
         """Let plain SQL read the table under a name in the catalog, now and after every later commit."""
         self.lay_out(verify=True)
-        named = replace(self.snapshot().state, name=name)
+        named = self._with_overlay(replace(self.snapshot().state, name=name))
+        # The catalog comes first here, so that a name it refuses is never recorded.
         point_name_at(self._at(named))
-        if named != self.snapshot().state:
-            self._journal.add(named.number + 1, asdict(named))
+        self._journal.add(named.number + 1, asdict(named))
 
     def restore(self, rows: DataFrame, expected_rows: int = 0) -> None:
         """Replace the whole content by versioned rows, once the written copy is seen to have no key twice."""
@@ -155,7 +155,7 @@ class RequestTable:
         bases = set(state.weeks.values())
         found = files.list_names(self.spark, self.folder)
         found += [f"{name}/{week}" for name in bases for week in files.list_names(self.spark, f"{self.folder}/{name}")]
-        used = {*bases, *(batch.name for batch in state.waiting)}
+        used = {*bases, state.overlay, *(batch.name for batch in state.waiting)}
         used |= {f"{name}/week={week}" for week, name in state.weeks.items()}
         return [f"{self.folder}/{name}" for name in sorted(found) if name not in used]
 
@@ -164,10 +164,19 @@ class RequestTable:
 
     def _commit(self, state: TableState) -> None:
         """Record a state derived from the one with its ``number``; this fails if another writer was faster."""
+        state = self._with_overlay(state)
         self._journal.add(state.number + 1, asdict(state))
         if state.name:
             point_name_at(self._at(state))
 
+    def _with_overlay(self, state: TableState) -> TableState:
+        if not (state.name and state.waiting):
+            return replace(state, overlay=None)
+        name = files.unique_name("overlay")
+        merged = self._at(state).read_versioned().where("waiting").select(*TABLE_COLUMNS)
+        with_day(merged).write.parquet(f"{self.folder}/{name}")
+        return replace(state, overlay=name)
+
     def _add_weeks(self, state: TableState, rows: DataFrame) -> TableState:
         """Write the complete rows of some weeks, and return the state with these weeks in its base."""
         name = files.unique_name("base")

@@ -46,17 +46,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared space and reading them from there.
 
     Unlike a checkpoint, the written copy is computed once, is columnar and tells the planner its true size.
+    It gets a new folder, which goes when the application ends.
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _read_step(rows, path)
 
 
 def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning what ``write_measured`` does."""
     path = new_folder(rows.sparkSession, "step")
     measured = write_measured(rows, path, *measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+    return _read_step(rows, path), measured
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -74,3 +75,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _read_step(rows: DataFrame, path: str) -> DataFrame:
+    files.discard_at_exit(rows.sparkSession, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -57,8 +57,9 @@ class TableState:
     # The highest run that was folded into the base.
     folded_run: int | None = None
     waiting: list[Batch] = field(default_factory=list)
-    # What the catalog calls the table.
+    # What the catalog calls the table, and the folder from which it reads the waiting keys; see ``naming``.
     name: str | None = None
+    overlay: str | None = None
 
     @property
     def waiting_rows(self) -> int:
@@ -68,12 +69,11 @@ class TableState:
     def waiting_runs(self) -> list[int]:
         return sorted({run for batch in self.waiting for run in batch.runs})
 
-    def weeks_by_folder(self, since: date | None = None) -> dict[str, list[str]]:
-        """The weeks that each folder holds, from that of a given day on."""
+    def weeks_by_folder(self) -> dict[str, list[str]]:
+        """The weeks that each folder holds."""
         folders: dict[str, list[str]] = {}
         for week, name in sorted(self.weeks.items()):
-            if week >= monday_of(since or date.min).isoformat():
-                folders.setdefault(name, []).append(week)
+            folders.setdefault(name, []).append(week)
         return folders
 
     def weeks_only(self, weeks: Iterable[str]) -> "TableState":
@@ -118,7 +118,8 @@ class Snapshot:
             changes, keys = self._changes()
             if not self._batches_are_newer():
                 changes = changes.unionByName(self._base().join(keys, KEY, "left_semi"))
-            rows = rows.join(keys, KEY, "left_anti").unionByName(since_day(keep_last(changes, [KEY], ["version"]), since))
+            latest = since_day(keep_last(changes, [KEY], ["version"]), since)
+            rows = rows.join(keys, KEY, "left_anti").unionByName(latest)
         return rows.select(*FIELDS)
 
     def through_run(self, run_id: int) -> "Snapshot":
@@ -147,7 +148,10 @@ class Snapshot:
     def _merge_by_join(self) -> DataFrame:
         is_newer = "base.version IS NULL OR batch.version > base.version"
         is_earlier = "base.version IS NULL OR batch.first_version < base.first_version"
-        latest = _one_per_key(self._changes()[0]).alias("batch")
+        changes, _ = self._changes()
+        # Given two partitionings Spark keeps the finer one, so the changes must not have one of their own.
+        in_buckets = changes.repartition(self.state.buckets, KEY) if self.state.buckets else changes
+        latest = _one_per_key(in_buckets).alias("batch")
         return (
             self._base()
             .alias("base")
@@ -168,16 +172,16 @@ class Snapshot:
         return fits_broadcast(self.spark, self.state.waiting_rows)
 
     def _base(self, since: date | None = None) -> DataFrame:
-        folders = {f"{self.folder}/{name}": weeks for name, weeks in self.state.weeks_by_folder(since).items()}
+        first_week, weeks = monday_of(since or date.min).isoformat(), self.state.weeks
+        folders = {week: f"{self.folder}/{name}/week={week}" for week, name in weeks.items() if week >= first_week}
         if self.state.adopted:
             rows = self.spark.read.schema(TABLE_SCHEMAS["service_requests"]).parquet(self.state.adopted)
             before_all_runs = version(_LOWEST, _LOWEST, _LOWEST)
             rows = rows.withColumns({"version": before_all_runs, "first_version": before_all_runs})
         elif folders and self.state.waiting and self.state.buckets and not self._keys_fit_broadcast():
-            parts = (read_bucketed(self.spark, path, weeks, self.state.buckets) for path, weeks in folders.items())
-            rows = reduce(DataFrame.union, parts)
+            rows = read_bucketed(self.spark, folders, self.state.buckets)
         else:
-            rows = read_weeks(self.spark, [f"{path}/week={week}" for path, weeks in folders.items() for week in weeks])
+            rows = read_weeks(self.spark, folders)
         return since_day(rows, since).select(*VERSIONED_COLUMNS)
 
     def _changes(self) -> tuple[DataFrame, DataFrame]:

@@ -47,7 +47,8 @@ def upsert_batches(staged: DataFrame, warehouse: Warehouse, refresh_reports: boo
         warehouse.table.compact_if_due()
 
     def load_and_publish(batch: DataFrame, batch_id: int) -> None:
-        figures = batch.groupBy("run_id").agg(F.to_date(F.min("staged_at")), F.count("*"), F.count_if(has_bad_borough()))
+        run_date = F.to_date(F.min("staged_at"))
+        figures = batch.groupBy("run_id").agg(run_date, F.count("*"), F.count_if(has_bad_borough()))
         per_run, _ = run_together(warehouse.spark, figures.collect, lambda: store(warehouse, staged_changes(batch)))
         publish_load(warehouse, [warehouse.summaries.with_earlier_parts(Verdict.of(*run)) for run in per_run])
 
@@ -70,7 +71,7 @@ def load_arriving_pages(pages: DataFrame, warehouse: Warehouse) -> None:
                 spark, measure.collect, lambda: run_dates(batch), lambda: store(warehouse, loadable(folded))
             )
         results = check_results(local_table(spark, per_run, measure.schema.toDDL()))
-        verdicts = [Verdict.of(run.run_id, dates[run.run_id], run.batch_rows, run.batch_bad_boroughs) for run in per_run]
+        verdicts = [Verdict.of(r.run_id, dates[r.run_id], r.batch_rows, r.batch_bad_boroughs) for r in per_run]
         run_together(
             spark,
             lambda: batch_checks(warehouse).append(batch_id, results.selectExpr(f"{batch_id}L AS batch_id", "*")),

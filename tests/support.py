@@ -10,6 +10,7 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside import specifications
@@ -88,6 +89,17 @@ def remote_source(records: list[dict]) -> Callable:
     return answer
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies after it has delivered all of its own."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
@@ -139,7 +151,8 @@ def plan_nodes(result: DataFrame) -> list[PlanNode]:
         counters, children = node.metrics(), node.children()
         names = [name for name in ("numOutputRows", "shuffleRecordsWritten") if counters.contains(name)]
         below = [visit(children.apply(index)) for index in range(children.size())]
-        nodes.append(PlanNode(node.nodeName(), node.simpleString(99), {n: counters.apply(n).value() for n in names}, below))
+        metrics = {name: counters.apply(name).value() for name in names}
+        nodes.append(PlanNode(node.nodeName(), node.simpleString(99), metrics, below))
         return nodes[-1]
 
     fresh = result.select("*")

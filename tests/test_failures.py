@@ -9,22 +9,11 @@ from curbside.sources.landing import as_json, land, read_landing
 from curbside.sources.pages import unpack_records
 from curbside.sources.remote import fetch_pages
 from curbside.storage.requests import RequestTable, staged_changes
-from tests.support import assert_same_rows, at, frame, landed, raw, staged
+from tests.support import assert_same_rows, at, failing_once, frame, landed, raw, staged
 
 ROWS = 50
 
 
-def failing_once(rows):
-    """The same rows, from tasks whose first attempt dies after it has delivered all of its own."""
-
-    def deliver(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("made up for the test")
-
-    return rows.mapInArrow(deliver, rows.schema)
-
-
 def test_a_failed_request_is_sent_again(spark):
     def source(page):
         if TaskContext.get().attemptNumber() == 0:

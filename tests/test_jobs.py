@@ -150,7 +150,11 @@ def test_capped_runs_from_the_remote_source_advance_and_lose_nothing(warehouse,
 
 def test_a_pull_cut_short_by_a_bad_page_fails_and_leaves_its_last_second_to_the_next(warehouse):
     whole = remote_source(created_at("10:00:00", "10:00:05", "10:00:05"))
-    summary = run_daily_from_remote(warehouse, lambda page: whole(page)[: 999 if page.number == 1 else 9], Run(1, NOW), 2)
+
+    def failing_later(page):
+        return whole(page) if page.number == 1 else "[{"
+
+    summary = run_daily_from_remote(warehouse, failing_later, Run(1, NOW), page_size=2)
     assert astuple(summary) == (1, 2, 2, 0, "FAIL", at("2024-04-22 10:00:04"), True)
     assert warehouse.summaries.latest().first().failed_checks == ["pull_complete"]
 
@@ -217,7 +221,7 @@ def test_replaying_the_quarantine_replaces_no_newer_version_and_no_load_time(spa
 
 def test_staged_runs_load_after_a_daily_run_and_after_a_later_staged_one(spark, warehouse, source):
     run_daily(warehouse, source, Run(20240422110000, NOW))
-    batches = frame(spark, "staged_requests", [staged(7, 1, status="Closed"), staged(8, 1), staged(7, 2, status="Open")])
+    batches = frame(spark, "staged_requests", [staged(7, 1, status="Closed"), staged(8, 1), staged(7, 2)])
     load_staged(warehouse, batches.where("run_id = 2"))
     load_staged(warehouse, batches)
     assert_same_rows(run_log(warehouse).drop("saved_cursor"), [(2, 1, 3, 1), (1, 2, 4, 1)])

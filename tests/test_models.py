@@ -152,6 +152,31 @@ def test_the_forecast_follows_growth_and_weekdays_but_not_storms_or_gaps():
     assert np.allclose(forecast.extrapolate(history, 10), truth[:, -10:])
 
 
+def test_the_forecast_learns_from_days_however_long_ago(spark, tmp_path):
+    days = [FIRST_DAY - timedelta(ago) for ago in range(701, 729)]
+    requests = [request(key, str(day), borough="BRONX") for key, day in enumerate([*days, "0001-01-01"])]
+    stored = frame(spark, "service_requests", requests)
+    forecasts = forecast.forecast_volume(stored, FIRST_DAY, Output(spark, str(tmp_path)))
+    assert rows_of(forecasts.where("forecast_requests > 0").groupBy("borough", "forecast_requests").count()) == [
+        ("BRONX", 1.0, 14)
+    ]
+
+
+def test_the_models_read_the_descriptor_beyond_its_first_colon(spark, tmp_path):
+    def reported(key, note, hours):
+        created = datetime(2024, 3, 1) + timedelta(key % 40)
+        fields = {"descriptor": f"Pipe: {note}", "complaint_type": note, "status": "Closed"}
+        return request(key, str(created), closed_date=created + timedelta(hours=hours), **fields)
+
+    rows = [reported(key, *[("burst", 1), ("dripping", 200)][key % 2]) for key in range(200)]
+    untyped = frame(spark, "service_requests", [row | {"complaint_type": None} for row in rows])
+    scores = closure.predict_slow_closure(untyped, FIRST_DAY, Output(spark, str(tmp_path)))
+    assert scores.where("slow != (probability > 0.5)").isEmpty()
+    mistyped = frame(spark, "service_requests", [*rows[1:], rows[0] | {"complaint_type": "other"}])
+    flagged = outliers.rank_unusual_requests(mistyped).select("unique_key", "reasons")
+    assert rows_of(flagged) == [(0, ["type_for_notes"])]
+
+
 def test_odd_combinations_rank_first(spark):
     def usual(key, **fields):
         names = ("complaint_type", "agency", "borough", "incident_zip", "latitude", "longitude")

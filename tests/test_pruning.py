@@ -72,7 +72,8 @@ def test_a_second_daily_run_reads_only_the_last_weeks_despite_a_far_future_row(s
     run_daily(warehouse, source, Run(2, at("2024-04-23 11:00")))
 
     (requests,) = tallied
-    assert rows_scanned(requests) <= 7 * ROWS_PER_DAY + 3
+    # The last week, the far-future row, and the two waiting rows, once for their keys and once for their fields.
+    assert rows_scanned(requests) == 7 * ROWS_PER_DAY + 1 + 2 * 2
     assert [total for _, total, *_ in rows_of(warehouse.reports.read("metrics"))] == [1, 1, 1, 5, 5, 5, 5]
 
 

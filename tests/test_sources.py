@@ -238,7 +238,7 @@ def test_the_endpoint_posts_one_page_query(monkeypatch):
 
 @pytest.mark.parametrize(("available", "pages"), [(0, 1), (3, 1), (4, 2), (13, 4), (20, 6), (59, 6)])
 def test_fetching_ends_at_a_short_page_or_with_the_second_in_which_the_limit_falls(spark, available, pages):
-    source = remote_source([{"unique_key": key, "created_date": f"2024-04-30T10:00:{key:02}"} for key in range(available)])
+    source = remote_source([{"unique_key": n, "created_date": f"2024-04-30T10:00:{n:02}"} for n in range(available)])
     fetch = fetch_pages(spark, source, 1, at("2024-05-01"), at("2024-04-30"), page_size=4)
     assert (fetch.pages.count(), fetch.complete) == (pages, True)
     keys = unpack_records(fetch.pages).select("unique_key")

@@ -118,7 +118,7 @@ def test_compaction_is_due_when_many_rows_wait(table):
     assert table.snapshot().state.waiting_rows == 0
 
 
-def test_merging_bucket_by_bucket_while_the_table_outgrows_its_buckets(spark, table, data_dir, no_broadcast, monkeypatch):
+def test_merging_by_bucket_while_the_table_outgrows_its_buckets(spark, table, data_dir, no_broadcast, monkeypatch):
     for run, wanted, buckets in [(9, 2, 2), (1, 4, 2), (4, 8, 8)]:
         monkeypatch.setattr("curbside.storage.requests.buckets_for", lambda _: wanted)
         table.upsert(read_staged(spark, data_dir).where(F.col("run_id") == run))

@@ -92,6 +92,9 @@ def test_loads_leave_the_table_and_its_reports_current(spark, data_dir, tmp_path
     expected = Output(spark, str(tmp_path / "expected"))
     publish_reports(warehouse.table.read(), expected)
     assert_same_rows(read_all_reports(warehouse.reports.current()), read_all_reports(expected.current()))
+    summaries = warehouse.summaries.read()
+    assert sorted(rows_of(summaries.groupBy("run_id").count())) == [(run, 7) for run in (1, 2, 4, 9, 12)]
+    assert warehouse.summaries.latest().select("run_id", "failed_checks").first() == (12, ["borough_valid"])
     if table == "api_pages":
         checks = loads.batch_checks(warehouse).read()
         assert checks.select("batch_id").distinct().count() == PIECES

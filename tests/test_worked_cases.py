@@ -50,7 +50,8 @@ def test_open_requests_by_lookback(query):
 
 
 def test_page_schema_drift(query):
-    first, second = '[{"status": "a"}, {}, 5]', '{"rows": [{"status": 1, "Status": null}, {"status": "b", "x": [true]}]}'
+    first = '[{"status": "a"}, {}, 5]'
+    second = '{"rows": [{"status": 1, "Status": null}, {"status": "b", "x": [true]}]}'
     assert_same_rows(
         query("page_schema_drift", api_pages=[page(1, 1, first), page(2, 2, second), page(3, 2, '[{"y": 1}')]),
         [
@@ -156,13 +157,15 @@ def test_ages_of_1_7_and_30_days_stay_in_the_lower_band(query):
 def test_closure_curve(query):
     closings = [moment(2, "09:59:59"), moment(1), moment(2), moment(4), moment(0)]
     stored = [*[on(1, status="Closed", closed_date=time) for time in closings], on(4, status="Open"), on(5)]
-    assert_same_rows(query("closure_curve", *stored), [(None, 0, 5, 2, 0.6), (None, 1, 3, 1, 0.4), (None, 3, 1, 1, 0.0)])
+    expected = [(None, 0, 5, 2, 0.6), (None, 1, 3, 1, 0.4), (None, 3, 1, 1, 0.0)]
+    assert_same_rows(query("closure_curve", *stored), expected)
 
 
 def test_hour_of_week_profile(query):
     profile = query("hour_of_week_profile", on(1, "00:00"), on(8, "00:59:59"), on(1, "01:00"), on(7, "23:59:59"))
     assert profile.count() == 168
-    assert_same_rows(profile.where("requests > 0"), [(None, 1, 0, 2, 0.5), (None, 1, 1, 1, 0.25), (None, 7, 23, 1, 0.25)])
+    expected = [(None, 1, 0, 2, 0.5), (None, 1, 1, 1, 0.25), (None, 7, 23, 1, 0.25)]
+    assert_same_rows(profile.where("requests > 0"), expected)
 
 
 def test_volume_rollup(query):
