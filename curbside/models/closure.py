@@ -6,9 +6,8 @@ fixed and scoring needs no join. They are fitted to one weighted row per distinc
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,7 @@ from curbside.storage.outputs import Output
 from curbside.storage.scratch import materialize_measured
 
 SLOW_HOURS = 72
-HASHED_CATEGORIES, HASHED_WORDS = 2**15, 2**12
+HASHED_FEATURES = 2**15
 ITERATIONS = 20
 SCORE_BINS = 10_000
 
@@ -99,14 +98,10 @@ def _with_features(requests: DataFrame) -> DataFrame:
 
 
 def _hash(rows: DataFrame) -> DataFrame:
-    """Add ``features``. A descriptor's words weigh as much together as one category, however many they are."""
-    steps = [
-        FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=HASHED_CATEGORIES),
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=HASHED_WORDS),
-        Normalizer(inputCol="word_counts", outputCol="word_shares", p=1.0),
-        VectorAssembler(inputCols=["categories", "word_shares"], outputCol="features"),
-    ]
-    return PipelineModel(steps).transform(rows.withColumn("words", words_of("descriptor")))
+    """Add ``features``: one for the value of each category, a missing one included, and one for each word."""
+    values = F.array(*[F.concat_ws("=", F.lit(f"[{name}]"), name) for name in CATEGORIES])
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    return hasher.transform(rows.withColumn("terms", F.concat(values, words_of("descriptor"))))
 
 
 def _prepare(cells: DataFrame) -> tuple[DataFrame, dict]:
