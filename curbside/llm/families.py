@@ -79,7 +79,7 @@ def form_families(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, Data
 
 
 def split_off_cores(members: DataFrame, similarity: Similarity, larger_than: int) -> tuple[DataFrame, DataFrame]:
-    """Mark as ``core`` the members of a large family that link with its leader, and list those links.
+    """Mark as ``core`` the members of a large family that link with its leader, dropping the texts; list those links.
 
     A core is connected already, so its members need never be compared with each other. That keeps the work
     linear when a text has millions of near copies.
@@ -87,7 +87,7 @@ def split_off_cores(members: DataFrame, similarity: Similarity, larger_than: int
     families = members.groupBy("family").agg(F.count("*").alias("n"), F.max_by("doc_id", "standing").alias("doc_id"))
     large, measured = materialize_measured(families.where(F.col("n") > larger_than).drop("n"))
     if not measured["rows"]:
-        return members.withColumn("core", F.lit(False)), large.selectExpr("doc_id AS a", "doc_id AS b")
+        return members.drop("text").withColumn("core", F.lit(False)), large.selectExpr("doc_id AS a", "doc_id AS b")
 
     def compare(batch: pa.RecordBatch) -> dict:
         leaders, sets = batch["leader_text"].dictionary_encode(), similarity.shingle_sets(batch["text"])
@@ -105,7 +105,7 @@ def split_off_cores(members: DataFrame, similarity: Similarity, larger_than: int
     fitting = led.where(sizes_may_link(F.col("size"), F.col("leader_size"), similarity))
     links = materialize(map_slices(fitting, compare, "a bigint, b bigint"))
     cores = links.selectExpr("a AS doc_id", "true AS core").distinct()
-    return join_lookup(members, cores, ["doc_id"], "size", "left").fillna({"core": False}), links
+    return join_lookup(members.drop("text"), cores, ["doc_id"], "size", "left").fillna({"core": False}), links
 
 
 def sizes_may_link(size: Column, other_size: Column, similarity: Similarity) -> Column:

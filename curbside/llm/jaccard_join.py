@@ -49,8 +49,9 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     """
     profiles = profile_sets(docs, similarity)
     postings, members = form_families(docs, profiles)
-    members, links_to_leaders = split_off_cores(members, similarity, GROUP_DOCUMENTS)
-    links = _open_groups(postings, members, similarity, _spanning_forest).unionByName(links_to_leaders)
+    with_cores, links_to_leaders = split_off_cores(members, similarity, GROUP_DOCUMENTS)
+    places = _places(postings, with_cores, similarity)
+    links = _open_groups(members, places, similarity, _spanning_forest).unionByName(links_to_leaders)
     labels = materialize(connected_components(links))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     labels = join_lookup(labels, smallest, ["component"], "node").selectExpr("node AS representative", "smallest")
@@ -65,7 +66,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     profiles = profile_sets(docs, similarity)
     postings, members = form_families(docs, profiles)
-    links = _open_groups(postings, members.withColumn("core", F.lit(False)), similarity, lambda a, b: (a, b))
+    places = _places(postings, members.withColumn("core", F.lit(False)), similarity)
+    links = _open_groups(members, places, similarity, lambda a, b: (a, b))
     pairs = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     return pairs, profiles.select("doc_id", "representative")
 
@@ -83,11 +85,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select(*(docs[f"`{name}`"] for name in docs.columns))
 
 
-def _open_groups(postings: DataFrame, members: DataFrame, similarity: Similarity, reduce: Callable) -> DataFrame:
-    """The links ``(a, b)`` that ``reduce`` keeps of those between each group and the queries that visit it.
+def _places(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with every ``group`` in which it has a ``role``.
 
-    A group is gathered once, and its visitors stream past it. They are the members of its own family's later
-    groups, unless it is a core, and the documents of other families for which its family qualifies.
+    It is a member of one group. It visits the earlier groups of its own family, unless that is a core, and all
+    groups of the other families that qualify for it.
     """
     members = members.withColumn("family", F.expr("2 * family + int(core)"))
     parts = f"ceil(greatest(count(*) / {GROUP_DOCUMENTS}, least(sum(size) / {GROUP_TOKENS}, count(*)))) AS parts"
@@ -97,14 +99,23 @@ def _open_groups(postings: DataFrame, members: DataFrame, similarity: Similarity
         members.withColumn("own_part", F.expr("pmod(xxhash64(doc_id), parts)"))
         .withColumn("part", F.expr("explode(sequence(IF(core, own_part, 0L), own_part))"))
         .withColumn("role", F.expr(f"IF(part < own_part, {_VISITOR}, IF(core, {_CORE_MEMBER}, {_MEMBER}))"))
-        .selectExpr("xxhash64(family, part) AS group", "role", "doc_id", "text")
+        .selectExpr("xxhash64(family, part) AS group", "role", "doc_id")
     )
     abroad = (
-        join_lookup(members, _qualifying_families(postings, members, similarity), ["doc_id"], "size")
+        _qualifying_families(postings, members, similarity)
         .withColumn("part", F.expr("explode(sequence(0L, other_parts - 1))"))
-        .selectExpr("xxhash64(other, part) AS group", f"{_VISITOR} AS role", "doc_id", "text")
+        .selectExpr("xxhash64(other, part) AS group", f"{_VISITOR} AS role", "doc_id")
     )
-    placed = spread(at_home.union(abroad), "group").sortWithinPartitions("group", "role")
+    return at_home.union(abroad)
+
+
+def _open_groups(members: DataFrame, places: DataFrame, similarity: Similarity, reduce: Callable) -> DataFrame:
+    """The links ``(a, b)`` that ``reduce`` keeps of those within each group and between it and its visitors.
+
+    A group is gathered once, and its visitors stream past it.
+    """
+    placed = join_lookup(members.select("doc_id", "text"), places, ["doc_id"], "text")
+    placed = spread(placed, "group").sortWithinPartitions("group", "role")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         found = (queries.links_to(group, similarity) for queries, group in _encounters(batches, similarity))
@@ -137,7 +148,6 @@ def _qualifying_families(postings: DataFrame, members: DataFrame, similarity: Si
         .groupBy("doc_id", "needs", "other", "other_parts")
         .count()
         .where("count >= needs")
-        .select("doc_id", "other", "other_parts")
     )
 
 
