@@ -28,8 +28,8 @@ _CHECKSUM_SEED = 42
 def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars: int = 2**15) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` that SentencePiece gives the whole text, without marks.
 
-    Null and empty texts have no ids. Null ids and repeated rows are passed through, and copies of a giant
-    text are encoded once. The length of the chunks has no effect on the result.
+    Null and empty texts have no ids. Null ids and repeated rows are passed through.
+    The length of the chunks has no effect on the result.
     """
 
     def describe(batch: pa.RecordBatch, ids: pa.Array) -> dict:
@@ -78,7 +78,9 @@ def _encode(
     def trace(batch: pa.RecordBatch) -> dict:
         return {"digest": batch["digest"], "start": batch["start"], "ids": model().encode(batch["text"])}
 
-    giants = rows.where(is_giant).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    # With the id in the digest, the copies of a popular text don't all meet in one task.
+    digest = F.unhex(F.sha2(F.concat(F.to_json(F.struct("doc_id")), "text"), 256))
+    giants = rows.where(is_giant).withColumn("digest", digest)
     chunks = materialize(_chunks(giants.select("digest", normalised("text").alias("text")), model, chunk_chars))
     own_parts = chunks.join(_settle_cuts(chunks), ["digest", "start"]).selectExpr(
         "digest", "start", "substring(text, first - origin + 1, last - first) AS text"
