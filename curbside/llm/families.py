@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.fingerprint_table import frequent_phrases
+from curbside.llm.frequencies import with_frequencies
 from curbside.llm.tasks import map_slices
 from curbside.llm.token_groups import Similarity, TokenGroup
 from curbside.llm.words import list_array, offsets_of
@@ -25,12 +25,12 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``size``, its number of ``rare`` tokens, its ``prefix``, the hits in it that a link ``needs``,
     and its ``representative``: the smallest id with the same set.
     """
-    frequent = frequent_phrases(docs, similarity.shingle_sets).broadcast(docs.sparkSession)
+    docs, frequencies = with_frequencies(docs.select("doc_id", "text"), similarity.shingle_sets)
 
     def profile(batch: pa.RecordBatch) -> dict:
         sets = similarity.shingle_sets(batch["text"])
         sizes = np.array([len(own) for own in sets])
-        counts = np.split(frequent().lookup(np.concatenate(sets)), offsets_of(sizes)[1:-1])
+        counts = np.split(frequencies(batch, np.concatenate(sets)), offsets_of(sizes)[1:-1])
         lengths = sizes - _least_overlap(sizes, similarity) + _sure_hits(sizes, similarity)
         return {
             "doc_id": batch["doc_id"],
@@ -42,7 +42,7 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     schema = "doc_id bigint, size bigint, digest binary, rare int, prefix array<bigint>, needs int"
-    profiles = materialize(map_slices(docs.select("doc_id", "text"), profile, schema))
+    profiles = materialize(map_slices(docs, profile, schema))
     sets = profiles.where("size > 0").groupBy("digest").agg(F.expr("min(doc_id) AS first"), F.expr("count(*) AS n"))
     profiles = join_lookup(profiles, sets.where("n > 1").drop("n"), ["digest"], "doc_id", "left")
     return profiles.withColumn("representative", F.expr("IF(first < doc_id, first, doc_id)")).drop("digest", "first")
@@ -78,14 +78,14 @@ def form_families(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, Data
     return postings.drop("pull"), materialize(texts.join(broadcast_if_small(members, measured["rows"]), "doc_id"))
 
 
-def split_off_cores(members: DataFrame, similarity: Similarity, larger_than: int) -> tuple[DataFrame, DataFrame]:
+def split_off_cores(members: DataFrame, similarity: Similarity, is_large: Column) -> tuple[DataFrame, DataFrame]:
     """Mark as ``core`` the members of a large family that link with its leader, dropping the texts; list those links.
 
     A core is connected already, so its members need never be compared with each other. That keeps the work
-    linear when a text has millions of near copies.
+    linear when a text has millions of near copies. ``is_large`` is an aggregate over a family's members.
     """
-    families = members.groupBy("family").agg(F.count("*").alias("n"), F.max_by("doc_id", "standing").alias("doc_id"))
-    large, measured = materialize_measured(families.where(F.col("n") > larger_than).drop("n"))
+    families = members.groupBy("family").agg(is_large.alias("large"), F.max_by("doc_id", "standing").alias("doc_id"))
+    large, measured = materialize_measured(families.where("large").drop("large"))
     if not measured["rows"]:
         return members.drop("text").withColumn("core", F.lit(False)), large.selectExpr("doc_id AS a", "doc_id AS b")
 

@@ -63,8 +63,8 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
 def train_block_classifier(pages: DataFrame, sample_size: int = 2_000) -> tuple[float, ...]:
     """Learn what content looks like from about ``sample_size`` pages, for the sake of pages with bare markup.
 
-    Pages that mark their article supply the labels. The features take few values, so the driver fits a
-    logistic regression to a few hundred counts.
+    Pages that mark their article supply the labels. The features take few values, so the logistic
+    regression is fitted to a few hundred counts.
     """
     examples = per_row(
         lambda column: [list(_examples(page)) for page in _pages(column)],

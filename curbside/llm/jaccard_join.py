@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.families import form_families, profile_sets, sizes_may_link, split_off_cores
@@ -49,7 +49,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     """
     profiles = profile_sets(docs, similarity)
     postings, members = form_families(docs, profiles)
-    with_cores, links_to_leaders = split_off_cores(members, similarity, GROUP_DOCUMENTS)
+    with_cores, links_to_leaders = split_off_cores(members, similarity, _groups_needed() > 1)
     places = _places(postings, with_cores, similarity)
     links = _open_groups(members, places, similarity, _spanning_forest).unionByName(links_to_leaders)
     labels = materialize(connected_components(links))
@@ -85,6 +85,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select(*(docs[f"`{name}`"] for name in docs.columns))
 
 
+def _groups_needed() -> Column:
+    """An aggregate over the members of a family."""
+    return F.expr(f"ceil(greatest(count(*) / {GROUP_DOCUMENTS}, least(sum(size) / {GROUP_TOKENS}, count(*))))")
+
+
 def _places(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``doc_id`` with every ``group`` in which it has a ``role``.
 
@@ -92,8 +97,7 @@ def _places(postings: DataFrame, members: DataFrame, similarity: Similarity) ->
     groups of the other families that qualify for it.
     """
     members = members.withColumn("family", F.expr("2 * family + int(core)"))
-    parts = f"ceil(greatest(count(*) / {GROUP_DOCUMENTS}, least(sum(size) / {GROUP_TOKENS}, count(*)))) AS parts"
-    families = members.groupBy("family").agg(F.expr("count(*) AS members"), F.expr(parts))
+    families = members.groupBy("family").agg(F.count("*").alias("members"), _groups_needed().alias("parts"))
     members = join_lookup(members, families, ["family"], "doc_id")
     at_home = (
         members.withColumn("own_part", F.expr("pmod(xxhash64(doc_id), parts)"))

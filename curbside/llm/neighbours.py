@@ -50,7 +50,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
 
 
 def build_index(vectors: DataFrame, sample_size: int = 30_000, seed: int = 0) -> VectorIndex:
-    """Index every usable row. The centroids are fitted on the driver, to about ``sample_size`` vectors."""
+    """Index every usable row. The centroids are fitted to about ``sample_size`` vectors, which are collected."""
     vectors = _usable(vectors)
     count, dimensions = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     sample = vectors.where(hash_below(sample_size / max(count, 1), "vec_id")).distinct().toArrow().sort_by("vec_id")

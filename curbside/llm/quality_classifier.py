@@ -70,7 +70,7 @@ class QualityClassifier:
 def train_quality_classifier(docs: DataFrame, sample_size: int = 10_000) -> QualityClassifier:
     """Fit the label model to the votes on all documents, and the scorer to about ``sample_size`` distinct texts.
 
-    The driver receives one count for each pattern of votes, 3 to the power of the labellers at most. With no
+    One count is collected for each pattern of votes, 3 to the power of the labellers at most. With no
     words to learn from, every text scores one half.
     """
     patterns = sorted(_with_votes(docs).groupBy("votes").count().collect())

@@ -5,13 +5,13 @@ last in that order, so they anchor only windows that hold nothing else. Neighbou
 their anchor, and a segment is the text of a run of such windows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from curbside.llm.fingerprint_table import FingerprintTable
 from curbside.llm.words import Words, distinct, expand_ranges, fingerprint_windows, run_starts
 
 # Text that repeats itself keeps one anchor throughout; it is cut after so many windows.
@@ -20,7 +20,7 @@ MAX_WINDOWS = 64
 _FREQUENT_BIT = np.uint64(1 << 63)
 
 
-def phrase_sets(texts: pa.Array, window: int) -> list[np.ndarray]:
+def phrases_of(texts: pa.Array, window: int) -> list[np.ndarray]:
     """The distinct phrases of each text that may become anchors."""
     words = Words.of(texts)
     phrases, reach = _phrases(words, window), _phrase_width(window) - 1
@@ -31,8 +31,8 @@ def phrase_sets(texts: pa.Array, window: int) -> list[np.ndarray]:
 class Segments:
     """The segments of a batch: each has its text's number, its anchor, its first word and its number of words.
 
-    ``copies`` is how often the anchor stands in the segment, and ``documents`` the estimated number of
-    documents with the anchor if that is frequent, else 0.
+    ``copies`` is how often the anchor stands in the segment, and ``frequency`` about how often
+    it stands in the corpus if that is frequent, else 0.
     """
 
     words: Words
@@ -41,13 +41,13 @@ class Segments:
     first: np.ndarray
     length: np.ndarray
     copies: np.ndarray
-    documents: np.ndarray
+    frequency: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, window: int, frequent: FingerprintTable) -> "Segments":
+    def of(cls, texts: pa.Array, window: int, frequency_of: Callable[[np.ndarray], np.ndarray]) -> "Segments":
         words = Words.of(texts)
         ranks = _phrases(words, window)
-        ranks[frequent.lookup(ranks) > 0] |= _FREQUENT_BIT
+        ranks[frequency_of(ranks) > 0] |= _FREQUENT_BIT
         starts = words.window_starts(window)
         anchors = _sliding_minimum(ranks, window - _phrase_width(window) + 1)[starts]
 
@@ -60,7 +60,7 @@ class Segments:
         is_anchor = ranks[expand_ranges(first, phrases)] == np.repeat(anchor, phrases)
         copies = np.diff(np.searchsorted(np.flatnonzero(is_anchor), np.cumsum(phrases)), prepend=0)
         owner = np.searchsorted(words.first, first, side="right") - 1
-        return cls(words, owner, anchor, first, length, copies, frequent.lookup(anchor & ~_FREQUENT_BIT))
+        return cls(words, owner, anchor, first, length, copies, frequency_of(anchor & ~_FREQUENT_BIT))
 
     def texts(self, chosen: np.ndarray) -> pa.Array:
         """The words of the chosen segments, with one space between them."""

@@ -8,6 +8,7 @@ shards, and each of these is told the distinct texts of that anchor with their c
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -15,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.fingerprint_table import frequent_phrases
-from curbside.llm.segments import Segments, phrase_sets
+from curbside.llm.frequencies import with_frequencies
+from curbside.llm.segments import Segments, phrases_of
 from curbside.llm.tasks import map_groups, map_slices, shuffle_partitions
 from curbside.llm.words import Words, combine, covered, expand_ranges, fingerprint_windows, offsets_of, run_starts
 from curbside.storage.scratch import materialize
 
-# An anchor is dealt over one more shard for each so many documents that have it.
-DOCUMENTS_PER_SHARD = 2_000
+# An anchor is dealt over one more shard for each so many times that it occurs.
+OCCURRENCES_PER_SHARD = 2_000
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -35,16 +36,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     windows are judged on the input, not on what is left. A null text has no words. Repeated rows are copies
     of each other; rows without an id are treated like any other.
     """
-    spark = docs.sparkSession
-    frequent = frequent_phrases(docs, lambda texts: phrase_sets(texts, window)).broadcast(spark)
-    most_shards = shuffle_partitions(spark)
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs, frequencies = with_frequencies(docs, partial(phrases_of, window=window))
+    most_shards = shuffle_partitions(docs.sparkSession)
 
-    def cut(texts: pa.Array) -> tuple[Segments, np.ndarray]:
-        segments = Segments.of(texts, window, frequent())
-        return segments, np.minimum(segments.documents // DOCUMENTS_PER_SHARD + 1, most_shards)
+    def cut(batch: pa.RecordBatch) -> tuple[Segments, np.ndarray]:
+        segments = Segments.of(batch["text"], window, partial(frequencies, batch))
+        return segments, np.minimum(segments.frequency // OCCURRENCES_PER_SHARD + 1, most_shards)
 
     # Both joins below shuffle these rows by the same key, so Spark shuffles them once and reads them twice.
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("bigint"), "text")
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     anchors = materialize(_list_anchors(keyed, cut))
     routed = _route(keyed.join(_lone_anchors(anchors), "key", "left"), cut)
     routed = routed.unionByName(_common_texts(anchors), allowMissingColumns=True)
@@ -59,7 +60,7 @@ def _list_anchors(keyed: DataFrame, cut: Callable) -> DataFrame:
     """One row per segment, with its text only where the anchor is dealt over several ``shards``."""
 
     def describe(batch: pa.RecordBatch) -> dict:
-        segments, shards = cut(batch["text"])
+        segments, shards = cut(batch)
         dealt = shards > 1
         return {
             "key": batch["key"].take(segments.owner),
@@ -89,7 +90,7 @@ def _route(rows: DataFrame, cut: Callable) -> DataFrame:
     """The segments that may hold a repeat. Those of common anchors weigh nothing: ``_common_texts`` counts them."""
 
     def route(batch: pa.RecordBatch) -> dict:
-        segments, shards = cut(batch["text"])
+        segments, shards = cut(batch)
         anchors = segments.anchor.view(np.int64)
         chosen = np.flatnonzero(~np.isin(anchors, batch["lone"].flatten().to_numpy()))
         owners = segments.owner[chosen]

@@ -16,7 +16,7 @@ from curbside.llm.pieces import PieceModel, PreTokens, load_model, normalised
 from curbside.llm.tasks import map_batches, per_row, sample_rows, slices
 from curbside.llm.words import offsets_of
 
-# Each of these tasks sends the driver one table's worth of entries at most.
+# At most one table's worth of entries is collected from each of these tasks.
 _TALLY_TASKS = 8
 
 
@@ -48,7 +48,7 @@ def count_tokens(
 
 
 def _frequent_lengths(sample: DataFrame, model: Callable[[], PieceModel], size: int) -> FingerprintTable:
-    """Tasks tally the pre-tokens of their own texts, and the driver merges their short lists."""
+    """Tasks tally the pre-tokens of their own texts, and their short lists are collected and merged."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         prints = counts = lengths = np.empty(0, np.int64)

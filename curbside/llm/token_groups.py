@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 
 from curbside.llm.words import Words, combine, distinct, expand_ranges, fingerprint_windows, offsets_of
 
-# Members are compared over so many tokens at a time, which bounds the dense matrices.
-_COLUMNS_AT_ONCE = 8192
+# Members are compared over as many tokens at a time as make a dense matrix of this size.
+_CELLS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -75,13 +75,15 @@ class TokenGroup:
         in_union[common] = True
         bounds = np.diff(offsets_of(in_union[self.columns])[offsets_of(self.sizes)])
         queries = np.flatnonzero(similarity.links(bounds, self.sizes, np.maximum(bounds, other.sizes.min())))
-        members = np.arange(len(other.ids) if len(queries) else 0)
+        if not len(queries):
+            return self.ids[:0], other.ids[:0]
 
+        members = np.arange(len(other.ids))
         overlap = np.zeros((len(queries), len(members)), np.int64)
-        for start in range(0, len(common) if len(queries) else 0, _COLUMNS_AT_ONCE):
-            part = common[start : start + _COLUMNS_AT_ONCE]
+        step = _CELLS_AT_ONCE // max(overlap.shape)
+        for part in (common[start : start + step] for start in range(0, len(common), step)):
             overlap += (self._incidence(queries, part) @ other._incidence(members, places[part]).T).astype(np.int64)
-        query, member = np.nonzero(similarity.links(overlap, self.sizes[queries, None], other.sizes[members]))
+        query, member = np.nonzero(similarity.links(overlap, self.sizes[queries, None], other.sizes))
         return self.ids[queries[query]], other.ids[member]
 
     def _incidence(self, members: np.ndarray, columns: np.ndarray) -> np.ndarray:

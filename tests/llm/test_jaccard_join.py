@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from curbside.llm import fingerprint_table, jaccard_join, queries
+from curbside.llm import frequencies, jaccard_join, queries
 from curbside.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from curbside.llm.token_groups import Similarity, TokenGroup
 from tests.llm import brute_force
@@ -43,8 +43,10 @@ def test_large_families_split_into_groups_without_broadcasts(spark, small_groups
     assert_equals_brute_force(similarity_components(documents(spark, texts)), dict(enumerate(texts)))
 
 
-def test_the_table_of_frequent_tokens_does_not_affect_the_result(spark, small_groups, monkeypatch):
-    monkeypatch.setattr(fingerprint_table, "MAX_FREQUENT", 0)
+@pytest.mark.parametrize("joined_from", [10, 10_000])
+def test_which_tokens_count_as_frequent_does_not_affect_the_result(spark, small_groups, monkeypatch, joined_from):
+    monkeypatch.setattr(frequencies, "MAX_BROADCAST", 20)
+    monkeypatch.setattr(frequencies, "MIN_JOINED_FREQUENCY", joined_from)
     texts = drifting_copies(2, 200)
     found = similarity_components(documents(spark, texts), Similarity(percent=90))
     assert_equals_brute_force(found, dict(enumerate(texts)), 90)

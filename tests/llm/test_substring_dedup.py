@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from curbside.llm import queries, substring_dedup
+from curbside.llm import frequencies, queries, substring_dedup
 from curbside.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, sample_table, with_clashing_columns, words_of
@@ -43,7 +43,9 @@ def test_texts_of_few_distinct_words_and_odd_ones(spark, window):
 
 
 def test_common_passages_are_dealt_over_shards_without_changing_the_result(spark, monkeypatch, no_broadcast):
-    monkeypatch.setattr(substring_dedup, "DOCUMENTS_PER_SHARD", 3)
+    monkeypatch.setattr(substring_dedup, "OCCURRENCES_PER_SHARD", 3)
+    monkeypatch.setattr(frequencies, "MAX_BROADCAST", 60)
+    monkeypatch.setattr(frequencies, "MIN_JOINED_FREQUENCY", 8)
     draw, common = random.Random(0), made_up_words("common", 120)
     texts = []
     for number in range(90):

@@ -6,9 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbside.llm import fingerprint_table, tasks
+from curbside.llm import frequencies, tasks
 from curbside.llm.bounds import beta_cdf, rate_upper_bound
-from curbside.llm.fingerprint_table import FingerprintTable, frequent_phrases
+from curbside.llm.fingerprint_table import FingerprintTable
 from curbside.llm.token_groups import Similarity
 from curbside.llm.words import Words, fingerprint_windows
 from tests.llm.support import documents, words_of
@@ -40,11 +40,15 @@ def test_table_finds_keys_that_share_a_slot():
     assert FingerprintTable.build(keys[:0], np.zeros(0, int)).lookup(keys).sum() == 0
 
 
-def test_table_of_frequent_phrases_keeps_the_commonest_within_its_bound(spark, monkeypatch):
-    monkeypatch.setattr(fingerprint_table, "MAX_FREQUENT", 2)
+@pytest.mark.parametrize(("joined_from", "expected"), [(4, [6, 5, 0, 0, 0]), (3, [6, 5, 3, 3, 0])])
+def test_phrases_beyond_the_broadcast_are_joined_if_frequent_enough(spark, monkeypatch, joined_from, expected):
+    monkeypatch.setattr(frequencies, "MAX_BROADCAST", 2)
+    monkeypatch.setattr(frequencies, "MIN_JOINED_FREQUENCY", joined_from)
     single_words = Similarity(width=1).shingle_sets
-    table = frequent_phrases(documents(spark, ["a b c d"] * 3 + ["a b"] * 2 + ["a e"]), single_words)
-    assert table.lookup(np.concatenate(single_words(pa.array(list("abcde"))))).tolist() == [6, 5, 0, 0, 0]
+    docs = documents(spark, ["a b c d"] * 3 + ["a b"] * 2 + ["a e"])
+    rows, frequency_of = frequencies.with_frequencies(docs, single_words)
+    (batch,) = rows.toArrow().combine_chunks().to_batches()
+    assert frequency_of(batch, np.concatenate(single_words(pa.array(list("abcde"))))).tolist() == expected
 
 
 def test_groups_are_never_split_across_slices_or_batches(spark, settings, monkeypatch):
