@@ -50,7 +50,7 @@ def join_lookup(
     lookup, measured = materialize_measured(lookup, text_bytes)
     if fits_broadcast(lookup.sparkSession, measured["rows"] * len(lookup.columns), measured["text_bytes"]):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, spread_by, how)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
 
 def with_group_totals(rows: DataFrame, group: str, spread_by: str, **totals: Column) -> DataFrame:
@@ -60,8 +60,11 @@ def with_group_totals(rows: DataFrame, group: str, spread_by: str, **totals: Col
     return join_lookup(rows, groups, [group], spread_by)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """A hot key's lookup rows are copied once per piece; all other keys have one piece and cost nothing extra."""
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """``join_lookup`` for a lookup that is known to be large: both sides are shuffled, and hot keys are split.
+
+    A hot key's lookup rows are copied once per piece; all other keys have one piece and cost nothing extra.
+    """
     rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
     heaviest = rows.groupBy("_key").count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
     hot = F.broadcast(heaviest.limit(MAX_HOT_KEYS).selectExpr("_key", f"count DIV {ROWS_PER_SALT} + 1 AS _salts"))
