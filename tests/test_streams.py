@@ -17,7 +17,7 @@ from curbside.storage.outputs import Output
 from curbside.streaming import figures, loads
 from curbside.streaming.running import STATE_DEFAULTS
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_matches_specification, assert_same_rows, write_tables
+from tests.support import arrow_table, assert_matches_specification, assert_same_rows, rows_of, write_tables
 
 TABLES = odd_tables(seed=3)
 PIECES = 4
