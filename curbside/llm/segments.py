@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from curbside.llm.words import Words, distinct, expand_ranges, fingerprint_windows, run_starts
+from curbside.llm.words import Words, expand_ranges, fingerprint_windows, run_starts
 
 # Text that repeats itself keeps one anchor throughout; it is cut after so many windows.
 MAX_WINDOWS = 64
@@ -21,10 +21,10 @@ _FREQUENT_BIT = np.uint64(1 << 63)
 
 
 def phrases_of(texts: pa.Array, window: int) -> list[np.ndarray]:
-    """The distinct phrases of each text that may become anchors."""
+    """The phrases of each text that may become anchors, each as often as it occurs."""
     words = Words.of(texts)
     phrases, reach = _phrases(words, window), _phrase_width(window) - 1
-    return [distinct(phrases[start : max(start, end - reach)]) for start, end in pairwise(words.first.tolist())]
+    return [phrases[start : max(start, end - reach)] for start, end in pairwise(words.first.tolist())]
 
 
 @dataclass(frozen=True)
