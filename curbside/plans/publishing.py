@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from curbside.plans.warehouse import Warehouse
-from curbside.reports.publish import publish_table, table_metrics
+from curbside.reports.publish import metrics_after_runs, publish_table
 from curbside.reports.summary import Verdict
 from curbside.session import run_together
 
@@ -21,8 +21,11 @@ def store(warehouse: Warehouse, changes: DataFrame) -> None:
 def publish_load(warehouse: Warehouse, verdicts: Sequence[Verdict]) -> None:
     """Refresh the reports, and publish the summary of each loaded run with the metrics as that run left them."""
     table, verdicts = warehouse.table.snapshot(), sorted(verdicts, key=lambda verdict: verdict.run_id)
-    earlier = [partial(table_metrics, table.through_run(verdict.run_id)) for verdict in verdicts[:-1]]
-    latest, *metrics = run_together(warehouse.spark, partial(publish_table, table, warehouse.reports), *earlier)
-    for verdict, own_metrics in zip(verdicts, [*metrics, latest]):
-        warehouse.summaries.publish(verdict, own_metrics)
+    latest, earlier = run_together(
+        warehouse.spark,
+        partial(publish_table, table, warehouse.reports),
+        partial(metrics_after_runs, table, [verdict.run_id for verdict in verdicts[:-1]]),
+    )
+    for verdict in verdicts:
+        warehouse.summaries.publish(verdict, earlier.get(verdict.run_id, latest))
     warehouse.table.compact_if_due()

@@ -4,14 +4,16 @@ The table is read once, and only its last days: they are tallied, and each repor
 The CSV has a fixed path beside the editions, so that a dashboard needs to know nothing about them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from curbside.functions.rules import request_date, status_counts
 from curbside.functions.times import date_literal
 from curbside.operators.calendar import search_starts
+from curbside.operators.ordering import top_per_group
 from curbside.reports import charts, daily
 from curbside.session import run_together
 from curbside.storage import files
@@ -33,11 +35,28 @@ def publish_table(table: Snapshot, output: Output) -> list[Row]:
     return _publish(_recent_requests(table), output)
 
 
-def table_metrics(table: Snapshot) -> list[Row]:
-    """Just the metrics that ``publish_table`` would publish."""
-    for requests in _recent_requests(table):
-        metrics = daily.latest_metrics(daily.as_tallies(requests)).collect()
-        if len(metrics) == daily.REPORT_DAYS:
+def metrics_after_runs(table: Snapshot, runs: Sequence[int]) -> dict[int, list[Row]]:
+    """The metrics as each of the runs left them, had the waiting ones been loaded one by one; in one pass."""
+    metrics: dict[int, list[Row]] = {}
+    for since in search_starts(table.base_days(), daily.REPORT_DAYS) if runs else ():
+        moves = (
+            table.read_by_run(since)
+            .select(request_date(), "status", F.expr("stack(2, from_run, 1, until_run, -1) AS (moved_in, count)"))
+            .groupBy("request_date", "status", "moved_in")
+            .agg(F.sum("count").alias("count"))
+        )
+        days = (
+            moves.withColumn("run_id", F.explode(F.lit(list(runs)).cast("array<bigint>")))
+            .where("moved_in <= run_id")
+            .groupBy("run_id", "request_date")
+            .agg(*status_counts(weight="count"))
+            .where("total_requests > 0")
+        )
+        latest = top_per_group(days, ["run_id"], [F.desc("request_date")], daily.REPORT_DAYS)
+        metrics = {run: [] for run in runs}
+        for run, _, day in sorted(latest.select("run_id", "rank", F.struct(days.columns[1:])).collect()):
+            metrics[run].append(day)
+        if all(len(own) == daily.REPORT_DAYS for own in metrics.values()):
             break
     return metrics
 

@@ -122,9 +122,26 @@ class Snapshot:
             rows = rows.join(keys, KEY, "left_anti").unionByName(latest)
         return rows.select(*FIELDS)
 
-    def through_run(self, run_id: int) -> "Snapshot":
-        """The table without the waiting runs after the given one."""
-        return replace(self, state=self.state.waiting_only(run for run in self.state.waiting_runs if run <= run_id))
+    def read_by_run(self, since: date | None = None) -> DataFrame:
+        """Like ``read_fields``, but also the rows that waiting runs replaced.
+
+        Were those runs loaded one by one, a row would be current after ``from_run`` and no longer after
+        ``until_run``, which is null if it still is.
+        """
+        from_the_start = {"from_run": F.expr(f"{_LOWEST}L"), "until_run": F.lit(None).cast("bigint")}
+        rows = self._base(since).withColumns(from_the_start)
+        if self.state.waiting:
+            changes, keys = self._changes()
+            stored = rows if self._batches_are_newer() else self._base().withColumns(from_the_start)
+            newer = Window.partitionBy(KEY).orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
+            versions = (
+                changes.withColumn("from_run", F.col("version.run_id"))
+                .unionByName(stored.join(keys, KEY, "left_semi"), allowMissingColumns=True)
+                .withColumn("until_run", F.min("from_run").over(newer))
+                .where("until_run IS NULL OR until_run > from_run")
+            )
+            rows = rows.join(keys, KEY, "left_anti").unionByName(since_day(versions, since))
+        return rows.select(*FIELDS, "from_run", "until_run")
 
     def base_days(self) -> list[date]:
         """The days on which the base has requests, in order; none are known of adopted data."""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from curbside.changes.statuses import StatusCounts
 from curbside.functions.rules import request_date
+from curbside.reports.daily import as_tallies, latest_metrics
 from curbside.reports.plain_sql import report_statements
-from curbside.reports.publish import publish_reports, publish_table, read_all_reports
+from curbside.reports.publish import metrics_after_runs, publish_reports, publish_table, read_all_reports
 from curbside.schema import TABLE_COLUMNS
 from curbside.sources.tables import read_requests, read_staged, table_path
 from curbside.storage import batches, scratch
@@ -180,6 +181,16 @@ def test_reports_from_the_last_weeks_equal_those_from_the_whole_table(spark, tmp
     assert_reports_are_right()
 
 
+def test_metrics_after_each_waiting_run_equal_those_of_loading_them_in_turn(spark, table, data_dir):
+    runs, expected = read_staged(spark, data_dir), {}
+    table.upsert(runs.where("run_id = 4"))
+    table.compact()
+    for run in (2, 4, 9, 12):
+        table.upsert(runs.where(F.col("run_id") == run))
+        expected[run] = latest_metrics(as_tallies(table.read())).collect()
+    assert metrics_after_runs(table.snapshot(), list(expected)) == expected
+
+
 def test_a_reader_sees_what_another_writer_commits_later(spark, tmp_path):
     reader, writer = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     assert reader.latest() is None
