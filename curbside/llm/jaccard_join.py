@@ -24,7 +24,7 @@ from curbside.llm.families import form_families, profile_sets, sizes_may_link, s
 from curbside.llm.tasks import map_batches, slices, spread
 from curbside.llm.token_groups import Similarity, TokenGroup
 from curbside.operators.components import connected_components, local_roots
-from curbside.operators.joins import broadcast_if_small, join_lookup
+from curbside.operators.joins import broadcast_if_small, join_lookup, salted_join
 from curbside.storage.scratch import materialize, materialize_measured
 
 # A group holds about so many documents, and so many tokens of theirs, at most.
@@ -146,7 +146,7 @@ def _qualifying_families(postings: DataFrame, members: DataFrame, similarity: Si
     )
     nearest_size = F.expr("least(greatest(size, smallest), largest)")
     return (
-        join_lookup(postings, matrix, ["token"], "doc_id")
+        salted_join(postings, matrix, ["token"], "doc_id", "inner")
         .where("members < other_members OR members = other_members AND family < other")
         .where(sizes_may_link(F.col("size"), nearest_size, similarity))
         .groupBy("doc_id", "needs", "other", "other_parts")
