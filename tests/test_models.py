@@ -172,7 +172,8 @@ def test_the_models_read_the_descriptor_beyond_its_first_colon(spark, tmp_path):
     untyped = frame(spark, "service_requests", [row | {"complaint_type": None} for row in rows])
     scores = closure.predict_slow_closure(untyped, FIRST_DAY, Output(spark, str(tmp_path)))
     assert scores.where("slow != (probability > 0.5)").isEmpty()
-    mistyped = frame(spark, "service_requests", [*rows[1:], rows[0] | {"complaint_type": "dripping"}])
+    odd_by_its_note = reported(0, "burst", 200) | {"complaint_type": "dripping"}
+    mistyped = frame(spark, "service_requests", [*rows[1:], odd_by_its_note])
     flagged = outliers.rank_unusual_requests(mistyped).select("unique_key", "reasons")
     assert rows_of(flagged) == [(0, ["type_for_notes"])]
 
