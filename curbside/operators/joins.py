@@ -19,10 +19,14 @@ MAX_HOT_KEYS = 100_000
 _BYTES_PER_VALUE = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a job broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(spark: SparkSession, values: int, text_bytes: int = 0) -> bool:
     """Whether so many values, with so many bytes of text among them, are within the session's broadcast limit."""
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return values * _BYTES_PER_VALUE + text_bytes <= limit
+    return values * _BYTES_PER_VALUE + text_bytes <= broadcast_limit(spark)
 
 
 def broadcast_if_small(numbers: DataFrame, rows: int) -> DataFrame:
@@ -66,7 +70,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     A hot key's lookup rows are copied once per piece; all other keys have one piece and cost nothing extra.
     """
     rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
-    heaviest = rows.groupBy("_key").count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
+    # The order is total, so that both sides split the same keys even if the list is computed for each.
+    heaviest = rows.groupBy("_key").count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), "_key")
     hot = F.broadcast(heaviest.limit(MAX_HOT_KEYS).selectExpr("_key", f"count DIV {ROWS_PER_SALT} + 1 AS _salts"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
