@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import join_lookup, join_on
-from curbside.storage.scratch import materialize
+from curbside.storage.scratch import materialize, materialize_measured
 
 # The most positions of one group that a window of ``running_total`` holds.
 BLOCK = 2**16
@@ -72,6 +73,28 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def number_as_stored(rows: DataFrame) -> DataFrame:
+    """Add ``position``, counting from 1 in the order in which the rows were written to a Parquet folder.
+
+    A scan takes the files in an order of its own, so a sorted table doesn't come back sorted. This recovers the
+    order from the files' names and sizes, without shuffling a row. Rows that aren't those of whole Parquet files
+    are first written in the order that they have.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        placed = rows.select("*", origin["file_path"].alias("_file"), origin["row_index"].alias("_row"))
+    except AnalysisException:
+        return number_as_stored(materialize(rows))
+    sizes = placed.groupBy("_file").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
+    one_row_per_file, measured = materialize_measured(sizes, F.expr("count_if(_rows != _last + 1) AS partial"))
+    if measured["partial"]:
+        return number_as_stored(materialize(rows))
+    # The number in a file's name gets more digits after 99,999.
+    shifts = one_row_per_file.selectExpr("_file", "sum(_rows) OVER (ORDER BY length(_file), _file) - _last AS _shift")
+    shifted = join_lookup(placed, shifts, ["_file"], spread_by="_row")
+    return shifted.withColumn("position", F.expr("_row + _shift")).drop("_file", "_row", "_shift")
+
+
 def summarise_values(
     rows: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, Fraction], spread_by: str
 ) -> DataFrame:

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators import components, joins, ordering, packing
-from curbside.operators.joins import join_lookup
-from curbside.storage.scratch import local_table
+from curbside.operators.joins import BROADCAST_SETTING, join_lookup
+from curbside.operators.screening import screened_join
+from curbside.storage.scratch import local_table, materialize
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_nodes, plan_of, rows_of
 
 
 @pytest.mark.parametrize("spread", [1, 7, 3_000])
@@ -92,3 +93,40 @@ def test_a_large_lookup_splits_a_hot_key(spark, no_broadcast, monkeypatch):
     assert_same_rows(joined.groupBy("label").count(), [("hot", 19_000), ("rare", 1), (None, 999)])
     assert re.search(r"SortMergeJoin .*_salt", plan_of(joined))
     assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 7_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [-1, 4_096, 20_000, 10**7], ids=["shuffle", "crowded", "roomy", "broadcast"])
+def test_a_screened_join_equals_the_plain_one(spark, no_broadcast, settings, how, limit):
+    settings(BROADCAST_SETTING, limit)
+    clashing = ["id AS row", "id AS block", "'x' AS passes", "'y' AS `a.b`"]
+    rows = spark.range(6_000).selectExpr(*clashing, "int(nullif(id % 5000 - 100, 7)) AS key")
+    numbers = spark.range(20_000).selectExpr("nullif(3 * (id % 19000) - 60, 0) AS key", "id AS value")
+    joined, plain = screened_join(rows, numbers, 20_000, "key", how), rows.join(numbers, "key", how)
+    assert joined.dtypes == plain.dtypes
+    assert sorted(joined.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_a_screened_join_shuffles_little_more_than_the_rows_with_a_partner(spark, no_broadcast, settings, how):
+    settings(BROADCAST_SETTING, 8_192)
+    rows = spark.range(100_000).selectExpr("id", "repeat(string(id), 9) AS payload")
+    joined = screened_join(rows, spark.range(0, 100_000, 20), 5_000, "id", how)
+    shuffled = [node.metrics["shuffleRecordsWritten"] for node in plan_nodes(joined) if node.name == "Exchange"]
+    assert 5_000 <= max(shuffled) < 6_000
+
+
+def test_stored_rows_are_numbered_in_the_order_of_writing(spark, settings):
+    # The files grow with their number, and a scan takes the largest first.
+    stored = materialize(spark.range(0, 40, 1, 8).selectExpr("explode(sequence(id * id + 1, (id + 1) * (id + 1))) n"))
+    assert stored.collect() != sorted(stored.collect())
+    settings("spark.sql.files.maxPartitionBytes", 700)
+    assert_same_rows(ordering.number_as_stored(stored), [(n, n) for n in range(1, 1_601)])
+
+
+def test_rows_that_are_not_whole_files_are_numbered_as_they_come(spark):
+    descending = spark.range(9).orderBy(F.desc("id"))
+    assert_same_rows(ordering.number_as_stored(descending), [(n, 9 - n) for n in range(9)])
+    thinned = materialize(descending.coalesce(1)).where("id % 4 = 0")
+    assert_same_rows(ordering.number_as_stored(thinned), [(8, 1), (4, 2), (0, 3)])
+    assert ordering.number_as_stored(descending.limit(0)).collect() == []
