@@ -3,6 +3,7 @@
 Every vector goes to the list of the centroid nearest in direction, and lists are cut into cells of bounded
 size (see ``adaptive_scan``). A search has two waves. The first scans a query's best lists and yields its k-th
 best score so far. With that as the floor, the second abandons most candidates of the other probed lists early.
+A task scans a shard of consecutive cells, so a query travels once for all the lists that it probes there.
 
 Rows have a ``vec_id`` and an ``embedding``. Those without an id, and vectors that are null, zero or hold a null
 or non-finite component, take no part. Shorter vectors count as filled up with zeros; repeated rows count once.
@@ -11,6 +12,7 @@ or non-finite component, take no part. Shorter vectors count as filled up with z
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbside.llm.adaptive_scan import CELL_SCHEMA, Cell, as_matrix, best_per_row, critical_shares, unit_rows
-from curbside.llm.tasks import as_batch, hash_below, map_batches, per_row, per_worker, sample_rows
-from curbside.llm.words import expand_ranges
+from curbside.llm.tasks import as_batch, hash_below, map_batches, per_row, per_worker, sample_rows, shuffle_partitions
+from curbside.llm.words import expand_ranges, offsets_of, run_starts
 from curbside.operators.ordering import top_per_group
 from curbside.storage.scratch import materialize, materialize_measured
 
 MAX_LISTS = 2048
-# A task holds one cell of about so many vectors, with about so many queries, of which it scans a tile at a time.
-CELL_VECTORS, LANE_QUERIES, TILE_QUERIES = 2048, 16_384, 128
+CELL_VECTORS = 2048
+# A task holds one shard of cells and one lane of queries, each with about so many components at most.
+TASK_VALUES = 2**22
+# A lane has about so many queries at most. It is worked off in blocks, which meet each cell a tile at a time.
+LANE_QUERIES, BLOCK_QUERIES, TILE_QUERIES = 65_536, 2048, 128
 
 _KMEANS_STEPS = 8
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -107,11 +112,13 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, signific
     ``significance`` at most.
     """
     queries, measured = materialize_measured(_usable(queries).withColumnRenamed("vec_id", "query_id").distinct())
-    lanes, first_wave = measured["rows"] // LANE_QUERIES + 1, probes // 8 + 1
+    task_vectors = TASK_VALUES // len(index.rotation) + 1
+    shard_vectors = min(int(index.sizes.sum()) // shuffle_partitions(queries.sparkSession) + 1, task_vectors)
+    lanes, first_wave = measured["rows"] // min(LANE_QUERIES, task_vectors) + 1, probes // 8 + 1
     shares = critical_shares(len(index.rotation), significance)
 
     def wave(floored: DataFrame, after: int, up_to: int) -> DataFrame:
-        return _scan(index, _probes(index, floored, k, after, up_to), lanes, shares, k)
+        return _scan(index, _probes(index, floored, k, after, up_to, shard_vectors), shard_vectors, lanes, shares, k)
 
     early = materialize(_best(wave(queries.withColumn("floor", F.lit(None).cast("double")), 0, first_wave), k))
     floors = early.where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
@@ -151,44 +158,73 @@ def _spherical_k_means(directions: np.ndarray, lists: int, random: np.random.Gen
     return centroids
 
 
-def _probes(index: VectorIndex, queries: DataFrame, k: int, after: int, up_to: int) -> DataFrame:
-    """A copy of each query for every cell of the lists that probing ``up_to`` reads and probing ``after`` doesn't."""
+def _probes(index: VectorIndex, queries: DataFrame, k: int, after: int, up_to: int, shard_vectors: int) -> DataFrame:
+    """Each query once per ``shard``, with the ``lists`` there that probing ``up_to`` reads and ``after`` doesn't.
+
+    With all lists laid end to end, a shard has the cells that begin within one stretch of ``shard_vectors``.
+    """
     centroids, sizes = per_worker(queries.sparkSession, np.asarray, index.centroids), index.sizes
+    begins = offsets_of(sizes)[:-1]
+    first_shard = begins // shard_vectors
+    shard_counts = (begins + (_parts(sizes) - 1) * CELL_VECTORS) // shard_vectors - first_shard + 1
 
-    def cells(column: pa.Array) -> pa.Array:
+    def visits(column: pa.Array) -> pa.Array:
         order = _list_order(as_matrix(column, centroids().shape[1]), centroids())
         too_few_before = np.cumsum(sizes[order], axis=1) - sizes[order] <= k
         place = np.where(too_few_before, 0, np.arange(len(sizes)))
-        parts = np.where((after <= place) & (place < up_to), _parts(sizes)[order], 0)
-        keys = [np.repeat(order.ravel(), parts.ravel()), expand_ranges(np.zeros(parts.size, np.int64), parts.ravel())]
-        offsets = np.append(0, np.cumsum(parts.sum(axis=1)))
-        return pa.LargeListArray.from_arrays(offsets, pa.StructArray.from_arrays(keys, ["list", "part"]))
-
-    routed = queries.withColumn("cells", per_row(cells, "array<struct<list: int, part: int>>")("embedding"))
-    return routed.select("query_id", "embedding", "floor", F.inline("cells"))
-
-
-def _scan(index: VectorIndex, probes: DataFrame, lanes: int, shares: list[float], k: int) -> DataFrame:
-    """The best of each probed cell. A cell is copied to every lane, so no task gets all the queries for it."""
+        probed = np.zeros(order.shape, bool)
+        np.put_along_axis(probed, order, (after <= place) & (place < up_to), axis=1)
+        rows, lists = np.nonzero(probed & (sizes > 0))
+        shards = expand_ranges(first_shard[lists], shard_counts[lists])
+        rows, lists = np.repeat([rows, lists], shard_counts[lists], axis=1)
+        starts = np.flatnonzero(run_starts(rows) | run_starts(shards))
+        fields = [shards[starts], pa.LargeListArray.from_arrays(np.append(starts, len(rows)), lists)]
+        offsets = np.searchsorted(rows[starts], np.arange(len(order) + 1))
+        return pa.LargeListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["shard", "lists"]))
+
+    route = per_row(visits, "array<struct<shard: bigint, lists: array<smallint>>>")
+    return queries.withColumn("visits", route("embedding")).select("query_id", "embedding", "floor", F.inline("visits"))
+
+
+def _scan(
+    index: VectorIndex, probes: DataFrame, shard_vectors: int, lanes: int, shares: list[float], k: int
+) -> DataFrame:
+    """The best of each probed shard. A shard is copied to every lane, so no task gets all the queries for it."""
     rotation = per_worker(probes.sparkSession, np.asarray, index.rotation)
     arrow_schema = to_arrow_schema(StructType.fromDDL(_FOUND))
 
-    def scan_tile(cell: Cell, tile: pa.Table) -> pa.RecordBatch:
-        ids, queries = tile["query_id"].to_numpy(), as_matrix(tile["embedding"], len(rotation()))
-        rows, columns = cell.survivors(queries, tile["floor"].fill_null(-np.inf).to_numpy(), rotation(), shares, k)
-        others = ids[rows] != cell.ids[columns]
-        rows, columns = rows[others], columns[others]
-        scores = cell.exact_scores(queries, rows, columns)
-        best = best_per_row(rows, cell.ids[columns], scores, k)
-        found = {"query_id": ids[rows[best]], "vec_id": cell.ids[columns[best]], "score": scores[best]}
-        return as_batch(found, arrow_schema)
+    def scan_block(cells: list[tuple[int, Cell]], block: pa.Table) -> pa.RecordBatch:
+        ids, queries = block["query_id"].to_numpy(), as_matrix(block["embedding"], len(rotation()))
+        floors, lists = block["floor"].fill_null(-np.inf).to_numpy(), block["lists"].combine_chunks()
+        askers, probed = np.repeat(np.arange(len(ids)), lists.value_lengths()), lists.flatten().to_numpy()
 
-    def scan(stored: pa.Table, queries: pa.Table) -> pa.Table:
-        cell = Cell.from_arrow(stored, 0)
-        tiles = (queries[start : start + TILE_QUERIES] for start in range(0, len(queries), TILE_QUERIES))
-        return pa.Table.from_batches([scan_tile(cell, tile) for tile in tiles], arrow_schema)
+        def scan_tile(cell: Cell, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            rows, columns = cell.survivors(queries[tile], floors[tile], rotation(), shares, k)
+            others = ids[tile[rows]] != cell.ids[columns]
+            rows, columns = tile[rows[others]], columns[others]
+            scores = cell.exact_scores(queries, rows, columns)
+            best = best_per_row(rows, cell.ids[columns], scores, k)
+            return rows[best], cell.ids[columns[best]], scores[best]
+
+        tiles = ((cell, tile) for number, cell in cells for tile in _runs(askers[probed == number], TILE_QUERIES))
+        rows, found, scores = map(np.concatenate, zip(*starmap(scan_tile, tiles)))
+        best = best_per_row(rows, found, scores, k)
+        return as_batch({"query_id": ids[rows[best]], "vec_id": found[best], "score": scores[best]}, arrow_schema)
 
-    key = ["list", "part", "lane"]
-    cells = index.cells.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    def scan(stored: pa.Table, queries: pa.Table) -> pa.Table:
+        cells = [(number, Cell.from_arrow(stored, row)) for row, number in enumerate(stored["list"].to_pylist())]
+        blocks = _runs(queries, BLOCK_QUERIES) if cells else []
+        return pa.Table.from_batches([scan_block(cells, block) for block in blocks], arrow_schema)
+
+    begin = F.lit(offsets_of(index.sizes))[F.col("list")] + F.col("part").cast("bigint") * CELL_VECTORS
+    cells = (
+        index.cells.withColumn("begin", begin)
+        .withColumn("shard", F.expr(f"begin DIV {shard_vectors}"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    )
     probes = probes.withColumn("lane", F.pmod(F.hash("query_id"), F.lit(lanes)))
-    return cells.groupBy(*key).cogroup(probes.groupBy(*key)).applyInArrow(scan, _FOUND)
+    return cells.groupBy("shard", "lane").cogroup(probes.groupBy("shard", "lane")).applyInArrow(scan, _FOUND)
+
+
+def _runs[T: (np.ndarray, pa.Table)](rows: T, size: int) -> Iterator[T]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))

@@ -46,6 +46,18 @@ def test_recall_with_uneven_lengths_split_cells_and_several_lanes(spark, monkeyp
     assert recall(found, vectors, range(0, 1500, 25), 10) >= 0.93
 
 
+def test_the_size_of_the_shards_does_not_affect_the_result(spark, monkeypatch, settings):
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 40)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 7)
+    table = embeddings(spark, np.random.default_rng(3).normal(size=(900, 24)))
+    index, asked = build_index(table), table.where("vec_id % 20 = 0")
+    settings("spark.sql.shuffle.partitions", 1)
+    from_one_shard = sorted(search(index, asked, k=5, probes=4).collect())
+    monkeypatch.setattr(neighbours, "TASK_VALUES", 24 * 25)
+    assert sorted(search(index, asked, k=5, probes=4).collect()) == from_one_shard
+    assert len(from_one_shard) == 45 * 5
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     nan, inf = float("nan"), float("inf")
     vectors = [[1, 0], [1, 0], [1, 0], [1, 0], [-2, 0], [3], None, [], [0, 0], [1, None], [nan, 1], [-inf, 1], [9, 9]]
