@@ -17,7 +17,7 @@ from curbside.llm.bounds import beta_quantile
 from curbside.llm.words import expand_ranges
 
 BLOCK_DIMENSIONS = 16
-CELL_SCHEMA = "ids array<bigint>, vectors array<double>, blocks array<array<float>>"
+CELL_SCHEMA = "ids array<bigint>, vectors binary, blocks array<binary>"
 
 # With more than this share of the pairs left, a matrix product is faster than picking them out.
 _DENSE_SHARE = 0.05
@@ -68,12 +68,17 @@ class Cell:
     @classmethod
     def from_arrow(cls, stored: pa.Table | pa.RecordBatch, row: int) -> "Cell":
         ids = stored["ids"][row].values.to_numpy()
-        blocks = [block.values.to_numpy().reshape(len(ids), -1) for block in stored["blocks"][row].values]
-        return cls(ids, stored["vectors"][row].values.to_numpy().reshape(len(ids), -1), blocks)
+        blocks = [np.frombuffer(block, "<f4").reshape(len(ids), -1) for block in stored["blocks"][row].as_py()]
+        packed = stored["vectors"][row].as_py()
+        vectors = np.frombuffer(packed, f"<f{len(packed) // sum(block.size for block in blocks)}")
+        return cls(ids, vectors.astype(float).reshape(len(ids), -1), blocks)
 
     def to_columns(self) -> dict:
-        """The cell as one row of ``CELL_SCHEMA``."""
-        return {"ids": [self.ids], "vectors": [self.vectors.ravel()], "blocks": [[b.ravel() for b in self.blocks]]}
+        """The cell as one row of ``CELL_SCHEMA``. The vectors take single precision if that loses nothing."""
+        with np.errstate(over="ignore"):
+            precision = "<f4" if np.array_equal(self.vectors.astype(np.float32), self.vectors) else "<f8"
+        blocks = [block.astype("<f4").tobytes() for block in self.blocks]
+        return {"ids": [self.ids], "vectors": [self.vectors.astype(precision).tobytes()], "blocks": [blocks]}
 
     def exact_scores(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The inner products of pairs in double precision, summed in order, so that equal vectors tie exactly."""

@@ -67,6 +67,16 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     assert sorted(row[1:] for row in found if row.query_id == 4) == [(1, 2, 3), (2, 3, 1), (3, 5, 1), (4, 1, -2)]
 
 
+@pytest.mark.parametrize(("component", "stored_bytes"), [(0.5, 4), (0.1, 8), (1e100, 8)])
+def test_a_stored_cell_keeps_its_vectors_exactly(component, stored_bytes):
+    cell = Cell.of(np.arange(3), np.full((3, 20), component), np.eye(20))
+    stored = pa.table(cell.to_columns())
+    assert len(stored["vectors"][0].as_py()) == 60 * stored_bytes
+    read = Cell.from_arrow(stored, 0)
+    assert np.array_equal(read.vectors, cell.vectors)
+    assert np.array_equal(np.hstack(read.blocks), np.hstack(cell.blocks))
+
+
 def test_no_vectors(spark):
     table = embeddings(spark, [])
     assert nearest_neighbours(table, table, k=3).collect() == []
