@@ -67,9 +67,8 @@ def form_families(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, Data
     frequent = materialize(
         distinct_sets.selectExpr("doc_id", "standing", "explode(slice(prefix, rare + 1, size(prefix))) AS token")
     )
-    # One row for each token of the table of frequent ones at most.
-    pulls = F.broadcast(frequent.groupBy("token").agg(F.max("standing").alias("pull")))
-    postings = materialize(rare.unionByName(frequent.join(pulls, "token").drop("standing")))
+    pulls = frequent.groupBy("token").agg(F.max("standing").alias("pull"))
+    postings = materialize(rare.unionByName(join_lookup(frequent.drop("standing"), pulls, ["token"], "doc_id")))
 
     shared = postings.groupBy("doc_id").agg(F.count("*").alias("shared"), F.max("pull").alias("family"))
     members = distinct_sets.join(shared, "doc_id").where("shared >= needs")
