@@ -15,6 +15,7 @@ from curbside.llm.tasks import map_slices
 from curbside.llm.token_groups import Similarity, TokenGroup
 from curbside.llm.words import list_array, offsets_of
 from curbside.operators.joins import broadcast_if_small, join_lookup
+from curbside.operators.screening import screened_join
 from curbside.storage.scratch import materialize, materialize_measured
 
 # Rare tokens pull with a strength below this, and frequent ones with up to twice as much.
@@ -74,7 +75,7 @@ def form_families(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, Data
     members = distinct_sets.join(shared, "doc_id").where("shared >= needs")
     members, measured = materialize_measured(members.select("doc_id", "size", "needs", "standing", "family").distinct())
     texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return postings.drop("pull"), materialize(texts.join(broadcast_if_small(members, measured["rows"]), "doc_id"))
+    return postings.drop("pull"), materialize(screened_join(texts, members, measured["rows"], "doc_id"))
 
 
 def split_off_cores(members: DataFrame, similarity: Similarity, is_large: Column) -> tuple[DataFrame, DataFrame]:

@@ -24,7 +24,8 @@ from curbside.llm.families import form_families, profile_sets, sizes_may_link, s
 from curbside.llm.tasks import map_batches, slices, spread
 from curbside.llm.token_groups import Similarity, TokenGroup
 from curbside.operators.components import connected_components, local_roots
-from curbside.operators.joins import broadcast_if_small, join_lookup, salted_join
+from curbside.operators.joins import join_lookup, salted_join
+from curbside.operators.screening import screened_join
 from curbside.storage.scratch import materialize, materialize_measured
 
 # A group holds about so many documents, and so many tokens of theirs, at most.
@@ -78,11 +79,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = components.groupBy("doc_id").agg(F.expr("min(component_id) = doc_id AS stays"), F.expr("count(*) AS n"))
     dropped_or_repeated = verdicts.where("NOT stays OR n > 1")
     special, measured = materialize_measured(dropped_or_repeated, F.expr("count_if(stays) AS repeated"))
-    special = broadcast_if_small(special, measured["rows"])
-    kept = docs.join(special, "doc_id", "left_anti")
+    kept = screened_join(docs, special.select("doc_id"), measured["rows"], "doc_id", "left_anti")
     if measured["repeated"]:
-        kept = kept.union(docs.join(special.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(*(docs[f"`{name}`"] for name in docs.columns))
+        repeated = screened_join(docs, special.where("stays"), measured["repeated"], "doc_id", "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["doc_id"]))
+    return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
 def _groups_needed() -> Column:

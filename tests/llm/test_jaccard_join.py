@@ -6,6 +6,7 @@ import pytest
 from curbside.llm import frequencies, jaccard_join, queries
 from curbside.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from curbside.llm.token_groups import Similarity, TokenGroup
+from curbside.operators.joins import BROADCAST_SETTING
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, sample_table, with_clashing_columns
 
@@ -85,5 +86,15 @@ def test_one_row_of_each_component_stays(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=repr) == [2, 5, 6, 7, None]
 
 
+def test_dropping_when_the_ids_fit_a_broadcast_only_as_a_filter(spark, no_broadcast, settings):
+    settings(BROADCAST_SETTING, 4_096)
+    texts = [*drifting_copies(4, 150) * 3, *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, [*texts, texts[0], texts[0]], [*range(len(texts)), 0, None]))
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    expected = {*brute_force.components(dict(enumerate(texts))).values(), None}
+    assert sorted(kept.collect(), key=repr) == sorted({r for r in docs.collect() if r.doc_id in expected}, key=repr)
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
