@@ -12,7 +12,9 @@ from curbside.functions.rules import has_location, is_resolved, notes, subject
 from curbside.functions.times import hours_between
 from curbside.operators.joins import join_lookup
 from curbside.operators.ordering import number_rows
+from curbside.operators.screening import screened_join
 from curbside.schema import KEY
+from curbside.storage.scratch import materialize, materialize_measured
 
 # A combination is odd if the usual one is at least 2^5 times as frequent.
 ODD_BITS = 5.0
@@ -33,8 +35,11 @@ _SHOWN = (KEY, "created_date", "agency", "complaint_type", "borough")
 
 
 def rank_unusual_requests(requests: DataFrame) -> DataFrame:
-    """Every request with an odd combination: its ``score`` in bits, its ``rank`` by that, and the ``reasons``."""
-    observations = _observations(requests)
+    """Every request with an odd combination: its ``score`` in bits, its ``rank`` by that, and the ``reasons``.
+
+    The texts are read once, into a number for each trait. Only the odd requests get their fields back.
+    """
+    observations = _observations(materialize(_traits(requests)))
     counts = observations.groupBy("aspect", "context", "value").count()
     usual = counts.groupBy("aspect", "context").agg(F.max("count").alias("usual"))
     odd = (
@@ -42,37 +47,44 @@ def rank_unusual_requests(requests: DataFrame) -> DataFrame:
         .selectExpr("aspect", "context", "value", "log2(usual / count) AS bits")
         .where(F.col("bits") >= ODD_BITS)
     )
-    scored = (
+    scored, measured = materialize_measured(
         join_lookup(observations, odd, ["aspect", "context", "value"], spread_by=KEY)
-        .groupBy(*_SHOWN)
-        .agg(F.expr("sort_array(collect_list(struct(bits, aspect)), false) AS findings"))
+        .groupBy(KEY)
+        .agg(*[F.expr(f"max(IF(aspect = {number}, bits, NULL)) AS {name}") for number, name in enumerate(ASPECTS)])
+    )
+    findings = F.array(*[F.expr(f"IF({name} IS NULL, NULL, ({name} AS bits, '{name}' AS aspect))") for name in ASPECTS])
+    described = (
+        screened_join(requests.select(*_SHOWN), scored, measured["rows"], KEY)
+        .select(*_SHOWN, F.sort_array(F.array_compact(findings), asc=False).alias("findings"))
         .withColumn("score", F.expr("aggregate(findings.bits, 0D, (total, bits) -> total + bits)"))
     )
-    ranked = number_rows(scored, [F.desc("score"), F.asc(KEY)])
+    ranked = number_rows(described, [F.desc("score"), F.asc(KEY)])
     return ranked.selectExpr("position AS rank", *_SHOWN, "score", "findings.aspect AS reasons")
 
 
-def _observations(requests: DataFrame) -> DataFrame:
-    """Each request once per aspect for which it has both the context and the value."""
+def _traits(requests: DataFrame) -> DataFrame:
+    """Each request's key and a 64-bit fingerprint of each trait, null where that is missing or blank."""
     cell = F.expr(f"concat(floor(latitude * {CELLS_PER_DEGREE}), ' ', floor(longitude * {CELLS_PER_DEGREE}))")
     doublings_of_an_hour = F.floor(F.log2(1 + hours_between("created_date", "closed_date")))
     traits = {
         "agency": F.lower("agency"),
         "type": F.lower("complaint_type"),
         "subject": F.lower(subject()),
-        "notes": F.when(notes() != "", F.xxhash64(F.lower(notes()))),
+        "notes": F.lower(notes()),
         "borough": F.lower("borough"),
         "zip": F.col("incident_zip"),
         "place": F.when(has_location(), cell),
         "time_of_day": F.expr("hour(created_date) DIV 3"),
         "duration": F.when(is_resolved(), doublings_of_an_hour),
     }
+    texts = requests.select(KEY, *[trait.cast("string").alias(name) for name, trait in traits.items()])
+    return texts.select(KEY, *[F.when(F.col(name) != "", F.xxhash64(name)).alias(name) for name in traits])
+
+
+def _observations(traits: DataFrame) -> DataFrame:
+    """Each request once per ``aspect``, by its number, for which it has both the ``context`` and the ``value``."""
     observations = [
-        F.expr(f"struct('{aspect}' AS aspect, its_{context} AS context, its_{value} AS value)")
-        for aspect, (value, context) in ASPECTS.items()
+        F.struct(F.lit(number).alias("aspect"), F.col(context).alias("context"), F.col(value).alias("value"))
+        for number, (value, context) in enumerate(ASPECTS.values())
     ]
-    return (
-        requests.withColumns({f"its_{name}": trait.cast("string") for name, trait in traits.items()})
-        .select(*_SHOWN, F.inline(F.array(*observations)))
-        .where("context != '' AND value != ''")
-    )
+    return traits.select(KEY, F.inline(F.array(*observations))).dropna(subset=["context", "value"])
