@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default JSON would cut times to milliseconds.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Pass all waiting data to ``handle``, batch by batch. A batch is marked as done after it returns."""
@@ -38,11 +43,17 @@ def is_new(condition: Column | None = None) -> Column:
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first comes.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them before
-    the shuffle.
+    The state holds a SHA-256 digest for a row, however long its texts. ``dropDuplicates`` sends all copies of a
+    row to one task, so the copies within each Arrow batch are dropped before the shuffle.
     """
-    groups = with_batch_time(stream).groupBy(*stream.columns).agg(is_new().alias("is_new"))
-    return groups.where("is_new").drop("is_new")
+    # Adding zero turns minus zero into zero, which it equals but isn't written like.
+    values = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in stream.dtypes]
+    digested = stream.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*values), _EXACT_TIMES), 256)))
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch["_digest"].unique(), batch["_digest"])) for batch in batches)
+
+    return digested.mapInArrow(drop_copies, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 @contextmanager

@@ -16,6 +16,7 @@ from curbside.sources.tables import read_requests, stream_table, table_path
 from curbside.storage.outputs import Output
 from curbside.streaming import figures, loads
 from curbside.streaming.running import STATE_DEFAULTS
+from curbside.streaming.running import first_sightings
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_matches_specification, assert_same_rows, rows_of, write_tables
 
@@ -73,6 +74,18 @@ def test_resends_are_recognised_across_restarts(spark, data_dir, tmp_path):
     assert_matches_specification(result, "stream_drop_resends", data_dir)
 
 
+def test_first_sightings_tell_rows_apart_exactly(spark):
+    rows = spark.sql("""
+        VALUES ('a', NULL, 0D, TIMESTAMP_NTZ '2024-01-01 00:00:00.000001'),
+               ('a', NULL, double('-0.0'), TIMESTAMP_NTZ '2024-01-01 00:00:00.000001'),
+               ('a', NULL, 0D, TIMESTAMP_NTZ '2024-01-01 00:00:00.000002'),
+               (NULL, 'a', 0D, NULL), ('a', NULL, 0D, NULL), ('a', '', 0D, NULL), (NULL, NULL, NULL, NULL)
+    """)
+    seen = first_sightings(rows.union(rows).coalesce(3))
+    assert seen.count() == 6
+    assert_same_rows(seen, rows.distinct())
+
+
 @pytest.mark.parametrize(
     ("name", "table", "load"),
     [
