@@ -6,7 +6,7 @@ are tiny, settles those pieces, and then each chunk traces its own part of the p
 of a single chunk has no cut to settle and is traced where it lies, without a shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,18 +52,25 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
     return map_slices(encoded.select("doc_id", "ids"), decode, "doc_id bigint, text string", by="ids")
 
 
-def encode_verified(docs: DataFrame, model_path: str | None = None, chunk_chars: int = 2**15) -> DataFrame:
-    """``encode_documents`` with ``n_tokens``, and ``round_trip``: whether the ids decode to the very same text."""
+def encode_verified(
+    docs: DataFrame, model_path: str | None = None, chunk_chars: int = 2**15, carried: Sequence[str] = ()
+) -> DataFrame:
+    """``encode_documents`` with ``n_tokens``, and ``round_trip``: whether the ids decode to the very same text.
+
+    Rows come in no particular order. The ``carried`` columns, such as a training position, follow unchanged.
+    """
     model = load_model(docs.sparkSession, model_path)
 
     def describe(batch: pa.RecordBatch, ids: pa.Array) -> dict:
         decoded = model().decode(ids).cast(pa.large_binary()).to_pylist()
         checksums = np.array([xxhash.xxh64_intdigest(text, _CHECKSUM_SEED) for text in decoded], np.uint64)
         round_trip = checksums.view(np.int64) == batch["checksum"].to_numpy()
-        return {"doc_id": batch["doc_id"], "n_tokens": ids.value_lengths(), "ids": ids, "round_trip": round_trip}
+        given = {name: batch[name] for name in ("doc_id", *carried)}
+        return given | {"n_tokens": ids.value_lengths(), "ids": ids, "round_trip": round_trip}
 
-    rows = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("checksum"))
+    rows = docs.select("doc_id", "text", *carried, F.xxhash64(F.coalesce("text", F.lit(""))).alias("checksum"))
     schema = "doc_id bigint, n_tokens bigint, ids array<int>, round_trip boolean"
+    schema += "".join(f", {name} {kind}" for name, kind in docs.select(*carried).dtypes)
     return _encode(rows, model, chunk_chars, describe, schema)
 
 
