@@ -14,6 +14,7 @@ from curbside.llm.piece_codec import encode_verified
 from curbside.llm.quality_rules import drop_rejected
 from curbside.llm.secret_scan import redact_secrets
 from curbside.llm.tables import read_documents, read_labels
+from curbside.operators.ordering import number_as_stored
 from curbside.storage.scratch import materialize
 
 
@@ -38,8 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``n_tokens``, ``ids`` and ``round_trip`` for every row, repeated ones each time."""
-    return encode_verified(docs)
+    """Give ``doc_id``, ``n_tokens``, ``ids`` and ``round_trip`` for every row, repeated ones each time.
+
+    ``position`` counts the rows from 1 in the order in which they were stored, which is the training order.
+    """
+    return encode_verified(number_as_stored(docs.select("doc_id", "text")), carried=["position"])
 
 
 STAGES = [
