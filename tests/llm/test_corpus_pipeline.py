@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from curbside.llm.curriculum import cycle_schedules, plan_mix
 from curbside.llm.piece_codec import decode_documents
 from curbside.llm.tables import read_documents
 from curbside.storage.scratch import materialize
@@ -39,6 +40,18 @@ def test_every_stage_takes_effect(spark, data_root, folder):
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(encoded.collect())
 
 
+@pytest.mark.parametrize("stored", [True, False])
+def test_the_tokens_carry_the_planned_training_position(spark, folder, settings, stored):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    texts = [prose(seed, 9000 if seed % 40 == 0 else 20 + seed) for seed in range(120)]
+    docs = documents(spark, texts, sources=["a", "a", "a", "b", "c", None] * 20)
+    docs = docs.selectExpr("*", "'mine' AS position", "'mine' AS _metadata", "'mine' AS _file")
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    encoded = corpus_pipeline.encode(spark, materialize(mixed) if stored else mixed, folder)
+    planned = plan_mix(docs, cycle_schedules(docs)).selectExpr("explode(positions)", "doc_id")
+    assert sorted(encoded.select("position", "doc_id").collect()) == sorted(planned.collect())
+
+
 def test_odd_rows_pass_through_all_stages(spark, folder):
     texts = [prose(1), prose(1), prose(2), prose(3, 9000), *ODD_TEXTS]
     ids = [-1, -1, None, *range(5000, 5001 + len(ODD_TEXTS))]
