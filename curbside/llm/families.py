@@ -69,11 +69,12 @@ def form_families(docs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, Data
         distinct_sets.selectExpr("doc_id", "standing", "explode(slice(prefix, rare + 1, size(prefix))) AS token")
     )
     pulls = frequent.groupBy("token").agg(F.max("standing").alias("pull"))
-    postings = materialize(rare.unionByName(join_lookup(frequent.drop("standing"), pulls, ["token"], "doc_id")))
+    frequent = join_lookup(frequent.drop("standing"), pulls, ["token"], "doc_id").withColumn("frequent", F.lit(True))
+    postings = materialize(rare.withColumn("frequent", F.lit(False)).unionByName(frequent))
 
     shared = postings.groupBy("doc_id").agg(F.count("*").alias("shared"), F.max("pull").alias("family"))
-    members = distinct_sets.join(shared, "doc_id").where("shared >= needs")
-    members, measured = materialize_measured(members.select("doc_id", "size", "needs", "standing", "family").distinct())
+    members = distinct_sets.select("doc_id", "size", "rare", "needs", "standing").join(shared, "doc_id")
+    members, measured = materialize_measured(members.where("shared >= needs").drop("shared").distinct())
     texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return postings.drop("pull"), materialize(screened_join(texts, members, measured["rows"], "doc_id"))
 
@@ -102,17 +103,12 @@ def split_off_cores(members: DataFrame, similarity: Similarity, is_large: Column
         "family", "doc_id AS leader", "size AS leader_size", "text AS leader_text"
     )
     led = join_lookup(members, leaders.distinct(), ["family"], "doc_id")
-    fitting = led.where(sizes_may_link(F.col("size"), F.col("leader_size"), similarity))
+    fitting = led.where(similarity.links(F.least("size", "leader_size"), F.col("size"), F.col("leader_size")))
     links = materialize(map_slices(fitting, compare, "a bigint, b bigint"))
     cores = links.selectExpr("a AS doc_id", "true AS core").distinct()
     return join_lookup(members.drop("text"), cores, ["doc_id"], "size", "left").fillna({"core": False}), links
 
 
-def sizes_may_link(size: Column, other_size: Column, similarity: Similarity) -> Column:
-    """Whether sets of these sizes would link if the larger held all of the smaller."""
-    return similarity.links(F.least(size, other_size), size, other_size)
-
-
 def _least_overlap(size: np.ndarray, similarity: Similarity) -> np.ndarray:
     """How many of its tokens a set shares with any partner, which is also the least size of a partner."""
     return -(-size * similarity.percent // 100)

@@ -4,8 +4,9 @@
 2. A document whose prefix (see ``families``) shares too few tokens with the whole corpus links with nothing.
 3. The others are partitioned into families by the most widely shared token of their prefix, which puts
    similar documents together, and families are cut into groups of bounded size that store their token union.
-4. The matrix says which family has which prefix token. Summing a query's columns bounds its overlap with
-   each family; for those that qualify the stored union gives a tighter bound, and only then is a group opened.
+4. The matrix says which group has which prefix token, in sets of which sizes. Summing a query's columns bounds
+   its overlap with each group; for those that qualify the stored union gives a tighter bound, and only then is
+   a group opened. Pages that share a template but have too much text of their own thus visit no other group.
 
 Tokens are compared by 64-bit fingerprints. Nothing is sampled or capped in a way that could lose a link.
 """
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.llm.families import form_families, profile_sets, sizes_may_link, split_off_cores
+from curbside.llm.families import form_families, profile_sets, split_off_cores
 from curbside.llm.tasks import map_batches, slices, spread
 from curbside.llm.token_groups import Similarity, TokenGroup
 from curbside.operators.components import connected_components, local_roots
@@ -92,26 +93,18 @@ def _groups_needed() -> Column:
 
 
 def _places(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` with every ``group`` in which it has a ``role``.
+    """Each ``doc_id`` with every ``group`` in which it has a ``role``: member of one, visitor of those that qualify.
 
-    It is a member of one group. It visits the earlier groups of its own family, unless that is a core, and all
-    groups of the other families that qualify for it.
+    A group is one ``part`` of a family, and a core counts as a family of its own.
     """
     members = members.withColumn("family", F.expr("2 * family + int(core)"))
     families = members.groupBy("family").agg(F.count("*").alias("members"), _groups_needed().alias("parts"))
     members = join_lookup(members, families, ["family"], "doc_id")
-    at_home = (
-        members.withColumn("own_part", F.expr("pmod(xxhash64(doc_id), parts)"))
-        .withColumn("part", F.expr("explode(sequence(IF(core, own_part, 0L), own_part))"))
-        .withColumn("role", F.expr(f"IF(part < own_part, {_VISITOR}, IF(core, {_CORE_MEMBER}, {_MEMBER}))"))
-        .selectExpr("xxhash64(family, part) AS group", "role", "doc_id")
-    )
-    abroad = (
-        _qualifying_families(postings, members, similarity)
-        .withColumn("part", F.expr("explode(sequence(0L, other_parts - 1))"))
-        .selectExpr("xxhash64(other, part) AS group", f"{_VISITOR} AS role", "doc_id")
-    )
-    return at_home.union(abroad)
+    members = members.withColumn("own_part", F.expr("pmod(xxhash64(doc_id), parts)"))
+    role = f"IF(core, {_CORE_MEMBER}, {_MEMBER}) AS role"
+    at_home = members.selectExpr("xxhash64(family, own_part) AS group", role, "doc_id")
+    visits = _qualifying_groups(postings, members, similarity)
+    return at_home.union(visits.selectExpr("xxhash64(other, part) AS group", f"{_VISITOR} AS role", "doc_id"))
 
 
 def _open_groups(members: DataFrame, places: DataFrame, similarity: Similarity, reduce: Callable) -> DataFrame:
@@ -130,32 +123,59 @@ def _open_groups(members: DataFrame, places: DataFrame, similarity: Similarity,
     return map_batches(placed, link, "a bigint, b bigint")
 
 
-def _qualifying_families(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``doc_id``, the ``other`` families in which sets of a fitting size hold enough of its prefix.
+def _qualifying_groups(postings: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``doc_id``, every ``part`` of an ``other`` family in which fitting sets hold enough of its prefix.
 
-    Linking is mutual, so of two families only the smaller one asks.
+    Two sets whose prefixes meet in a frequent token have all their rare tokens in their prefixes, so the rare
+    ones that the matrix doesn't show them to share count against a link. Linking is mutual: of two families
+    only the smaller one asks, and within one family only the earlier group.
     """
-    postings = join_lookup(
-        postings, members.select("doc_id", "size", "needs", "family", "members", "parts"), ["doc_id"], "token"
-    )
-    matrix = (
-        postings.groupBy("token", *map(F.expr, ["family AS other", "members AS other_members", "parts AS other_parts"]))
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("token").orderBy("other_members", "other")))
-        .where("place > 1")
-        .drop("place")
-    )
-    nearest_size = F.expr("least(greatest(size, smallest), largest)")
+    postings = join_lookup(postings, members.drop("standing"), ["doc_id"], "token")
+    asks = """IF(family = other, NOT core AND own_part < coalesce(other_part, other_parts - 1),
+        members < other_members OR members = other_members AND family < other)"""
+    unshared_rare = F.expr("greatest(rare - hits, 0)"), F.expr("greatest(fewest_rare - hits, 0)")
     return (
-        salted_join(postings, matrix, ["token"], "doc_id", "inner")
-        .where("members < other_members OR members = other_members AND family < other")
-        .where(sizes_may_link(F.col("size"), nearest_size, similarity))
-        .groupBy("doc_id", "needs", "other", "other_parts")
-        .count()
-        .where("count >= needs")
+        salted_join(postings, _matrix(postings), ["token"], "doc_id", "inner")
+        .where(asks)
+        # A frequent token speaks for the sets that share no rare one with the query; the others are found by those.
+        .where(_may_link(F.expr("IF(frequent, rare, 0)"), F.expr("IF(frequent, fewest_rare, 0)"), similarity))
+        .withColumn("first_part", F.expr("coalesce(other_part, IF(family = other, own_part + 1, 0))"))
+        .withColumn("last_part", F.expr("coalesce(other_part, other_parts - 1)"))
+        .groupBy("doc_id", "size", "rare", "needs", "frequent", "other", "first_part", "last_part")
+        .agg(F.count("*").alias("hits"), *_ranges("smallest", "largest", "fewest_rare"))
+        .where(F.expr("hits >= needs") | (~F.col("frequent") & _may_link(*unshared_rare, similarity)))
+        .selectExpr("doc_id", "other", "explode(sequence(first_part, last_part)) AS part")
+        .distinct()
     )
 
 
+def _matrix(postings: DataFrame) -> DataFrame:
+    """One entry for each ``token`` and group that has it, but none where no other group would ask for it.
+
+    A frequent token gets one entry for a whole family, with ``other_part`` null, to keep its row short.
+    """
+    entries = postings.groupBy(
+        "token",
+        *map(F.expr, ["family AS other", "members AS other_members", "parts AS other_parts", "core AS other_core"]),
+        F.expr("IF(frequent, NULL, own_part) AS other_part"),
+    ).agg(*_ranges("size", "size", "rare"))
+    in_turn = Window.partitionBy("token").orderBy("other_members", "other", F.expr("IF(other_core, NULL, other_part)"))
+    asked_from_within = "other_part IS NULL AND other_parts > 1 AND NOT other_core"
+    return entries.withColumn("turn", F.rank().over(in_turn)).where(f"turn > 1 OR {asked_from_within}")
+
+
+def _ranges(smallest: str, largest: str, rare: str) -> list[Column]:
+    """Aggregates that sum up several sets for ``_may_link``."""
+    return [F.min(smallest).alias("smallest"), F.max(largest).alias("largest"), F.min(rare).alias("fewest_rare")]
+
+
+def _may_link(unshared: Column, other_unshared: Column, similarity: Similarity) -> Column:
+    """Whether a set of ``size`` can link with one from ``smallest`` to ``largest``, each with such unshared tokens."""
+    shareable = F.col("size") - unshared
+    best_size = F.least(F.greatest(shareable + other_unshared, "smallest"), "largest")
+    return similarity.links(F.least(shareable, best_size - other_unshared), F.col("size"), best_size)
+
+
 def _encounters(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[TokenGroup, TokenGroup]]:
     """From rows in the order of group and role: each bounded block of queries with the group that it visits."""
 

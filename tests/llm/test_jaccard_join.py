@@ -28,6 +28,19 @@ def small_groups(monkeypatch):
     monkeypatch.setattr(jaccard_join, "GROUP_DOCUMENTS", 6)
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """For each join that runs, how often a document is sent to a group other than its own."""
+    counts, open_groups = [], jaccard_join._open_groups
+
+    def counting(members, places, *rest):
+        counts.append(places.where(places.role == jaccard_join._VISITOR).count())
+        return open_groups(members, places, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_open_groups", counting)
+    return counts
+
+
 def assert_equals_brute_force(found, texts, percent=80):
     labels = brute_force.components(texts, percent)
     expected = [(key, len(brute_force.shingles(texts[key])), labels[key]) for key in sorted(texts)]
@@ -61,6 +74,24 @@ def test_every_link_between_representatives_is_found(spark, small_groups, percen
     assert membership.where("doc_id != representative").collect() == [(250, 7)]
 
 
+def test_pages_of_one_template_visit_only_the_groups_of_their_near_copies(spark, small_groups, visits):
+    template = made_up_words("template", 200)
+    pages = [[*template, *(f"{page}-{word}" for word in range(28 + page % 12))] for page in range(240)]
+    texts = [" ".join(words) for words in pages + [page[:-1] for page in pages[:10]]]
+    assert_equals_brute_force(similarity_components(documents(spark, texts)), dict(enumerate(texts)))
+    assert visits[0] <= 10
+
+
+def test_links_among_pages_of_one_template_around_the_threshold(spark, small_groups):
+    draw, texts = random.Random(5), []
+    for page in range(150):
+        words = made_up_words("template", 120)[: draw.randint(105, 120)]
+        words[draw.randrange(100)] = f"page{page}"
+        texts.append(" ".join(words + made_up_words(("pair", page // 2), 24)[: draw.randint(0, 24)]))
+    pairs, _ = similar_pairs(documents(spark, texts))
+    assert set(pairs.collect()) == brute_force.linked_pairs(dict(enumerate(texts)))
+
+
 def test_threshold_case_and_short_texts(spark):
     words, other = made_up_words(1, 14), made_up_words(2, 104)
     exactly_eighty, just_under = [words, words[:12]], [other, other[:83]]
