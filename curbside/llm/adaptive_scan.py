@@ -8,6 +8,7 @@ hypothesis that it does is tested on the partial distance, and the candidate is
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ _DENSE_SHARE = 0.05
 # Covers the rounding of single precision, so that a tie with the k-th best is never abandoned.
 _SLACK = 1e-4
 _VALUES_AT_ONCE = 2**20
+_LEAST_DOUBLE = np.finfo(float).smallest_subnormal
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -35,9 +37,15 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
     return matrix
 
 
+def row_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length of each row, also where the squares of its components would overflow or vanish."""
+    scale = np.abs(vectors).max(axis=1, initial=_LEAST_DOUBLE)
+    return scale * np.linalg.norm(vectors / scale[:, None], axis=1)
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """The rows at length 1."""
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    """The rows at length 1; a row of zeros stays as it is."""
+    return vectors / np.maximum(row_lengths(vectors), _LEAST_DOUBLE)[:, None]
 
 
 def critical_shares(dimensions: int, significance: float) -> list[float]:
@@ -63,7 +71,7 @@ class Cell:
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray) -> "Cell":
-        return cls(ids, vectors, _column_blocks(vectors / np.linalg.norm(vectors, axis=1).max() @ rotation))
+        return cls(ids, vectors, _column_blocks(vectors / row_lengths(vectors).max() @ rotation))
 
     @classmethod
     def from_arrow(cls, stored: pa.Table | pa.RecordBatch, row: int) -> "Cell":
@@ -73,6 +81,11 @@ class Cell:
         vectors = np.frombuffer(packed, f"<f{len(packed) // sum(block.size for block in blocks)}")
         return cls(ids, vectors.astype(float).reshape(len(ids), -1), blocks)
 
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """The length of each vector as it came."""
+        return row_lengths(self.vectors)
+
     def to_columns(self) -> dict:
         """The cell as one row of ``CELL_SCHEMA``. The vectors take single precision if that loses nothing."""
         with np.errstate(over="ignore"):
@@ -96,8 +109,8 @@ class Cell:
         """
         query_blocks = _column_blocks(unit_rows(queries) @ rotation)
         floors = self._first_floors(queries, query_blocks[0], floors, k)
-        lengths = np.linalg.norm(self.vectors, axis=1)
-        scaled_floors = np.clip(floors / np.linalg.norm(queries, axis=1) / lengths.max(), -1e6, 1e6)
+        lengths = self.lengths
+        scaled_floors = np.clip(floors / row_lengths(queries) / lengths.max(), -1e6, 1e6)
         radii = (1 + (lengths / lengths.max()) ** 2).astype(np.float32) - 2 * scaled_floors[:, None].astype(np.float32)
 
         tests = list(zip(query_blocks, self.blocks, shares))

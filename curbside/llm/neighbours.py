@@ -142,7 +142,7 @@ def _parts(sizes: np.ndarray) -> np.ndarray:
 
 def _list_order(queries: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Each query's lists, best first. Single precision hides what the shape of a batch does to the rounding."""
-    return np.argsort(-(queries @ centroids.T).astype(np.float32), axis=1, kind="stable")
+    return np.argsort(-(unit_rows(queries) @ centroids.T).astype(np.float32), axis=1, kind="stable")
 
 
 def _spherical_k_means(directions: np.ndarray, lists: int, random: np.random.Generator) -> np.ndarray:

@@ -95,3 +95,10 @@ def test_the_significance_governs_how_many_neighbours_are_abandoned():
     # Tests that are wrong half of the time must lose many, or else they aren't what decides.
     rows, columns = cell.survivors(probes, floors, rotation, critical_shares(64, 0.5), 10)
     assert (scores[rows, columns] >= floors[rows]).sum() < 0.7 * 500
+
+
+def test_components_whose_squares_overflow_or_vanish(spark):
+    rows = [(0, [1e-200, 1e-200]), (1, [1e200, 2.0]), (2, [3.0, 0.0]), (3, [-1.0, 2.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 3)"), k=3).orderBy("query_id", "rank").collect()
+    assert [row.vec_id for row in found] == [1, 2, 3, 0, 2, 1]
