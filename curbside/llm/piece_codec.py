@@ -29,7 +29,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars
     """One row per input row: ``doc_id`` and the ``ids`` that SentencePiece gives the whole text, without marks.
 
     Null and empty texts have no ids. Null ids and repeated rows are passed through.
-    The length of the chunks has no effect on the result.
+    Bytes that aren't UTF-8 are read as U+FFFD. The length of the chunks has no effect on the result.
     """
 
     def describe(batch: pa.RecordBatch, ids: pa.Array) -> dict:

@@ -51,8 +51,11 @@ def load_model(spark: SparkSession, path: str | None = None) -> Callable[[], "Pi
 
 
 def normalised(text: Column | str) -> Column:
-    """A text as the model sees it, with plain spaces: one stands in front unless the text is empty or null."""
-    spaced = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
+    """A text as the model sees it, with plain spaces: one stands in front unless the text is empty or null.
+
+    Bytes that aren't UTF-8 become U+FFFD.
+    """
+    spaced = F.concat(F.lit(" "), F.replace(F.make_valid_utf8(text), F.lit(SPACE_MARK), F.lit(" ")))
     return F.when(F.octet_length(text) > 0, spaced).otherwise("")
 
 

@@ -113,3 +113,12 @@ def test_a_model_that_drops_spaces_is_refused(spark, model_file, tmp_path):
     (tmp_path / "other.model").write_bytes(model_file.read_bytes() + b"\x1a\x02\x20\x01")
     with pytest.raises(ValueError, match="identity normalisation"):
         load_model(spark, str(tmp_path / "other.model"))
+
+
+def test_bytes_that_are_no_utf8_encode_as_the_replacement_character(spark):
+    # Deliberately corrupted texts, made up for the test; the second is cut into chunks.
+    damaged = [b"a \xff b", b"cut \xe6\xbc off \xc3" * 20]
+    docs = spark.createDataFrame(list(enumerate(damaged)), "doc_id bigint, text binary")
+    encoded = encode_documents(docs.selectExpr("doc_id", "string(text) AS text"), chunk_chars=50)
+    decoded = [row.text for row in sorted(decode_documents(encoded).collect())]
+    assert decoded == [text.decode(errors="replace") for text in damaged]
