@@ -75,16 +75,21 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each component, the one with the smallest id, with all its columns. Rows without an id stay."""
+    """One row of each component, the one with the smallest id, with all its columns. Rows without an id stay.
+
+    Rows that share an id are one document: of these only the longest text can stay, the last in order if they tie.
+    """
     components = similarity_components(docs, similarity).where("doc_id IS NOT NULL")
     verdicts = components.groupBy("doc_id").agg(F.expr("min(component_id) = doc_id AS stays"), F.expr("count(*) AS n"))
     dropped_or_repeated = verdicts.where("NOT stays OR n > 1")
     special, measured = materialize_measured(dropped_or_repeated, F.expr("count_if(stays) AS repeated"))
-    kept = screened_join(docs, special.select("doc_id"), measured["rows"], "doc_id", "left_anti")
+    columns = [f"`{name.replace('`', '``')}`" for name in docs.columns]
+    kept = screened_join(docs, special.select("doc_id"), measured["rows"], "doc_id", "left_anti").select(*columns)
     if measured["repeated"]:
         repeated = screened_join(docs, special.where("stays"), measured["repeated"], "doc_id", "left_semi")
-        kept = kept.union(repeated.dropDuplicates(["doc_id"]))
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+        longest = F.max_by(F.struct(*columns), F.struct(F.length("text"), "text")).alias("row")
+        kept = kept.union(repeated.groupBy("doc_id").agg(longest).select("row.*"))
+    return kept
 
 
 def _groups_needed() -> Column:

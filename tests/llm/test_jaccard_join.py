@@ -117,6 +117,14 @@ def test_one_row_of_each_component_stays(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=repr) == [2, 5, 6, 7, None]
 
 
+def test_the_longest_text_of_an_id_stays_whatever_the_other_columns_are_called(spark):
+    docs = documents(spark, ["bb", None, "c", "aa", "other"], [1, 1, 1, 1, 2])
+    docs = docs.selectExpr("map('key', doc_id) AS `a.b`", "text AS `back``tick`", "doc_id", "text")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert kept.orderBy("doc_id").collect() == [({"key": 1}, "bb", 1, "bb"), ({"key": 2}, "other", 2, "other")]
+
+
 def test_dropping_when_the_ids_fit_a_broadcast_only_as_a_filter(spark, no_broadcast, settings):
     settings(BROADCAST_SETTING, 4_096)
     texts = [*drifting_copies(4, 150) * 3, *ODD_TEXTS]
