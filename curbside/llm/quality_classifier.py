@@ -20,6 +20,7 @@ from curbside.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from curbside.llm.signals import text_signals
 from curbside.llm.tasks import map_slices, per_row, per_worker, sample_rows
 from curbside.llm.words import Words, combine, offsets_of, run_starts
+from curbside.storage.files import discard_at_exit
 from curbside.storage.scratch import new_folder
 
 # When each labeller votes bad, and failing that, when it votes good; see ``signals`` for the counts.
@@ -118,6 +119,7 @@ def _soft_examples(voted: DataFrame, label_model: LabelModel) -> DataFrame:
     # Written in the layout of Spark's vectors, the features are read back as such without a Python row in between.
     path = new_folder(voted.sparkSession, "examples")
     map_slices(voted, example, f"features {VectorUDT.sqlType().simpleString()}, good double").write.parquet(path)
+    discard_at_exit(voted.sparkSession, path)
     schema = StructType().add("features", VectorUDT()).add("good", DoubleType())
     return voted.sparkSession.read.schema(schema).parquet(path)
 
