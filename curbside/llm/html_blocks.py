@@ -7,6 +7,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from typing import Self
 
 # Tags by how they treat their content.
 RAW_TAGS = frozenset("script style title textarea noscript noframes iframe".split())
@@ -29,6 +30,8 @@ FURNITURE_WORDS = frozenset(
     respond discussion disqus""".split()
 )
 ARTICLE_WORDS = frozenset("article main content post entry story".split())
+# An element with a headline and most of the page's prose, so many characters at least, is no furniture by name.
+WRAPPER_CHARS = 300
 
 # The elements that a block's start tag ends if it stands directly in one. Any other ends just a paragraph.
 _IMPLIED_ENDS = {
@@ -56,7 +59,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with the marks it has or inherits. ``holder`` is the nearest block element that encloses it."""
+    """An element with the marks it has or inherits. ``holder`` is the nearest block element that encloses it.
+
+    Once it is closed, ``prose`` counts its characters outside links, and ``headline`` tells if it holds an h1.
+    """
 
     tag: str
     holder: "Element | None" = None
@@ -64,6 +70,8 @@ class Element:
     link: bool = False
     article: bool = False
     furniture: str = ""
+    headline: bool = False
+    prose: int = 0
 
     @property
     def block(self) -> "Element":
@@ -83,37 +91,57 @@ class Block:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with character references decoded and white space reduced to single spaces."""
-    scanner, position = _Scanner(), 0
-    while markup := _MARKUP.search(page, position):
-        if markup.start() > position:
-            scanner.add_text(page[position : markup.start()])
-        closing, tag, attributes = markup.groups()
-        position = markup.end()
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if closing:
-            scanner.close(tag)
-        elif tag not in RAW_TAGS:
-            scanner.open(tag, attributes)
-        elif not attributes.endswith("/"):
-            position = _RAW_ENDS[tag].search(page, position).start()
-    scanner.add_text(page[position:])
-    scanner.end_block()
-    return scanner.blocks
+    """The page's blocks in order, with character references decoded and white space reduced to single spaces.
+
+    Where a name such as "sidebar-layout" or "comments-open" turns out to wrap the article, the page is read a
+    second time without it.
+    """
+    scanner = _Scanner(set()).read(page)
+    wrappers = scanner.wrappers()
+    return (_Scanner(wrappers).read(page) if wrappers else scanner).blocks
 
 
 class _Scanner:
-    def __init__(self):
+    def __init__(self, wrappers: set[int]):
         self.blocks: list[Block] = []
+        self._wrappers = wrappers
         self._stack = [Element("html")]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, Element]] = []
+        self._named_as_furniture: list[Element] = []
+
+    def read(self, page: str) -> Self:
+        position = 0
+        while markup := _MARKUP.search(page, position):
+            if markup.start() > position:
+                self.add_text(page[position : markup.start()])
+            closing, tag, attributes = markup.groups()
+            position = markup.end()
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if closing:
+                self.close(tag)
+            elif tag not in RAW_TAGS:
+                self.open(tag, attributes)
+            elif not attributes.endswith("/"):
+                position = _RAW_ENDS[tag].search(page, position).start()
+        self.add_text(page[position:])
+        while len(self._stack) > 1:
+            self.close(self._stack[-1].tag)
+        self.end_block()
+        return self
+
+    def wrappers(self) -> set[int]:
+        """Which of the elements named as furniture, counted in page order, hold the article."""
+        least = max(WRAPPER_CHARS, self._stack[0].prose // 2 + 1)
+        return {at for at, named in enumerate(self._named_as_furniture) if named.headline and named.prose >= least}
 
     def add_text(self, text: str) -> None:
-        if not self._stack[-1].unseen:
-            self._runs.append((text, self._stack[-1]))
+        element = self._stack[-1]
+        if not element.unseen:
+            self._runs.append((text, element))
+            element.prose += 0 if element.link else len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
@@ -131,6 +159,8 @@ class _Scanner:
         while self._open_tags[tag]:
             element = self._stack.pop()
             self._open_tags[element.tag] -= 1
+            self._stack[-1].prose += element.prose
+            self._stack[-1].headline |= element.headline
             if element.tag in BLOCK_TAGS and not element.unseen:
                 self.end_block()
             if element.tag == tag:
@@ -151,7 +181,7 @@ class _Scanner:
     def _element(self, tag: str, attributes: str) -> Element:
         parent = self._stack[-1]
         names, hidden = _read_attributes(attributes) if attributes and tag not in ("html", "body") else ((), False)
-        furniture = parent.furniture
+        furniture, name = parent.furniture, next((name for name in names if name in FURNITURE_WORDS), "")
         # Whole pages come wrapped in a form, or in an element named after the sidebar that it makes room for.
         if tag == "main" or (tag == "article" and furniture == "form"):
             furniture = ""
@@ -159,15 +189,18 @@ class _Scanner:
             furniture = furniture or tag
         elif tag == "article" and self._open_tags[tag]:
             furniture = "comment"
-        elif tag != "main":
-            furniture = furniture or next((name for name in names if name in FURNITURE_WORDS), "")
+        elif tag != "main" and len(self._named_as_furniture) not in self._wrappers:
+            furniture = furniture or name
         # An article's own header holds its headline, which is part of the text, beside bylines, which aren't.
         if tag in HEADING_TAGS and furniture == "header" and parent.article:
             furniture = ""
         article = parent.article or (not furniture and (tag in ARTICLE_WORDS or not ARTICLE_WORDS.isdisjoint(names)))
         unseen = parent.unseen or hidden or tag in UNSEEN_TAGS
         link = parent.link or (tag == "a" and "href" in attributes.lower())
-        return Element(tag, parent.block, unseen, link, article, furniture)
+        element = Element(tag, parent.block, unseen, link, article, furniture, headline=tag == "h1")
+        if name:
+            self._named_as_furniture.append(element)
+        return element
 
 
 def _read_attributes(attributes: str) -> tuple[list[str], bool]:

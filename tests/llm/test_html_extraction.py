@@ -58,13 +58,21 @@ def test_sample_pages_give_exactly_their_articles(spark, data_root):
         f"""<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>
         <div><div>Most read</div>{LINKS}</div><div>&copy; 2024 Someone. All rights reserved.</div>""",
         f"""<form><table><tr><td>{LINKS}<td><article><H1>Title</H1>{FIRST}<br>Yes.<br/>{SECOND}</article></table>""",
+        f"""<div class="menu-closed"><div class="content-sidebar-wrap"><div class="sidebar">{OTHER}</div>
+        <article class="post comments-open"><h1>Title</h1><p>{FIRST}<div class="ad">Buy it.</div><p>Yes.<p>{SECOND}""",
     ],
-    ids=["landmarks", "class names", "bare markup", "table in a form"],
+    ids=["landmarks", "class names", "bare markup", "table in a form", "wrappers named as furniture"],
 )
 def test_layouts(page, weights):
     assert main_text(page, weights) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
 
+def test_furniture_stays_out_however_long_it_is(weights):
+    furniture = f'<div id="header"><h1>Site</h1><p>All the news.</div><div id="comments"><p>{FIRST}<p>{OTHER}</div>'
+    assert main_text(furniture, weights) == ""
+    assert main_text(f"<article><h1>Title</h1><p>Yes.</article>{furniture}", weights) == "Title\nYes."
+
+
 def test_references_white_space_and_unseen_content(weights):
     page = """<title>No</title><article><p>a &lt;b&gt;\n\t&amp;amp; c&nbsp;&#233;&#x41; 1 < 2 un<b>bro</b>ken
         <script>if (a<b) write("</p>no")</script><style>p {}</style><!-- <p>no</p> --><span hidden>no</span>
