@@ -6,7 +6,7 @@ the filter rules out has no partner for certain, and stays where it is. Only the
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import broadcast_limit, fits_broadcast
@@ -30,16 +30,34 @@ def screened_join(rows: DataFrame, numbers: DataFrame, count: int, key: str, how
         raise ValueError(f"A join of the kind {how} can't be screened.")
     if fits_broadcast(rows.sparkSession, count * len(numbers.columns)):
         return rows.join(F.broadcast(numbers), key, how)
-    blocks = min(8 * broadcast_limit(rows.sparkSession), MAX_BITS_PER_KEY * count + _BLOCK_BITS) // _BLOCK_BITS
-    bits_per_key = blocks * _BLOCK_BITS / max(count, 1)
-    if bits_per_key < MIN_BITS_PER_KEY:
+    shape = _filter_shape(rows.sparkSession, count)
+    if shape is None:
         return rows.join(numbers, key, how)
 
-    screened = _screen(rows, numbers, key, blocks, probes=min(round(bits_per_key * math.log(2)), _MAX_PROBES))
+    screened = _screen(rows, numbers, key, *shape)
     joined = screened.where("passes").select("row.*").join(numbers, key, how)
     return joined.unionByName(screened.where("NOT passes").select("row.*")) if how == "left_anti" else joined
 
 
+def prefilter(rows: DataFrame, numbers: DataFrame, count: int, key: str) -> DataFrame:
+    """All rows whose integer key is among the ``count`` of the numbers, and maybe others; no row is shuffled.
+
+    It spares costly work ahead of an exact join. The more keys there are for the broadcast limit, the more
+    other rows come through, in the end all.
+    """
+    if fits_broadcast(rows.sparkSession, count):
+        return rows.join(F.broadcast(numbers.select(key)), key, "left_semi")
+    shape = _filter_shape(rows.sparkSession, count)
+    return rows if shape is None else _screen(rows, numbers, key, *shape).where("passes").select("row.*")
+
+
+def _filter_shape(spark: SparkSession, count: int) -> tuple[int, int] | None:
+    """The blocks of a filter for so many keys and the bits that each sets; none if it can't be broadcast."""
+    blocks = min(8 * broadcast_limit(spark), MAX_BITS_PER_KEY * count + _BLOCK_BITS) // _BLOCK_BITS
+    bits_per_key = blocks * _BLOCK_BITS / max(count, 1)
+    return None if bits_per_key < MIN_BITS_PER_KEY else (blocks, min(round(bits_per_key * math.log(2)), _MAX_PROBES))
+
+
 def _screen(rows: DataFrame, numbers: DataFrame, key: str, blocks: int, probes: int) -> DataFrame:
     """Each ``row``, and whether it ``passes`` a filter of so many blocks in which a key sets so many bits."""
     fingerprint = F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key).cast("bigint"))).alias("fingerprint")

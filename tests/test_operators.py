@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import components, joins, ordering, packing
 from curbside.operators.joins import BROADCAST_SETTING, join_lookup
-from curbside.operators.screening import screened_join
+from curbside.operators.screening import prefilter, screened_join
 from curbside.storage.scratch import local_table, materialize
 from tests import brute_force
 from tests.support import assert_same_rows, plan_nodes, plan_of, rows_of
@@ -116,6 +116,15 @@ def test_a_screened_join_shuffles_little_more_than_the_rows_with_a_partner(spark
     assert 5_000 <= max(shuffled) < 6_000
 
 
+@pytest.mark.parametrize(("limit", "most"), [(2**20, 5_000), (8_192, 6_000), (0, 100_000)])
+def test_a_prefilter_keeps_every_row_with_a_partner_once(spark, no_broadcast, settings, limit, most):
+    settings(BROADCAST_SETTING, limit)
+    wanted = spark.range(0, 100_000, 20)
+    kept = [row.id for row in prefilter(spark.range(100_000), wanted.union(wanted), 10_000, "id").collect()]
+    assert set(kept) >= set(range(0, 100_000, 20))
+    assert len(set(kept)) == len(kept) <= most
+
+
 def test_stored_rows_are_numbered_in_the_order_of_writing(spark, settings):
     # The files grow with their number, and a scan takes the largest first.
     stored = materialize(spark.range(0, 40, 1, 8).selectExpr("explode(sequence(id * id + 1, (id + 1) * (id + 1))) n"))
