@@ -93,6 +93,15 @@ class Cell:
         blocks = [block.astype("<f4").tobytes() for block in self.blocks]
         return {"ids": [self.ids], "vectors": [self.vectors.astype(precision).tobytes()], "blocks": [blocks]}
 
+    def contenders(self, k: int) -> "Cell":
+        """The vectors that can be among a query's ``k`` best: of equal ones, which tie, those with the smallest ids.
+
+        That is one more than k, as the query itself may be among them.
+        """
+        _, kinds = np.unique(self.vectors.view(f"V{self.vectors[0].nbytes}").ravel(), return_inverse=True)
+        kept = np.sort(best_per_row(kinds, self.ids, np.zeros(len(kinds)), k + 1))
+        return Cell(self.ids[kept], self.vectors[kept], [block[kept] for block in self.blocks])
+
     def exact_scores(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The inner products of pairs in double precision, summed in order, so that equal vectors tie exactly."""
         scores, step = np.empty(len(rows)), _VALUES_AT_ONCE // queries.shape[1] + 1

@@ -212,7 +212,8 @@ def _scan(
         return as_batch({"query_id": ids[rows[best]], "vec_id": found[best], "score": scores[best]}, arrow_schema)
 
     def scan(stored: pa.Table, queries: pa.Table) -> pa.Table:
-        cells = [(number, Cell.from_arrow(stored, row)) for row, number in enumerate(stored["list"].to_pylist())]
+        lists = stored["list"].to_pylist()
+        cells = [(number, Cell.from_arrow(stored, row).contenders(k)) for row, number in enumerate(lists)]
         blocks = _runs(queries, BLOCK_QUERIES) if cells else []
         return pa.Table.from_batches([scan_block(cells, block) for block in blocks], arrow_schema)
 

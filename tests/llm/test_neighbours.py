@@ -102,3 +102,9 @@ def test_components_whose_squares_overflow_or_vanish(spark):
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     found = nearest_neighbours(table, table.where("vec_id IN (0, 3)"), k=3).orderBy("query_id", "rank").collect()
     assert [row.vec_id for row in found] == [1, 2, 3, 0, 2, 1]
+
+
+def test_copies_of_one_vector_find_the_smallest_other_ids(spark):
+    table = spark.range(300).selectExpr("id AS vec_id", "array(2D, IF(id % 3 = 0, 1D, -1D / id)) AS embedding")
+    found = nearest_neighbours(table, table.where("vec_id IN (3, 150)"), k=4).orderBy("query_id", "rank").collect()
+    assert [row.vec_id for row in found] == [0, 6, 9, 12, 0, 3, 6, 9]
