@@ -82,8 +82,10 @@ def test_pages_of_one_template_visit_only_the_groups_of_their_near_copies(spark,
     assert visits[0] <= 10
 
 
-def test_links_among_pages_of_one_template_around_the_threshold(spark, small_groups):
-    draw, texts = random.Random(5), []
+@pytest.mark.parametrize("sampled", [4, 30, 2_000])
+def test_links_among_pages_of_one_template_around_the_threshold(spark, small_groups, monkeypatch, sampled):
+    monkeypatch.setattr(frequencies, "SAMPLE_AT_LEAST", sampled)
+    draw, texts = random.Random(5), drifting_copies(sampled, 150)
     for page in range(150):
         words = made_up_words("template", 120)[: draw.randint(105, 120)]
         words[draw.randrange(100)] = f"page{page}"
