@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from curbside.llm.words import Words, expand_ranges, fingerprint_windows, run_starts
+from curbside.llm.words import Words, expand_ranges, fingerprint_spans, fingerprint_windows, run_starts, text_bytes
 
 # Text that repeats itself keeps one anchor throughout; it is cut after so many windows.
 MAX_WINDOWS = 64
@@ -51,7 +51,8 @@ class Segments:
         starts = words.window_starts(window)
         anchors = _sliding_minimum(ranks, window - _phrase_width(window) + 1)[starts]
 
-        runs = np.flatnonzero(run_starts(anchors) | run_starts(starts - np.arange(len(starts))))
+        owners = words.owners()[starts]
+        runs = np.flatnonzero(run_starts(anchors) | run_starts(owners))
         pieces = -(-np.diff(runs, append=len(starts)) // MAX_WINDOWS)
         cuts = np.repeat(runs, pieces) + MAX_WINDOWS * expand_ranges(np.zeros_like(pieces), pieces)
         anchor, first, length = anchors[cuts], starts[cuts], np.diff(cuts, append=len(starts)) + window - 1
@@ -59,13 +60,17 @@ class Segments:
         phrases = length - _phrase_width(window) + 1
         is_anchor = ranks[expand_ranges(first, phrases)] == np.repeat(anchor, phrases)
         copies = np.diff(np.searchsorted(np.flatnonzero(is_anchor), np.cumsum(phrases)), prepend=0)
-        owner = np.searchsorted(words.first, first, side="right") - 1
-        return cls(words, owner, anchor, first, length, copies, frequency_of(anchor & ~_FREQUENT_BIT))
+        return cls(words, owners[cuts], anchor, first, length, copies, frequency_of(anchor & ~_FREQUENT_BIT))
 
     def texts(self, chosen: np.ndarray) -> pa.Array:
         """The words of the chosen segments, with one space between them."""
         return self.words.joined(expand_ranges(self.first[chosen], self.length[chosen]), self.length[chosen])
 
+    def fingerprints(self, chosen: np.ndarray) -> np.ndarray:
+        """A fingerprint of the text of each chosen segment."""
+        data, offsets = text_bytes(self.texts(chosen))
+        return fingerprint_spans(data, offsets[:-1], offsets[1:])
+
 
 def _phrase_width(window: int) -> int:
     """Shorter phrases make longer segments, which overlap less, but they recur by chance more often."""

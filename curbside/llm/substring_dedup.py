@@ -4,7 +4,7 @@ All documents are cut into segments (see ``segments``). A segment whose anchor o
 a repeat; the others are routed by their anchor, so that a shard gets every occurrence of its passages and no
 document has to pass through all the automata. Each shard confirms which passages recur, compiles them into
 an automaton and streams its segments through that. The segments of a very common anchor are dealt over many
-shards, and each of these is told the distinct texts of that anchor with their counts in the whole corpus.
+shards, by their text and a salt; their passages are confirmed beforehand, by counting windows across shards.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.frequencies import with_frequencies
 from curbside.llm.segments import Segments, phrases_of
-from curbside.llm.tasks import map_groups, map_slices, shuffle_partitions
+from curbside.llm.tasks import map_groups, map_slices
 from curbside.llm.words import Words, combine, covered, expand_ranges, fingerprint_windows, offsets_of, run_starts
 from curbside.storage.scratch import materialize
 
@@ -38,17 +38,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     docs, frequencies = with_frequencies(docs, partial(phrases_of, window=window))
-    most_shards = shuffle_partitions(docs.sparkSession)
 
-    def cut(batch: pa.RecordBatch) -> tuple[Segments, np.ndarray]:
+    def cut(batch: pa.RecordBatch) -> tuple[Segments, np.ndarray, np.ndarray]:
         segments = Segments.of(batch["text"], window, partial(frequencies, batch))
-        return segments, np.minimum(segments.frequency // OCCURRENCES_PER_SHARD + 1, most_shards)
+        shards = segments.frequency // OCCURRENCES_PER_SHARD + 1
+        dealt, routes = shards > 1, segments.anchor.copy()
+        salts = batch["key"].to_numpy()[segments.owner] % shards
+        routes[dealt] = combine(segments.fingerprints(dealt), salts[dealt])
+        return segments, dealt, routes
 
     # Both joins below shuffle these rows by the same key, so Spark shuffles them once and reads them twice.
     keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     anchors = materialize(_list_anchors(keyed, cut))
     routed = _route(keyed.join(_lone_anchors(anchors), "key", "left"), cut)
-    routed = routed.unionByName(_common_texts(anchors), allowMissingColumns=True)
+    routed = routed.unionByName(_dealt_passages(anchors, window), allowMissingColumns=True)
     schema = "key bigint, doc_id bigint, start int, end int"
     found = map_groups(routed, "route", lambda shard: _search_shard(shard, window), schema)
     spans = found.groupBy("key").agg(F.collect_set(F.struct("doc_id", "start", "end")).alias("found"))
@@ -57,20 +60,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
 
 def _list_anchors(keyed: DataFrame, cut: Callable) -> DataFrame:
-    """One row per segment, with its text only where the anchor is dealt over several ``shards``."""
+    """One row per segment, with its ``route`` and ``text`` only where the anchor is dealt over several shards."""
 
     def describe(batch: pa.RecordBatch) -> dict:
-        segments, shards = cut(batch)
-        dealt = shards > 1
+        segments, dealt, routes = cut(batch)
         return {
             "key": batch["key"].take(segments.owner),
             "anchor": segments.anchor,
             "copies": segments.copies,
-            "shards": shards,
+            "route": pa.array(routes.view(np.int64), mask=~dealt),
             "text": segments.texts(dealt).take(pa.array(np.cumsum(dealt) - 1, mask=~dealt)),
         }
 
-    return map_slices(keyed, describe, "key bigint, anchor bigint, copies int, shards int, text binary")
+    return map_slices(keyed, describe, "key bigint, anchor bigint, copies int, route bigint, text binary")
 
 
 def _lone_anchors(anchors: DataFrame) -> DataFrame:
@@ -79,28 +81,51 @@ def _lone_anchors(anchors: DataFrame) -> DataFrame:
     return counted.where("copies = 1").repartition("key").groupBy("key").agg(F.collect_list("anchor").alias("lone"))
 
 
-def _common_texts(anchors: DataFrame) -> DataFrame:
-    """For every shard of a common anchor, its distinct segments weighted by their number in the corpus."""
-    counted = anchors.where("shards > 1").groupBy("anchor", "shards", "text").agg(F.count("*").alias("weight"))
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return counted.withColumn("shard", shard).selectExpr("anchor ^ shard AS route", "weight", "text")
+def _dealt_passages(anchors: DataFrame, window: int) -> DataFrame:
+    """For each route of a common anchor, the passages of its one text that recur, weighted so as to count as such."""
+
+    def list_windows(batch: pa.RecordBatch) -> dict:
+        words = Words.of(batch["text"])
+        starts = words.window_starts(window)
+        owners = words.owners()[starts]
+        return {
+            "print": fingerprint_windows(words.fingerprints(), window)[starts],
+            "route": batch["route"].take(owners),
+            "start": starts - words.first[owners],
+            "count": batch["count"].take(owners),
+        }
+
+    def confirm(batch: pa.RecordBatch) -> dict:
+        words = Words.of(batch["text"])
+        lone = words.first[batch["lone"].value_parent_indices().to_numpy()] + batch["lone"].flatten().to_numpy()
+        passages, owners = _passages(words, np.setdiff1d(words.window_starts(window), lone, assume_unique=True), window)
+        return {"route": batch["route"].take(owners), "weight": np.full(len(owners), 2), "text": passages}
+
+    dealt = materialize(anchors.where("route IS NOT NULL").groupBy("route", "text").count())
+    lone_windows = (
+        map_slices(dealt, list_windows, "print bigint, route bigint, start int, count bigint")
+        .groupBy("print")
+        .agg(F.sum("count").alias("count"), F.min("route").alias("route"), F.min("start").alias("start"))
+        .where("count = 1")
+        .groupBy("route")
+        .agg(F.collect_list("start").alias("lone"))
+    )
+    return map_slices(dealt.join(lone_windows, "route", "left"), confirm, "route bigint, weight bigint, text binary")
 
 
 def _route(rows: DataFrame, cut: Callable) -> DataFrame:
-    """The segments that may hold a repeat. Those of common anchors weigh nothing: ``_common_texts`` counts them."""
+    """The segments that may hold a repeat. Those of common anchors weigh nothing, being counted already."""
 
     def route(batch: pa.RecordBatch) -> dict:
-        segments, shards = cut(batch)
-        anchors = segments.anchor.view(np.int64)
-        chosen = np.flatnonzero(~np.isin(anchors, batch["lone"].flatten().to_numpy()))
+        segments, dealt, routes = cut(batch)
+        chosen = np.flatnonzero(~np.isin(segments.anchor.view(np.int64), batch["lone"].flatten().to_numpy()))
         owners = segments.owner[chosen]
-        keys = batch["key"].to_numpy()[owners]
         return {
-            "route": anchors[chosen] ^ (keys % shards[chosen]),
-            "key": keys,
+            "route": routes[chosen],
+            "key": batch["key"].take(owners),
             "doc_id": batch["doc_id"].take(owners),
             "first": segments.first[chosen] - segments.words.first[owners],
-            "weight": (shards[chosen] == 1).astype(np.int64),
+            "weight": (~dealt[chosen]).astype(np.int64),
             "text": segments.texts(chosen),
         }
 
@@ -135,10 +160,16 @@ def _confirm(texts: pa.Array, routes: np.ndarray, weights: np.ndarray, window: i
     owners = words.owners()[starts]
     prints = combine(fingerprint_windows(words.fingerprints(), window)[starts], routes[owners])
     _, which = np.unique(prints, return_inverse=True)
-    recurring = starts[np.bincount(which, weights[owners])[which] > 1]
-    runs = np.flatnonzero(run_starts(recurring - np.arange(len(recurring))) | run_starts(words.owners()[recurring]))
-    lengths = np.diff(runs, append=len(recurring)) + window - 1
-    return words.joined(expand_ranges(recurring[runs], lengths), lengths).unique().to_pylist()
+    passages, _ = _passages(words, starts[np.bincount(which, weights[owners])[which] > 1], window)
+    return passages.unique().to_pylist()
+
+
+def _passages(words: Words, starts: np.ndarray, window: int) -> tuple[pa.Array, np.ndarray]:
+    """The passage of each run of neighbouring windows, given by their ascending starts, and the text it is in."""
+    owners = words.owners()[starts]
+    runs = np.flatnonzero(run_starts(starts - np.arange(len(starts))) | run_starts(owners))
+    lengths = np.diff(runs, append=len(starts)) + window - 1
+    return words.joined(expand_ranges(starts[runs], lengths), lengths), owners[runs]
 
 
 def _compile(passages: list[bytes]) -> ahocorasick.Automaton:

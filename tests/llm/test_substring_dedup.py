@@ -1,9 +1,12 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from curbside.llm import frequencies, queries, substring_dedup
+from curbside.llm.segments import Segments
 from curbside.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, sample_table, with_clashing_columns, words_of
@@ -42,6 +45,11 @@ def test_texts_of_few_distinct_words_and_odd_ones(spark, window):
     assert_equals_brute_force(spark, [*texts, *ODD_TEXTS, "p q " * 8, "z " * (window + 1), "y " * window], window)
 
 
+def test_a_segment_ends_with_its_text_even_if_the_next_begins_with_the_same_anchor():
+    segments = Segments.of(pa.array(["b a", "a a"]), 1, np.zeros_like)
+    assert (segments.owner.tolist(), segments.length.tolist()) == ([0, 0, 1], [1, 1, 2])
+
+
 def test_common_passages_are_dealt_over_shards_without_changing_the_result(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(substring_dedup, "OCCURRENCES_PER_SHARD", 3)
     monkeypatch.setattr(frequencies, "MAX_BROADCAST", 60)
@@ -60,3 +68,19 @@ def test_repeated_rows_shared_ids_null_ids_and_no_rows(spark):
     found = [(row.doc_id, row.text) for row in cleaned.collect()]
     assert sorted(found, key=repr) == sorted([(1, ""), (1, ""), (1, second), (None, ""), (None, third)], key=repr)
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_tables_of_two_digits_make_no_large_shard(spark, monkeypatch):
+    shard_sizes, map_groups, draw = [], substring_dedup.map_groups, random.Random(7)
+
+    def measuring(routed, key, *rest):
+        shard_sizes.extend(row["count"] for row in routed.groupBy(key).count().collect())
+        return map_groups(routed, key, *rest)
+
+    monkeypatch.setattr(substring_dedup, "map_groups", measuring)
+    monkeypatch.setattr(substring_dedup, "OCCURRENCES_PER_SHARD", 20)
+    texts = [" ".join(draw.choices("01", k=300)) for _ in range(400)]
+    texts += [texts[0][100:300]] * 200 + [f"{text[:99]} 1 0 1" for text in texts[:50]]
+    cleaned = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [cleaned[key]["text"].split() for key in range(len(texts))] == brute_force.kept_words(texts, 35)
+    assert max(shard_sizes) <= 40
