@@ -20,6 +20,7 @@ from curbside.llm.bounds import rate_upper_bound
 from curbside.llm.signals import text_signals
 from curbside.llm.tasks import hash_below
 from curbside.operators.joins import join_lookup, join_on
+from curbside.operators.screening import prefilter
 from curbside.storage.scratch import materialize, materialize_measured
 
 # Documents that fail this are rejected whatever the labels say.
@@ -74,8 +75,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskL
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, limit: RiskLimit = RiskLimit()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns. Texts are read twice but never shuffled."""
-    cutoffs = calibrate(_measure(docs, limit), labels, limit)
+    """The rows that ``judge_documents`` keeps, with all their columns.
+
+    Texts are never shuffled. The labelled ones are measured first, for the cutoffs, and then all for their verdicts.
+    """
+    labelled = prefilter(docs, labels, labels.count(), "doc_id")
+    cutoffs = calibrate(_measure(labelled, limit), labels, limit)
     return _judge(_measure(docs, limit, F.struct("*").alias("row")), cutoffs).where("kept").select("row.*")
 
 
