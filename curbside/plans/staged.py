@@ -59,8 +59,10 @@ def run_log(warehouse: Warehouse) -> DataFrame:
 
 
 def _effects_per_run(stored: DataFrame, pending: DataFrame) -> DataFrame:
+    # Only the status of a stored row matters here, and its time would double what the join shuffles.
+    statuses = stored.withColumn("created_date", F.lit(None).cast("timestamp_ntz"))
     return (
-        with_predecessors(stored, pending, ["created_date", "status"])
+        with_predecessors(statuses, pending, ["created_date", "status"])
         .groupBy("run_id")
         .agg(
             F.expr("count(*) AS upserted_rows"),

@@ -32,13 +32,25 @@ def buckets_for(rows: int) -> int:
     return 1 << (math.isqrt(rows) // 256).bit_length()
 
 
+def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """One partition per bucket, which serves a merge by key and the write after it alike."""
+    return rows.repartition(buckets, KEY)
+
+
+def in_weeks_and_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """Versioned rows of unknown number: a quiet week gets one file per bucket, and a busy one many tasks."""
+    places = {"week": F.trunc(DAY, "week"), "bucket": F.pmod(F.hash(KEY), F.lit(buckets))}
+    return with_day(rows.select(*VERSIONED_COLUMNS)).withColumns(places).hint("rebalance", *places)
+
+
 def write_base(rows: DataFrame, path: str, buckets: int) -> DataFrame:
-    """Write versioned rows to a new folder and return them as written."""
+    """Write versioned rows to a new folder and return them as written.
+
+    A task writes a file for each week and bucket among its rows, so these should come partitioned by bucket.
+    """
     spark, entry = rows.sparkSession, _catalog_entry([path])
     weekly = with_day(rows.select(*VERSIONED_COLUMNS)).withColumn("week", F.trunc(DAY, "week"))
-    # Rebalancing gives a quiet week one file per bucket and spreads a busy one over many tasks.
-    spread = weekly.withColumn("bucket", F.pmod(F.hash(KEY), F.lit(buckets))).hint("rebalance", "week", "bucket")
-    writer = spread.drop("bucket").write.partitionBy("week").bucketBy(buckets, KEY).sortBy(DAY)
+    writer = weekly.write.partitionBy("week").bucketBy(buckets, KEY).sortBy(DAY)
     # Spark writes buckets only through the catalog. Dropping the entry of an external table leaves its files.
     writer.saveAsTable(entry, "parquet", path=files.qualified(spark, path))
     spark.sql(f"DROP TABLE {entry}")

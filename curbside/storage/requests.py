@@ -16,7 +16,7 @@ from curbside.functions.times import monday_of
 from curbside.operators.ordering import keep_last
 from curbside.schema import DAY, KEY, TABLE_COLUMNS
 from curbside.storage import files
-from curbside.storage.base import VERSIONED_COLUMNS, buckets_for, with_day, write_base
+from curbside.storage.base import VERSIONED_COLUMNS, buckets_for, in_weeks_and_buckets, with_day, write_base
 from curbside.storage.journal import Journal
 from curbside.storage.naming import point_name_at
 from curbside.storage.scratch import write_measured
@@ -101,7 +101,7 @@ class RequestTable:
             return
         source = self._at(state.waiting_only([]))
         copied = replace(state, adopted=None, buckets=buckets_for(source.read().count()))
-        copied = self._add_weeks(copied, source.read_versioned())
+        copied = self._add_weeks(copied, source.read_in_buckets(copied.buckets))
         if verify and _checksum(source) != _checksum(self._at(copied.waiting_only([]))):
             raise ValueError(f"The copy differs from {state.adopted}; the table is unchanged.")
         self._commit(copied)
@@ -117,7 +117,8 @@ class RequestTable:
     def restore(self, rows: DataFrame, expected_rows: int = 0) -> None:
         """Replace the whole content by versioned rows, once the written copy is seen to have no key twice."""
         state = self.snapshot().state
-        restored = self._add_weeks(TableState(state.number, buckets=buckets_for(expected_rows), name=state.name), rows)
+        empty = TableState(state.number, buckets=buckets_for(expected_rows), name=state.name)
+        restored = self._add_weeks(empty, in_weeks_and_buckets(rows, empty.buckets))
         if not self._at(restored).read().groupBy(KEY).count().where("count > 1").isEmpty():
             raise ValueError("Some keys occur twice; the table is unchanged.")
         self._commit(restored)
@@ -137,7 +138,7 @@ class RequestTable:
             # The table has no buckets yet or has outgrown them, so all of it is written.
             rewritten = set(state.weeks)
 
-        rows = self._at(folding.weeks_only(rewritten)).read_versioned()
+        rows = self._at(folding.weeks_only(rewritten)).read_in_buckets(buckets)
         rest = state.weeks_only(set(state.weeks) - rewritten).waiting_only(set(state.waiting_runs) - runs)
         self._commit(self._add_weeks(replace(rest, adopted=None, buckets=buckets), rows))
 

@@ -21,7 +21,14 @@ from curbside.operators.calendar import since_day
 from curbside.operators.joins import fits_broadcast
 from curbside.operators.ordering import keep_last
 from curbside.schema import FIELDS, KEY, TABLE_COLUMNS, TABLE_SCHEMAS, VALUE_FIELDS
-from curbside.storage.base import VERSION_TYPE, VERSIONED_COLUMNS, VERSIONED_SCHEMA, read_bucketed, read_weeks
+from curbside.storage.base import (
+    VERSION_TYPE,
+    VERSIONED_COLUMNS,
+    VERSIONED_SCHEMA,
+    in_buckets,
+    read_bucketed,
+    read_weeks,
+)
 
 _LOWEST = str(-(2**63))
 
@@ -111,6 +118,15 @@ class Snapshot:
             return self._base().withColumn("waiting", F.lit(False))
         return self._merge_by_filter() if self._keys_fit_broadcast() else self._merge_by_join()
 
+    def read_in_buckets(self, buckets: int) -> DataFrame:
+        """The versioned rows with a partition per bucket, ready to be written; the base is shuffled once at most."""
+        if not self.state.waiting:
+            return self._base_in_buckets(buckets)
+        if self._keys_fit_broadcast():
+            return in_buckets(self._merge_by_filter(), buckets)
+        changes, _ = self._changes()
+        return _join_changes(self._base_in_buckets(buckets), in_buckets(changes, buckets))
+
     def read_fields(self, since: date | None = None) -> DataFrame:
         """The twelve fields of the requests made from a day on, without reading the base's earlier days."""
         rows = self._base(since)
@@ -163,23 +179,10 @@ class Snapshot:
         return untouched.withColumn("waiting", F.lit(False)).unionByName(merged.withColumn("waiting", F.lit(True)))
 
     def _merge_by_join(self) -> DataFrame:
-        is_newer = "base.version IS NULL OR batch.version > base.version"
-        is_earlier = "base.version IS NULL OR batch.first_version < base.first_version"
         changes, _ = self._changes()
         # Given two partitionings Spark keeps the finer one, so the changes must not have one of their own.
-        in_buckets = changes.repartition(self.state.buckets, KEY) if self.state.buckets else changes
-        latest = _one_per_key(in_buckets).alias("batch")
-        return (
-            self._base()
-            .alias("base")
-            .join(latest, KEY, "full")
-            .selectExpr(
-                KEY,
-                *[f"IF({is_newer}, batch.{name}, base.{name}) AS {name}" for name in (*VALUE_FIELDS, "version")],
-                *[f"IF({is_earlier}, batch.{name}, base.{name}) AS {name}" for name in ("loaded_at", "first_version")],
-                "batch.version IS NOT NULL AS waiting",
-            )
-        )
+        aligned = changes.repartition(self.state.buckets, KEY) if self.state.buckets else changes
+        return _join_changes(self._base(), aligned)
 
     def _batches_are_newer(self) -> bool:
         """Unless a run came late, a waiting row beats the base's, whose fields then need not be read."""
@@ -192,15 +195,23 @@ class Snapshot:
         first_week, weeks = monday_of(since or date.min).isoformat(), self.state.weeks
         folders = {week: f"{self.folder}/{name}/week={week}" for week, name in weeks.items() if week >= first_week}
         if self.state.adopted:
-            rows = self.spark.read.schema(TABLE_SCHEMAS["service_requests"]).parquet(self.state.adopted)
-            before_all_runs = version(_LOWEST, _LOWEST, _LOWEST)
-            rows = rows.withColumns({"version": before_all_runs, "first_version": before_all_runs})
+            rows = _before_all_runs(self._adopted())
         elif folders and self.state.waiting and self.state.buckets and not self._keys_fit_broadcast():
             rows = read_bucketed(self.spark, folders, self.state.buckets)
         else:
             rows = read_weeks(self.spark, folders)
         return since_day(rows, since).select(*VERSIONED_COLUMNS)
 
+    def _base_in_buckets(self, buckets: int) -> DataFrame:
+        if self.state.adopted:
+            return _before_all_runs(in_buckets(self._adopted(), buckets))
+        # Spark reads a base bucket by bucket only for a join.
+        in_place = self.state.waiting and buckets == self.state.buckets
+        return self._base() if in_place else in_buckets(self._base(), buckets)
+
+    def _adopted(self) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS["service_requests"]).parquet(self.state.adopted)
+
     def _changes(self) -> tuple[DataFrame, DataFrame]:
         """The rows of the waiting batches, and their keys as the right side for a join."""
         reader = self.spark.read.schema(f"{VERSIONED_SCHEMA}, run_id bigint")
@@ -212,6 +223,26 @@ class Snapshot:
         return changes, F.broadcast(changes.select(KEY)) if self._keys_fit_broadcast() else changes.select(KEY)
 
 
+def _before_all_runs(adopted: DataFrame) -> DataFrame:
+    lowest = version(_LOWEST, _LOWEST, _LOWEST)
+    return adopted.withColumns({"version": lowest, "first_version": lowest})
+
+
+def _join_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    is_newer = "base.version IS NULL OR batch.version > base.version"
+    is_earlier = "base.version IS NULL OR batch.first_version < base.first_version"
+    return (
+        base.alias("base")
+        .join(_one_per_key(changes).alias("batch"), KEY, "full")
+        .selectExpr(
+            KEY,
+            *[f"IF({is_newer}, batch.{name}, base.{name}) AS {name}" for name in (*VALUE_FIELDS, "version")],
+            *[f"IF({is_earlier}, batch.{name}, base.{name}) AS {name}" for name in ("loaded_at", "first_version")],
+            "batch.version IS NOT NULL AS waiting",
+        )
+    )
+
+
 def _one_per_key(versions: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(KEY).orderBy(F.desc("version"))
     all_versions = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,13 +1,16 @@
 """How many rows the scans really return, and which sides of a merge are shuffled."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbside.catalog import all_queries
 from curbside.changes.versions import version_history
 from curbside.plans.daily import Run, run_daily
+from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
 from curbside.reports import daily
 from curbside.sources.tables import read_requests, table_path
@@ -118,3 +121,38 @@ def test_the_history_shuffles_only_staged_keys(spark, tmp_path, adopted):
     changes = frame(spark, "staged_requests", [staged(0, 1), staged(0, 2, status="Closed")])
     nodes = plan_nodes(version_history(read_requests(spark, str(tmp_path / "data")), changes))
     assert max(node.metrics["shuffleRecordsWritten"] for node in nodes if node.name == "Exchange") == 3
+
+
+@pytest.fixture
+def written_bases(monkeypatch):
+    """The frames that are written as a base, in four buckets."""
+    frames, save = [], DataFrameWriter.saveAsTable
+
+    def record(writer, *arguments, **options):
+        frames.append(writer._df)
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", record)
+    monkeypatch.setattr("curbside.storage.requests.buckets_for", lambda _: 4)
+    return frames
+
+
+def shuffled(result, metric="shuffleRecordsWritten"):
+    return sum(node.metrics[metric] for node in plan_nodes(result) if node.name == "Exchange")
+
+
+def test_a_large_compaction_shuffles_adopted_rows_once_and_bucketed_ones_never(
+    spark, tmp_path, adopted, no_broadcast, written_bases
+):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), adopt=adopted)
+    table, stored = warehouse.table, len(HISTORY) + 1
+    for run, shuffled_rows in [(1, stored + 2), (2, 2)]:
+        batch = [staged(run, run, status="Closed"), staged(1000 + run, run)]
+        load_staged(warehouse, frame(spark, "staged_requests", batch))
+        before = table.snapshot()
+        table.compact()
+        assert shuffled(written_bases[-1]) == shuffled_rows
+        assert_same_rows(table.read(), before.read())
+
+    assert max(len(list(week.glob("*.parquet"))) for week in Path(table.folder).glob("base-*/week=*")) == 4
+    assert_same_rows(run_log(warehouse).select("table_rows", "closed_rows"), [(stored + 1, 1), (stored + 2, 2)])
