@@ -32,6 +32,15 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1).drop("rank")
 
 
+def alike_together(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Within each partition, put rows side by side that agree in the columns, so that a shuffle compresses better.
+
+    Spark drops a sort that comes right before a shuffle, but doesn't look past a generator for one.
+    """
+    ordered = rows.sortWithinPartitions(F.xxhash64(*columns))
+    return ordered.withColumn("_once", F.explode(F.lit([True]))).drop("_once")
+
+
 def running_total(rows: DataFrame, groups: Sequence[str], position: str, weight: str) -> DataFrame:
     """Add ``running_total``: the group's sum of weights up to and including the row's position.
 

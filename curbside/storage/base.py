@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.operators.ordering import alike_together
 from curbside.schema import DAY, KEY, TABLE_COLUMNS, TABLE_SCHEMAS
 from curbside.storage import files
 
@@ -18,6 +19,9 @@ VERSIONED_COLUMNS = (*TABLE_COLUMNS, "version", "first_version")
 VERSION_TYPE = "struct<run_id: bigint, page_id: bigint, position: bigint>"
 VERSIONED_SCHEMA = f"{TABLE_SCHEMAS['service_requests']}, version {VERSION_TYPE}, first_version {VERSION_TYPE}"
 
+# The texts that many requests share; they make up most of a shuffled row.
+_LABELS = ("agency", "agency_name", "complaint_type", "descriptor", "status", "borough")
+
 
 def with_day(rows: DataFrame) -> DataFrame:
     """Add ``created_day``."""
@@ -34,7 +38,7 @@ def buckets_for(rows: int) -> int:
 
 def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     """One partition per bucket, which serves a merge by key and the write after it alike."""
-    return rows.repartition(buckets, KEY)
+    return alike_together(rows, _LABELS).repartition(buckets, KEY)
 
 
 def in_weeks_and_buckets(rows: DataFrame, buckets: int) -> DataFrame:
@@ -52,7 +56,7 @@ def write_base(rows: DataFrame, path: str, buckets: int) -> DataFrame:
     weekly = with_day(rows.select(*VERSIONED_COLUMNS)).withColumn("week", F.trunc(DAY, "week"))
     writer = weekly.write.partitionBy("week").bucketBy(buckets, KEY).sortBy(DAY)
     # Spark writes buckets only through the catalog. Dropping the entry of an external table leaves its files.
-    writer.saveAsTable(entry, "parquet", path=files.qualified(spark, path))
+    writer.saveAsTable(entry, "parquet", path=files.qualified(spark, path), compression="zstd")
     spark.sql(f"DROP TABLE {entry}")
     return spark.read.schema(f"{VERSIONED_SCHEMA}, {DAY} date").parquet(path)
 

@@ -149,7 +149,7 @@ def plan_nodes(result: DataFrame) -> list[PlanNode]:
         if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
             return visit(node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node.plan())
         counters, children = node.metrics(), node.children()
-        names = [name for name in ("numOutputRows", "shuffleRecordsWritten") if counters.contains(name)]
+        names = filter(counters.contains, ("numOutputRows", "shuffleRecordsWritten", "shuffleBytesWritten"))
         below = [visit(children.apply(index)) for index in range(children.size())]
         metrics = {name: counters.apply(name).value() for name in names}
         nodes.append(PlanNode(node.nodeName(), node.simpleString(99), metrics, below))

@@ -1,5 +1,6 @@
 """How many rows the scans really return, and which sides of a merge are shuffled."""
 
+import random
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -13,10 +14,12 @@ from curbside.plans.daily import Run, run_daily
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
 from curbside.reports import daily
-from curbside.sources.tables import read_requests, table_path
+from curbside.sources.tables import read_requests, stream_table, table_path
 from curbside.storage.requests import RequestTable
+from curbside.streaming.loads import upsert_batches
 from tests.support import (
     arrow_table,
+    assert_matches_specification,
     assert_same_rows,
     at,
     frame,
@@ -156,3 +159,21 @@ def test_a_large_compaction_shuffles_adopted_rows_once_and_bucketed_ones_never(
 
     assert max(len(list(week.glob("*.parquet"))) for week in Path(table.folder).glob("base-*/week=*")) == 4
     assert_same_rows(run_log(warehouse).select("table_rows", "closed_rows"), [(stored + 1, 1), (stored + 2, 2)])
+
+
+def test_compacting_a_streamed_table_shuffles_shared_labels_in_little_space(
+    spark, tmp_path, no_broadcast, written_bases
+):
+    chance = random.Random(1)
+    # The labels are made up for the test.
+    names = ("agency_name", "complaint_type", "descriptor")
+    kinds = [{name: chance.randbytes(16).hex() for name in names} for _ in range(300)]
+    stored = [request(key, **chance.choice(kinds)) for key in range(12_000)]
+    data = write_tables(tmp_path / "data", service_requests=stored, staged_requests=[staged(0, 1), staged(-1, 2)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), adopt=table_path(data, "service_requests"))
+    upsert_batches(stream_table(spark, data, "staged_requests"), warehouse)
+    warehouse.table.compact()
+
+    plain = shuffled(read_requests(spark, data).repartition(4, "unique_key"), "shuffleBytesWritten")
+    assert shuffled(written_bases[-1], "shuffleBytesWritten") < plain / 2
+    assert_matches_specification(warehouse.table.read(), "stream_upsert", data)
