@@ -94,7 +94,7 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> list[RunSummary]:
 
 def load_runs(warehouse: Warehouse, records: DataFrame, runs: Mapping[int, date | None]) -> list[RunSummary]:
     """Land and load the records of the runs, given with their dates, in one pass and as if one after the other."""
-    land(records, warehouse.landing, list(runs))
+    land(records, warehouse.landing, list(runs), compress=True)
     cursor = warehouse.cursor.resolve(min(runs)) if runs else None
     return _load_landed(warehouse, runs, cursor, next_cursor=F.col("newest_second"))
 
@@ -108,7 +108,7 @@ def _load_pull(
     warehouse: Warehouse, records: DataFrame, run: Run, cursor: datetime, cut_short: bool = False
 ) -> RunSummary:
     """Land and load one pull. Whatever a lookback brought in, the cursor never moves back."""
-    land(records, warehouse.landing, [run.run_id])
+    land(records, warehouse.landing, [run.run_id], compress=True)
     # A pull that was cut short may have split its last second, so the next one takes that second again.
     next_cursor = F.greatest(F.col("newest_second") - timedelta(seconds=int(cut_short)), time_literal(cursor))
     (summary,) = _load_landed(warehouse, {run.run_id: as_utc(run.now).date()}, cursor, next_cursor, cut_short)

@@ -19,8 +19,8 @@ from curbside.storage.outputs import append_by_run
 from curbside.storage.scratch import materialize_measured
 from curbside.storage.snapshot import version
 
-# About what a landed record takes; the number of records need only be known to within a factor of ten.
-_BYTES_PER_RECORD = 400
+# Between what a landed record takes compressed and plain; their number need only be known to within a factor of ten.
+_BYTES_PER_RECORD = 150
 _QUARANTINED = f"""
     page_id bigint, position bigint, received_at timestamp_ntz, reasons array<string>, {TEXT_RECORD}, run_id bigint
 """

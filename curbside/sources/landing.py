@@ -2,6 +2,7 @@
 
 It holds JSON Lines under ``ingest_date=…/run_id=…`` and only ever grows. Beside the ``record``, a line
 has the time it was received, its place in the run, ``page_id`` and then ``position``, and its ``digest``.
+Its files may be plain or compressed with gzip, in any mix.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from curbside.storage.outputs import appending
 _LINE_SCHEMA = f"page_id bigint, position bigint, digest bigint, received_at string, record struct<{TEXT_RECORD}>"
 _FOLDER_SCHEMA = "ingest_date date, run_id bigint"
 _NO_LIMITS = dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], 2**31 - 1)
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # The record is JSON already, and Spark's JSON writer would either quote it or respell its numbers.
 _LINE = """concat(
@@ -42,18 +44,19 @@ def as_json(records: DataFrame) -> DataFrame:
     return records.withColumn("record", F.to_json(F.struct(*FIELDS)))
 
 
-def land(records: DataFrame, folder: str, runs: Sequence[int] | None = None) -> None:
+def land(records: DataFrame, folder: str, runs: Sequence[int] | None = None, compress: bool = False) -> None:
     """Add the records that haven't landed yet, so that a run can be repeated or resumed.
 
     A record has landed only if the same text lies at its place; a different one there doesn't keep it out.
-    Naming the records' ``runs`` spares looking for them among the others.
+    Naming the records' ``runs`` spares looking for them among the others. Every line repeats the members'
+    names, so it saves most of the space to ``compress`` the files.
     """
     spark = records.sparkSession
     records = records.withColumn("digest", F.xxhash64("record"))
     if _run_folders(spark, folder, runs):
         records = records.join(_read_lines(spark, folder, runs), [*ARRIVAL, "digest"], "left_anti")
     lines = records.selectExpr(_LINE, "to_date(received_at) AS ingest_date", "run_id")
-    appending(lines).partitionBy("ingest_date", "run_id").text(folder)
+    appending(lines).options(**(_GZIP if compress else {})).partitionBy("ingest_date", "run_id").text(folder)
 
 
 def read_landing(spark: SparkSession, folder: str, runs: Sequence[int] | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """How many rows the scans really return, and which sides of a merge are shuffled."""
 
+import gzip
 import random
 from datetime import date, timedelta
 from pathlib import Path
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrameWriter
 
 from curbside.catalog import all_queries
 from curbside.changes.versions import version_history
-from curbside.plans.daily import Run, run_daily
+from curbside.plans.daily import Run, load_runs, run_daily
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
 from curbside.reports import daily
+from curbside.sources.landing import as_json, land, read_landing
 from curbside.sources.tables import read_requests, stream_table, table_path
 from curbside.storage.requests import RequestTable
 from curbside.streaming.loads import upsert_batches
@@ -23,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    landed,
     plan_nodes,
     raw,
     request,
@@ -177,3 +180,17 @@ def test_compacting_a_streamed_table_shuffles_shared_labels_in_little_space(
     plain = shuffled(read_requests(spark, data).repartition(4, "unique_key"), "shuffleBytesWritten")
     assert shuffled(written_bases[-1], "shuffleBytesWritten") < plain / 2
     assert_matches_specification(warehouse.table.read(), "stream_upsert", data)
+
+
+def test_a_load_lands_compressed_records_beside_plain_ones_and_each_once(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    records = as_json(landed(spark, [raw(key, 1, str(key), status="Open") for key in range(1, 1001)]))
+    land(records.where("position <= 10"), warehouse.landing)
+    for _ in range(2):
+        load_runs(warehouse, records, {1: date(2024, 5, 1)})
+
+    packed = b"".join(path.read_bytes() for path in Path(warehouse.landing).glob("*/*/part-*.gz"))
+    lines = gzip.decompress(packed)
+    assert len(lines.splitlines()) == 990 and len(packed) < len(lines) / 4
+    assert read_landing(spark, warehouse.landing).count() == 1000
+    assert rows_of(warehouse.summaries.read().select("run_id", "total_requests", "open_requests")) == [(1, 1000, 1000)]
