repeated_keys: shuffle a digest of each version, not its fields

Symptom: Listing repeated keys shuffled about eight times the size of the records that it read.
Evidence: On 700,000 records (21 MB) the three shuffles wrote 63, 87 and 20 MB; the first two carried all eleven fields, the second after grouping sets had doubled the rows.
Fix: Group by key and a SHA-256 digest of the typed fields, keep each version's distinct runs, and pass on only counts and the last arrival. Every step still combines rows before its shuffle, and nothing is broadcast.
Effect: at 1 GB of input CPU 411 -> 373 s, shuffle 1.76 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 386 -> 84 MB; at 6 GB of input CPU 1339 -> 1344 s, shuffle 10.81 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 39 -> 44 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 310 -> 426 s, shuffle 1.90 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 419 -> 84 MB.

@@ -1,6 +1,6 @@
 """A closer look at landed records: which were set aside, what was wrong with them, and what became of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.parsing import strip
@@ -8,7 +8,7 @@ from curbside.functions.rules import differing_fields, has_bad_borough, is_loada
 from curbside.operators.filters import filter_computed
 from curbside.operators.joins import join_lookup
 from curbside.quality.cleaning import ACROSS_RUNS, CHECKED_FIELDS, PARSERS, WITHIN_RUN, latest_records, type_records
-from curbside.schema import ARRIVAL, FIELDS, KEY, VALUE_FIELDS
+from curbside.schema import ARRIVAL, FIELDS, KEY, NUMBER_FIELDS, TEXT_FIELDS, TIME_FIELDS, VALUE_FIELDS
 
 
 def find_bad_records(records: DataFrame) -> DataFrame:
@@ -57,25 +57,39 @@ def profile_fields(records: DataFrame) -> DataFrame:
 def find_repeated_keys(records: DataFrame) -> DataFrame:
     """The keys delivered more than once, how many of the deliveries disagree, and the ``last_arrival``.
 
-    Three aggregations, each coarser than the one before, so no task ever lists one key's records.
+    Three aggregations, by version, by run and by key, so no task ever lists one key's records; a version lists
+    only its distinct runs. Versions are told apart by a SHA-256 digest, so the fields are never shuffled.
+    Records without a run aren't counted as records or as a run, and together add one to their key's versions.
     """
-    deliveries = (
+    versions = (
         filter_computed(type_records(records, [KEY]), F.col(KEY).isNotNull())
         .transform(type_records, VALUE_FIELDS)
-        .groupBy(KEY, "run_id", *VALUE_FIELDS)
-        .agg(F.count("*").alias("records"), F.max(F.struct(*ARRIVAL)).alias("arrival"))
-        .withColumn("content", F.struct(*VALUE_FIELDS))
+        .select(KEY, *ARRIVAL, _content_digest().alias("content"))
+        .groupBy(KEY, "content")
+        .agg(
+            F.count("run_id").alias("records"),
+            # A set of bare values would leave out a missing run.
+            F.collect_set(F.struct("run_id")).alias("runs"),
+            F.max(F.struct(*ARRIVAL)).alias("last_arrival"),
+        )
     )
-    # A row for each run of a key, and one without a run for each version of it.
-    runs_and_versions = deliveries.groupingSets([[KEY, "run_id"], [KEY, "content"]], KEY, "run_id", "content").agg(
-        F.count("*").alias("variants"), F.sum("records").alias("records"), F.max("arrival").alias("last_arrival")
+    # A version is a variant in each of its runs, but adds to the key's totals in the last one only.
+    runs = (
+        versions.select(KEY, "records", "last_arrival", F.inline("runs"))
+        .groupBy(*WITHIN_RUN)
+        .agg(
+            F.expr("count(*) AS variants"),
+            F.expr("count_if(run_id <=> last_arrival.run_id) AS versions"),
+            F.expr("sum(IF(run_id <=> last_arrival.run_id, records, 0)) AS records"),
+            F.expr("max(last_arrival) AS last_arrival"),
+        )
     )
     return (
-        runs_and_versions.groupBy(KEY)
+        runs.groupBy(KEY)
         .agg(
-            F.expr("sum(IF(run_id IS NULL, 0, records)) AS records"),
+            F.expr("sum(records) AS records"),
             F.expr("count(run_id) AS runs"),
-            F.expr("count_if(run_id IS NULL) AS versions"),
+            F.expr("coalesce(sum(versions + IF(run_id IS NULL, 1, 0)), 0) AS versions"),
             F.expr("count_if(run_id IS NOT NULL AND variants > 1) AS conflicting_runs"),
             F.expr("max(last_arrival) AS last_arrival"),
         )
@@ -98,3 +112,12 @@ def reconcile(records: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("different_fields", differences)
         .select(KEY, *ARRIVAL, state.alias("state"), "different_fields")
     )
+
+
+def _content_digest() -> Column:
+    """A digest of the typed fields, written so that records get the same text exactly if their values are equal."""
+    # Left to itself, JSON would cut times to milliseconds, blur bytes that aren't UTF-8 and tell -0.0 from 0.0.
+    times = [F.col(name).cast("string") for name in TIME_FIELDS]
+    texts = [F.col(name).cast("binary") for name in TEXT_FIELDS]
+    numbers = [F.col(name) + 0.0 for name in NUMBER_FIELDS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*times, *texts, *numbers)), 256))

@@ -14,6 +14,7 @@ from curbside.changes.versions import version_history
 from curbside.plans.daily import Run, load_runs, run_daily
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
+from curbside.quality.records import find_repeated_keys
 from curbside.reports import daily
 from curbside.sources.landing import as_json, land, read_landing
 from curbside.sources.tables import read_requests, stream_table, table_path
@@ -194,3 +195,11 @@ def test_a_load_lands_compressed_records_beside_plain_ones_and_each_once(spark,
     assert len(lines.splitlines()) == 990 and len(packed) < len(lines) / 4
     assert read_landing(spark, warehouse.landing).count() == 1000
     assert rows_of(warehouse.summaries.read().select("run_id", "total_requests", "open_requests")) == [(1, 1000, 1000)]
+
+
+def test_finding_repeated_keys_shuffles_none_of_their_texts(spark):
+    chance = random.Random(1)
+    # The descriptors are made up for the test.
+    rows = [raw(record, 1, str(record % 100), descriptor=chance.randbytes(1000).hex()) for record in range(200)]
+    text_bytes = sum(len(row["descriptor"]) for row in rows)
+    assert shuffled(find_repeated_keys(landed(spark, rows)), "shuffleBytesWritten") < text_bytes / 5

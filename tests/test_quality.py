@@ -91,6 +91,36 @@ def test_a_page_fetched_twice_is_no_conflict(spark):
     assert rows_of(repeated) == [(7, 4, 2, 2, 1, {"run_id": 2, "page_id": 4, "position": 0})]
 
 
+def test_versions_differ_exactly_where_their_typed_values_do(spark):
+    pairs = [
+        ({"status": "Open"}, {"status": " Open\t"}, 1),
+        ({"latitude": "0.0"}, {"latitude": "-0.0"}, 1),
+        ({"closed_date": "2024-04-22T10:00Z"}, {"closed_date": "2024-04-22T12:00+02:00"}, 1),
+        ({"created": None}, {"created": "unknown"}, 1),
+        ({"closed_date": "2024-04-22T10:00:00.000001"}, {"closed_date": "2024-04-22T10:00:00.000002"}, 2),
+        ({"latitude": "0.3"}, {"latitude": "0.30000000000000004"}, 2),
+        ({"status": None}, {"status": ""}, 2),
+        ({"agency": "A"}, {"agency_name": "A"}, 2),
+        ({"agency": "AB", "agency_name": "C"}, {"agency": "A", "agency_name": "BC"}, 2),
+        # Made up for the test: once decoded from hex, two texts that differ in a byte that isn't UTF-8.
+        ({"descriptor": "61FE61"}, {"descriptor": "61FF61"}, 2),
+    ]
+    rows = [raw(2 * key + n, 1, str(key), **pair[n]) for key, pair in enumerate(pairs) for n in (0, 1)]
+    records = landed(spark, rows).withColumn("descriptor", F.unhex("descriptor").cast("string"))
+    found = find_repeated_keys(records).select("unique_key", "versions", "conflicting_runs")
+    assert_same_rows(found, [(key, versions, versions - 1) for key, (*_, versions) in enumerate(pairs)])
+
+
+def test_repeats_are_counted_across_copies_missing_keys_and_missing_runs(spark):
+    returning = [raw(9, 1, "7"), raw(2, 2, "7"), raw(3, 2, "7", status="Closed"), raw(4, 3, "07")]
+    without_run = [raw(10, 1, "5"), raw(11, 2, "5"), *[raw(12, 1, key) | {"run_id": None} for key in "566"]]
+    others = [raw(5, 1, "8"), raw(5, 1, "8"), raw(6, 1, "9"), raw(7, 1, None), raw(8, 1, None), raw(1, 1, "x")]
+    records = landed(spark, [*returning, *without_run, *others])
+    found = find_repeated_keys(records).withColumn("last_arrival", F.col("last_arrival.position"))
+    assert_same_rows(found, [(7, 4, 3, 2, 1, 4), (5, 2, 2, 2, 0, 11), (8, 2, 1, 1, 0, 5)])
+    assert find_repeated_keys(landed(spark, [])).isEmpty()
+
+
 def test_reconciling_names_what_differs(spark):
     created = "2024-04-22 10:00"
     records = landed(spark, [raw(1, 1, "1", status=" Open"), raw(2, 1, "2", agency="A"), raw(3, 1, "3")])
