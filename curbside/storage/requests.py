@@ -8,7 +8,7 @@ From time to time compaction folds them in for good, rewriting only the weeks th
 import logging
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.rules import is_loadable
@@ -118,10 +118,7 @@ class RequestTable:
         """Replace the whole content by versioned rows, once the written copy is seen to have no key twice."""
         state = self.snapshot().state
         empty = TableState(state.number, buckets=buckets_for(expected_rows), name=state.name)
-        restored = self._add_weeks(empty, in_weeks_and_buckets(rows, empty.buckets))
-        if not self._at(restored).read().groupBy(KEY).count().where("count > 1").isEmpty():
-            raise ValueError("Some keys occur twice; the table is unchanged.")
-        self._commit(restored)
+        self._commit(self._add_weeks(empty, in_weeks_and_buckets(rows, empty.buckets), check_keys=True))
 
     def compact(self, through_run: int | None = None) -> None:
         """Fold the waiting runs up to the given one, or all of them, into the base."""
@@ -178,14 +175,12 @@ class RequestTable:
         with_day(merged).write.parquet(f"{self.folder}/{name}")
         return replace(state, overlay=name)
 
-    def _add_weeks(self, state: TableState, rows: DataFrame) -> TableState:
+    def _add_weeks(self, state: TableState, rows: DataFrame, check_keys: bool = False) -> TableState:
         """Write the complete rows of some weeks, and return the state with these weeks in its base."""
         name = files.unique_name("base")
         written = write_base(rows, f"{self.folder}/{name}", state.buckets)
-        days = written.groupBy(DAY).agg(F.count("*"), F.count(KEY), F.max("version.run_id")).collect()
-        if any(day is None or keys < rows for day, rows, keys, _ in days):
-            raise ValueError(_INCOMPLETE)
-        runs = [run for run in (state.folded_run, *(run for *_, run in days)) if run is not None]
+        days = _count_days(written, check_keys)
+        runs = [run for run in (state.folded_run, *(day.last_run for day in days)) if run is not None]
         return replace(
             state,
             weeks=state.weeks | {monday_of(day).isoformat(): name for day, *_ in days},
@@ -194,6 +189,31 @@ class RequestTable:
         )
 
 
+def _count_days(rows: DataFrame, check_keys: bool = False) -> list[Row]:
+    """Each day with its number of ``rows`` and their ``last_run``.
+
+    The same pass refuses rows that are incomplete and, if asked, keys that occur twice.
+    """
+    copies = F.count("*").over(Window.partitionBy(KEY)) if check_keys else F.lit(1)
+    days = (
+        rows.select(KEY, DAY, "version.run_id")
+        .withColumn("copies", copies)
+        .groupBy(DAY)
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr(f"count({KEY}) AS keyed_rows"),
+            F.expr("max(copies) AS most_copies"),
+            F.expr("max(run_id) AS last_run"),
+        )
+        .collect()
+    )
+    if any(day[DAY] is None or day.keyed_rows < day.rows for day in days):
+        raise ValueError(_INCOMPLETE)
+    if any(day.most_copies > 1 for day in days):
+        raise ValueError("Some keys occur twice; the table is unchanged.")
+    return days
+
+
 def _checksum(table: Snapshot) -> tuple:
     """The number of rows and a sum of their hashes. Hashing skips a null, so which values are null is added."""
     row_hash = F.xxhash64(*TABLE_COLUMNS, *map(F.isnull, TABLE_COLUMNS))

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -165,6 +166,25 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(node.metrics["numOutputRows"] for node in plan_nodes(result) if node.name.startswith("Scan parquet"))
 
 
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run a job of any number of actions, and return Spark's records of the stages that ran for it."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for action in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(action).get().stageIds()}
+    stages = map(context.statusStore().lastStageAttempt, sorted(ids))
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
     return exact, [f"{value + 0.0:.9g}" if isinstance(value, float) else repr(value) for value in row]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from curbside.catalog import all_queries
 from curbside.changes.versions import version_history
 from curbside.plans.daily import Run, load_runs, run_daily
+from curbside.plans.recovery import rebuild_table
 from curbside.plans.staged import load_staged, run_log
 from curbside.plans.warehouse import Warehouse
 from curbside.quality.records import find_repeated_keys
@@ -31,6 +32,7 @@ from tests.support import (
     raw,
     request,
     rows_of,
+    rows_read,
     rows_scanned,
     staged,
     write_tables,
@@ -203,3 +205,14 @@ def test_finding_repeated_keys_shuffles_none_of_their_texts(spark):
     rows = [raw(record, 1, str(record % 100), descriptor=chance.randbytes(1000).hex()) for record in range(200)]
     text_bytes = sum(len(row["descriptor"]) for row in rows)
     assert shuffled(find_repeated_keys(landed(spark, rows)), "shuffleBytesWritten") < text_bytes / 5
+
+
+def test_a_rebuild_checks_the_written_table_in_one_pass(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    records = [raw(0, 2, "0", "2024-05-01"), *[raw(key, 1, str(key)) for key in range(1, 100)]]
+    land(as_json(landed(spark, records)), warehouse.landing)
+
+    # The landed records, the written table, and the one row of its last day for the cursor.
+    assert rows_read(spark, lambda: rebuild_table(warehouse)) == 100 + 100 + 1
+    state = warehouse.table.snapshot().state
+    assert (state.days, state.folded_run) == ({"2024-04-22": 99, "2024-05-01": 1}, 2)

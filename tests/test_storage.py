@@ -157,6 +157,26 @@ def test_restoring_refuses_repeated_keys(spark, table):
     assert table.snapshot() == before
 
 
+@pytest.mark.parametrize(
+    ("rows", "reason"),
+    [
+        ([staged(1, 1, "2024-01-01"), staged(1, 2, "2024-04-22")], "twice"),
+        ([staged(None, 1), staged(None, 2)], "without"),
+        ([staged(1, 1), staged(1, 2) | {"created_date": None}], "without"),
+    ],
+)
+def test_restoring_names_why_it_refuses_rows_of_any_days(spark, table, rows, reason):
+    before = table.snapshot()
+    with pytest.raises(ValueError, match=reason):
+        table.restore(staged_changes(frame(spark, "staged_requests", rows)))
+    assert table.snapshot() == before
+
+
+def test_restoring_no_rows_empties_the_table(spark, table):
+    table.restore(staged_changes(frame(spark, "staged_requests", [])))
+    assert table.read().isEmpty() and table.snapshot().state.folded_run is None
+
+
 def test_reports_from_the_last_weeks_equal_those_from_the_whole_table(spark, tmp_path):
     def day(number):
         return str(datetime(2024, 1, 1) + timedelta(number))
