@@ -100,8 +100,9 @@ class RequestTable:
         if not state.adopted:
             return
         source = self._at(state.waiting_only([]))
-        copied = replace(state, adopted=None, buckets=buckets_for(source.read().count()))
-        copied = self._add_weeks(copied, source.read_in_buckets(copied.buckets))
+        days = _count_days(with_day(source.read_versioned()))
+        copied = replace(state, adopted=None, buckets=buckets_for(sum(day.rows for day in days)))
+        copied = self._add_weeks(copied, source.read_in_buckets(copied.buckets), days)
         if verify and _checksum(source) != _checksum(self._at(copied.waiting_only([]))):
             raise ValueError(f"The copy differs from {state.adopted}; the table is unchanged.")
         self._commit(copied)
@@ -175,11 +176,17 @@ class RequestTable:
         with_day(merged).write.parquet(f"{self.folder}/{name}")
         return replace(state, overlay=name)
 
-    def _add_weeks(self, state: TableState, rows: DataFrame, check_keys: bool = False) -> TableState:
-        """Write the complete rows of some weeks, and return the state with these weeks in its base."""
+    def _add_weeks(
+        self, state: TableState, rows: DataFrame, days: list[Row] | None = None, check_keys: bool = False
+    ) -> TableState:
+        """Write the complete rows of some weeks, and return the state with these weeks in its base.
+
+        The rows are read back to be counted and checked, unless their ``days`` have been counted already.
+        """
         name = files.unique_name("base")
         written = write_base(rows, f"{self.folder}/{name}", state.buckets)
-        days = _count_days(written, check_keys)
+        if days is None:
+            days = _count_days(written, check_keys)
         runs = [run for run in (state.folded_run, *(day.last_run for day in days)) if run is not None]
         return replace(
             state,

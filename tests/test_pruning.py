@@ -216,3 +216,10 @@ def test_a_rebuild_checks_the_written_table_in_one_pass(spark, tmp_path):
     assert rows_read(spark, lambda: rebuild_table(warehouse)) == 100 + 100 + 1
     state = warehouse.table.snapshot().state
     assert (state.days, state.folded_run) == ({"2024-04-22": 99, "2024-05-01": 1}, 2)
+
+
+def test_laying_out_adopted_data_reads_it_once_to_count_and_once_to_copy(spark, tmp_path, adopted):
+    table = RequestTable(spark, str(tmp_path / "table")).create(adopted)
+    assert rows_read(spark, table.lay_out) == 2 * (len(HISTORY) + 1)
+    written = table.read().selectExpr("string(date(created_date)) AS day").groupBy("day").count()
+    assert table.snapshot().state.days == dict(rows_of(written))

@@ -20,7 +20,7 @@ from curbside.storage.journal import Journal
 from curbside.storage.outputs import Output, append_by_run
 from curbside.storage.requests import RequestTable, staged_changes
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_specification, assert_same_rows, frame, rows_of, staged, write_tables
+from tests.support import assert_matches_specification, assert_same_rows, frame, request, rows_of, staged, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -150,6 +150,16 @@ def test_a_named_table_stays_current_for_plain_sql_in_another_session(spark, tab
         assert rows_of(other.sql(statement)) == rows_of(reports.read(name))
 
 
+@pytest.mark.parametrize("missing", ["unique_key", "created_date"])
+def test_incomplete_adopted_rows_are_not_laid_out(spark, tmp_path, missing):
+    data = write_tables(tmp_path / "data", service_requests=[request(1), request(2) | {missing: None}])
+    table = RequestTable(spark, str(tmp_path / "table")).create(table_path(data, "service_requests"))
+    before = table.snapshot()
+    with pytest.raises(ValueError, match="without"):
+        table.lay_out()
+    assert table.snapshot() == before
+
+
 def test_restoring_refuses_repeated_keys(spark, table):
     before = table.snapshot()
     with pytest.raises(ValueError, match="twice"):
