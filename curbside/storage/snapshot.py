@@ -100,7 +100,7 @@ class Snapshot:
     """The table as of one commit. Later upserts and compactions don't affect it.
 
     While the waiting keys fit a broadcast, the base is only filtered by them. Beyond that it is joined once,
-    bucket by bucket, so nothing but adopted data is ever shuffled. A key has at most one row per waiting run
+    bucket by bucket, so no join shuffles any of it but adopted data. A key has at most one row per waiting run
     and batch, so the windows that choose among them are short.
     """
 
@@ -143,20 +143,20 @@ class Snapshot:
 
         Were those runs loaded one by one, a row would be current after ``from_run`` and no longer after
         ``until_run``, which is null if it still is.
+
+        If the base has no more rows on these days than are waiting, they are shuffled along with the batches.
+        That reads each side once, where picking out the replaced rows by their keys reads both twice.
         """
         from_the_start = {"from_run": F.expr(f"{_LOWEST}L"), "until_run": F.lit(None).cast("bigint")}
         rows = self._base(since).withColumns(from_the_start)
         if self.state.waiting:
             changes, keys = self._changes()
-            stored = rows if self._batches_are_newer() else self._base().withColumns(from_the_start)
-            newer = Window.partitionBy(KEY).orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
-            versions = (
-                changes.withColumn("from_run", F.col("version.run_id"))
-                .unionByName(stored.join(keys, KEY, "left_semi"), allowMissingColumns=True)
-                .withColumn("until_run", F.min("from_run").over(newer))
-                .where("until_run IS NULL OR until_run > from_run")
-            )
-            rows = rows.join(keys, KEY, "left_anti").unionByName(since_day(versions, since))
+            if self._batches_are_newer() and self._batches_outnumber_base(since):
+                rows = since_day(_until_replaced(rows, changes), since)
+            else:
+                stored = rows if self._batches_are_newer() else self._base().withColumns(from_the_start)
+                versions = _until_replaced(stored.join(keys, KEY, "left_semi"), changes)
+                rows = rows.join(keys, KEY, "left_anti").unionByName(since_day(versions, since))
         return rows.select(*FIELDS, "from_run", "until_run")
 
     def base_days(self) -> list[date]:
@@ -188,6 +188,12 @@ class Snapshot:
         """Unless a run came late, a waiting row beats the base's, whose fields then need not be read."""
         return self.state.folded_run is None or self.state.waiting_runs[0] > self.state.folded_run
 
+    def _batches_outnumber_base(self, since: date | None) -> bool:
+        """Whether at least as many rows wait as the base is known to have from a day on."""
+        first_day = (since or date.min).isoformat()
+        stored = sum(rows for day, rows in self.state.days.items() if day >= first_day)
+        return not self.state.adopted and stored <= self.state.waiting_rows
+
     def _keys_fit_broadcast(self) -> bool:
         return fits_broadcast(self.spark, self.state.waiting_rows)
 
@@ -228,6 +234,20 @@ def _before_all_runs(adopted: DataFrame) -> DataFrame:
     return adopted.withColumns({"version": lowest, "first_version": lowest})
 
 
+def _until_replaced(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that were ever current, with their ``until_run``; those of a key without changes all stay."""
+    newest_first = Window.partitionBy(KEY).orderBy(F.desc("version"))
+    newer = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    all_versions = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        changes.withColumns({"from_run": F.col("version.run_id"), "is_change": F.lit(True)})
+        .unionByName(stored, allowMissingColumns=True)
+        .withColumn("until_run", F.when(F.max("is_change").over(all_versions), F.min("from_run").over(newer)))
+        .where("until_run IS NULL OR until_run > from_run")
+        .drop("is_change")
+    )
+
+
 def _join_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     is_newer = "base.version IS NULL OR batch.version > base.version"
     is_earlier = "base.version IS NULL OR batch.first_version < base.first_version"

@@ -223,3 +223,22 @@ def test_laying_out_adopted_data_reads_it_once_to_count_and_once_to_copy(spark,
     assert rows_read(spark, table.lay_out) == 2 * (len(HISTORY) + 1)
     written = table.read().selectExpr("string(date(created_date)) AS day").groupBy("day").count()
     assert table.snapshot().state.days == dict(rows_of(written))
+
+
+def test_rows_by_run_read_a_large_batch_and_the_recent_base_once(spark, tmp_path, either_way):
+    old = [request(key, "2024-01-01") for key in range(10, 20)]
+    # Adopted data should have no key twice, but may: here one that a run changes and one that none does.
+    recent = [request(key, "2024-04-21") for key in (1, 1, 2, 2, 3)]
+    data = write_tables(tmp_path / "data", service_requests=[*old, *recent])
+    table = RequestTable(spark, str(tmp_path / "table")).create(table_path(data, "service_requests"))
+    table.lay_out()
+    batch = [staged(1, 1), staged(1, 2), staged(3, 2, "2024-01-01"), staged(10, 1), staged(4, 2)]
+    table.upsert(frame(spark, "staged_requests", batch))
+
+    start, columns = -(2**63), ("unique_key", "from_run", "until_run")
+    stored = [(1, start, 1), (2, start, None), (2, start, None), (3, start, 2)]
+    expected = [*stored, (1, 1, 2), (1, 2, None), (10, 1, None), (4, 2, None)]
+    last_days = table.snapshot().read_by_run(since=LAST_DAY).select(*columns)
+    assert_same_rows(last_days, expected)
+    assert_same_rows(table.snapshot().read_by_run().where("month(created_date) = 4").select(*columns), expected)
+    assert rows_scanned(last_days) == len(recent) + len(batch)
