@@ -126,8 +126,10 @@ def _load_landed(
     spark = warehouse.spark
     listed_runs = spark.range(1).select(F.explode(F.lit(list(runs)).cast("array<bigint>")).alias("run_id"))
     with cached(fold_records(read_landing(spark, warehouse.landing, list(runs)))) as folded:
+        # One after the other: side by side, both actions would find the cache empty and set about filling it.
+        store(warehouse, loadable(folded))
         measure = run_figures(folded, listed_runs).withColumn("newest_second", next_cursor)
-        per_run, _ = run_together(spark, measure.collect, lambda: store(warehouse, loadable(folded)))
+        per_run = measure.collect()
 
     # Only now that the rows are in the table is anything recorded about them.
     figures = local_table(spark, per_run, measure.schema.toDDL())

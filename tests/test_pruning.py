@@ -35,6 +35,7 @@ from tests.support import (
     rows_read,
     rows_scanned,
     staged,
+    stages_of,
     write_tables,
 )
 
@@ -242,3 +243,10 @@ def test_rows_by_run_read_a_large_batch_and_the_recent_base_once(spark, tmp_path
     assert_same_rows(last_days, expected)
     assert_same_rows(table.snapshot().read_by_run().where("month(created_date) = 4").select(*columns), expected)
     assert rows_scanned(last_days) == len(recent) + len(batch)
+
+
+def test_a_load_folds_its_records_in_one_stage(spark, tmp_path):
+    warehouse, records = Warehouse(spark, str(tmp_path)), as_json(landed(spark, [raw(1, 1, "1"), raw(2, 1, "2")]))
+    stages = stages_of(spark, lambda: load_runs(warehouse, records, {1: None}))
+    computed = [stage.rddIds().toString() for stage in stages]
+    assert len(set(computed)) == len(computed)
